@@ -1,0 +1,262 @@
+"""The upper levels of deep trees, whose nodes hold too many rows for one task.
+
+As in PLANET (Panda et al. 2009), such nodes are split level by level from histograms that Spark sums over all
+partitions. A node that has become small enough is left as a *stub*, for a task to finish. Stubs are packed into
+*lots*, each of which is one task's work. A crown has a few nodes per task-load of rows, and so stays small.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import functions as F
+
+from tabspark.functions.hashing import mix
+from tabspark.functions.matrices import in_chunks
+from tabspark.ml.encoding import FEATURES
+from tabspark.ml.trees import deep
+from tabspark.ml.trees.deep import LEAF, Cells, Nodes, Samples, TreeRules
+from tabspark.ml.trees.training_set import Bins, TrainingSet
+
+NO_LOT = -1
+
+# Labels become whole numbers from 0 to about 2 ** this.
+LABEL_BITS = 29
+
+BLOCK_ROWS = 50_000
+
+# Rows times trees that a task works on at once.
+BATCH_SAMPLES = 120_000
+
+# The histograms of this many nodes meet in one group to have their splits chosen.
+NODES_PER_GROUP = 16
+
+_CELL_COLUMNS = "pair long, bin long, rows long, weight double, total double"
+_SPLIT_COLUMNS = (
+    "place long, varies boolean, feature long, cut long, gain double, rows double, weight double, total double, "
+    "left_rows double, left_weight double, left_total double"
+)
+
+
+@dataclass(frozen=True)
+class Packing:
+    """Turns rows into compact records: the key, the label as whole steps above an origin, and the bins."""
+
+    bins: Bins
+    origin: float
+    step: float
+
+    @classmethod
+    def of(cls, training: TrainingSet) -> Packing:
+        """The step is a power of two, so that whole-number labels lose nothing."""
+        spread = training.highest_label - training.lowest_label
+        return cls(training.bins, training.lowest_label, 2.0 ** (math.frexp(spread)[1] - LABEL_BITS))
+
+    @property
+    def record(self) -> np.dtype:
+        return np.dtype([("key", "<i8"), ("label", "<i4"), ("bins", "u1", (8 * math.ceil(self.bins.width / 8),))])
+
+    def steps(self, label: np.ndarray | float) -> np.ndarray:
+        """Labels as whole steps."""
+        return np.rint((label - self.origin) / self.step)
+
+    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """A task's rows as blocks of records. Rows to predict have no label."""
+        for rows in in_chunks(batches, BLOCK_ROWS):
+            block = np.zeros(len(rows), self.record)
+            block["key"] = rows["key"].to_numpy()
+            block["bins"][:, : self.bins.width] = self.bins.of(rows[FEATURES]).T
+            if "label" in rows.column_names:
+                block["label"] = self.steps(rows["label"].to_numpy())
+            yield block
+
+
+@dataclass(frozen=True)
+class Crown:
+    """The top of some trees of one forest. The arrays have one entry per node; ``lot`` marks the stubs."""
+
+    forest_no: int
+    rules: TreeRules
+    nodes: Nodes
+    tree: np.ndarray
+    seed: np.ndarray
+    depth: np.ndarray
+    size: np.ndarray
+    lot: np.ndarray
+    gains: np.ndarray
+
+    @property
+    def n_trees(self) -> int:
+        return int(self.tree.max()) + 1
+
+    @property
+    def n_lots(self) -> int:
+        return int(self.lot.max()) + 1
+
+    @property
+    def is_bare(self) -> bool:
+        """Whether the roots themselves are the stubs, all in one lot."""
+        return not self.lot.any()
+
+    def leaves(self, bins: np.ndarray, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of the trees and each row: the row, and the node where it leaves the crown."""
+        row = np.tile(np.arange(len(bins)), len(trees))
+        return row, self.nodes.descend(bins, row, np.repeat(trees, len(bins)))
+
+    def locate(self, bins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that reach one of the sorted target nodes, with that node's place among them."""
+        row, node = self.leaves(bins, np.unique(self.tree[targets]))
+        place = targets.searchsorted(node)
+        arrived = np.flatnonzero(targets.take(place, mode="clip") == node)
+        arrived = arrived[np.argsort(place[arrived], kind="stable")]
+        return row[arrived], place[arrived]
+
+    def samples(self, keys: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> Samples:
+        """The rows that each target node learns from."""
+        row, place = self.locate(bins, targets)
+        weight = np.ones(len(row), np.uint8)
+        if self.rules.bootstrap:
+            weight = deep.bootstrap_weights(keys[row], self.seed[self.tree[targets]][place])
+            drawn = np.flatnonzero(weight > 0)
+            row, place, weight = row[drawn], place[drawn], weight[drawn]
+        return Samples(row, weight, np.bincount(place, minlength=len(targets)))
+
+    def batches(self, targets: np.ndarray, n_rows: int) -> Iterator[np.ndarray]:
+        """The places of the target nodes, a few trees at a time."""
+        batch_no = self.tree[targets] // max(1, BATCH_SAMPLES // max(1, n_rows))
+        return (np.flatnonzero(batch_no == number) for number in np.unique(batch_no))
+
+
+def grow_crown(training: TrainingSet, forest_no: int, rules: TreeRules, trees: range, task_rows: int) -> Crown:
+    """Split the given trees of a forest until no open node has more than ``task_rows`` rows."""
+    packing, n_trees = Packing.of(training), len(trees)
+    crown = Crown(
+        forest_no,
+        rules,
+        _new_leaves(np.full(n_trees, packing.steps(training.mean_label))),
+        tree=np.arange(n_trees),
+        seed=mix(mix(np.array([rules.seed])) + np.array(trees, np.uint64)),
+        depth=np.zeros(n_trees, np.int64),
+        size=np.full(n_trees, training.n_rows),
+        lot=np.zeros(n_trees, np.int64),
+        gains=np.zeros(training.bins.width),
+    )
+    if training.n_rows <= task_rows:
+        return crown
+
+    # A node first has only its drawn features counted. If none of them varies, the next pass counts them all.
+    frontier = np.flatnonzero(rules.may_split(crown.size, crown.depth))
+    count_all = np.zeros(len(frontier), bool)
+    while len(frontier):
+        found = _find_splits(training, packing, crown, frontier, count_all)
+        node = frontier[found["place"]]
+        retried = node[~found["varies"] & ~count_all[found["place"]] & (rules.n_tried < training.bins.width)]
+        n_before = len(crown.tree)
+        crown = _with_splits(crown, node, found)
+        is_large = (crown.size > task_rows) & rules.may_split(crown.size, crown.depth)
+        frontier = np.concatenate([retried, n_before + np.flatnonzero(is_large[n_before:])])
+        count_all = np.arange(len(frontier)) < len(retried)
+    return replace(crown, lot=_pack_lots(crown, task_rows))
+
+
+def _new_leaves(values: np.ndarray) -> Nodes:
+    return Nodes(np.full(len(values), LEAF), *np.zeros((3, len(values)), np.int64), values.astype(np.int64))
+
+
+def _with_splits(crown: Crown, node: np.ndarray, found: dict[str, np.ndarray]) -> Crown:
+    split = {name: column[found["feature"] != LEAF] for name, column in found.items()}
+    size, weight, total = (
+        np.concatenate([split[f"left_{name}"], split[name] - split[f"left_{name}"]])
+        for name in ("rows", "weight", "total")
+    )
+    children = _new_leaves(np.rint(total / weight))
+    nodes = Nodes(*map(np.concatenate, zip(astuple(crown.nodes), astuple(children))))
+    nodes.value[node] = np.rint(found["total"] / found["weight"])
+
+    parent = node[found["feature"] != LEAF]
+    nodes.feature[parent], nodes.cut[parent] = split["feature"], split["cut"]
+    nodes.left[parent] = len(crown.tree) + np.arange(len(parent))
+    nodes.right[parent] = nodes.left[parent] + len(parent)
+    return replace(
+        crown,
+        nodes=nodes,
+        tree=np.append(crown.tree, np.tile(crown.tree[parent], 2)),
+        seed=np.append(crown.seed, deep.child_seeds(crown.seed[parent])),
+        depth=np.append(crown.depth, np.tile(crown.depth[parent] + 1, 2)),
+        size=np.append(crown.size, size.astype(np.int64)),
+        gains=crown.gains + np.bincount(split["feature"], split["gain"], len(crown.gains)),
+    )
+
+
+def _pack_lots(crown: Crown, task_rows: int) -> np.ndarray:
+    """Put the stubs of each tree into lots of fewer than twice ``task_rows`` rows."""
+    is_stub = (crown.nodes.feature == LEAF) & (crown.size <= task_rows) & crown.rules.may_split(crown.size, crown.depth)
+    stubs = np.flatnonzero(is_stub)
+    stubs = stubs[np.argsort(crown.tree[stubs], kind="stable")]
+    lot = np.full(len(crown.tree), NO_LOT)
+    lot[stubs] = np.unique(np.cumsum(crown.size[stubs]) // task_rows + crown.tree[stubs], return_inverse=True)[1]
+    return lot
+
+
+def _find_splits(
+    training: TrainingSet, packing: Packing, crown: Crown, frontier: np.ndarray, count_all: np.ndarray
+) -> dict[str, np.ndarray]:
+    """One pass: tasks count, the counts are summed by node, and only each node's chosen split comes back."""
+    shared = training.rows.sparkSession.sparkContext.broadcast((packing, crown, frontier, count_all))
+    found = (
+        training.rows.mapInArrow(partial(_count, shared), _CELL_COLUMNS)
+        .groupBy("pair", "bin")
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "weight", "total")))
+        .groupBy(F.expr(f"pair DIV {NODES_PER_GROUP * training.bins.width} AS node_group"))
+        .applyInArrow(lambda cells: _choose(shared, cells), _SPLIT_COLUMNS)
+        .toArrow()
+        .sort_by("place")
+    )
+    shared.destroy()
+    return {name: found[name].to_numpy() for name in found.column_names}
+
+
+def _count(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packing, crown, frontier, count_all = shared.value
+    width = packing.bins.width
+    for block in packing.blocks(batches):
+        bins, labels = np.ascontiguousarray(block["bins"]), block["label"].astype(np.int64)
+        for places in crown.batches(frontier, len(block)):
+            samples = crown.samples(block["key"], bins, frontier[places])
+            reached = np.flatnonzero(samples.sizes)
+            places, samples = places[reached], samples.of_nodes(reached)
+            everything = np.ones((len(places), width), bool)
+            tried = deep.features_to_try(crown.seed[frontier[places]], everything, crown.rules.n_tried)
+            for cells in deep.count_cells(bins, labels, packing.bins.counts, samples, tried | count_all[places, None]):
+                node, feature = np.divmod(cells.pair, width)
+                yield pa.record_batch(cells._replace(pair=places[node] * width + feature)._asdict())
+
+
+def _choose(shared: Broadcast, summed: pa.Table) -> pa.Table:
+    packing, crown, frontier, _ = shared.value
+    width = packing.bins.width
+    summed = summed.sort_by([("pair", "ascending"), ("bin", "ascending")])
+    cells = Cells(*(summed[name].to_numpy() for name in Cells._fields))
+    places, node = np.unique(cells.pair // width, return_inverse=True)
+    cell_feature = cells.pair % width
+    cells = cells._replace(pair=node * width + cell_feature)
+
+    seeds = crown.seed[frontier[places]]
+    n_cells = np.bincount(cells.pair, minlength=len(places) * width).reshape(-1, width)
+    is_tried = deep.features_to_try(seeds, n_cells > 1, crown.rules.n_tried).ravel()[cells.pair]
+    chunks = [Cells(*(column[is_tried] for column in cells))] if is_tried.any() else []
+    feature, cut, gain = deep.choose_splits(chunks, seeds, width, crown.rules)
+
+    result = {"place": places, "varies": (n_cells > 1).any(axis=1), "feature": feature, "cut": cut, "gain": gain}
+    in_one_histogram = cell_feature == n_cells.argmax(axis=1)[node]
+    on_the_left = (cell_feature == feature[node]) & (cells.bin <= cut[node])
+    for prefix, counted in (("", in_one_histogram), ("left_", on_the_left)):
+        for name in ("rows", "weight", "total"):
+            result[prefix + name] = np.bincount(node, getattr(cells, name) * counted)
+    return pa.table(result)

@@ -1,0 +1,289 @@
+"""Deep randomised trees on binned rows: the random draws, the choice of splits, and growing branches.
+
+Every draw is a hash of the node or row it is for, and labels are whole numbers whose sums are exact. A tree is
+therefore the same whichever task grows which part of it. Splits minimise the labels' squared error, which for
+a 0/1 label is the Gini criterion.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from tabspark.functions.hashing import choice, mix, uniform
+from tabspark.functions.matrices import ranges, run_starts
+
+LEAF = -1
+
+# Rows times features summed at once; small enough to stay in the processor's cache.
+_CHUNK = 100_000
+
+# How often a bootstrap sample holds a row, Poisson(1), for each value of a 16-bit hash.
+_TIMES_DRAWN = np.searchsorted(
+    np.cumsum([1 / (math.e * math.factorial(times)) for times in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
+
+
+@dataclass(frozen=True)
+class TreeRules:
+    """How a forest's trees are grown. Row limits count distinct rows, not bootstrap repeats."""
+
+    n_trees: int
+    max_depth: int
+    min_split: int
+    min_leaf: int
+    n_tried: int
+    bootstrap: bool
+    random_cuts: bool
+    seed: int
+
+    def may_split(self, sizes: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """Which nodes are large and shallow enough to be split."""
+        return (sizes >= max(self.min_split, 2 * self.min_leaf)) & (depths < self.max_depth)
+
+
+@dataclass(frozen=True)
+class Nodes:
+    """The nodes of some trees, roots first. A row goes right if its bin of ``feature`` is above ``cut``."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def descend(self, bins: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The leaf that each given row reaches from its given node."""
+        leaf, pending, first_cell = node.copy(), np.arange(len(node)), row * bins.shape[1]
+        children = np.stack([self.left, self.right], axis=1).ravel().astype(np.intp)
+        while len(pending):
+            feature = self.feature[node]
+            inner = np.flatnonzero(feature != LEAF)
+            if len(inner) < len(pending):
+                leaf[pending] = node
+                pending, node, first_cell, feature = pending[inner], node[inner], first_cell[inner], feature[inner]
+            node = children[2 * node + (bins.take(first_cell + feature) > self.cut[node])]
+        return leaf
+
+
+class Samples(NamedTuple):
+    """Rows grouped by node: ``sizes`` rows for the first node, then those of the second, and so on."""
+
+    row: np.ndarray
+    weight: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    def of_nodes(self, nodes: np.ndarray) -> Samples:
+        """The samples of some nodes, given in rising order."""
+        if len(nodes) == len(self.sizes):
+            return self
+        kept = ranges(self.starts[nodes], self.sizes[nodes])
+        return Samples(self.row[kept], self.weight[kept], self.sizes[nodes])
+
+
+class Cells(NamedTuple):
+    """The occupied bins of some histograms, sorted. ``pair`` is node * number of features + feature."""
+
+    pair: np.ndarray
+    bin: np.ndarray
+    rows: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+
+
+def bootstrap_weights(keys: np.ndarray, tree_seeds: np.ndarray) -> np.ndarray:
+    """How often each row is drawn for its tree."""
+    return _TIMES_DRAWN[(mix(keys.astype(np.uint64) ^ tree_seeds) >> 48).astype(np.intp)]
+
+
+def child_seeds(seeds: np.ndarray) -> np.ndarray:
+    """The seeds of all the left children, then of all the right ones."""
+    return mix(np.concatenate([seeds, ~seeds]))
+
+
+def features_to_try(seeds: np.ndarray, varies: np.ndarray, n_tried: int) -> np.ndarray:
+    """Per node, the varying ones among its first ``n_tried`` draws; if there are none, the next that varies."""
+    n_features = varies.shape[1]
+    if n_tried >= n_features:
+        return varies
+    turn = (seeds[:, None] * (mix(np.arange(n_features)) | 1) >> 32).astype(np.uint32)
+    last_turn = np.sort(turn, axis=1)[:, n_tried - 1 : n_tried]
+    tried = varies & (turn <= last_turn)
+    unlucky = np.flatnonzero(~tried.any(axis=1))
+    fallback = np.where(varies[unlucky], turn[unlucky], np.inf).argmin(axis=1)
+    tried[unlucky, fallback] = varies[unlucky, fallback]
+    return tried
+
+
+def count_cells(
+    bins: np.ndarray, labels: np.ndarray, bin_counts: np.ndarray, samples: Samples, tried: np.ndarray
+) -> Iterator[Cells]:
+    """The histograms of each node's tried features, a chunk of histograms at a time."""
+    pairs = np.flatnonzero(tried)
+    nodes, features = np.divmod(pairs, tried.shape[1])
+    starts, first_of_row = samples.starts, samples.row * bins.shape[1]
+    weight = samples.weight.astype(float)
+    weighted_label = weight * labels[samples.row]
+    well_filled = bin_counts[features] <= 2 * samples.sizes[nodes]
+
+    for dense in (True, False):
+        alike = np.flatnonzero(well_filled == dense)
+        chunk_no = np.cumsum(samples.sizes[nodes[alike]]) // _CHUNK
+        for chunk in np.split(alike, run_starts(chunk_no))[1:]:
+            sizes, n_bins = samples.sizes[nodes[chunk]], bin_counts[features[chunk]]
+            sample = ranges(starts[nodes[chunk]], sizes)
+            bin_no = bins.take(first_of_row[sample] + np.repeat(features[chunk], sizes))
+            if dense:
+                first_cell = np.cumsum(n_bins) - n_bins
+                cell = np.repeat(first_cell, sizes) + bin_no
+                rows = np.bincount(cell)
+                used = np.flatnonzero(rows > 0)
+                owner = np.repeat(np.arange(len(chunk)), n_bins)[used]
+                sums = [np.bincount(cell, amount[sample])[used] for amount in (weight, weighted_label)]
+                yield Cells(pairs[chunk][owner], used - first_cell[owner], rows[used], *sums)
+            else:
+                # Most bins are empty here, so it is cheaper to sort the rows by histogram and bin.
+                keyed = np.sort((np.repeat(np.arange(len(chunk)) << 8, sizes) + bin_no) << 32 | sample)
+                sample, cell = keyed & 0xFFFFFFFF, keyed >> 32
+                firsts = run_starts(cell)
+                used, rows = cell[firsts], np.diff(firsts, append=len(cell))
+                cell = np.repeat(np.arange(len(used)), rows)
+                sums = [np.bincount(cell, amount[sample]) for amount in (weight, weighted_label)]
+                yield Cells(pairs[chunk][used >> 8], used & 0xFF, rows, *sums)
+
+
+def choose_splits(
+    chunks: Iterable[Cells], seeds: np.ndarray, n_features: int, rules: TreeRules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's feature (``LEAF`` if it cannot be split), cut and gain. Ties between features fall at random."""
+    feature, cut, gain = np.full(len(seeds), LEAF), np.zeros(len(seeds), np.intp), np.zeros(len(seeds))
+    offers = [_best_cuts(cells, seeds, n_features, rules) for cells in chunks]
+    if offers:
+        pair, offered_cut, offered_gain = map(np.concatenate, zip(*offers))
+        node, offered_feature = np.divmod(pair, n_features)
+        merit = (offered_gain + 1e-9) * (1 + 1e-6 * uniform(seeds[node] - offered_feature.astype(np.uint64) - 1))
+        best_merit = np.zeros(len(seeds))
+        np.maximum.at(best_merit, node, merit)
+        best = np.flatnonzero(merit == best_merit[node])
+        winner = node[best]
+        feature[winner], cut[winner], gain[winner] = offered_feature[best], offered_cut[best], offered_gain[best]
+    return feature, cut, gain
+
+
+def _best_cuts(cells: Cells, seeds: np.ndarray, n_features: int, rules: TreeRules) -> tuple[np.ndarray, ...]:
+    """Each histogram's pair, and its best or random cut with the gain, which is negative if none is allowed."""
+    starts = run_starts(cells.pair)
+    sizes = np.diff(starts, append=len(cells.pair))
+    owner = np.repeat(np.arange(len(starts)), sizes)
+
+    def on_both_sides(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.cumsum(amount)
+        return running - (running[starts] - amount[starts])[owner], running[starts + sizes - 1][owner] - running
+
+    (left_weight, right_weight), (left_total, right_total) = on_both_sides(cells.weight), on_both_sides(cells.total)
+    allowed = right_weight > 0 if rules.min_leaf == 1 else np.minimum(*on_both_sides(cells.rows)) >= rules.min_leaf
+    contrast = left_total * right_weight - right_total * left_weight
+    gain = contrast * contrast / np.maximum(left_weight * right_weight * (left_weight + right_weight), 1)
+    gain = gain * allowed - ~allowed
+
+    pair = cells.pair[starts]
+    if rules.random_cuts:
+        node, feature = np.divmod(pair, n_features)
+        at = starts + choice(seeds[node] + feature.astype(np.uint64) + 1, sizes - 1)
+    else:
+        highest = np.full(len(starts), -1.0)
+        np.maximum.at(highest, owner, gain)
+        peaks = np.flatnonzero(gain == highest[owner])
+        at = peaks[run_starts(owner[peaks])]
+    halfway = (cells.bin[at] + cells.bin.take(at + 1, mode="clip") - 1) // 2
+    return pair, halfway, gain[at]
+
+
+def _varying_features(bins: np.ndarray, samples: Samples, n_features: int) -> np.ndarray:
+    """Per node, the features whose bin differs between its rows. Bins are compared eight at a time."""
+    words = bins.view(np.uint64).take(samples.row, axis=0)
+    changes = np.empty_like(words)
+    np.bitwise_xor(words[1:], words[:-1], out=changes[1:])
+    changes[samples.starts] = 0
+    return np.bitwise_or.reduceat(changes, samples.starts).view(np.uint8)[:, :n_features] > 0
+
+
+def grow_branches(
+    bins: np.ndarray,
+    labels: np.ndarray,
+    bin_counts: np.ndarray,
+    samples: Samples,
+    seeds: np.ndarray,
+    depths: np.ndarray,
+    values: np.ndarray,
+    rules: TreeRules,
+    visitors: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None,
+) -> tuple[Nodes, np.ndarray]:
+    """Grow one branch from each node of ``samples``, all of them level by level; also sum gains by feature.
+
+    ``bins`` has one row of bytes per row, padded to a multiple of eight. A node without samples keeps its entry
+    in ``values``. If the rows to be predicted are known, as ``visitors`` (their bins, and pairs of row and
+    starting node), the nodes that none of them reaches are not split.
+    """
+    n_features = len(bin_counts)
+    levels, n_nodes, gains = [], 0, np.zeros(n_features)
+    while len(seeds):
+        level = np.zeros((5, len(seeds)), np.int32)
+        level[0], level[4] = LEAF, values
+        levels.append(level)
+        n_nodes += len(seeds)
+
+        nodes = np.flatnonzero(samples.sizes)
+        samples = samples.of_nodes(nodes)
+        label, starts = labels[samples.row], samples.starts
+        weight = np.add.reduceat(samples.weight.astype(np.int64), starts)
+        total = np.add.reduceat(label * samples.weight, starts)
+        level[4, nodes] = np.rint(total / weight)
+        is_open = rules.may_split(samples.sizes, depths[nodes]) & (total < weight * np.maximum.reduceat(label, starts))
+        if visitors is not None:
+            is_open &= np.bincount(visitors[2], minlength=len(seeds))[nodes] > 0
+        nodes, samples = nodes[is_open], samples.of_nodes(np.flatnonzero(is_open))
+        if not len(nodes):
+            break
+
+        tried = features_to_try(seeds[nodes], _varying_features(bins, samples, n_features), rules.n_tried)
+        chunks = count_cells(bins, labels, bin_counts, samples, tried)
+        feature, cut, gain = choose_splits(chunks, seeds[nodes], n_features, rules)
+        split = np.flatnonzero(feature != LEAF)
+        nodes, samples, feature, cut = nodes[split], samples.of_nodes(split), feature[split], cut[split]
+        if not len(nodes):
+            break
+
+        gains += np.bincount(feature, gain[split], n_features)
+        left = n_nodes + np.arange(len(nodes))
+        level[:4, nodes] = feature, cut, left, left + len(nodes)
+        samples = _split_samples(bins, samples, feature, cut)
+        if visitors is not None:
+            visitors = _move_visitors(*visitors, level, n_nodes)
+        seeds, depths, values = child_seeds(seeds[nodes]), np.tile(depths[nodes] + 1, 2), 0
+    return Nodes(*np.hstack(levels)), gains
+
+
+def _split_samples(bins: np.ndarray, samples: Samples, feature: np.ndarray, cut: np.ndarray) -> Samples:
+    """The samples of all the left children, then of all the right ones."""
+    cell = samples.row * bins.shape[1] + np.repeat(feature, samples.sizes)
+    goes_right = bins.take(cell) > np.repeat(cut.astype(np.uint8), samples.sizes)
+    n_right = np.add.reduceat(goes_right.astype(np.intp), samples.starts)
+    order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
+    return Samples(samples.row[order], samples.weight[order], np.concatenate([samples.sizes - n_right, n_right]))
+
+
+def _move_visitors(
+    bins: np.ndarray, row: np.ndarray, node: np.ndarray, level: np.ndarray, first_child: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    moving = level[0, node] != LEAF
+    feature, cut, left, right, _ = level[:, node[moving]]
+    return bins, row[moving], np.where(bins[row[moving], feature] > cut, right, left) - first_child

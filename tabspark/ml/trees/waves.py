@@ -1,0 +1,244 @@
+"""Finishing deep trees below their crowns, and predicting with them.
+
+Rows are sent down the crowns and shuffled to the lot that they reach, where a task grows that lot's branches.
+Fully grown trees are as large as the data, so they are never gathered or broadcast. They stay in a table, and
+rows to predict travel to them in the same way. When those rows are known from the start, they go along with the
+training rows and the branches need not be stored at all.
+
+Trees are handled in waves, so that neither the shuffle nor the broadcast crowns grow with their number.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import astuple, dataclass
+from functools import cached_property, partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabspark.functions.hashing import choice
+from tabspark.functions.matrices import run_starts
+from tabspark.ml.trees.crowns import NO_LOT, Crown, Packing, grow_crown
+from tabspark.ml.trees.deep import Nodes, TreeRules, grow_branches
+from tabspark.ml.trees.training_set import TrainingSet
+from tabspark.operators.columns import stack
+
+# A stub has at most this many rows, or fewer if they would take more than so many bytes.
+TASK_ROWS = 1_000_000
+TASK_BYTES = 64 * 2**20
+
+# Trees whose roots are stubs already share a lot, and one copy of the rows, up to so many rows times trees.
+LOT_SAMPLES = 2_000_000
+
+# What one wave may shuffle for each core of the cluster, and how many lots its crowns may lead to.
+WAVE_BYTES_PER_CORE = 256 * 2**20
+WAVE_LOTS = 100_000
+
+_TRAINING_ROWS, _BRANCHES, _ROWS_TO_PREDICT = range(3)
+_VOTE_COLUMNS = "key long, forest_no long, votes long"
+
+
+@dataclass(frozen=True)
+class Wave:
+    """Crowns that are finished together. Their lots are numbered through, crown after crown."""
+
+    packing: Packing
+    task_rows: int
+    crowns: list[Crown]
+
+    @cached_property
+    def first_lots(self) -> np.ndarray:
+        return np.cumsum([0, *(crown.n_lots for crown in self.crowns)])
+
+    @property
+    def n_lots(self) -> int:
+        return int(self.first_lots[-1])
+
+    def stubs(self, lot: int) -> tuple[Crown, np.ndarray]:
+        """A lot's crown and its stubs."""
+        number = self.first_lots.searchsorted(lot, side="right") - 1
+        return self.crowns[number], np.flatnonzero(self.crowns[number].lot == lot - self.first_lots[number])
+
+    def routes(self, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each copy of the block that has to travel: its rows that reach a stub, and their lots."""
+        bins = np.ascontiguousarray(block["bins"])
+        for crown, first_lot in zip(self.crowns, self.first_lots):
+            for tree in range(1 if crown.is_bare else crown.n_trees):
+                lot = crown.lot[crown.leaves(bins, np.array([tree]))[1]]
+                yield np.flatnonzero(lot != NO_LOT), first_lot + lot[lot != NO_LOT]
+
+
+def plan_waves(training: TrainingSet, forests: Mapping[int, TreeRules], task_rows: int | None = None) -> Iterator[Wave]:
+    """Grow the crowns of all the forests' trees, one wave at a time."""
+    packing, n_rows = Packing.of(training), training.n_rows
+    task_rows = task_rows or min(TASK_ROWS, TASK_BYTES // packing.record.itemsize)
+    n_cores = training.rows.sparkSession.sparkContext.defaultParallelism
+    n_copies = WAVE_BYTES_PER_CORE * n_cores // (n_rows * packing.record.itemsize)
+    n_copies = max(1, min(n_copies, WAVE_LOTS // math.ceil(n_rows / task_rows)))
+    if n_rows > task_rows:
+        trees_per_crown, crowns_per_wave = n_copies, 1
+    else:
+        trees_per_core = math.ceil(sum(rules.n_trees for rules in forests.values()) / n_cores)
+        trees_per_crown, crowns_per_wave = max(1, min(LOT_SAMPLES // n_rows, trees_per_core)), n_copies
+
+    parts = [
+        (forest_no, rules, range(first, min(first + trees_per_crown, rules.n_trees)))
+        for forest_no, rules in forests.items()
+        for first in range(0, rules.n_trees, trees_per_crown)
+    ]
+    for first in range(0, len(parts), crowns_per_wave):
+        crowns = [grow_crown(training, *part, task_rows) for part in parts[first : first + crowns_per_wave]]
+        yield Wave(packing, task_rows, crowns)
+
+
+def grow(wave: Wave, training_rows: DataFrame) -> DataFrame:
+    """The wave's branches: ``lot``, the nodes as ``payload``, and their ``gains`` by feature."""
+    shared = training_rows.sparkSession.sparkContext.broadcast(wave)
+    return (
+        training_rows.mapInArrow(partial(_send, shared, None), "lot int, payload binary")
+        .repartitionById(max(1, wave.n_lots), "lot")
+        .groupBy("lot")
+        .applyInArrow(lambda parcels: _grow_lot(shared, parcels), "lot int, payload binary, gains array<double>")
+    )
+
+
+def vote(
+    wave: Wave,
+    rows: DataFrame,
+    n_rows: int,
+    branches: DataFrame | None = None,
+    training_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Partial sums of the wave's leaf values for ``rows``, as ``key``, ``forest_no`` and ``votes``.
+
+    The trees are either stored ``branches``, or grown on the spot from ``training_rows``. A lot that too many
+    of the rows reach is repeated in several tasks, which share those rows.
+    """
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(wave)
+    if branches is None:
+        kind, trees = _TRAINING_ROWS, training_rows.mapInArrow(partial(_send, shared, None), "lot int, payload binary")
+    else:
+        kind, trees = _BRANCHES, branches.select("lot", "payload")
+
+    if n_rows <= wave.task_rows:
+        n_tasks, trees = np.ones(wave.n_lots, np.int64), trees.withColumn("task", F.col("lot"))
+    else:
+        n_tasks = -(-_rows_per_lot(shared, rows) // wave.task_rows)
+        lots = np.repeat(np.arange(wave.n_lots, dtype=np.int32), n_tasks)
+        tasks = spark.createDataFrame(pa.table({"lot": lots, "task": np.arange(len(lots), dtype=np.int32)}))
+        trees = trees.join(F.broadcast(tasks), "lot")
+
+    visitors = rows.mapInArrow(partial(_send, shared, n_tasks), "task int, payload binary")
+    votes = (
+        stack({kind: trees, _ROWS_TO_PREDICT: visitors}, "kind")
+        .repartitionById(max(1, min(int(n_tasks.sum()), WAVE_LOTS)), "task")
+        .groupBy("task")
+        .applyInArrow(lambda parcels: _vote_in_lot(shared, parcels), _VOTE_COLUMNS)
+    )
+    if all(crown.is_bare for crown in wave.crowns):
+        return votes
+    return votes.unionByName(rows.mapInArrow(partial(_vote_in_crowns, shared), _VOTE_COLUMNS))
+
+
+def _send(shared: Broadcast, n_tasks: np.ndarray | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack records into one parcel per lot, or with ``n_tasks`` for each lot, per task."""
+    wave: Wave = shared.value
+    first_task = None if n_tasks is None else np.cumsum(n_tasks) - n_tasks
+    for block in wave.packing.blocks(batches):
+        for row, address in wave.routes(block):
+            if n_tasks is not None:
+                address = first_task[address] + choice(block["key"][row], n_tasks[address])
+            order = np.argsort(address, kind="stable")
+            starts = run_starts(address[order])
+            offsets = np.append(starts, len(order)).astype(np.int32) * block.itemsize
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(block.take(row[order]).view(np.uint8))]
+            payloads = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+            addresses = pa.array(address[order][starts], pa.int32())
+            yield pa.record_batch([addresses, payloads], ["lot" if n_tasks is None else "task", "payload"])
+
+
+def _rows_per_lot(shared: Broadcast, rows: DataFrame) -> np.ndarray:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wave: Wave = shared.value
+        counts = np.zeros(wave.n_lots, np.int64)
+        for block in wave.packing.blocks(batches):
+            for _, lot in wave.routes(block):
+                np.add.at(counts, lot, 1)
+        yield pa.record_batch({"lot": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    summed = rows.mapInArrow(count, "lot long, n long").groupBy("lot").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(shared.value.n_lots, np.int64)
+    totals[summed["lot"].to_numpy()] = summed["n"].to_numpy()
+    return totals
+
+
+def _unpack(wave: Wave, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, labels and bins in some parcels."""
+    records = np.frombuffer(b"".join(parcels["payload"].to_pylist()), wave.packing.record)
+    return records["key"].copy(), records["label"].astype(np.int64), records["bins"].copy()
+
+
+def _branches(
+    wave: Wave, lot: int, parcels: pa.Table, visitor_bins: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, Nodes, np.ndarray]]:
+    """Grow a lot's branches, and yield some stubs at a time with their nodes and gains."""
+    crown, all_stubs = wave.stubs(lot)
+    keys, labels, bins = _unpack(wave, parcels)
+    few_visitors = visitor_bins is not None and 10 * len(visitor_bins) < len(bins)
+    for places in crown.batches(all_stubs, len(bins)):
+        stubs = all_stubs[places]
+        start = crown.samples(keys, bins, stubs), crown.seed[stubs], crown.depth[stubs], crown.nodes.value[stubs]
+        visitors = (visitor_bins, *crown.locate(visitor_bins, stubs)) if few_visitors else None
+        yield stubs, *grow_branches(bins, labels, wave.packing.bins.counts, *start, crown.rules, visitors)
+
+
+def _grow_lot(shared: Broadcast, parcels: pa.Table) -> pa.Table:
+    lot, payloads, all_gains = parcels["lot"][0].as_py(), [], []
+    for stubs, nodes, gains in _branches(shared.value, lot, parcels):
+        payloads.append(np.concatenate([[len(stubs)], stubs, *astuple(nodes)]).astype("<i4").tobytes())
+        all_gains.append(gains)
+    return pa.table({"lot": np.full(len(payloads), lot, np.int32), "payload": payloads, "gains": all_gains})
+
+
+def _stored_branches(payload: bytes) -> tuple[np.ndarray, Nodes]:
+    numbers = np.frombuffer(payload, "<i4")
+    stubs, nodes = np.split(numbers[1:], numbers[:1])
+    return stubs, Nodes(*nodes.reshape(5, -1))
+
+
+def _vote_in_lot(shared: Broadcast, parcels: pa.Table) -> pa.Table:
+    wave: Wave = shared.value
+    is_visitor = parcels["kind"].to_numpy() == _ROWS_TO_PREDICT
+    keys, _, bins = _unpack(wave, parcels.filter(is_visitor))
+    trees = parcels.filter(~is_visitor)
+    lot = trees["lot"][0].as_py()
+    crown, _ = wave.stubs(lot)
+    if trees["kind"][0].as_py() == _BRANCHES:
+        branches = map(_stored_branches, trees["payload"].to_pylist())
+    else:
+        branches = _branches(wave, lot, trees, bins)
+
+    votes = np.zeros(len(keys), np.int64)
+    for stubs, nodes, *_ in branches:
+        row, root = crown.locate(bins, stubs)
+        np.add.at(votes, row, nodes.value[nodes.descend(bins, row, root)].astype(np.int64))
+    return pa.table({"key": keys, "forest_no": np.full(len(keys), crown.forest_no), "votes": votes})
+
+
+def _vote_in_crowns(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The votes of the leaves that lie within the crowns."""
+    wave: Wave = shared.value
+    for block in wave.packing.blocks(batches):
+        keys, bins = block["key"].copy(), block["bins"].copy()
+        for crown in wave.crowns:
+            votes = np.zeros(len(keys), np.int64)
+            for tree in range(crown.n_trees):
+                _, node = crown.leaves(bins, np.array([tree]))
+                votes += crown.nodes.value[node] * (crown.lot[node] == NO_LOT)
+            yield pa.record_batch({"key": keys, "forest_no": np.full(len(keys), crown.forest_no), "votes": votes})
