@@ -1 +1,6 @@
 """Steps that learn from a table, as ``pyspark.ml`` estimators and models."""
+
+# The columns through which the stages talk to each other.
+FEATURES = "features"
+PREDICTION = "prediction"
+PROBABILITY = "probability"

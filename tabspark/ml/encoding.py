@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabspark.functions import sql
 from tabspark.functions.missing import value_or_null
+from tabspark.ml import FEATURES
 from tabspark.ml.imputation.simple import MEDIAN, STRATEGIES, learn_fill_values
 from tabspark.ml.stage import Option, Stage
 from tabspark.ml.vocabulary import UNSEEN, Vocabulary
@@ -18,8 +20,6 @@ from tabspark.operators.checks import require_columns
 from tabspark.operators.columns import numeric_columns, text_columns
 from tabspark.operators.profiles import columns_with_unseen_values, distinct_counts
 
-FEATURES = "features"
-
 # How a column enters the feature list: as it is, as one code, or as one indicator per value.
 NUMERIC, ORDINAL, ONE_HOT = "numeric", "ordinal", "one_hot"
 
@@ -217,17 +217,25 @@ class FeatureModel(Stage, Model):
         require_columns(df, options.layout)
         code = _code_columns([name for name, kind in options.layout.items() if kind != NUMERIC])
         pieces = [sql.array([], "DOUBLE")]
-        for name, kind in options.layout.items():
-            if kind == ONE_HOT:
-                pieces.append(_dense_indicators(options.vocabulary, name, code[name]))
-                continue
-            value = value_or_null(df.schema[name]) if kind == NUMERIC else code[name]
-            if kind == ORDINAL and options.unseen_is_gap:
-                value = f"nullif({value}, {UNSEEN})"
-            pieces.append(sql.array([f"coalesce({value}, {sql.literal(options.fills.get(name))})"], "DOUBLE"))
+        for one_hot, names in groupby(options.layout, lambda name: options.layout[name] == ONE_HOT):
+            if one_hot:
+                pieces += [_dense_indicators(options.vocabulary, name, code[name]) for name in names]
+            else:
+                pieces.append(self._filled_values(df, list(names), code))
         coded = options.vocabulary.with_codes(df, code)
         return coded.withColumn(FEATURES, F.expr(f"concat({', '.join(pieces)})")).drop(*code.values())
 
+    def _filled_values(self, df: DataFrame, names: Sequence[str], code: dict[str, str]) -> str:
+        """SQL for a run of numbers and codes.
+
+        The lambda also keeps the projection out of whole-stage code generation, which would make it one method
+        too long for the JVM to compile, and four times slower.
+        """
+        as_code = f"nullif({{}}, {UNSEEN})" if self.options.unseen_is_gap else "{}"
+        values = (as_code.format(code[name]) if name in code else value_or_null(df.schema[name]) for name in names)
+        fills = sql.literal_array(map(self.options.fills.get, names), "DOUBLE")
+        return f"zip_with({sql.array(values, 'DOUBLE')}, {fills}, (_value, _fill) -> coalesce(_value, _fill))"
+
 
 def _dense_indicators(vocabulary: Vocabulary, column: str, code: str) -> str:
     """SQL for a column's indicators: a window that slides over a constant list of zeros with a single 1."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.missing import is_finite
-from tabspark.ml.encoding import FEATURES
+from tabspark.ml import FEATURES
 from tabspark.operators.checks import DataError, require_no_rows
 from tabspark.operators.columns import stack
 from tabspark.operators.joins import lookup

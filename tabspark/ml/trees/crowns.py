@@ -15,11 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.hashing import mix
 from tabspark.functions.matrices import in_chunks
-from tabspark.ml.encoding import FEATURES
 from tabspark.ml.trees import deep
 from tabspark.ml.trees.deep import LEAF, Cells, Nodes, Samples, TreeRules
 from tabspark.ml.trees.training_set import Bins, TrainingSet
@@ -37,16 +37,17 @@ BATCH_SAMPLES = 120_000
 # The histograms of this many nodes meet in one group to have their splits chosen.
 NODES_PER_GROUP = 16
 
-_CELL_COLUMNS = "pair long, bin long, rows long, weight double, total double"
-_SPLIT_COLUMNS = (
-    "place long, varies boolean, feature long, cut long, gain double, rows double, weight double, total double, "
-    "left_rows double, left_weight double, left_total double"
+# What a pass sums for each bin: the amounts that splits are judged by, and the merged rows, which take memory.
+_SUMS = ("weight", "total", "copies", "size")
+_CELL_COLUMNS = ", ".join(["pair long, bin long", *(f"{name} double" for name in _SUMS)])
+_SPLIT_COLUMNS = ", ".join(
+    ["place long, varies boolean, feature long, cut long, gain double", *(f"{s} double, left_{s} double" for s in _SUMS)]
 )
 
 
 @dataclass(frozen=True)
 class Packing:
-    """Turns rows into compact records: the key, the label as whole steps above an origin, and the bins."""
+    """Turns rows into compact records, with the label as whole steps above an origin."""
 
     bins: Bins
     origin: float
@@ -60,26 +61,37 @@ class Packing:
 
     @property
     def record(self) -> np.dtype:
-        return np.dtype([("key", "<i8"), ("label", "<i4"), ("bins", "u1", (8 * math.ceil(self.bins.width / 8),))])
+        padded_width = 8 * math.ceil(self.bins.width / 8)
+        return np.dtype([("key", "<i8"), ("copies", "<i8"), ("label", "<i4"), ("bins", "u1", (padded_width,))])
 
     def steps(self, label: np.ndarray | float) -> np.ndarray:
         """Labels as whole steps."""
         return np.rint((label - self.origin) / self.step)
 
     def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """A task's rows as blocks of records. Rows to predict have no label."""
+        """A task's rows as blocks of records. Rows to predict have only ``key`` and ``bins``."""
         for rows in in_chunks(batches, BLOCK_ROWS):
             block = np.zeros(len(rows), self.record)
             block["key"] = rows["key"].to_numpy()
-            block["bins"][:, : self.bins.width] = self.bins.of(rows[FEATURES]).T
+            block["bins"][:, : self.bins.width] = self.bins.to_matrix(rows["bins"])
             if "label" in rows.column_names:
                 block["label"] = self.steps(rows["label"].to_numpy())
+                block["copies"] = rows["copies"].to_numpy()
             yield block
 
 
+def keyed_rows(training: TrainingSet) -> DataFrame:
+    """The training rows with a hash of their content as ``key``, which their bootstrap draws follow from."""
+    return training.rows.withColumn("key", F.xxhash64("bins", "label"))
+
+
 @dataclass(frozen=True)
 class Crown:
-    """The top of some trees of one forest. The arrays have one entry per node; ``lot`` marks the stubs."""
+    """The top of some trees of one forest.
+
+    The arrays have one entry per node. ``size`` counts the merged rows of a node that may be split, and is 0 for
+    any other. ``lot`` marks the stubs.
+    """
 
     forest_no: int
     rules: TreeRules
@@ -117,15 +129,15 @@ class Crown:
         arrived = arrived[np.argsort(place[arrived], kind="stable")]
         return row[arrived], place[arrived]
 
-    def samples(self, keys: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> Samples:
+    def samples(self, records: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> Samples:
         """The rows that each target node learns from."""
         row, place = self.locate(bins, targets)
-        weight = np.ones(len(row), np.uint8)
+        copies = weight = records["copies"][row]
         if self.rules.bootstrap:
-            weight = deep.bootstrap_weights(keys[row], self.seed[self.tree[targets]][place])
-            drawn = np.flatnonzero(weight > 0)
-            row, place, weight = row[drawn], place[drawn], weight[drawn]
-        return Samples(row, weight, np.bincount(place, minlength=len(targets)))
+            copies, weight = deep.bootstrap(records["key"][row], copies, self.seed[self.tree[targets]][place])
+        drawn = np.flatnonzero(weight > 0)
+        sizes = np.bincount(place[drawn], minlength=len(targets))
+        return Samples(row[drawn], copies[drawn].astype(float), weight[drawn].astype(float), sizes)
 
     def batches(self, targets: np.ndarray, n_rows: int) -> Iterator[np.ndarray]:
         """The places of the target nodes, a few trees at a time."""
@@ -151,7 +163,7 @@ def grow_crown(training: TrainingSet, forest_no: int, rules: TreeRules, trees: r
         return crown
 
     # A node first has only its drawn features counted. If none of them varies, the next pass counts them all.
-    frontier = np.flatnonzero(rules.may_split(crown.size, crown.depth))
+    frontier = np.arange(n_trees)
     count_all = np.zeros(len(frontier), bool)
     while len(frontier):
         found = _find_splits(training, packing, crown, frontier, count_all)
@@ -159,8 +171,7 @@ def grow_crown(training: TrainingSet, forest_no: int, rules: TreeRules, trees: r
         retried = node[~found["varies"] & ~count_all[found["place"]] & (rules.n_tried < training.bins.width)]
         n_before = len(crown.tree)
         crown = _with_splits(crown, node, found)
-        is_large = (crown.size > task_rows) & rules.may_split(crown.size, crown.depth)
-        frontier = np.concatenate([retried, n_before + np.flatnonzero(is_large[n_before:])])
+        frontier = np.concatenate([retried, n_before + np.flatnonzero(crown.size[n_before:] > task_rows)])
         count_all = np.arange(len(frontier)) < len(retried)
     return replace(crown, lot=_pack_lots(crown, task_rows))
 
@@ -171,9 +182,8 @@ def _new_leaves(values: np.ndarray) -> Nodes:
 
 def _with_splits(crown: Crown, node: np.ndarray, found: dict[str, np.ndarray]) -> Crown:
     split = {name: column[found["feature"] != LEAF] for name, column in found.items()}
-    size, weight, total = (
-        np.concatenate([split[f"left_{name}"], split[name] - split[f"left_{name}"]])
-        for name in ("rows", "weight", "total")
+    weight, total, copies, size = (
+        np.concatenate([split[f"left_{name}"], split[name] - split[f"left_{name}"]]) for name in _SUMS
     )
     children = _new_leaves(np.rint(total / weight))
     nodes = Nodes(*map(np.concatenate, zip(astuple(crown.nodes), astuple(children))))
@@ -183,21 +193,21 @@ def _with_splits(crown: Crown, node: np.ndarray, found: dict[str, np.ndarray]) -
     nodes.feature[parent], nodes.cut[parent] = split["feature"], split["cut"]
     nodes.left[parent] = len(crown.tree) + np.arange(len(parent))
     nodes.right[parent] = nodes.left[parent] + len(parent)
+    depth = np.tile(crown.depth[parent] + 1, 2)
     return replace(
         crown,
         nodes=nodes,
         tree=np.append(crown.tree, np.tile(crown.tree[parent], 2)),
         seed=np.append(crown.seed, deep.child_seeds(crown.seed[parent])),
-        depth=np.append(crown.depth, np.tile(crown.depth[parent] + 1, 2)),
-        size=np.append(crown.size, size.astype(np.int64)),
+        depth=np.append(crown.depth, depth),
+        size=np.append(crown.size, size.astype(np.int64) * crown.rules.may_split(copies, depth)),
         gains=crown.gains + np.bincount(split["feature"], split["gain"], len(crown.gains)),
     )
 
 
 def _pack_lots(crown: Crown, task_rows: int) -> np.ndarray:
     """Put the stubs of each tree into lots of fewer than twice ``task_rows`` rows."""
-    is_stub = (crown.nodes.feature == LEAF) & (crown.size <= task_rows) & crown.rules.may_split(crown.size, crown.depth)
-    stubs = np.flatnonzero(is_stub)
+    stubs = np.flatnonzero((crown.nodes.feature == LEAF) & (crown.size > 0) & (crown.size <= task_rows))
     stubs = stubs[np.argsort(crown.tree[stubs], kind="stable")]
     lot = np.full(len(crown.tree), NO_LOT)
     lot[stubs] = np.unique(np.cumsum(crown.size[stubs]) // task_rows + crown.tree[stubs], return_inverse=True)[1]
@@ -210,9 +220,10 @@ def _find_splits(
     """One pass: tasks count, the counts are summed by node, and only each node's chosen split comes back."""
     shared = training.rows.sparkSession.sparkContext.broadcast((packing, crown, frontier, count_all))
     found = (
-        training.rows.mapInArrow(partial(_count, shared), _CELL_COLUMNS)
+        keyed_rows(training)
+        .mapInArrow(partial(_count, shared), _CELL_COLUMNS)
         .groupBy("pair", "bin")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "weight", "total")))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .groupBy(F.expr(f"pair DIV {NODES_PER_GROUP * training.bins.width} AS node_group"))
         .applyInArrow(lambda cells: _choose(shared, cells), _SPLIT_COLUMNS)
         .toArrow()
@@ -224,39 +235,39 @@ def _find_splits(
 
 def _count(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packing, crown, frontier, count_all = shared.value
-    width = packing.bins.width
+    width, bin_counts = packing.bins.width, packing.bins.counts
     for block in packing.blocks(batches):
-        bins, labels = np.ascontiguousarray(block["bins"]), block["label"].astype(np.int64)
+        bins = np.ascontiguousarray(block["bins"])
         for places in crown.batches(frontier, len(block)):
-            samples = crown.samples(block["key"], bins, frontier[places])
+            samples = crown.samples(block, bins, frontier[places])
             reached = np.flatnonzero(samples.sizes)
             places, samples = places[reached], samples.of_nodes(reached)
             everything = np.ones((len(places), width), bool)
             tried = deep.features_to_try(crown.seed[frontier[places]], everything, crown.rules.n_tried)
-            for cells in deep.count_cells(bins, labels, packing.bins.counts, samples, tried | count_all[places, None]):
+            amounts = [*samples.amounts(block["label"], with_copies=True), np.ones(len(samples.row))]
+            for cells in deep.count_cells(bins, bin_counts, samples, amounts, tried | count_all[places, None]):
                 node, feature = np.divmod(cells.pair, width)
-                yield pa.record_batch(cells._replace(pair=places[node] * width + feature)._asdict())
+                yield pa.record_batch([places[node] * width + feature, cells.bin, *cells.sums], ["pair", "bin", *_SUMS])
 
 
-def _choose(shared: Broadcast, summed: pa.Table) -> pa.Table:
+def _choose(shared: Broadcast, cells: pa.Table) -> pa.Table:
     packing, crown, frontier, _ = shared.value
-    width = packing.bins.width
-    summed = summed.sort_by([("pair", "ascending"), ("bin", "ascending")])
-    cells = Cells(*(summed[name].to_numpy() for name in Cells._fields))
-    places, node = np.unique(cells.pair // width, return_inverse=True)
-    cell_feature = cells.pair % width
-    cells = cells._replace(pair=node * width + cell_feature)
-
-    seeds = crown.seed[frontier[places]]
-    n_cells = np.bincount(cells.pair, minlength=len(places) * width).reshape(-1, width)
-    is_tried = deep.features_to_try(seeds, n_cells > 1, crown.rules.n_tried).ravel()[cells.pair]
-    chunks = [Cells(*(column[is_tried] for column in cells))] if is_tried.any() else []
-    feature, cut, gain = deep.choose_splits(chunks, seeds, width, crown.rules)
-
-    result = {"place": places, "varies": (n_cells > 1).any(axis=1), "feature": feature, "cut": cut, "gain": gain}
-    in_one_histogram = cell_feature == n_cells.argmax(axis=1)[node]
-    on_the_left = (cell_feature == feature[node]) & (cells.bin <= cut[node])
-    for prefix, counted in (("", in_one_histogram), ("left_", on_the_left)):
-        for name in ("rows", "weight", "total"):
-            result[prefix + name] = np.bincount(node, getattr(cells, name) * counted)
-    return pa.table(result)
+    width, rules = packing.bins.width, crown.rules
+    cells = cells.sort_by([("pair", "ascending"), ("bin", "ascending")])
+    pair, bin_no, *sums = (cells[name].to_numpy() for name in ("pair", "bin", *_SUMS))
+    (places, node), cell_feature = np.unique(pair // width, return_inverse=True), pair % width
+    pair = node * width + cell_feature
+
+    def by_node(counted: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: np.bincount(node, summed * counted) for name, summed in zip(_SUMS, sums)}
+
+    n_cells = np.bincount(pair, minlength=len(places) * width).reshape(-1, width)
+    whole = by_node(cell_feature == n_cells.argmax(axis=1)[node])
+    seeds, may_split = crown.seed[frontier[places]], rules.may_split(whole["copies"], crown.depth[frontier[places]])
+    tried = deep.features_to_try(seeds, n_cells > 1, rules.n_tried).ravel()[pair] & may_split[node]
+    offers = deep.offers_of_cells(Cells(pair[tried], bin_no[tried], [s[tried] for s in sums]), seeds, width, rules)
+    feature, cut, gain = deep.choose_splits([offers], seeds, width)
+
+    left = by_node((cell_feature == feature[node]) & (bin_no <= cut[node]))
+    chosen = {"place": places, "varies": (n_cells > 1).any(axis=1), "feature": feature, "cut": cut, "gain": gain}
+    return pa.table(chosen | whole | {f"left_{name}": summed for name, summed in left.items()})

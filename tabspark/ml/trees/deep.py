@@ -8,8 +8,9 @@ a 0/1 label is the Gini criterion.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,9 @@ LEAF = -1
 # Rows times features summed at once; small enough to stay in the processor's cache.
 _CHUNK = 100_000
 
+# Up to this many copies of a row are drawn for a bootstrap sample one by one.
+_DRAWN_SINGLY = 32
+
 # How often a bootstrap sample holds a row, Poisson(1), for each value of a 16-bit hash.
 _TIMES_DRAWN = np.searchsorted(
     np.cumsum([1 / (math.e * math.factorial(times)) for times in range(12)]), (np.arange(2**16) + 0.5) / 2**16
@@ -30,7 +34,7 @@ _TIMES_DRAWN = np.searchsorted(
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How a forest's trees are grown. Row limits count distinct rows, not bootstrap repeats."""
+    """How a forest's trees are grown. Row limits count a row once, however often it was drawn."""
 
     n_trees: int
     max_depth: int
@@ -41,9 +45,9 @@ class TreeRules:
     random_cuts: bool
     seed: int
 
-    def may_split(self, sizes: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    def may_split(self, n_rows: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """Which nodes are large and shallow enough to be split."""
-        return (sizes >= max(self.min_split, 2 * self.min_leaf)) & (depths < self.max_depth)
+        return (n_rows >= max(self.min_split, 2 * self.min_leaf)) & (depths < self.max_depth)
 
 
 @dataclass(frozen=True)
@@ -71,9 +75,13 @@ class Nodes:
 
 
 class Samples(NamedTuple):
-    """Rows grouped by node: ``sizes`` rows for the first node, then those of the second, and so on."""
+    """Rows grouped by node: ``sizes`` of them for the first node, then those of the second, and so on.
+
+    Each stands for ``copies`` equal rows of the table, which were drawn ``weight`` times in all.
+    """
 
     row: np.ndarray
+    copies: np.ndarray
     weight: np.ndarray
     sizes: np.ndarray
 
@@ -81,27 +89,54 @@ class Samples(NamedTuple):
     def starts(self) -> np.ndarray:
         return np.cumsum(self.sizes) - self.sizes
 
+    def regrouped(self, order: np.ndarray, sizes: np.ndarray) -> Samples:
+        """Some of the samples, in a new order and with new nodes."""
+        return Samples(self.row[order], self.copies[order], self.weight[order], sizes)
+
     def of_nodes(self, nodes: np.ndarray) -> Samples:
         """The samples of some nodes, given in rising order."""
         if len(nodes) == len(self.sizes):
             return self
-        kept = ranges(self.starts[nodes], self.sizes[nodes])
-        return Samples(self.row[kept], self.weight[kept], self.sizes[nodes])
+        return self.regrouped(ranges(self.starts[nodes], self.sizes[nodes]), self.sizes[nodes])
+
+    def amounts(self, labels: np.ndarray, with_copies: bool) -> list[np.ndarray]:
+        """What splits are judged by: weight, weighted label and, where leaves have a least size, copies."""
+        return [self.weight, self.weight * labels[self.row], *([self.copies] if with_copies else [])]
 
 
 class Cells(NamedTuple):
-    """The occupied bins of some histograms, sorted. ``pair`` is node * number of features + feature."""
+    """The occupied bins of some histograms, sorted, with the ``sums`` of the samples' amounts in them.
+
+    A histogram belongs to a ``pair``, which is node * number of features + feature.
+    """
 
     pair: np.ndarray
     bin: np.ndarray
-    rows: np.ndarray
-    weight: np.ndarray
-    total: np.ndarray
+    sums: Sequence[np.ndarray]
+
+
+class Offers(NamedTuple):
+    """One cut for each of some pairs, with its gain; that is negative if the cut is not allowed."""
+
+    pair: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+
 
+def bootstrap(keys: np.ndarray, copies: np.ndarray, tree_seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of each row's copies its tree's bootstrap sample holds, and how often in all.
 
-def bootstrap_weights(keys: np.ndarray, tree_seeds: np.ndarray) -> np.ndarray:
-    """How often each row is drawn for its tree."""
-    return _TIMES_DRAWN[(mix(keys.astype(np.uint64) ^ tree_seeds) >> 48).astype(np.intp)]
+    For a row with very many copies, the draws of a few are scaled to the mean and variance of them all.
+    """
+    n_draws = np.minimum(copies, _DRAWN_SINGLY)
+    first_draw = (keys.astype(np.uint64) ^ tree_seeds).view(np.int64)
+    times = _TIMES_DRAWN[(mix(ranges(first_draw, n_draws)) >> 48).view(np.int64)]
+    starts, scale = np.cumsum(n_draws) - n_draws, np.sqrt(copies / n_draws)
+    held, weight = (
+        np.rint(mean * copies + scale * (np.add.reduceat(draws, starts, dtype=np.int64) - mean * n_draws))
+        for draws, mean in ((times > 0, 1 - 1 / math.e), (times, 1))
+    )
+    return held, weight
 
 
 def child_seeds(seeds: np.ndarray) -> np.ndarray:
@@ -123,90 +158,116 @@ def features_to_try(seeds: np.ndarray, varies: np.ndarray, n_tried: int) -> np.n
     return tried
 
 
+def _chunks(
+    bins: np.ndarray, samples: Samples, pairs: np.ndarray, n_features: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some pairs at a time: the pairs, their sizes, and then pair after pair their samples and bins."""
+    nodes, features = np.divmod(pairs, n_features)
+    starts, sizes, first_of_row = samples.starts[nodes], samples.sizes[nodes], samples.row * bins.shape[1]
+    for first, end in pairwise([*run_starts(np.cumsum(sizes) // _CHUNK), len(pairs)]):
+        sample = ranges(starts[first:end], sizes[first:end])
+        cell = first_of_row[sample] + np.repeat(features[first:end], sizes[first:end])
+        yield pairs[first:end], sizes[first:end], sample, bins.take(cell, mode="wrap")
+
+
 def count_cells(
-    bins: np.ndarray, labels: np.ndarray, bin_counts: np.ndarray, samples: Samples, tried: np.ndarray
+    bins: np.ndarray, bin_counts: np.ndarray, samples: Samples, amounts: Sequence[np.ndarray], tried: np.ndarray
 ) -> Iterator[Cells]:
     """The histograms of each node's tried features, a chunk of histograms at a time."""
-    pairs = np.flatnonzero(tried)
-    nodes, features = np.divmod(pairs, tried.shape[1])
-    starts, first_of_row = samples.starts, samples.row * bins.shape[1]
-    weight = samples.weight.astype(float)
-    weighted_label = weight * labels[samples.row]
-    well_filled = bin_counts[features] <= 2 * samples.sizes[nodes]
-
-    for dense in (True, False):
-        alike = np.flatnonzero(well_filled == dense)
-        chunk_no = np.cumsum(samples.sizes[nodes[alike]]) // _CHUNK
-        for chunk in np.split(alike, run_starts(chunk_no))[1:]:
-            sizes, n_bins = samples.sizes[nodes[chunk]], bin_counts[features[chunk]]
-            sample = ranges(starts[nodes[chunk]], sizes)
-            bin_no = bins.take(first_of_row[sample] + np.repeat(features[chunk], sizes))
-            if dense:
-                first_cell = np.cumsum(n_bins) - n_bins
-                cell = np.repeat(first_cell, sizes) + bin_no
-                rows = np.bincount(cell)
-                used = np.flatnonzero(rows > 0)
-                owner = np.repeat(np.arange(len(chunk)), n_bins)[used]
-                sums = [np.bincount(cell, amount[sample])[used] for amount in (weight, weighted_label)]
-                yield Cells(pairs[chunk][owner], used - first_cell[owner], rows[used], *sums)
-            else:
-                # Most bins are empty here, so it is cheaper to sort the rows by histogram and bin.
-                keyed = np.sort((np.repeat(np.arange(len(chunk)) << 8, sizes) + bin_no) << 32 | sample)
-                sample, cell = keyed & 0xFFFFFFFF, keyed >> 32
-                firsts = run_starts(cell)
-                used, rows = cell[firsts], np.diff(firsts, append=len(cell))
-                cell = np.repeat(np.arange(len(used)), rows)
-                sums = [np.bincount(cell, amount[sample]) for amount in (weight, weighted_label)]
-                yield Cells(pairs[chunk][used >> 8], used & 0xFF, rows, *sums)
+    n_features = len(bin_counts)
+    well_filled = bin_counts <= 2 * samples.sizes[:, None]
+    for pairs, sizes, sample, bin_no in _chunks(bins, samples, np.flatnonzero(tried & well_filled), n_features):
+        n_bins = bin_counts[pairs % n_features]
+        first_cell = np.cumsum(n_bins) - n_bins
+        cell = np.repeat(first_cell, sizes) + bin_no
+        sums = [np.bincount(cell, amount[sample]) for amount in amounts]
+        used = np.flatnonzero(sums[0] > 0)
+        owner = np.repeat(np.arange(len(pairs)), n_bins)[used]
+        yield Cells(pairs[owner], used - first_cell[owner], [summed[used] for summed in sums])
+
+    # Where most bins are empty, it is cheaper to sort the samples by histogram and bin.
+    for pairs, sizes, sample, bin_no in _chunks(bins, samples, np.flatnonzero(tried & ~well_filled), n_features):
+        keyed = np.sort((np.repeat(np.arange(len(pairs)) << 8, sizes) + bin_no) << 32 | sample)
+        sample, cell = keyed & 0xFFFFFFFF, keyed >> 32
+        firsts = run_starts(cell)
+        used, cell = cell[firsts], np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(cell)))
+        yield Cells(pairs[used >> 8], used & 0xFF, [np.bincount(cell, amount[sample]) for amount in amounts])
+
+
+def _gains(left: Sequence[np.ndarray], right: Sequence[np.ndarray], min_leaf: int) -> np.ndarray:
+    """The fall in squared error for the given sums of amounts on both sides; -1 where a side is too small."""
+    allowed = right[0] > 0 if min_leaf == 1 else np.minimum(left[2], right[2]) >= min_leaf
+    contrast = left[1] * right[0] - right[1] * left[0]
+    return contrast * contrast / np.maximum(left[0] * right[0] * (left[0] + right[0]), 1) * allowed - ~allowed
+
+
+def _random_cuts(seeds: np.ndarray, pairs: np.ndarray, n_features: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    node, feature = np.divmod(pairs, n_features)
+    return low + choice(seeds[node] + feature.astype(np.uint64) + 1, high - low)
+
+
+def offers_of_cells(cells: Cells, seeds: np.ndarray, n_features: int, rules: TreeRules) -> Offers:
+    """Each histogram's random cut, or its best one, which lies halfway between two occupied bins."""
+    starts = run_starts(cells.pair)
+    sizes = np.diff(starts, append=len(cells.pair))
+    owner, lasts = np.repeat(np.arange(len(starts)), sizes), starts + sizes - 1
+    running = [np.cumsum(summed) for summed in cells.sums]
+    left = [run - (run[starts] - summed[starts])[owner] for run, summed in zip(running, cells.sums)]
+    gain = _gains(left, [run[lasts][owner] - run for run in running], rules.min_leaf)
+
+    if rules.random_cuts:
+        cut = _random_cuts(seeds, cells.pair[starts], n_features, cells.bin[starts], cells.bin[lasts])
+        at = starts + np.add.reduceat(cells.bin <= cut[owner], starts, dtype=np.intp) - 1
+    else:
+        highest = np.full(len(starts), -1.0)
+        np.maximum.at(highest, owner, gain)
+        peaks = np.flatnonzero(gain == highest[owner])
+        at = peaks[run_starts(owner[peaks])]
+        cut = (cells.bin[at] + cells.bin.take(at + 1, mode="clip") - 1) // 2
+    return Offers(cells.pair[starts], cut, gain[at])
+
+
+def _offers(
+    bins: np.ndarray, labels: np.ndarray, bin_counts: np.ndarray, samples: Samples, seeds: np.ndarray, rules: TreeRules
+) -> Iterator[Offers]:
+    """The offers of each node's tried features. With all rows at hand, a random cut needs no histogram."""
+    n_features = len(bin_counts)
+    tried = features_to_try(seeds, _varying_features(bins, samples, n_features), rules.n_tried)
+    amounts = samples.amounts(labels, with_copies=rules.min_leaf > 1)
+    if not rules.random_cuts:
+        for cells in count_cells(bins, bin_counts, samples, amounts, tried):
+            yield offers_of_cells(cells, seeds, n_features, rules)
+        return
+
+    totals = [np.add.reduceat(amount, samples.starts) for amount in amounts]
+    for pairs, sizes, sample, bin_no in _chunks(bins, samples, np.flatnonzero(tried), n_features):
+        starts = np.cumsum(sizes) - sizes
+        low, high = np.minimum.reduceat(bin_no, starts), np.maximum.reduceat(bin_no, starts)
+        cut = _random_cuts(seeds, pairs, n_features, low, high)
+        above = np.flatnonzero(bin_no > np.repeat(cut.astype(np.uint8), sizes))
+        owner, sample = np.repeat(np.arange(len(pairs)), sizes)[above], sample[above]
+        right = [np.bincount(owner, amount[sample]) for amount in amounts]
+        left = [total[pairs // n_features] - summed for total, summed in zip(totals, right)]
+        yield Offers(pairs, cut, _gains(left, right, rules.min_leaf))
 
 
 def choose_splits(
-    chunks: Iterable[Cells], seeds: np.ndarray, n_features: int, rules: TreeRules
+    offers: Sequence[Offers], seeds: np.ndarray, n_features: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each node's feature (``LEAF`` if it cannot be split), cut and gain. Ties between features fall at random."""
     feature, cut, gain = np.full(len(seeds), LEAF), np.zeros(len(seeds), np.intp), np.zeros(len(seeds))
-    offers = [_best_cuts(cells, seeds, n_features, rules) for cells in chunks]
     if offers:
-        pair, offered_cut, offered_gain = map(np.concatenate, zip(*offers))
-        node, offered_feature = np.divmod(pair, n_features)
-        merit = (offered_gain + 1e-9) * (1 + 1e-6 * uniform(seeds[node] - offered_feature.astype(np.uint64) - 1))
+        offered = Offers(*map(np.concatenate, zip(*offers)))
+        node, offered_feature = np.divmod(offered.pair, n_features)
+        merit = (offered.gain + 1e-9) * (1 + 1e-6 * uniform(seeds[node] - offered_feature.astype(np.uint64) - 1))
         best_merit = np.zeros(len(seeds))
         np.maximum.at(best_merit, node, merit)
         best = np.flatnonzero(merit == best_merit[node])
         winner = node[best]
-        feature[winner], cut[winner], gain[winner] = offered_feature[best], offered_cut[best], offered_gain[best]
+        feature[winner], cut[winner], gain[winner] = offered_feature[best], offered.cut[best], offered.gain[best]
     return feature, cut, gain
 
 
-def _best_cuts(cells: Cells, seeds: np.ndarray, n_features: int, rules: TreeRules) -> tuple[np.ndarray, ...]:
-    """Each histogram's pair, and its best or random cut with the gain, which is negative if none is allowed."""
-    starts = run_starts(cells.pair)
-    sizes = np.diff(starts, append=len(cells.pair))
-    owner = np.repeat(np.arange(len(starts)), sizes)
-
-    def on_both_sides(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        running = np.cumsum(amount)
-        return running - (running[starts] - amount[starts])[owner], running[starts + sizes - 1][owner] - running
-
-    (left_weight, right_weight), (left_total, right_total) = on_both_sides(cells.weight), on_both_sides(cells.total)
-    allowed = right_weight > 0 if rules.min_leaf == 1 else np.minimum(*on_both_sides(cells.rows)) >= rules.min_leaf
-    contrast = left_total * right_weight - right_total * left_weight
-    gain = contrast * contrast / np.maximum(left_weight * right_weight * (left_weight + right_weight), 1)
-    gain = gain * allowed - ~allowed
-
-    pair = cells.pair[starts]
-    if rules.random_cuts:
-        node, feature = np.divmod(pair, n_features)
-        at = starts + choice(seeds[node] + feature.astype(np.uint64) + 1, sizes - 1)
-    else:
-        highest = np.full(len(starts), -1.0)
-        np.maximum.at(highest, owner, gain)
-        peaks = np.flatnonzero(gain == highest[owner])
-        at = peaks[run_starts(owner[peaks])]
-    halfway = (cells.bin[at] + cells.bin.take(at + 1, mode="clip") - 1) // 2
-    return pair, halfway, gain[at]
-
-
 def _varying_features(bins: np.ndarray, samples: Samples, n_features: int) -> np.ndarray:
     """Per node, the features whose bin differs between its rows. Bins are compared eight at a time."""
     words = bins.view(np.uint64).take(samples.row, axis=0)
@@ -244,19 +305,17 @@ def grow_branches(
         nodes = np.flatnonzero(samples.sizes)
         samples = samples.of_nodes(nodes)
         label, starts = labels[samples.row], samples.starts
-        weight = np.add.reduceat(samples.weight.astype(np.int64), starts)
-        total = np.add.reduceat(label * samples.weight, starts)
+        weight, total, n_rows = (np.add.reduceat(amount, starts) for amount in samples.amounts(labels, True))
         level[4, nodes] = np.rint(total / weight)
-        is_open = rules.may_split(samples.sizes, depths[nodes]) & (total < weight * np.maximum.reduceat(label, starts))
+        is_open = rules.may_split(n_rows, depths[nodes]) & (total < weight * np.maximum.reduceat(label, starts))
         if visitors is not None:
             is_open &= np.bincount(visitors[2], minlength=len(seeds))[nodes] > 0
         nodes, samples = nodes[is_open], samples.of_nodes(np.flatnonzero(is_open))
         if not len(nodes):
             break
 
-        tried = features_to_try(seeds[nodes], _varying_features(bins, samples, n_features), rules.n_tried)
-        chunks = count_cells(bins, labels, bin_counts, samples, tried)
-        feature, cut, gain = choose_splits(chunks, seeds[nodes], n_features, rules)
+        offers = list(_offers(bins, labels, bin_counts, samples, seeds[nodes], rules))
+        feature, cut, gain = choose_splits(offers, seeds[nodes], n_features)
         split = np.flatnonzero(feature != LEAF)
         nodes, samples, feature, cut = nodes[split], samples.of_nodes(split), feature[split], cut[split]
         if not len(nodes):
@@ -278,7 +337,7 @@ def _split_samples(bins: np.ndarray, samples: Samples, feature: np.ndarray, cut:
     goes_right = bins.take(cell) > np.repeat(cut.astype(np.uint8), samples.sizes)
     n_right = np.add.reduceat(goes_right.astype(np.intp), samples.starts)
     order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
-    return Samples(samples.row[order], samples.weight[order], np.concatenate([samples.sizes - n_right, n_right]))
+    return samples.regrouped(order, np.concatenate([samples.sizes - n_right, n_right]))
 
 
 def _move_visitors(

@@ -1,9 +1,12 @@
-"""What tree learners know about their rows before they start: label range and feature bins."""
+"""Training rows in the form that tree learners work on: binned, with equal rows counted instead of repeated.
+
+A tree only ever asks which bin a value lies in. Rows that agree in all bins and in their label are therefore
+merged before training starts. With a few dozen features the number of such rows soon stops growing with the
+table, and a heap of copies costs no more than one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +16,11 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.matrices import to_matrix
 from tabspark.functions.missing import is_finite
-from tabspark.ml.encoding import FEATURES
+from tabspark.ml import FEATURES, PREDICTION, PROBABILITY
 from tabspark.operators.checks import DataError
 from tabspark.operators.quantiles import ranked_values
 from tabspark.session import ship_package
-from tabspark.storage import cached
-
-PREDICTION = "prediction"
-PROBABILITY = "probability"
+from tabspark.storage import cached, pin
 
 # A bin number fits in a byte.
 MOST_BINS = 255
@@ -67,15 +67,32 @@ class Bins:
         """The number of bins of each feature."""
         return np.array([len(edges) + 1 for edges in self.edges])
 
-    def of(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """The bins of a column of feature lists, as one row of bytes per feature."""
-        columns = np.fmax(to_matrix(features, self.width).T, -np.inf, order="C")
-        return np.array([edges.searchsorted(column) for edges, column in zip(self.edges, columns)], np.uint8)
+    def of(self, features: Column | str) -> Column:
+        """A column of feature lists as their bins, one byte per feature."""
+
+        def to_bins(lists: pa.Array) -> pa.Array:
+            columns = np.fmax(to_matrix(lists, self.width).T, -np.inf, order="C")
+            bins = np.array([edges.searchsorted(column) for edges, column in zip(self.edges, columns)], np.uint8)
+            rows = pa.Array.from_buffers(pa.binary(self.width), len(lists), [None, pa.py_buffer(bins.T.tobytes())])
+            return rows.cast(pa.binary())
+
+        return F.arrow_udf(to_bins, "binary")(features)
+
+    def to_matrix(self, bins: pa.ChunkedArray) -> np.ndarray:
+        """The result of ``of`` as one row of bytes per row."""
+        rows = bins.combine_chunks().cast(pa.binary(self.width))
+        content = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * self.width, rows.offset * self.width)
+        return content.reshape(len(rows), self.width)
+
+    def merge_rows(self, df: DataFrame, label: str) -> DataFrame:
+        """The distinct pairs of ``bins`` and finite ``label``, each with its number of ``copies``."""
+        rows = df.where(is_finite(label)).select(self.of(FEATURES).alias("bins"), F.col(label).cast("double").alias("label"))
+        return rows.groupBy("bins", "label").agg(F.count("*").alias("copies"))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``key``, ``label`` and ``features``, with their summary."""
+    """The result of ``Bins.merge_rows``, which has at most ``n_rows`` rows, and a summary of the labels."""
 
     rows: DataFrame
     n_rows: int
@@ -84,34 +101,28 @@ class TrainingSet:
     mean_label: float
     bins: Bins
 
-
-def labelled_rows(df: DataFrame, key: str, label: str) -> DataFrame:
-    """The columns that learners work on, for the rows that have a finite label."""
-    rows = df.select(F.col(key).cast("long").alias("key"), F.col(label).cast("double").alias("label"), FEATURES)
-    return rows.where(is_finite("label"))
-
-
-@contextmanager
-def training_set(df: DataFrame, key: str, label: str, max_bins: int, binary: bool) -> Iterator[TrainingSet]:
-    """Summarise the labelled rows, which stay cached for the length of the block."""
-    ship_package(df.sparkSession)
-    with cached(labelled_rows(df, key, label)) as rows:
-        n_rows, lowest, highest, mean, all_binary, shortest, longest = rows.selectExpr(
-            "count(*)",
-            "min(label)",
-            "max(label)",
-            "avg(label)",
-            "bool_and(label IN (0, 1))",
-            f"min(coalesce(array_size({FEATURES}), 0))",
-            f"max(array_size({FEATURES}))",
-        ).first()
-        if n_rows == 0:
-            raise DataError(f"no row has a {label} to learn from")
-        if binary and not all_binary:
-            raise DataError(f"{label} must be 0 or 1")
-        if shortest != longest or not longest:
-            raise DataError("feature lists must be equally long and not empty")
-        yield TrainingSet(rows, n_rows, lowest, highest, mean, Bins.learn(rows, longest, max_bins))
+    @classmethod
+    def of(cls, df: DataFrame, label: str, max_bins: int, binary: bool) -> TrainingSet:
+        """Learn the bins from the rows that have a finite label, and merge those rows."""
+        ship_package(df.sparkSession)
+        with cached(df.where(is_finite(label)).select(F.col(label).cast("double").alias("label"), FEATURES)) as rows:
+            lowest, highest, mean, all_binary, shortest, longest = rows.selectExpr(
+                "min(label)",
+                "max(label)",
+                "avg(label)",
+                "bool_and(label IN (0, 1))",
+                f"min(coalesce(array_size({FEATURES}), 0))",
+                f"max(array_size({FEATURES}))",
+            ).first()
+            if mean is None:
+                raise DataError(f"no row has a {label} to learn from")
+            if binary and not all_binary:
+                raise DataError(f"{label} must be 0 or 1")
+            if shortest != longest or not longest:
+                raise DataError("feature lists must be equally long and not empty")
+            bins = Bins.learn(rows, longest, max_bins)
+            merged = pin(bins.merge_rows(rows, "label"))
+        return cls(merged, merged.count(), lowest, highest, mean, bins)
 
 
 def with_prediction(df: DataFrame, score: Column, binary: bool) -> DataFrame:

@@ -114,7 +114,7 @@ def vote(
     branches: DataFrame | None = None,
     training_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Partial sums of the wave's leaf values for ``rows``, as ``key``, ``forest_no`` and ``votes``.
+    """Partial sums of the wave's leaf values for ``rows`` of key and bins, as ``key``, ``forest_no`` and ``votes``.
 
     The trees are either stored ``branches``, or grown on the spot from ``training_rows``. A lot that too many
     of the rows reach is repeated in several tasks, which share those rows.
@@ -178,10 +178,10 @@ def _rows_per_lot(shared: Broadcast, rows: DataFrame) -> np.ndarray:
     return totals
 
 
-def _unpack(wave: Wave, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys, labels and bins in some parcels."""
+def _unpack(wave: Wave, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The records in some parcels, and their bins on their own."""
     records = np.frombuffer(b"".join(parcels["payload"].to_pylist()), wave.packing.record)
-    return records["key"].copy(), records["label"].astype(np.int64), records["bins"].copy()
+    return records, records["bins"].copy()
 
 
 def _branches(
@@ -189,11 +189,12 @@ def _branches(
 ) -> Iterator[tuple[np.ndarray, Nodes, np.ndarray]]:
     """Grow a lot's branches, and yield some stubs at a time with their nodes and gains."""
     crown, all_stubs = wave.stubs(lot)
-    keys, labels, bins = _unpack(wave, parcels)
+    records, bins = _unpack(wave, parcels)
+    labels = records["label"].astype(float)
     few_visitors = visitor_bins is not None and 10 * len(visitor_bins) < len(bins)
     for places in crown.batches(all_stubs, len(bins)):
         stubs = all_stubs[places]
-        start = crown.samples(keys, bins, stubs), crown.seed[stubs], crown.depth[stubs], crown.nodes.value[stubs]
+        start = crown.samples(records, bins, stubs), crown.seed[stubs], crown.depth[stubs], crown.nodes.value[stubs]
         visitors = (visitor_bins, *crown.locate(visitor_bins, stubs)) if few_visitors else None
         yield stubs, *grow_branches(bins, labels, wave.packing.bins.counts, *start, crown.rules, visitors)
 
@@ -215,8 +216,8 @@ def _stored_branches(payload: bytes) -> tuple[np.ndarray, Nodes]:
 def _vote_in_lot(shared: Broadcast, parcels: pa.Table) -> pa.Table:
     wave: Wave = shared.value
     is_visitor = parcels["kind"].to_numpy() == _ROWS_TO_PREDICT
-    keys, _, bins = _unpack(wave, parcels.filter(is_visitor))
-    trees = parcels.filter(~is_visitor)
+    visitors, bins = _unpack(wave, parcels.filter(is_visitor))
+    keys, trees = visitors["key"].copy(), parcels.filter(~is_visitor)
     lot = trees["lot"][0].as_py()
     crown, _ = wave.stubs(lot)
     if trees["kind"][0].as_py() == _BRANCHES:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tabspark.functions import sql
 from tabspark.ml import encoding
-from tabspark.ml.encoding import FEATURES, UNSEEN_VALUES, AutoFeatureAssembler
+from tabspark.ml import FEATURES
+from tabspark.ml.encoding import UNSEEN_VALUES, AutoFeatureAssembler
 from tabspark.ml.imputation.simple import MEDIAN, MOST_FREQUENT, StatisticImputer
 from tabspark.ml.vocabulary import Vocabulary
 from tabspark.operators.checks import require_no_rows

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tabspark.functions.matrices import with_entry
 from tabspark.functions.missing import is_finite, is_missing
 from tabspark.ml.chain import Chain
-from tabspark.ml.encoding import FEATURES, NUMERIC, ONE_HOT, ORDINAL, FeatureAssembler
+from tabspark.ml import FEATURES
+from tabspark.ml.encoding import NUMERIC, ONE_HOT, ORDINAL, FeatureAssembler
 from tabspark.ml.imputation.iterated import IteratedNeighbourImputer, IteratedTreeImputer
 from tabspark.ml.imputation.neighbours import NeighbourImputer
 from tabspark.ml.imputation.regression import RegressionImputer
@@ -24,7 +25,7 @@ from tabspark.plans.inputs import HOLDOUT_SHARE, PASSENGER_SPLIT_SEED, both_tabl
 from tabspark.session import concurrently
 from tabspark.sources.outputs import JobOutput, small_table
 from tabspark.sources.tables import PASSENGERS
-from tabspark.storage import pin
+from tabspark.storage import pin, pin_with_ids
 
 # The features, in order: numbers as they are, coded text, and then one indicator per title.
 NUMBERS = ("age", "pclass", "sib_sp", "parch", "fare")
@@ -119,7 +120,7 @@ def approx_knn_impute(spark: SparkSession, data_dir: str, k: int = 5, reach: flo
     point = F.array(*(F.col(name).cast("double") for name in coordinates)).alias("point")
     placed = passengers.select(*_ROW_KEY, "age", point).where(F.forall("point", is_finite))
     donors = placed.where(is_training() & is_finite("age")).selectExpr("passenger_id AS id", "point", "age AS value")
-    queries = pin(placed.where(is_missing(placed.schema["age"])).withColumn("id", F.monotonically_increasing_id()))
+    queries = pin_with_ids(placed.where(is_missing(placed.schema["age"])), "id")
 
     search = Search(len(coordinates), k, decimals=10, reach=reach)
     found = nearest_neighbours(queries, donors, search, queries.count(), donors.count())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import zipfile
@@ -10,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tabspark import storage
@@ -27,6 +28,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs many short Python tasks, and each waits about 40 ms longer on a TCP socket.
     "spark.python.unix.domain.socket.enabled": "true",
+    # The JVM does not compile longer methods, which generated code for wide tables would otherwise have.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every Column costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +37,10 @@ SETTINGS = {
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
+if TaskContext.get() is not None:
+    # A Python worker collects garbage after every task. Exempting the imported modules saves about 60 ms each time.
+    gc.freeze()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``SETTINGS``. They only affect speed; any session gives the same results."""

@@ -11,6 +11,7 @@ the label.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -70,23 +71,27 @@ def parse_lines(
 
     Tokens in ``kept_in_text`` are ordinary values in text columns, and stay missing in numeric ones.
     """
-    numeric = [field.name for field in dataset.schema if isinstance(field.dataType, NumericType)]
-    texts = {name: f"fields[{number}]" for number, name in enumerate(dataset.schema.names)}
-    if kept_in_text:
-        texts |= {name: unless_missing(texts[name], missing_tokens) for name in numeric}
-    values = {field.name: typed(texts[field.name], field.dataType) for field in dataset.schema}
-    mistyped = " OR ".join(f"({texts[name]} IS NOT NULL AND {sql.quote(name)} IS NULL)" for name in numeric)
+    numbers = defaultdict(list)
+    for number, field in enumerate(dataset.schema):
+        if isinstance(field.dataType, NumericType):
+            numbers[field.dataType].append(f"fields[{number}]")
+    is_present = f"{unless_missing('f', [token for token in kept_in_text if token in missing_tokens])} IS NOT NULL"
+    mistyped = " OR ".join(
+        f"exists({sql.array(fields, 'STRING')}, f -> {is_present} AND {typed('f', data_type)} IS NULL)"
+        for data_type, fields in numbers.items()
+    )
+    values = {f.name: f"try_cast(fields[{no}] AS {f.dataType.simpleString()})" for no, f in enumerate(dataset.schema)}
     status = f"""CASE
         WHEN line_no = 1 THEN '{HEADER}'
         WHEN fields IS NULL THEN '{BAD_SHAPE}'
         WHEN {mistyped or "false"} THEN '{BAD_NUMBER}'
-        WHEN {sql.quote(dataset.key)} IS NULL THEN '{NO_ID}'
+        WHEN {values[dataset.key]} IS NULL THEN '{NO_ID}'
         ELSE '{RECORD}'
     END"""
     return (
         split_lines(lines, dataset, [token for token in missing_tokens if token not in kept_in_text])
-        .selectExpr("*", *(f"{value} AS {sql.quote(name)}" for name, value in values.items()))
         .selectExpr("*", f"explode(array({status})) AS status")
+        .selectExpr("*", *(f"{value} AS {sql.quote(name)}" for name, value in values.items()))
         .drop("fields")
     )
 

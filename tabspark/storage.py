@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,6 +54,11 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin_with_ids(df: DataFrame, name: str) -> DataFrame:
+    """Like ``pin``, with a new column of arbitrary unique ids. Only being pinned makes them stable."""
+    return pin(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def pin_columnar(df: DataFrame) -> DataFrame:
     """Like ``pin`` but as Parquet, for wide tables whose readers need only some of the columns."""
     folder = fresh_folder(df.sparkSession, "table")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.ml.chain import ChainModel
-from tabspark.ml.trees.training_set import PREDICTION
+from tabspark.ml import PREDICTION
 from tabspark.plans import house_prices, inputs, survival
 from tabspark.sources.csv_lines import LINE_KEY, RECORD_VERSION, latest_records
 from tabspark.sources.outputs import JobOutput
