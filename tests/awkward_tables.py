@@ -19,6 +19,10 @@ ODD_NAMES = [
     "\N{GRINNING FACE}, Dona. Uma", "\N{FULLWIDTH LATIN CAPITAL LETTER A}, nan. Uma", "NA", "#Hash, Col. Xi",
     "Long, Mr. " + 'ab, "c" ' * 3000 + "Z. End",
 ]
+ODD_CODES = [
+    "Ex", "ex", "1.5Fin", "Tar&Grv", "Wd Sdng", "", "NA", "it's", "${x}\\", "\N{GRINNING FACE}",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "c1", "c2", "c3", "c4", "c5", "c6",
+]
 BAD_NUMBERS = ["1e3", "+4", " 7", "7 ", "3.", ".5", "1,5", "0x1F", "4f", "Infinity", "\N{ARABIC-INDIC DIGIT THREE}", "-"]
 EDGE_NUMBERS = ["9223372036854775807", "9223372036854775808", "-0", "007", "2.50"]
 START = datetime(2024, 2, 1)
@@ -51,8 +55,7 @@ def house(draw, house_id, is_test):
     for place, name in enumerate(HOUSES.numeric_features):
         row[name] = draw.randint(0, 2 + place * place)
     for place, name in enumerate(HOUSES.text_features):
-        codes = ["Ex", "ex", "1.5Fin", "Tar&Grv", "Wd Sdng", "", "NA", "it's", "${x}\\", "\N{GRINNING FACE}", "Ａ"]
-        row[name] = draw.choice((codes + [f"c{number}" for number in range(6)])[: 1 + place % 17])
+        row[name] = draw.choice(ODD_CODES[: 1 + place % len(ODD_CODES)])
     for place, name in enumerate(HOUSES.features):
         if place % 4 == 0 and draw.random() < 0.2 or is_test and place % 6 == 1 and draw.random() < 0.02:
             row[name] = None

@@ -2,11 +2,14 @@
 
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from tabspark.streaming.stored_table import StoredTable
+
 
 def run_sql(data_dir, query):
     """The query's result as an Arrow table, with every Parquet table of the folder as a view."""
@@ -74,3 +77,15 @@ def column_by_id(df, column):
 def plan_of(df):
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def failing_after_a_write(table_name):
+    """A context in which a stream dies once its second batch is stored, before Spark has noted that."""
+    add = StoredTable.add
+
+    def add_and_fail(table, changes, batch_no):
+        add(table, changes, batch_no)
+        if batch_no == 1 and table.folder.endswith(table_name):
+            raise InterruptedError
+
+    return mock.patch.object(StoredTable, "add", add_and_fail)

@@ -1,11 +1,13 @@
 """Every job whose result SQL can state gives what DuckDB gives, on ordinary and on awkward tables."""
 
-import importlib
+import importlib.util
+import re
 
 import pytest
 
 from tabspark.cli import find_jobs
-from tests.helpers import assert_matches_sql
+from tabspark.session import concurrently
+from tests.helpers import assert_matches_sql, plan_of
 
 
 def jobs_with_sql():
@@ -16,8 +18,11 @@ def jobs_with_sql():
                 yield pytest.param(job, query, id=name)
 
 
-@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
 @pytest.mark.parametrize(("job", "query"), list(jobs_with_sql()))
-def test_job_matches_sql(spark, request, job, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, query)
+def test_job_matches_sql(spark, small_dir, awkward_dir, job, query):
+    def check(data_dir):
+        result = job(spark, data_dir)
+        assert_matches_sql(result, data_dir, query)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+    concurrently(spark, check, [small_dir, awkward_dir])
