@@ -71,16 +71,18 @@ def parse_lines(
 
     Tokens in ``kept_in_text`` are ordinary values in text columns, and stay missing in numeric ones.
     """
-    numbers = defaultdict(list)
+    missing_in_numbers = [token for token in missing_tokens if token in kept_in_text]
+    values, numbers = {}, defaultdict(list)
     for number, field in enumerate(dataset.schema):
+        text = f"fields[{number}]"
         if isinstance(field.dataType, NumericType):
-            numbers[field.dataType].append(f"fields[{number}]")
-    is_present = f"{unless_missing('f', [token for token in kept_in_text if token in missing_tokens])} IS NOT NULL"
+            text = unless_missing(text, missing_in_numbers) if missing_in_numbers else text
+            numbers[field.dataType].append(text)
+        values[field.name] = f"try_cast({text} AS {field.dataType.simpleString()})"
     mistyped = " OR ".join(
-        f"exists({sql.array(fields, 'STRING')}, f -> {is_present} AND {typed('f', data_type)} IS NULL)"
-        for data_type, fields in numbers.items()
+        f"exists({sql.array(texts, 'STRING')}, f -> f IS NOT NULL AND {typed('f', data_type)} IS NULL)"
+        for data_type, texts in numbers.items()
     )
-    values = {f.name: f"try_cast(fields[{no}] AS {f.dataType.simpleString()})" for no, f in enumerate(dataset.schema)}
     status = f"""CASE
         WHEN line_no = 1 THEN '{HEADER}'
         WHEN fields IS NULL THEN '{BAD_SHAPE}'
