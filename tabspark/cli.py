@@ -9,14 +9,19 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabspark import plans, streaming
 from tabspark.session import build_session
+from tabspark.sources.deliveries import import_files
 from tabspark.sources.outputs import JobOutput
+from tabspark.sources.tables import HOUSES, PASSENGERS
 
 _JOB_ARGUMENTS = ["spark", "data_dir"]
+_IMPORT = "import"
+_DATASETS = {dataset.name: dataset for dataset in (PASSENGERS, HOUSES)}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -37,43 +42,53 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    command.add_argument("--output", help="the folder for the job's output; its result goes to 'result' there")
+    for option in inspect.signature(job).parameters.values():
+        if option.name not in (*_JOB_ARGUMENTS, "output_dir"):
+            is_text = isinstance(option.default, str)
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=str if is_text else json.loads,
+                default=argparse.SUPPRESS,
+                metavar="TEXT" if is_text else "JSON",
+            )
+
+
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--data", required=True, help="the folder of input tables")
+    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+
     parser = argparse.ArgumentParser(prog="tabspark", description="Run one job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    importing = commands.add_parser(_IMPORT, parents=[common], help="Make a dataset's input tables from CSV files.")
+    importing.add_argument("dataset", choices=_DATASETS)
+    importing.add_argument("--train", required=True, help="the CSV file, or folder of files, with labels")
+    importing.add_argument("--test", required=True, help="the CSV file, or folder of files, without labels")
     for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--data", required=True, help="the folder that holds the input tables")
-        command.add_argument("--output", help="the folder for the job's output; its result goes to 'result' there")
-        command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for option in inspect.signature(job).parameters.values():
-            if option.name not in (*_JOB_ARGUMENTS, "output_dir"):
-                is_text = isinstance(option.default, str)
-                command.add_argument(
-                    f"--{option.name.replace('_', '-')}",
-                    type=str if is_text else json.loads,
-                    default=argparse.SUPPRESS,
-                    metavar="TEXT" if is_text else "JSON",
-                )
+        _add_job_options(commands.add_parser(name, parents=[common], help=purpose.splitlines()[0], description=purpose), job)
     return parser
 
 
+def _run(spark: SparkSession, job: Callable[..., DataFrame], data: str, output: str | None, **options: Any) -> None:
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = output
+    result = job(spark, data, **options)
+    if output:
+        result = JobOutput(spark, job.__name__, output).table("result", result)
+    result.show()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job, store its result if there is an output folder, and show its first rows."""
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
-    name, data_dir, output_dir, master = (options.pop(key) for key in ("job", "data", "output", "master"))
-    if "output_dir" in inspect.signature(jobs[name]).parameters:
-        options["output_dir"] = output_dir
-
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabspark").setLevel(logging.INFO)
-    spark = build_session(master)
-    result = jobs[name](spark, data_dir, **options)
-    if output_dir:
-        result = JobOutput(spark, name, output_dir).table("result", result)
-    result.show()
-
-
-if __name__ == "__main__":
-    main()
+    name, spark = options.pop("job"), build_session(options.pop("master"))
+    if name == _IMPORT:
+        import_files(spark, _DATASETS[options["dataset"]], options["train"], options["test"], options["data"])
+    else:
+        _run(spark, jobs[name], **options)

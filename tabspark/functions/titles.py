@@ -41,12 +41,12 @@ def title_phrase(full_name: Column | str) -> Column:
     return F.ltrim(phrase, F.lit(WHITE_SPACE))
 
 
-def exploring_title(full_name: Column | str) -> Column:
-    """The stripped greedy title, with variants unified and rare titles folded.
+def exploring_title(greedy: Column) -> Column:
+    """A greedy title, stripped, with variants unified and rare titles folded.
 
     A later initial makes the greedy rule run on past ``Mrs.``, so whatever starts that way is cut back.
     """
-    title = strip(greedy_title(full_name))
+    title = strip(greedy)
     replacements = {f"{variant}.": f"{usual}." for variant, usual in VARIANTS.items()}
     replacements |= dict.fromkeys(RARE_WHEN_EXPLORING, RARE_EXPLORING_LABEL)
     return F.when(title.startswith("Mrs."), "Mrs.").otherwise(recode(title, replacements))

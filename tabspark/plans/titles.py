@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions import titles
-from tabspark.operators.frequencies import values_by_first_appearance
+from tabspark.operators.frequencies import value_counts, values_by_first_appearance
 from tabspark.operators.ranking import number_rows
 from tabspark.plans.inputs import both_tables, is_training, reading_order
 from tabspark.sources.tables import PASSENGERS
@@ -23,9 +23,18 @@ def title_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the titles as found, before any cleaning, each with what the clean-up makes of it."""
+    titled = both_tables(spark, data_dir, PASSENGERS).select(titles.greedy_title("full_name").alias("raw_title"))
+    counts = value_counts(titled, "raw_title", "n_passengers")
+    ranked = number_rows(counts, [F.desc("n_passengers"), "raw_title"], "place", start=1)
+    return ranked.select("place", "raw_title", titles.exploring_title(F.col("raw_title")).alias("title"), "n_passengers")
+
+
 def title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cleaned title with its count, in order of first appearance."""
-    titled = both_tables(spark, data_dir, PASSENGERS).withColumn("title", titles.exploring_title("full_name"))
+    title = titles.exploring_title(titles.greedy_title("full_name"))
+    titled = both_tables(spark, data_dir, PASSENGERS).withColumn("title", title)
     return values_by_first_appearance(titled, "title", reading_order(PASSENGERS), "n_passengers")
 
 

@@ -14,6 +14,12 @@ TITLE_EXTRACTION = f"""
            {TITLE_PHRASE} AS title_phrase
     FROM {ALL_PASSENGERS}"""
 
+RAW_TITLE_COUNTS = f"""
+    SELECT row_number() OVER (ORDER BY n_passengers DESC, raw_title) AS place, *
+    FROM (SELECT {GREEDY_TITLE} AS raw_title, {EXPLORING_TITLE} AS title, count(*) AS n_passengers
+          FROM {ALL_PASSENGERS} GROUP BY ALL)
+    WHERE raw_title IS NOT NULL"""
+
 TITLE_COUNTS = f"""
     SELECT (row_number() OVER (ORDER BY min(row_no)))::INT AS seen_no, title, count(*) AS n_passengers
     FROM (SELECT {EXPLORING_TITLE} AS title, row_number() OVER (ORDER BY origin DESC, passenger_id) AS row_no

@@ -1,5 +1,6 @@
 """Reading and writing CSV. All lines here, the damaged ones too, are made up for the tests."""
 
+import os
 import random
 from datetime import datetime
 
@@ -7,10 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from tabspark import cli
 from tabspark.operators.checks import DataError
-from tabspark.plans import loading, validation
+from tabspark.plans import families, loading, validation
 from tabspark.sources import csv_lines
 from tabspark.sources.csv_files import read_csv, read_written_csv, write_csv
+from tabspark.sources.deliveries import read_lines
 from tabspark.sources.tables import LINES_SCHEMA, Dataset
 from tests.helpers import rows_of
 
@@ -107,3 +110,24 @@ def test_a_submission_has_its_header_and_replaces_the_last_one(spark, tiny_dir,
     files = [path.read_text().splitlines() for path in (tmp_path / "submission").glob("*.csv")]
     assert {lines[0] for lines in files} == {"PassengerId,Survived"}
     assert sum(len(lines) - 1 for lines in files) == n_rows
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    texts = [f"line {number}\r" for number in range(1, 2001)]
+    (tmp_path / "a.csv").write_bytes("\n".join(texts).encode())
+    os.utime(tmp_path / "a.csv", (0, 86_400.5))
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    lines = read_lines(small_splits, str(tmp_path), "train")
+    assert sorted(rows_of(lines.select("line_no", "raw_line"))) == list(enumerate(texts, start=1))
+    assert lines.first().exported_at == datetime(1970, 1, 2, 0, 0, 0, 500_000)
+
+
+def test_imported_files_become_tables_that_the_jobs_read(spark, tmp_path, monkeypatch):
+    (tmp_path / "train.csv").write_text('any header\n1,1,3,"Roe, Miss. Ida",female,22,1,0,007,7.25,,S\n2,0,cut off\n')
+    (tmp_path / "test.csv").write_text('any header\r\n3,1,"Roe, Mr. Al",male,,1,0,007,7.25,C1,Q\r\n')
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    files = ["--train", str(tmp_path / "train.csv"), "--test", str(tmp_path / "test.csv")]
+    cli.main(["import", "passengers", *files, "--data", str(tmp_path / "tables")])
+    assert rows_of(families.family_counts(spark, str(tmp_path / "tables"))) == [("Roe", 2, 1)]
+    assert spark.read.parquet(str(tmp_path / "tables/passengers_import/quarantine")).first().line_no == 3
