@@ -68,7 +68,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     importing.add_argument("--test", required=True, help="the CSV file, or folder of files, without labels")
     for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
-        _add_job_options(commands.add_parser(name, parents=[common], help=purpose.splitlines()[0], description=purpose), job)
+        command = commands.add_parser(name, parents=[common], help=purpose.splitlines()[0], description=purpose)
+        _add_job_options(command, job)
     return parser
 
 

@@ -53,7 +53,7 @@ def exploring_title(greedy: Column) -> Column:
 
 
 def modelling_title(full_name: Column | str) -> Column:
-    """The title word with variants unified. Rare titles stay apart, for the model to judge."""
+    """The title word with variants unified. Rare titles stay apart, for the model to weigh."""
     return recode(title_word(full_name), VARIANTS)
 
 

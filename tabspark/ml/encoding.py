@@ -119,7 +119,7 @@ class IndicatorCoderModel(Stage, Model):
         numbers, offset = [], 0
         for name in self.options.columns:
             numbers.append(f"{offset} + nullif({_indicator_no(vocabulary, name, code[name])}, {UNSEEN})")
-            offset += len(vocabulary.categories(name))
+            offset += vocabulary.n_categories(name)
         ones = F.expr(f"array_compact({sql.array(numbers, 'INT')})")
         return vocabulary.with_codes(df, code).withColumn(self.options.output, ones).drop(*code.values())
 
@@ -239,6 +239,6 @@ class FeatureModel(Stage, Model):
 
 def _dense_indicators(vocabulary: Vocabulary, column: str, code: str) -> str:
     """SQL for a column's indicators: a window that slides over a constant list of zeros with a single 1."""
-    width = len(vocabulary.categories(column))
+    width = vocabulary.n_categories(column)
     ruler = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
     return f"slice({ruler}, {width + 1} - {_indicator_no(vocabulary, column, code)}, {width})"

@@ -8,8 +8,8 @@ partitions. A node that has become small enough is left as a *stub*, for a task
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -37,11 +37,13 @@ BATCH_SAMPLES = 120_000
 # The histograms of this many nodes meet in one group to have their splits chosen.
 NODES_PER_GROUP = 16
 
-# What a pass sums for each bin: the amounts that splits are judged by, and the merged rows, which take memory.
+# What a pass sums for each bin: the amounts that splits are measured by, and the merged rows, which take memory.
 _SUMS = ("weight", "total", "copies", "size")
-_CELL_COLUMNS = ", ".join(["pair long, bin long", *(f"{name} double" for name in _SUMS)])
-_SPLIT_COLUMNS = ", ".join(
-    ["place long, varies boolean, feature long, cut long, gain double", *(f"{s} double, left_{s} double" for s in _SUMS)]
+_CELL_COLUMNS = "pair long, bin long, weight double, total double, copies double, size double"
+_SPLIT_COLUMNS = (
+    "place long, varies boolean, feature long, cut long, gain double, "
+    "weight double, total double, copies double, size double, "
+    "left_weight double, left_total double, left_copies double, left_size double"
 )
 
 
@@ -87,18 +89,17 @@ def keyed_rows(training: TrainingSet) -> DataFrame:
 
 @dataclass(frozen=True)
 class Crown:
-    """The top of some trees of one forest.
+    """The top of some trees, grown by ``rules`` that stop no earlier than those of the numbered ``forests``.
 
     The arrays have one entry per node. ``size`` counts the merged rows of a node that may be split, and is 0 for
     any other. ``lot`` marks the stubs.
     """
 
-    forest_no: int
+    forests: list[tuple[int, TreeRules]]
     rules: TreeRules
     nodes: Nodes
     tree: np.ndarray
     seed: np.ndarray
-    depth: np.ndarray
     size: np.ndarray
     lot: np.ndarray
     gains: np.ndarray
@@ -145,16 +146,17 @@ class Crown:
         return (np.flatnonzero(batch_no == number) for number in np.unique(batch_no))
 
 
-def grow_crown(training: TrainingSet, forest_no: int, rules: TreeRules, trees: range, task_rows: int) -> Crown:
-    """Split the given trees of a forest until no open node has more than ``task_rows`` rows."""
+def grow_crown(training: TrainingSet, forests: Mapping[int, TreeRules], trees: range, task_rows: int) -> Crown:
+    """Split the given trees, which the forests share, until no open node has more than ``task_rows`` rows."""
     packing, n_trees = Packing.of(training), len(trees)
+    deepest = max(forests.values(), key=lambda forest: forest.max_depth)
+    rules = replace(deepest, min_split=min(forest.min_split for forest in forests.values()))
     crown = Crown(
-        forest_no,
+        list(forests.items()),
         rules,
-        _new_leaves(np.full(n_trees, packing.steps(training.mean_label))),
+        Nodes.leaves(np.full(n_trees, packing.steps(training.mean_label)), np.zeros(n_trees), np.zeros(n_trees)),
         tree=np.arange(n_trees),
         seed=mix(mix(np.array([rules.seed])) + np.array(trees, np.uint64)),
-        depth=np.zeros(n_trees, np.int64),
         size=np.full(n_trees, training.n_rows),
         lot=np.zeros(n_trees, np.int64),
         gains=np.zeros(training.bins.width),
@@ -176,31 +178,23 @@ def grow_crown(training: TrainingSet, forest_no: int, rules: TreeRules, trees: r
     return replace(crown, lot=_pack_lots(crown, task_rows))
 
 
-def _new_leaves(values: np.ndarray) -> Nodes:
-    return Nodes(np.full(len(values), LEAF), *np.zeros((3, len(values)), np.int64), values.astype(np.int64))
-
-
 def _with_splits(crown: Crown, node: np.ndarray, found: dict[str, np.ndarray]) -> Crown:
-    split = {name: column[found["feature"] != LEAF] for name, column in found.items()}
+    is_split = found["feature"] != LEAF
+    parent, split = node[is_split], {name: column[is_split] for name, column in found.items()}
     weight, total, copies, size = (
         np.concatenate([split[f"left_{name}"], split[name] - split[f"left_{name}"]]) for name in _SUMS
     )
-    children = _new_leaves(np.rint(total / weight))
-    nodes = Nodes(*map(np.concatenate, zip(astuple(crown.nodes), astuple(children))))
-    nodes.value[node] = np.rint(found["total"] / found["weight"])
-
-    parent = node[found["feature"] != LEAF]
-    nodes.feature[parent], nodes.cut[parent] = split["feature"], split["cut"]
-    nodes.left[parent] = len(crown.tree) + np.arange(len(parent))
-    nodes.right[parent] = nodes.left[parent] + len(parent)
-    depth = np.tile(crown.depth[parent] + 1, 2)
+    children = Nodes.leaves(np.rint(total / weight), copies, np.tile(crown.nodes.depth[parent] + 1, 2))
+    measured = Nodes.leaves(np.rint(found["total"] / found["weight"]), found["copies"], crown.nodes.depth[node])
+    nodes = Nodes.joined([crown.nodes, children])
+    nodes.value[node], nodes.copies[node] = measured.value, measured.copies
+    nodes.split(parent, split["feature"], split["cut"], first_child=len(crown.tree))
     return replace(
         crown,
         nodes=nodes,
         tree=np.append(crown.tree, np.tile(crown.tree[parent], 2)),
         seed=np.append(crown.seed, deep.child_seeds(crown.seed[parent])),
-        depth=np.append(crown.depth, depth),
-        size=np.append(crown.size, size.astype(np.int64) * crown.rules.may_split(copies, depth)),
+        size=np.append(crown.size, size.astype(np.int64) * crown.rules.may_split(copies, children.depth)),
         gains=crown.gains + np.bincount(split["feature"], split["gain"], len(crown.gains)),
     )
 
@@ -263,7 +257,8 @@ def _choose(shared: Broadcast, cells: pa.Table) -> pa.Table:
 
     n_cells = np.bincount(pair, minlength=len(places) * width).reshape(-1, width)
     whole = by_node(cell_feature == n_cells.argmax(axis=1)[node])
-    seeds, may_split = crown.seed[frontier[places]], rules.may_split(whole["copies"], crown.depth[frontier[places]])
+    seeds = crown.seed[frontier[places]]
+    may_split = rules.may_split(whole["copies"], crown.nodes.depth[frontier[places]])
     tried = deep.features_to_try(seeds, n_cells > 1, rules.n_tried).ravel()[pair] & may_split[node]
     offers = deep.offers_of_cells(Cells(pair[tried], bin_no[tried], [s[tried] for s in sums]), seeds, width, rules)
     feature, cut, gain = deep.choose_splits([offers], seeds, width)

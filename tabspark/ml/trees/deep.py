@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +20,8 @@ from tabspark.functions.matrices import ranges, run_starts
 
 LEAF = -1
 
+_MOST_COPIES = np.iinfo(np.int32).max
+
 # Rows times features summed at once; small enough to stay in the processor's cache.
 _CHUNK = 100_000
 
@@ -52,13 +54,48 @@ class TreeRules:
 
 @dataclass(frozen=True)
 class Nodes:
-    """The nodes of some trees, roots first. A row goes right if its bin of ``feature`` is above ``cut``."""
+    """The nodes of some trees, roots first.
+
+    A row goes right if its bin of ``feature`` is above ``cut``. ``copies`` counts the rows a node learned from.
+    """
 
     feature: np.ndarray
     cut: np.ndarray
     left: np.ndarray
     right: np.ndarray
     value: np.ndarray
+    copies: np.ndarray
+    depth: np.ndarray
+
+    @classmethod
+    def leaves(cls, values: np.ndarray, copies: np.ndarray, depths: np.ndarray) -> Nodes:
+        """Nodes that are not split yet."""
+        numbers = np.zeros((len(fields(cls)), len(values)), np.int32)
+        numbers[0], numbers[-3:] = LEAF, (values, np.minimum(copies, _MOST_COPIES), depths)
+        return cls(*numbers)
+
+    @classmethod
+    def joined(cls, parts: Sequence[Nodes]) -> Nodes:
+        """The nodes of the parts, one part after the other."""
+        return cls(*np.hstack([part.to_matrix() for part in parts]))
+
+    def to_matrix(self) -> np.ndarray:
+        """One row for each field."""
+        return np.array([getattr(self, field.name) for field in fields(self)])
+
+    def split(self, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray, first_child: int) -> None:
+        """Split some nodes. Their left children come next, from ``first_child`` on, and then their right ones."""
+        self.feature[nodes], self.cut[nodes] = feature, cut
+        self.left[nodes], self.right[nodes] = first_child + np.arange(2 * len(nodes)).reshape(2, -1)
+
+    def values_under(self, rules: TreeRules) -> np.ndarray:
+        """What each node predicts under rules that stop earlier: the value of the ancestor at which they stop."""
+        cut_off = np.flatnonzero((self.feature != LEAF) & ~rules.may_split(self.copies, self.depth))
+        source = np.arange(len(self.value))
+        source[self.left[cut_off]] = source[self.right[cut_off]] = cut_off
+        while (source != (higher := source[source])).any():
+            source = higher
+        return self.value[source].astype(np.int64)
 
     def descend(self, bins: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The leaf that each given row reaches from its given node."""
@@ -100,7 +137,7 @@ class Samples(NamedTuple):
         return self.regrouped(ranges(self.starts[nodes], self.sizes[nodes]), self.sizes[nodes])
 
     def amounts(self, labels: np.ndarray, with_copies: bool) -> list[np.ndarray]:
-        """What splits are judged by: weight, weighted label and, where leaves have a least size, copies."""
+        """What splits are measured by: weight, weighted label and, where leaves have a least size, copies."""
         return [self.weight, self.weight * labels[self.row], *([self.copies] if with_copies else [])]
 
 
@@ -201,7 +238,9 @@ def _gains(left: Sequence[np.ndarray], right: Sequence[np.ndarray], min_leaf: in
     return contrast * contrast / np.maximum(left[0] * right[0] * (left[0] + right[0]), 1) * allowed - ~allowed
 
 
-def _random_cuts(seeds: np.ndarray, pairs: np.ndarray, n_features: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def _random_cuts(
+    seeds: np.ndarray, pairs: np.ndarray, n_features: int, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
     node, feature = np.divmod(pairs, n_features)
     return low + choice(seeds[node] + feature.astype(np.uint64) + 1, high - low)
 
@@ -297,8 +336,7 @@ def grow_branches(
     n_features = len(bin_counts)
     levels, n_nodes, gains = [], 0, np.zeros(n_features)
     while len(seeds):
-        level = np.zeros((5, len(seeds)), np.int32)
-        level[0], level[4] = LEAF, values
+        level = Nodes.leaves(np.broadcast_to(values, len(seeds)), np.zeros(len(seeds)), depths)
         levels.append(level)
         n_nodes += len(seeds)
 
@@ -306,7 +344,7 @@ def grow_branches(
         samples = samples.of_nodes(nodes)
         label, starts = labels[samples.row], samples.starts
         weight, total, n_rows = (np.add.reduceat(amount, starts) for amount in samples.amounts(labels, True))
-        level[4, nodes] = np.rint(total / weight)
+        level.value[nodes], level.copies[nodes] = np.rint(total / weight), np.minimum(n_rows, _MOST_COPIES)
         is_open = rules.may_split(n_rows, depths[nodes]) & (total < weight * np.maximum.reduceat(label, starts))
         if visitors is not None:
             is_open &= np.bincount(visitors[2], minlength=len(seeds))[nodes] > 0
@@ -322,13 +360,12 @@ def grow_branches(
             break
 
         gains += np.bincount(feature, gain[split], n_features)
-        left = n_nodes + np.arange(len(nodes))
-        level[:4, nodes] = feature, cut, left, left + len(nodes)
+        level.split(nodes, feature, cut, first_child=n_nodes)
         samples = _split_samples(bins, samples, feature, cut)
         if visitors is not None:
             visitors = _move_visitors(*visitors, level, n_nodes)
         seeds, depths, values = child_seeds(seeds[nodes]), np.tile(depths[nodes] + 1, 2), 0
-    return Nodes(*np.hstack(levels)), gains
+    return Nodes.joined(levels), gains
 
 
 def _split_samples(bins: np.ndarray, samples: Samples, feature: np.ndarray, cut: np.ndarray) -> Samples:
@@ -341,8 +378,9 @@ def _split_samples(bins: np.ndarray, samples: Samples, feature: np.ndarray, cut:
 
 
 def _move_visitors(
-    bins: np.ndarray, row: np.ndarray, node: np.ndarray, level: np.ndarray, first_child: int
+    bins: np.ndarray, row: np.ndarray, node: np.ndarray, level: Nodes, first_child: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    moving = level[0, node] != LEAF
-    feature, cut, left, right, _ = level[:, node[moving]]
-    return bins, row[moving], np.where(bins[row[moving], feature] > cut, right, left) - first_child
+    moving = level.feature[node] != LEAF
+    row, node = row[moving], node[moving]
+    child = np.where(bins[row, level.feature[node]] > level.cut[node], level.right[node], level.left[node])
+    return bins, row, child - first_child

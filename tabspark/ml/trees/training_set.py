@@ -86,8 +86,8 @@ class Bins:
 
     def merge_rows(self, df: DataFrame, label: str) -> DataFrame:
         """The distinct pairs of ``bins`` and finite ``label``, each with its number of ``copies``."""
-        rows = df.where(is_finite(label)).select(self.of(FEATURES).alias("bins"), F.col(label).cast("double").alias("label"))
-        return rows.groupBy("bins", "label").agg(F.count("*").alias("copies"))
+        rows = df.select(self.of(FEATURES).alias("bins"), F.col(label).cast("double").alias("label"))
+        return rows.where(is_finite("label")).groupBy("bins", "label").agg(F.count("*").alias("copies"))
 
 
 @dataclass(frozen=True)

@@ -5,15 +5,18 @@ Fully grown trees are as large as the data, so they are never gathered or broadc
 rows to predict travel to them in the same way. When those rows are known from the start, they go along with the
 training rows and the branches need not be stored at all.
 
-Trees are handled in waves, so that neither the shuffle nor the broadcast crowns grow with their number.
+Trees are handled in waves, so that neither the shuffle nor the broadcast crowns grow with their number. Forests of
+one family share their trees: each reads as many of them as it has, as deep as it would have grown them.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, fields, replace
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +76,21 @@ class Wave:
                 yield np.flatnonzero(lot != NO_LOT), first_lot + lot[lot != NO_LOT]
 
 
+def _shared_trees(forests: Mapping[int, TreeRules]) -> Iterator[tuple[dict[int, TreeRules], range]]:
+    """Ranges of tree numbers, each with the forests of one family that have those trees."""
+    for family in families(forests):
+        for first, end in pairwise([0, *sorted({rules.n_trees for rules in family.values()})]):
+            yield {number: rules for number, rules in family.items() if rules.n_trees >= end}, range(first, end)
+
+
+def families(forests: Mapping[int, TreeRules]) -> list[dict[int, TreeRules]]:
+    """Group the forests that differ only in how many trees they have and in when those stop growing."""
+    groups = defaultdict(dict)
+    for number, rules in forests.items():
+        groups[replace(rules, n_trees=0, max_depth=0, min_split=0)][number] = rules
+    return list(groups.values())
+
+
 def plan_waves(training: TrainingSet, forests: Mapping[int, TreeRules], task_rows: int | None = None) -> Iterator[Wave]:
     """Grow the crowns of all the forests' trees, one wave at a time."""
     packing, n_rows = Packing.of(training), training.n_rows
@@ -83,13 +101,13 @@ def plan_waves(training: TrainingSet, forests: Mapping[int, TreeRules], task_row
     if n_rows > task_rows:
         trees_per_crown, crowns_per_wave = n_copies, 1
     else:
-        trees_per_core = math.ceil(sum(rules.n_trees for rules in forests.values()) / n_cores)
+        trees_per_core = math.ceil(sum(len(trees) for _, trees in _shared_trees(forests)) / n_cores)
         trees_per_crown, crowns_per_wave = max(1, min(LOT_SAMPLES // n_rows, trees_per_core)), n_copies
 
     parts = [
-        (forest_no, rules, range(first, min(first + trees_per_crown, rules.n_trees)))
-        for forest_no, rules in forests.items()
-        for first in range(0, rules.n_trees, trees_per_crown)
+        (sharing, trees[first : first + trees_per_crown])
+        for sharing, trees in _shared_trees(forests)
+        for first in range(0, len(trees), trees_per_crown)
     ]
     for first in range(0, len(parts), crowns_per_wave):
         crowns = [grow_crown(training, *part, task_rows) for part in parts[first : first + crowns_per_wave]]
@@ -194,15 +212,16 @@ def _branches(
     few_visitors = visitor_bins is not None and 10 * len(visitor_bins) < len(bins)
     for places in crown.batches(all_stubs, len(bins)):
         stubs = all_stubs[places]
-        start = crown.samples(records, bins, stubs), crown.seed[stubs], crown.depth[stubs], crown.nodes.value[stubs]
+        samples = crown.samples(records, bins, stubs)
+        start = crown.seed[stubs], crown.nodes.depth[stubs], crown.nodes.value[stubs]
         visitors = (visitor_bins, *crown.locate(visitor_bins, stubs)) if few_visitors else None
-        yield stubs, *grow_branches(bins, labels, wave.packing.bins.counts, *start, crown.rules, visitors)
+        yield stubs, *grow_branches(bins, labels, wave.packing.bins.counts, samples, *start, crown.rules, visitors)
 
 
 def _grow_lot(shared: Broadcast, parcels: pa.Table) -> pa.Table:
     lot, payloads, all_gains = parcels["lot"][0].as_py(), [], []
     for stubs, nodes, gains in _branches(shared.value, lot, parcels):
-        payloads.append(np.concatenate([[len(stubs)], stubs, *astuple(nodes)]).astype("<i4").tobytes())
+        payloads.append(np.concatenate([[len(stubs)], stubs, nodes.to_matrix().ravel()]).astype("<i4").tobytes())
         all_gains.append(gains)
     return pa.table({"lot": np.full(len(payloads), lot, np.int32), "payload": payloads, "gains": all_gains})
 
@@ -210,7 +229,7 @@ def _grow_lot(shared: Broadcast, parcels: pa.Table) -> pa.Table:
 def _stored_branches(payload: bytes) -> tuple[np.ndarray, Nodes]:
     numbers = np.frombuffer(payload, "<i4")
     stubs, nodes = np.split(numbers[1:], numbers[:1])
-    return stubs, Nodes(*nodes.reshape(5, -1))
+    return stubs, Nodes(*nodes.reshape(len(fields(Nodes)), -1))
 
 
 def _vote_in_lot(shared: Broadcast, parcels: pa.Table) -> pa.Table:
@@ -225,21 +244,31 @@ def _vote_in_lot(shared: Broadcast, parcels: pa.Table) -> pa.Table:
     else:
         branches = _branches(wave, lot, trees, bins)
 
-    votes = np.zeros(len(keys), np.int64)
+    votes = np.zeros((len(crown.forests), len(keys)), np.int64)
+    from_above = [crown.nodes.values_under(rules) for _, rules in crown.forests]
     for stubs, nodes, *_ in branches:
         row, root = crown.locate(bins, stubs)
-        np.add.at(votes, row, nodes.value[nodes.descend(bins, row, root)].astype(np.int64))
-    return pa.table({"key": keys, "forest_no": np.full(len(keys), crown.forest_no), "votes": votes})
+        leaf = nodes.descend(bins, row, root)
+        for tally, (_, rules), inherited in zip(votes, crown.forests, from_above):
+            values = nodes.value if crown.is_bare else np.append(inherited[stubs], nodes.value[len(stubs) :])
+            np.add.at(tally, row, replace(nodes, value=values).values_under(rules)[leaf])
+    return pa.table(_ballots(crown, keys, votes))
 
 
 def _vote_in_crowns(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The votes of the leaves that lie within the crowns."""
     wave: Wave = shared.value
+    values = [
+        np.array([crown.nodes.values_under(rules) for _, rules in crown.forests]) * (crown.lot == NO_LOT)
+        for crown in wave.crowns
+    ]
     for block in wave.packing.blocks(batches):
-        keys, bins = block["key"].copy(), block["bins"].copy()
-        for crown in wave.crowns:
-            votes = np.zeros(len(keys), np.int64)
-            for tree in range(crown.n_trees):
-                _, node = crown.leaves(bins, np.array([tree]))
-                votes += crown.nodes.value[node] * (crown.lot[node] == NO_LOT)
-            yield pa.record_batch({"key": keys, "forest_no": np.full(len(keys), crown.forest_no), "votes": votes})
+        bins = block["bins"].copy()
+        for crown, by_forest in zip(wave.crowns, values):
+            votes = sum(by_forest[:, crown.leaves(bins, np.array([tree]))[1]] for tree in range(crown.n_trees))
+            yield pa.record_batch(_ballots(crown, block["key"], votes))
+
+
+def _ballots(crown: Crown, keys: np.ndarray, votes: np.ndarray) -> dict[str, np.ndarray]:
+    forest_no = np.repeat([number for number, _ in crown.forests], len(keys))
+    return {"key": np.tile(keys, len(votes)), "forest_no": forest_no, "votes": votes.ravel()}

@@ -24,6 +24,9 @@ UNSEEN = -1
 # Up to this many values of a column are kept in a list and written into the plan as constants.
 LISTED_VALUES = 500
 
+# Expanding a column into more indicators than this is taken for a mistake.
+MOST_INDICATORS = 100_000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -35,36 +38,35 @@ class Vocabulary:
     table: DataFrame | None
 
     @classmethod
-    def learn(cls, df: DataFrame, columns: Sequence[str], most_listed: int | None = None) -> Vocabulary:
+    def learn(cls, df: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """Learn all the columns in one scan, and those with too many values to list in a second."""
-        most_listed = LISTED_VALUES if most_listed is None else most_listed
-        nulls_first = Window.partitionBy("column_no").orderBy("value")
-        distinct = cells(df, columns, "STRING").distinct()
-        lowest = distinct.withColumn("place", F.row_number().over(nulls_first)).where(
-            F.col("place") <= most_listed + 2
-        )
-        found: dict[str, set[str | None]] = {name: set() for name in columns}
-        for row in lowest.collect():
-            found[columns[row.column_no]].add(row.value)
-
-        values = {name: sorted(found[name] - {None}) for name in columns}
+        values, saw_null = _lowest_values(df, columns, LISTED_VALUES + 1)
         sizes = {name: len(values[name]) for name in columns}
-        long = [name for name in columns if sizes[name] > most_listed]
+        long = [name for name in columns if sizes[name] > LISTED_VALUES]
         table = _code_table(df, long) if long else None
         if table is not None:
             sizes |= dict(table.groupBy("column_name").count().collect())
-        return cls(
-            sizes=sizes,
-            saw_null={name: None in found[name] for name in columns},
-            listed={name: values[name] for name in columns if name not in long},
-            table=table,
-        )
+        return cls(sizes, saw_null, {name: values[name] for name in columns if name not in long}, table)
 
-    def categories(self, column: str) -> list[str | None]:
-        """The column's values in code order, with null last if training had it."""
-        if column not in self.listed:
+    @classmethod
+    def learn_few_valued(cls, df: DataFrame, columns: Sequence[str], threshold: int) -> Vocabulary:
+        """Learn only those of the columns that have fewer values than ``threshold``."""
+        values, saw_null = _lowest_values(df, columns, threshold)
+        listed = {name: values[name] for name in columns if len(values[name]) < threshold}
+        return cls({name: len(found) for name, found in listed.items()}, saw_null, listed, None)
+
+    def n_categories(self, column: str) -> int:
+        """The number of the column's values, counting null if training had it, for giving each an indicator."""
+        if self.sizes[column] > MOST_INDICATORS:
             raise DataError(f"{column} has {self.sizes[column]} values, too many to give each an indicator")
-        return [*self.listed[column], *([None] if self.saw_null[column] else [])]
+        return self.sizes[column] + self.saw_null[column]
+
+    def categories(self, column: str) -> list[str | None]:
+        """Those values in code order, with null last."""
+        n_categories, values = self.n_categories(column), self.listed.get(column)
+        if values is None:
+            values = sorted(row.category for row in self.table.where(F.col("column_name") == column).collect())
+        return [*values, None][:n_categories]
 
     def with_codes(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Put each named column's codes into its output column, which may be the column itself."""
@@ -84,6 +86,16 @@ class Vocabulary:
         return df.selectExpr(*(f"{value} AS {sql.quote(name)}" for name, value in selected.items()))
 
 
+def _lowest_values(df: DataFrame, columns: Sequence[str], n: int) -> tuple[dict[str, list[str]], dict[str, bool]]:
+    """Each column's ``n`` lowest values, and whether it has a null."""
+    place = F.row_number().over(Window.partitionBy("column_no").orderBy(F.asc_nulls_first("value")))
+    lowest = cells(df, columns, "STRING").distinct().withColumn("place", place).where(F.col("place") <= n + 1)
+    found: dict[str, set[str | None]] = {name: set() for name in columns}
+    for row in lowest.collect():
+        found[columns[row.column_no]].add(row.value)
+    return {c: sorted(found[c] - {None})[:n] for c in columns}, {c: None in found[c] for c in columns}
+
+
 def _code_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     distinct = cells(df, columns, "STRING").where("value IS NOT NULL").distinct()
     ranked = rank_in_groups(distinct, ["value"], by=["column_no"])

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions import sql
-from tabspark.ml import encoding
-from tabspark.ml import FEATURES
+from tabspark.ml import FEATURES, encoding
 from tabspark.ml.encoding import UNSEEN_VALUES, AutoFeatureAssembler
 from tabspark.ml.imputation.simple import MEDIAN, MOST_FREQUENT, StatisticImputer
 from tabspark.ml.vocabulary import Vocabulary
@@ -85,14 +84,10 @@ def house_split_matrices(
     return model.transform(houses).select("subset", HOUSES.key, FEATURES)
 
 
-def _learn_routed(train: DataFrame, kind: str, threshold: int) -> tuple[Vocabulary, list[str]]:
-    vocabulary = Vocabulary.learn(train, HOUSES.text_features)
-    return vocabulary, [name for name, size in vocabulary.sizes.items() if encoding.route(size, threshold) == kind]
-
-
 def house_ordinal_encode(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
     """Code the many-valued text features of the test houses, with -1 for values that training never saw."""
-    vocabulary, columns = _learn_routed(HOUSES.train(spark, data_dir), encoding.ORDINAL, threshold)
+    vocabulary = Vocabulary.learn(HOUSES.train(spark, data_dir), HOUSES.text_features)
+    columns = [name for name, size in vocabulary.sizes.items() if encoding.route(size, threshold) == encoding.ORDINAL]
     model = encoding.OrdinalCoderModel(vocabulary=vocabulary, columns=columns)
     coded = model.transform(select_columns(HOUSES.test(spark, data_dir), [HOUSES.key, *columns]))
     codes = cells(coded, columns, "INT", keep=[HOUSES.key])
@@ -103,8 +98,8 @@ def house_one_hot_encode(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: int = 10
 ) -> DataFrame:
     """Expand the few-valued text features of the test houses into sparse indicators, and report their names."""
-    vocabulary, columns = _learn_routed(HOUSES.train(spark, data_dir), encoding.ONE_HOT, threshold)
-    model = encoding.IndicatorCoderModel(vocabulary=vocabulary, columns=columns)
+    vocabulary = Vocabulary.learn_few_valued(HOUSES.train(spark, data_dir), HOUSES.text_features, threshold)
+    model = encoding.IndicatorCoderModel(vocabulary=vocabulary, columns=list(vocabulary.listed))
     names = [feature.name for feature in model.features]
     JobOutput(spark, "house_one_hot_encode", output_dir).report(indicator_names=names)
     expanded = model.transform(HOUSES.test(spark, data_dir))
@@ -133,13 +128,13 @@ def house_strict_encode(
     model = encoding.OrdinalCoder(columns=columns, on_unseen=encoding.REPORT).fit(HOUSES.train(spark, data_dir))
     coded = model.transform(select_columns(HOUSES.test(spark, data_dir), [HOUSES.key, *columns]))
     codes = f"{sql.array(map(sql.quote, columns), 'INT')} AS codes"
-    judged = pin(coded.selectExpr(HOUSES.key, codes, UNSEEN_VALUES)).withColumn("n_unseen", F.size(UNSEEN_VALUES))
+    checked = pin(coded.selectExpr(HOUSES.key, codes, UNSEEN_VALUES)).withColumn("n_unseen", F.size(UNSEEN_VALUES))
 
     output = JobOutput(spark, "house_strict_encode", output_dir)
-    refused = output.table("quarantine", judged.where("n_unseen > 0").select(HOUSES.key, UNSEEN_VALUES))
+    refused = output.table("quarantine", checked.where("n_unseen > 0").select(HOUSES.key, UNSEEN_VALUES))
     if stop_on_unseen:
         require_no_rows(refused.select(HOUSES.key, F.inline(UNSEEN_VALUES)), "training never saw some values")
-    return judged.select(
+    return checked.select(
         HOUSES.key,
         "n_unseen",
         F.get(UNSEEN_VALUES, 0)["column_name"].alias("first_unseen"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabspark.operators.columns import drop_unlabelled, stack
 from tabspark.sources.tables import HOUSES, PASSENGERS, TEST, TRAIN, Dataset
 
-# Models are judged on a held-out fifth, and cross-validated over this many folds.
+# Models are scored on a held-out fifth, and cross-validated over this many folds.
 HOLDOUT_SHARE = 0.2
 HOUSE_FOLDS = 8
 PASSENGER_FOLDS = 5

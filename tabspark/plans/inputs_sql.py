@@ -107,7 +107,7 @@ def is_number(text: str) -> str:
     return rf"regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?')"
 
 
-def judged_lines(dataset: Dataset) -> str:
+def lines_with_status(dataset: Dataset) -> str:
     """``line_fields`` with each line's status."""
     checks = {"bigint": is_integer, "double": is_number}
     sound = " AND ".join(
@@ -127,7 +127,7 @@ def records(dataset: Dataset) -> str:
     typed = ", ".join(f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in dataset.schema)
     return f"""(
         SELECT file_id, line_no, file_kind, exported_at, {typed}
-        FROM {judged_lines(dataset)} WHERE status = 'record')"""
+        FROM {lines_with_status(dataset)} WHERE status = 'record')"""
 
 
 def latest_records(dataset: Dataset) -> str:

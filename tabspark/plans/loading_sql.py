@@ -1,6 +1,15 @@
 """The loading jobs in DuckDB SQL."""
 
-from tabspark.plans.inputs_sql import cells, is_integer, is_number, judged_lines, line_fields, number, records, text_cells
+from tabspark.plans.inputs_sql import (
+    cells,
+    is_integer,
+    is_number,
+    line_fields,
+    lines_with_status,
+    number,
+    records,
+    text_cells,
+)
 from tabspark.sources.fields import MISSING_TOKENS
 from tabspark.sources.tables import HOUSES, PASSENGERS
 
@@ -25,7 +34,7 @@ CSV_LOAD_AUDIT = " UNION ALL ".join(
            count(*) FILTER (status = 'bad_shape') AS n_bad_shape,
            count(*) FILTER (status = 'bad_number') AS n_bad_number,
            count(*) FILTER (status = 'no_id') AS n_no_id, count(*) FILTER (status = 'record') AS n_records
-    FROM {judged_lines(dataset)} GROUP BY file_id"""
+    FROM {lines_with_status(dataset)} GROUP BY file_id"""
     for dataset in (PASSENGERS, HOUSES)
 )
 

@@ -28,7 +28,8 @@ def raw_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     titled = both_tables(spark, data_dir, PASSENGERS).select(titles.greedy_title("full_name").alias("raw_title"))
     counts = value_counts(titled, "raw_title", "n_passengers")
     ranked = number_rows(counts, [F.desc("n_passengers"), "raw_title"], "place", start=1)
-    return ranked.select("place", "raw_title", titles.exploring_title(F.col("raw_title")).alias("title"), "n_passengers")
+    cleaned = titles.exploring_title(F.col("raw_title")).alias("title")
+    return ranked.select("place", "raw_title", cleaned, "n_passengers")
 
 
 def title_counts(spark: SparkSession, data_dir: str) -> DataFrame:

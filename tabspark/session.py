@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
@@ -10,11 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from tabspark import storage
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -25,21 +22,29 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs many short Python tasks, and each waits about 40 ms longer on a TCP socket.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Streams that count each line once remember every line, which outgrows the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile longer methods, which generated code for wide tables would otherwise have.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every Column costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Training runs many short Python tasks, and each waits about 40 ms longer on a TCP socket. This is left to the
+# operator on a cluster, where an executor's folder may have too long a path for a socket file.
+SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``SETTINGS``. They only affect speed; any session gives the same results."""
-    builder = SparkSession.builder.appName("tabspark").config(map={**SETTINGS, **(settings or {})})
+    """Start a session with ``SETTINGS``. They affect speed and memory; any session gives the same results."""
+    defaults = SETTINGS | (SINGLE_MACHINE_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("tabspark").config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -51,13 +56,12 @@ def ship_package(spark: SparkSession) -> None:
             return
         package = Path(__file__).parent
         if package.is_dir():
-            archive = io.BytesIO()
-            with zipfile.ZipFile(archive, "w") as zipped:
+            archive = Path(SparkFiles.getRootDirectory(), "tabspark-source", "tabspark-modules.zip")
+            archive.parent.mkdir(exist_ok=True)
+            with zipfile.ZipFile(archive, "w", strict_timestamps=False) as zipped:
                 for module in sorted(package.rglob("*.py")):
-                    zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-            path = f"{storage.fresh_folder(spark, 'package')}/tabspark-modules.zip"
-            storage.write_bytes(spark, path, archive.getvalue())
-            context.addPyFile(path)
+                    zipped.write(module, module.relative_to(package.parent))
+            context.addPyFile(str(archive))
         _shipped_to.add(context.applicationId)
 
 

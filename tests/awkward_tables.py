@@ -15,15 +15,15 @@ ODD_NAMES = [
     None, "", ",", ".", ",.", " ,  . ", "No comma Mr. Vel", "Stop. Before, comma", "Single, Mr. Ivo",
     "Vel, the Countess. Ana B. Orn", "Roe, Mrs. Sam (Ann B. Poe)", "Roe, Jr., Dr. Al", "\tRoe\xa0, Mlle. Ida",
     "\N{IDEOGRAPHIC SPACE}Roe\N{EM SPACE},\xa0\tMme . Eva", "roe, MR. Ed", "R\xe9y, Ms. Io",
-    "Re\N{COMBINING ACUTE ACCENT}y, Ms. Io", 'O"Dell, Miss. "Bo" \\ Li\\', "Two\nLines, Rev.\r\nAb", "Ret\rurn, Sir. Om\r",
+    "Re\N{COMBINING ACUTE ACCENT}y, Ms. Io", 'O"Dell, Miss. "Bo" \\ Li\\', "Two\nLines, Rev.\r\nAb",
     "\N{GRINNING FACE}, Dona. Uma", "\N{FULLWIDTH LATIN CAPITAL LETTER A}, nan. Uma", "NA", "#Hash, Col. Xi",
-    "Long, Mr. " + 'ab, "c" ' * 3000 + "Z. End",
+    "Long, Mr. " + 'ab, "c" ' * 3000 + "Z. End", "Ret\rurn, Sir. Om\r",
 ]
 ODD_CODES = [
     "Ex", "ex", "1.5Fin", "Tar&Grv", "Wd Sdng", "", "NA", "it's", "${x}\\", "\N{GRINNING FACE}",
     "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "c1", "c2", "c3", "c4", "c5", "c6",
 ]
-BAD_NUMBERS = ["1e3", "+4", " 7", "7 ", "3.", ".5", "1,5", "0x1F", "4f", "Infinity", "\N{ARABIC-INDIC DIGIT THREE}", "-"]
+BAD_NUMBERS = ["1e3", "+4", " 7", "7 ", "3.", ".5", "1,5", "0x1F", "4f", "Infinity", "\N{ARABIC-INDIC DIGIT ONE}", "-"]
 EDGE_NUMBERS = ["9223372036854775807", "9223372036854775808", "-0", "007", "2.50"]
 START = datetime(2024, 2, 1)
 

@@ -37,7 +37,9 @@ def test_a_strict_coder_names_what_it_never_saw(spark):
         model.transform(letters(spark, "z")).collect()
 
 
-def test_unseen_values_set_no_indicator(spark):
+@pytest.mark.parametrize("listed_values", [500, 1], ids=["listed", "in a table"])
+def test_unseen_values_set_no_indicator(spark, monkeypatch, listed_values):
+    monkeypatch.setattr(vocabulary, "LISTED_VALUES", listed_values)
     model = IndicatorCoder(columns=["a.b"]).fit(letters(spark, "b", "a"))
     assert [feature.name for feature in model.features] == ["a.b_a", "a.b_b"]
     assert rows_of(model.transform(letters(spark, "b", "z", None))) == [("b", [1]), ("z", []), (None, [])]

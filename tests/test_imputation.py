@@ -94,7 +94,8 @@ def test_a_changed_value_is_noticed(spark, gappy):
 
 
 def passenger_matrix(data_dir, origin):
-    rows = rows_of(run_sql(data_dir, f"FROM ({PASSENGER_FEATURE_MATRIX}) WHERE origin = '{origin}' ORDER BY passenger_id"))
+    query = f"FROM ({PASSENGER_FEATURE_MATRIX}) WHERE origin = '{origin}' ORDER BY passenger_id"
+    rows = rows_of(run_sql(data_dir, query))
     return np.array([row[1] for row in rows]), np.array([[*row[2:-1], *row[-1]] for row in rows], float)
 
 

@@ -1,4 +1,4 @@
-"""The jobs that train models, end to end, judged by held-out accuracy and by what they leave behind."""
+"""The jobs that train models, end to end, measured by held-out accuracy and by what they leave behind."""
 
 import csv
 import math

@@ -9,7 +9,7 @@ from tabspark.operators.neighbours import Search, nearest_neighbours
 from tabspark.plans import passenger_features
 from tabspark.plans.inputs_sql import ALL_PASSENGERS
 from tests import brute_force
-from tests.helpers import feature_table, rows_of, run_sql
+from tests.helpers import assert_same_rows, feature_table, rows_of, run_sql
 
 
 def lumpy_points(draw, n, gap_share):
@@ -20,7 +20,7 @@ def lumpy_points(draw, n, gap_share):
 
 
 @settings(deadline=None, max_examples=60, database=None, derandomize=True)
-@given(st.integers(0, 10**6), st.integers(0, 200), st.integers(1, 6), st.integers(1, 12), st.sampled_from([0, 0.1, 0.6]))
+@given(st.integers(0, 999), st.integers(0, 200), st.integers(1, 6), st.integers(1, 12), st.sampled_from([0, 0.1, 0.6]))
 def test_the_tree_finds_what_a_full_scan_finds(seed, n_donors, k, leaf_size, gap_share):
     draw = np.random.default_rng(seed)
     donors, queries = lumpy_points(draw, n_donors, gap_share), lumpy_points(draw, 20, gap_share)
@@ -42,7 +42,8 @@ def test_the_join_is_exact_however_cells_are_tiled(spark, monkeypatch, n_donors,
     found = sorted(rows_of(nearest_neighbours(query_table, donor_table, Search(3, gaps=True), 400, n_donors)))
 
     nearest = [brute_force.nearest(at, donors, ids, 5) for at in queries]
-    assert found == [(n, list(ids[rows]), pytest.approx(values[rows].mean())) for n, rows in enumerate(nearest) if len(rows)]
+    expected = [(n, list(ids[rows]), float(values[rows].mean())) for n, rows in enumerate(nearest) if len(rows)]
+    assert_same_rows(found, expected)
 
 
 def test_a_heap_of_identical_donors_is_thinned_before_the_shuffle():

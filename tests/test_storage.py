@@ -55,7 +55,8 @@ def test_a_test_table_that_lacks_a_feature_is_refused(spark, awkward_dir, tmp_pa
 
 def test_scans_read_only_what_a_job_needs(spark, tiny_dir):
     plan = plan_of(families.family_size_survival(spark, tiny_dir))
-    assert set(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == {"survived:bigint,full_name:string", "full_name:string"}
+    columns_read = set(re.findall(r"ReadSchema: struct<(.*?)>", plan))
+    assert columns_read == {"survived:bigint,full_name:string", "full_name:string"}
     assert "PushedFilters: [IsNotNull(full_name)]" in plan
     assert "Join" not in plan
 

@@ -58,6 +58,6 @@ def test_a_later_run_picks_up_new_files_and_quarantines_each_line_once(spark, aw
 
     quarantine = StoredTable(spark, str(tmp_path / "out" / "quarantine"), csv_lines.distinct_lines).read()
     damaged = f"""
-        SELECT file_id, line_no, status AS reason FROM {inputs_sql.judged_lines(PASSENGERS)}
+        SELECT file_id, line_no, status AS reason FROM {inputs_sql.lines_with_status(PASSENGERS)}
         WHERE status NOT IN ('header', 'record')"""
     assert_matches_sql(quarantine.select("file_id", "line_no", "reason"), awkward_dir, damaged)

@@ -37,7 +37,8 @@ def test_the_three_title_clean_ups(spark):
         "Roe, MR. Al": ("MR.", "MR", "MR"),
     }
     reporting = titles.reporting_title(titles.title_phrase("name"))
-    cleaned = applied(spark, expected, titles.exploring_title("name"), titles.modelling_title("name"), reporting)
+    exploring = titles.exploring_title(titles.greedy_title("name"))
+    cleaned = applied(spark, expected, exploring, titles.modelling_title("name"), reporting)
     assert cleaned == list(expected.values())
 
 
@@ -45,11 +46,11 @@ def test_name_rules_agree_with_regular_expressions_on_scrambled_names(spark):
     draw = random.Random(1)
     names = ["".join(draw.choices(",,..  aB\t\n\xa0\N{GRINNING FACE}", k=draw.randint(0, 12))) for _ in range(3000)]
 
-    def first_group(pattern, name):
+    def captured(pattern, name):
         found = re.search(pattern, name, re.DOTALL)
         return found and found[1]
 
-    expected = [(first_group(r".*,(.*\.)", n), first_group(r",\s*([^.]*)\.", n), n.split(",")[0].strip()) for n in names]
+    expected = [(captured(r".*,(.*\.)", n), captured(r",\s*([^.]*)\.", n), n.split(",")[0].strip()) for n in names]
     rules = titles.greedy_title("name"), titles.title_phrase("name"), text.surname("name")
     assert applied(spark, names, *rules) == expected
 

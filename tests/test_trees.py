@@ -11,11 +11,11 @@ from tabspark.functions.hashing import mix
 from tabspark.ml.trees import boosting_passes, deep, waves
 from tabspark.ml.trees.boosting import BoostedClassifier, BoostedModel, BoostedRegressor
 from tabspark.ml.trees.boosting_passes import Ensemble, SquaredError, boost
-from tabspark.ml.trees.forest import ForestClassifier, ForestModel, ForestRegressor
+from tabspark.ml.trees.forest import ForestClassifier, ForestModel, ForestRegressor, fit_and_estimate, tree_rules
 from tabspark.ml.trees.training_set import Bins, TrainingSet
 from tabspark.operators.checks import DataError
 from tests import brute_force
-from tests.helpers import column_by_id, feature_table
+from tests.helpers import column_by_id, feature_table, rows_of
 
 
 def make_rows(n, seed=0):
@@ -122,6 +122,17 @@ def test_a_forest_is_the_same_however_its_work_is_divided(amounts, monkeypatch,
     assert divided.importances == pytest.approx(whole.importances)
 
 
+@pytest.mark.parametrize("task_rows", [None, 120], ids=["in a task", "below a crown"])
+def test_forests_that_share_trees_predict_as_they_would_alone(amounts, task_rows):
+    training = TrainingSet.of(amounts, "y", 255, binary=False)
+    rows = amounts.select(amounts["id"].alias("key"), training.bins.of("features").alias("bins"))
+    options = [{"n_trees": 2, "max_depth": 1}, {"n_trees": 3, "min_split": 40}, {"n_trees": 3, "max_depth": 7}]
+    forests = {number: tree_rules(training.bins.width, **chosen) for number, chosen in enumerate(options)}
+    alone = [row for no in forests for row in rows_of(fit_and_estimate(training, {no: forests[no]}, rows, 600))]
+    assert len(waves.families(forests)) == 1
+    assert sorted(rows_of(fit_and_estimate(training, forests, rows, 600, task_rows))) == sorted(alone)
+
+
 def test_a_forest_predicts_new_rows(spark, outcomes):
     features, _, expected = make_rows(900, seed=1)
     features[1, :2] = np.nan, np.inf
@@ -154,6 +165,6 @@ def test_learners_work_in_the_stock_cross_validator(amounts):
     learner = BoostedRegressor(label="y", n_rounds=3)
     grid = ParamGridBuilder().addGrid(learner.learning_rate, [0.01, 0.5]).build()
     evaluator = RegressionEvaluator(labelCol="y")
-    validator = CrossValidator(estimator=learner, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2, parallelism=2)
+    validator = CrossValidator(estimator=learner, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2)
     timid, bold = validator.fit(amounts).avgMetrics
     assert bold < timid
