@@ -14,23 +14,15 @@ What a model has learned is held in options too, and may include arrays, datacla
 
 from __future__ import annotations
 
-import dataclasses
-import importlib
-import itertools
-import json
-from collections.abc import Iterator
 from types import SimpleNamespace
 from typing import Any
 
-import numpy as np
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
 
-from tabspark import storage
+from tabspark.ml.saving import load_value, save_value
 
 _REQUIRED = object()
-_OPTIONS_FILE = "options.json"
 
 
 class Option(Param):
@@ -69,51 +61,17 @@ class Stage(Params, MLReadable, MLWritable):
         return _StageReader(cls)
 
 
-def _class_path(value: Any) -> str:
-    return f"{type(value).__module__}:{type(value).__name__}"
-
-
-def _find_class(path: str) -> type:
-    module, name = path.split(":")
-    found = getattr(importlib.import_module(module), name)
-    if not (dataclasses.is_dataclass(found) or issubclass(found, MLReadable)):
-        raise TypeError(f"{path} cannot be part of a saved stage")
-    return found
-
-
 class _StageWriter(MLWriter):
-    """Plain values go to one JSON file; DataFrames and inner stages each get a subfolder."""
+    """Saves the options, and last the metadata by which ``pyspark.ml`` recognises a stage."""
 
     def __init__(self, stage: Stage) -> None:
         super().__init__()
         self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        if storage.exists(self.sparkSession, path):
-            raise FileExistsError(f"{path} already exists")
-        parts = (f"part{number}" for number in itertools.count())
-        encoded = self._encode(vars(self.stage.options), path, parts)
-        storage.write_bytes(self.sparkSession, f"{path}/{_OPTIONS_FILE}", json.dumps(encoded).encode())
+        save_value(self.sparkSession, path, vars(self.stage.options))
         DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, paramMap={})
 
-    def _encode(self, value: Any, path: str, parts: Iterator[str]) -> Any:
-        if isinstance(value, DataFrame):
-            value.write.parquet(f"{path}/{(part := next(parts))}")
-            return {"table": part}
-        if isinstance(value, MLWritable):
-            value.save(f"{path}/{(part := next(parts))}")
-            return {"stage": _class_path(value), "folder": part}
-        if isinstance(value, np.ndarray):
-            return {"array": value.tolist(), "dtype": value.dtype.str, "shape": value.shape}
-        if dataclasses.is_dataclass(value):
-            fields = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
-            return {"dataclass": _class_path(value), "fields": self._encode(fields, path, parts)}
-        if isinstance(value, dict):
-            return {"dict": {key: self._encode(item, path, parts) for key, item in value.items()}}
-        if isinstance(value, (list, tuple)):
-            return [self._encode(item, path, parts) for item in value]
-        return value
-
 
 class _StageReader(MLReader):
     def __init__(self, stage_class: type[Stage]) -> None:
@@ -121,21 +79,4 @@ class _StageReader(MLReader):
         self.stage_class = stage_class
 
     def load(self, path: str) -> Stage:
-        encoded = json.loads(storage.read_bytes(self.sparkSession, f"{path}/{_OPTIONS_FILE}"))
-        return self.stage_class(**self._decode(encoded, path))
-
-    def _decode(self, value: Any, path: str) -> Any:
-        match value:
-            case {"table": part}:
-                return self.sparkSession.read.parquet(f"{path}/{part}")
-            case {"stage": class_path, "folder": part}:
-                return _find_class(class_path).load(f"{path}/{part}")
-            case {"array": items, "dtype": dtype, "shape": shape}:
-                return np.array(items, dtype).reshape(shape)
-            case {"dataclass": class_path, "fields": fields}:
-                return _find_class(class_path)(**self._decode(fields, path))
-            case {"dict": items}:
-                return {key: self._decode(item, path) for key, item in items.items()}
-            case list():
-                return [self._decode(item, path) for item in value]
-        return value
+        return self.stage_class(**load_value(self.sparkSession, path))

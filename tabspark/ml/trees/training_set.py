@@ -26,6 +26,11 @@ from tabspark.storage import cached, pin
 MOST_BINS = 255
 
 
+def or_constant(features: str) -> Column:
+    """The feature list, or one constant in place of an empty list, so that a model of nothing predicts the mean."""
+    return F.expr(f"if(array_size({features}) = 0, array(0D), {features})").alias(features)
+
+
 @dataclass(frozen=True)
 class Bins:
     """Each feature's rising bin edges. A value's bin is the number of edges below it; a gap is in bin 0."""
@@ -67,7 +72,7 @@ class Bins:
         """The number of bins of each feature."""
         return np.array([len(edges) + 1 for edges in self.edges])
 
-    def of(self, features: Column | str) -> Column:
+    def of(self, features: str) -> Column:
         """A column of feature lists as their bins, one byte per feature."""
 
         def to_bins(lists: pa.Array) -> pa.Array:
@@ -76,7 +81,7 @@ class Bins:
             rows = pa.Array.from_buffers(pa.binary(self.width), len(lists), [None, pa.py_buffer(bins.T.tobytes())])
             return rows.cast(pa.binary())
 
-        return F.arrow_udf(to_bins, "binary")(features)
+        return F.arrow_udf(to_bins, "binary")(or_constant(features))
 
     def to_matrix(self, bins: pa.ChunkedArray) -> np.ndarray:
         """The result of ``of`` as one row of bytes per row."""
@@ -105,7 +110,8 @@ class TrainingSet:
     def of(cls, df: DataFrame, label: str, max_bins: int, binary: bool) -> TrainingSet:
         """Learn the bins from the rows that have a finite label, and merge those rows."""
         ship_package(df.sparkSession)
-        with cached(df.where(is_finite(label)).select(F.col(label).cast("double").alias("label"), FEATURES)) as rows:
+        labelled = df.select(F.col(label).cast("double").alias("label"), or_constant(FEATURES))
+        with cached(labelled.where(is_finite("label"))) as rows:
             lowest, highest, mean, all_binary, shortest, longest = rows.selectExpr(
                 "min(label)",
                 "max(label)",
@@ -118,8 +124,8 @@ class TrainingSet:
                 raise DataError(f"no row has a {label} to learn from")
             if binary and not all_binary:
                 raise DataError(f"{label} must be 0 or 1")
-            if shortest != longest or not longest:
-                raise DataError("feature lists must be equally long and not empty")
+            if shortest != longest:
+                raise DataError("feature lists must be equally long")
             bins = Bins.learn(rows, longest, max_bins)
             merged = pin(bins.merge_rows(rows, "label"))
         return cls(merged, merged.count(), lowest, highest, mean, bins)

@@ -1,34 +1,48 @@
-"""Estimates from fixed-size summaries: one scan, and nothing but the summaries is shuffled."""
+"""Estimates from fixed-size summaries: one scan, and nothing but the summaries is shuffled.
+
+Summaries are merged in two steps. With a million partitions, merging all of theirs in one task would take longer
+than the scan.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabspark.functions import sql
 from tabspark.functions.missing import value_or_null
 from tabspark.operators.columns import column_name
+from tabspark.operators.metrics import with_summary
+
+# The first step merges the summaries of this many partitions.
+PARTITIONS_PER_MERGE = 500
 
-# Quantile summaries lose a little accuracy when merged, so they are kept this much finer than asked.
-_MERGE_MARGIN = 4
+# A KLL sketch of size k misses a rank by about 3 / k at most; twice that size leaves a wide margin.
+_SIZE_TIMES_ERROR = 6
 
 # A frequent-items sketch with m counters is off by less than this many rows in every m.
 _COUNTER_ERROR = 3.5
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], aggregate: str, value_type: str, name: str) -> DataFrame:
-    """``column_name``, ``n_present`` and one aggregate, given as SQL with ``{0}`` for the column."""
+def _by_partitions(df: DataFrame, *by: str) -> GroupedData:
+    return df.withColumn("_part", F.expr(f"spark_partition_id() DIV {PARTITIONS_PER_MERGE}")).groupBy("_part", *by)
+
+
+def _sketch_columns(df: DataFrame, columns: Sequence[str], sketch: str, merge: Column) -> DataFrame:
+    """``column_name``, ``n_present`` and the merged ``sketch``, given as SQL with ``{0}`` for the column."""
     values = [value_or_null(df.schema[column]) for column in columns]
+    partial = _by_partitions(df).agg(
+        F.expr(sql.array((f"count({value})" for value in values), "BIGINT")).alias("counts"),
+        F.expr(sql.array(map(sketch.format, values), "BINARY")).alias("sketches"),
+    )
     return (
-        df.selectExpr(
-            f"{sql.array((f'count({value})' for value in values), 'BIGINT')} AS counts",
-            f"{sql.array(map(aggregate.format, values), value_type)} AS estimates",
-        )
-        .select("estimates", F.posexplode("counts").alias("column_no", "n_present"))
-        .select(column_name(columns), "n_present", F.expr("estimates[column_no]").alias(name))
+        partial.select("counts", F.posexplode("sketches").alias("column_no", "sketch"))
+        .groupBy("column_no")
+        .agg(F.expr("sum(counts[column_no]) AS n_present"), merge.alias("sketch"))
+        .select(column_name(columns), "n_present", "sketch")
     )
 
 
@@ -38,27 +52,35 @@ def estimate_distinct_counts(df: DataFrame, columns: Sequence[str], precision: i
     Values are hashed first, because the sketch takes no doubles and would skip the empty string.
     """
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {precision})"
-    return _per_column(df, columns, f"hll_sketch_estimate({sketch})", "BIGINT", "distinct_estimate")
+    merged = _sketch_columns(df, columns, sketch, F.hll_union_agg("sketch"))
+    return merged.withColumn("distinct_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
+
+
+def _quantile_sketch(rank_error: float) -> str:
+    return f"kll_sketch_agg_double(double({{0}}), {max(8, math.ceil(_SIZE_TIMES_ERROR / rank_error))})"
+
+
+def _sketched_quantile(probability: float, count: str) -> Column:
+    return F.when(F.col(count) > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(float(probability))))
 
 
 def estimate_medians(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Each column's ``median_estimate``: one of its values, within ``rank_error`` of the middle."""
-    aggregate = f"percentile_approx(double({{0}}), 0.5, {math.ceil(_MERGE_MARGIN / rank_error)})"
-    return _per_column(df, columns, aggregate, "DOUBLE", "median_estimate")
+    merged = _sketch_columns(df, columns, _quantile_sketch(rank_error), F.kll_merge_agg_double("sketch"))
+    return merged.withColumn("median_estimate", _sketched_quantile(0.5, "n_present")).drop("sketch")
 
 
 def estimate_quantiles(
-    df: DataFrame,
-    column: str,
-    probabilities: Mapping[str, float],
-    by: Sequence[str],
-    rank_error: float = 0.001,
+    df: DataFrame, column: str, probabilities: Mapping[str, float], by: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
     """Per group: the exact ``n_values`` and each named quantile to within ``rank_error``."""
-    value = F.expr(value_or_null(df.schema[column]))
-    estimates = F.percentile_approx(value, list(probabilities.values()), math.ceil(_MERGE_MARGIN / rank_error))
-    return df.groupBy(*by).agg(
-        F.count(value).alias("n_values"), *(estimates[i].alias(name) for i, name in enumerate(probabilities))
+    value = value_or_null(df.schema[column])
+    return (
+        _by_partitions(df, *by)
+        .agg(F.expr(f"count({value}) AS n"), F.expr(_quantile_sketch(rank_error).format(value)).alias("sketch"))
+        .groupBy(*by)
+        .agg(F.sum("n").alias("n_values"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .select(*by, "n_values", *(_sketched_quantile(p, "n_values").alias(name) for name, p in probabilities.items()))
     )
 
 
@@ -72,11 +94,22 @@ def estimate_frequent_values(df: DataFrame, column: str, always_above: float, ne
         raise ValueError("the shares must satisfy 0 < never_below < always_above")
     most_reported = math.ceil(1 / never_below)
     counters = max(most_reported, math.ceil(4 * _COUNTER_ERROR / (always_above - never_below)))
+    values = df.selectExpr(f"{value_or_null(df.schema[column])} AS value").where("value IS NOT NULL")
+
+    # The null value stands for all rows, so that their number is summed along with the estimates.
+    estimates = f"array_append(approx_top_k(value, {counters}, {counters}), (NULL AS item, count(*) AS count))"
+    top = (
+        _by_partitions(values)
+        .agg(F.expr(estimates).alias("estimates"))
+        .select(F.inline("estimates"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("count_estimate"))
+        .orderBy(F.desc("count_estimate"), "item")
+        .limit(most_reported + 1)
+    )
+    is_frequent = F.col("count_estimate") >= F.col("n") * ((always_above + never_below) / 2)
     return (
-        df.selectExpr(f"{value_or_null(df.schema[column])} AS value")
-        .where("value IS NOT NULL")
-        .selectExpr("count(*) AS n", f"approx_top_k(value, {most_reported}, {counters}) AS top")
-        .selectExpr("n", "inline(top)")
-        .where(F.col("count") >= F.col("n") * ((always_above + never_below) / 2))
-        .select(F.col("item").alias(column), F.col("count").alias("count_estimate"))
+        with_summary(top, {"n": F.expr("max(if(item IS NULL, count_estimate, 0))")})
+        .where(F.col("item").isNotNull() & is_frequent)
+        .select(F.col("item").alias(column), "count_estimate")
     )

@@ -1,6 +1,6 @@
 """Holdouts and folds that depend only on the keys, never on how the rows are stored.
 
-Splits of exact sizes rank the key column alone, to find the few keys at which one part ends and the next
+Splits of exact sizes look at the key column alone, to find the few keys at which one part ends and the next
 begins. The table itself is never shuffled: each row just compares its key with those.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabspark.functions import sql
 from tabspark.operators.checks import DataError
-from tabspark.operators.ranking import number_rows, rank_in_groups
+from tabspark.operators.ranking import TOP_K_ROWS, number_rows, rank_in_groups
 
 HELD_OUT = "held_out"
 FOLD = "fold"
@@ -47,22 +47,26 @@ def stable_holdout(df: DataFrame, key: str, share: float, seed: int, name: str =
 
 
 def exact_holdout(df: DataFrame, key: str, share: float, seed: int, name: str = HELD_OUT) -> DataFrame:
-    """Flag exactly ``share`` of the rows, rounded up: those with the lowest seeded hash of their key."""
+    """Flag exactly ``share`` of the rows, rounded up: those with the lowest seeded hash of their key.
+
+    The last of them is found by counting rows per range of hashes, and looking closer at the range that holds it.
+    """
     _require_share(share)
-    draw = _draw(key, seed)
-    hash_range = F.shiftright(draw, 64 - _RANGE_BITS)
-    ranges = df.groupBy(hash_range.alias("range")).count().toArrow().sort_by("range")
-    if not len(ranges):
-        return df.withColumn(name, F.lit(False))
-
-    through = ranges["count"].to_numpy().cumsum()
-    wanted = _rows_for(share, int(through[-1]))
-    last = int(through.searchsorted(wanted))
-    surplus = int(through[last]) - wanted
-    ticket = F.struct(draw.alias("draw"), F.col(sql.quote(key)).alias("key"))
-    highest = df.where(hash_range == ranges["range"][last].as_py()).select(ticket.alias("ticket"))
-    cut = highest.orderBy(F.desc("ticket")).limit(surplus + 1).agg(F.min("ticket")).first()[0]
-    return df.withColumn(name, (draw < cut.draw) | ((draw == cut.draw) & (ticket["key"] <= cut.key)))
+    draw, own_key = _draw(key, seed), F.col(sql.quote(key))
+    near_cut, wanted = df.select(draw.alias("draw"), own_key.alias("key")), None
+    for shift in range(64 - _RANGE_BITS, -1, -_RANGE_BITS):
+        ranges = near_cut.groupBy(F.shiftright("draw", shift).alias("range")).count().toArrow().sort_by("range")
+        if not len(ranges):
+            return df.withColumn(name, F.lit(False))
+        sizes = ranges["count"].to_numpy()
+        wanted = wanted or _rows_for(share, int(sizes.sum()))
+        last = int(sizes.cumsum().searchsorted(wanted))
+        wanted -= int(sizes[:last].sum())
+        near_cut = near_cut.where(F.shiftright("draw", shift) == ranges["range"][last].as_py())
+        if sizes[last] <= TOP_K_ROWS:
+            break
+    cut = near_cut.orderBy("draw", "key").take(wanted)[-1]
+    return df.withColumn(name, (draw < cut.draw) | ((draw == cut.draw) & (own_key <= cut.key)))
 
 
 def tail_holdout(df: DataFrame, key: str, share: float, name: str = HELD_OUT) -> DataFrame:

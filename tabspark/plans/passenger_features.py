@@ -41,6 +41,11 @@ def passenger_encoding() -> Chain:
     return Chain(steps={"title": AddTitle(), "features": FeatureAssembler(layout=layout, unseen_is_gap=True)})
 
 
+def passenger_filling() -> RegressionImputer:
+    """Filling by iterated regression. Title indicators never have gaps."""
+    return RegressionImputer(n_fillable=len(NUMBERS + CODED))
+
+
 def report_unseen_codes(output: JobOutput, learned_from: DataFrame, others: DataFrame) -> None:
     """Write ``unseen_values``: the sexes and ports among ``others`` that training never saw."""
     unseen = unseen_values(learned_from, others, CODED, PASSENGERS.key).where("category IS NOT NULL")
@@ -83,7 +88,7 @@ def _checked_fills(output: JobOutput, encoded: DataFrame, filled: DataFrame, cha
 def passenger_iterative_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill all passengers' gaps by regressing each feature on the others, round after round."""
     encoded = _encoded_passengers(spark, data_dir)
-    model = RegressionImputer().fit(encoded.where(is_training()))
+    model = passenger_filling().fit(encoded.where(is_training()))
     output = JobOutput(spark, "passenger_iterative_impute", output_dir)
     return _checked_fills(output, encoded, model.transform(encoded), model.options.changes)
 
@@ -143,7 +148,7 @@ def imputer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     hidden = pin(encoding.transform(held_out).select(key, "age", without_age))
     imputers: dict[str, Estimator | None] = {
         "median": None,
-        "regression": RegressionImputer(),
+        "regression": passenger_filling(),
         "trees": IteratedTreeImputer(key=key),
         "iterated_neighbours": IteratedNeighbourImputer(key=key),
         "neighbours": NeighbourImputer(key=key),

@@ -56,14 +56,13 @@ class JobOutput:
 
     def save_model(self, name: str, model: MLWritable) -> str:
         """Save a fitted stage as the next version under ``name``, and return its path."""
-        path = f"{self.path(name)}/v{len(storage.list_names(self.spark, self.path(name))) + 1:04d}"
-        model.save(path)
+        with storage.new_version(self.spark, self.path(name)) as path:
+            model.save(path)
         return path
 
     def saved_model(self, name: str) -> str | None:
         """The path of the latest version under ``name`` that was saved completely, if there is one."""
-        paths = [f"{self.path(name)}/{version}" for version in storage.list_names(self.spark, self.path(name))]
-        return next((p for p in reversed(paths) if storage.is_complete(self.spark, f"{p}/metadata")), None)
+        return storage.latest_version(self.spark, self.path(name))
 
     def ingest(self, lines: DataFrame, dataset: Dataset) -> DataFrame:
         """Parse delivered lines once, write the damaged ones to ``quarantine``, and return the records."""

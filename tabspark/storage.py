@@ -91,6 +91,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path for the next version under ``folder``, which counts as complete once the block has ended well."""
+    path = f"{folder}/v{max(_versions(spark, folder), default=0) + 1:04d}"
+    yield path
+    write_bytes(spark, f"{path}/_SUCCESS", b"")
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the latest complete version under ``folder``, if there is one."""
+    paths = (f"{folder}/v{number:04d}" for number in sorted(_versions(spark, folder), reverse=True))
+    return next((path for path in paths if is_complete(spark, path)), None)
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name[1:]) for name in list_names(spark, folder) if re.fullmatch(r"v\d+", name)]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

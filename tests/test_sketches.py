@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tabspark.operators import sketches
 from tabspark.plans import families, families_sql, fares, fares_sql, profiling
 from tests.helpers import rows_of, run_sql
 
@@ -66,3 +67,15 @@ def test_frequent_surnames_are_all_found_and_rare_ones_never(spark, data_dir):
     for name, estimate in estimates.items():
         assert counts[name] >= 0.001 * n
         assert abs(estimate - counts[name]) <= 0.001 * n
+
+
+def test_errors_hold_when_full_sketches_are_merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_MERGE", 3)
+    n = 1_200_000
+    name = "CASE WHEN id % 3 = 1 THEN 'hot' WHEN id % 450 = 0 THEN 'warm' ELSE string(id) END AS name"
+    rows = spark.range(n, numPartitions=8).selectExpr("id", name)
+    assert sketches.estimate_distinct_counts(rows, ["id"]).first()[1:] == (n, pytest.approx(n, rel=0.05))
+    assert sketches.estimate_medians(rows, ["id"]).first()[1:] == (n, pytest.approx(n / 2, abs=0.001 * n))
+    frequent = dict(rows_of(sketches.estimate_frequent_values(rows, "name", 0.002, 0.001)))
+    assert frequent == pytest.approx({"hot": n / 3, "warm": n / 450}, abs=0.001 * n)
+    assert sketches.estimate_frequent_values(rows.where("id < 0"), "name", 0.002, 0.001).isEmpty()

@@ -19,7 +19,9 @@ def test_holdouts_have_exact_sizes(spark, n, share, expected):
     assert held_out_ids(splits.tail_holdout(spark.range(n), "id", share)) == set(range(n - expected, n))
 
 
-def test_a_holdout_is_exact_when_its_cut_falls_inside_a_hash_range(spark):
+@pytest.mark.parametrize("top_k_rows", [10_000, 1], ids=["one look", "several looks"])
+def test_a_holdout_is_exact_when_its_cut_falls_inside_a_hash_range(spark, monkeypatch, top_k_rows):
+    monkeypatch.setattr(splits, "TOP_K_ROWS", top_k_rows)
     assert splits.exact_holdout(spark.range(2_000_003), "id", 0.2, seed=0).where("held_out").count() == 400_001
 
 

@@ -94,6 +94,14 @@ def test_boosting_survives_losing_every_cached_block(spark, amounts, many_small_
     assert troubled.fit_scores == calm.fit_scores
 
 
+@pytest.mark.parametrize(
+    "learner", [BoostedRegressor(label="y", n_rounds=2), ForestRegressor(label="y", bootstrap=False)]
+)
+def test_without_features_the_mean_is_predicted(spark, learner):
+    rows = feature_table(spark, np.empty((3, 0)), np.array([1.0, 2.0, 6.0]))
+    assert list(column_by_id(learner.fit(rows).transform(rows), "prediction")) == [3, 3, 3]
+
+
 def test_labels_that_cannot_be_learned_are_refused(amounts):
     with pytest.raises(DataError, match="must be 0 or 1"):
         BoostedClassifier(label="y").fit(amounts)
