@@ -25,7 +25,7 @@ _DATASETS = {dataset.name: dataset for dataset in (PASSENGERS, HOUSES)}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of a session and a data folder in the job modules, by name."""
+    """The job modules' public functions from a session and a data folder to a DataFrame, by name."""
     modules = [
         importlib.import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
@@ -39,6 +39,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         if function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == _JOB_ARGUMENTS
+        and inspect.signature(function, eval_str=True).return_annotation is DataFrame
     }
 
 

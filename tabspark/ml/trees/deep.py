@@ -269,17 +269,16 @@ def offers_of_cells(cells: Cells, seeds: np.ndarray, n_features: int, rules: Tre
 def _offers(
     bins: np.ndarray, labels: np.ndarray, bin_counts: np.ndarray, samples: Samples, seeds: np.ndarray, rules: TreeRules
 ) -> Iterator[Offers]:
-    """The offers of each node's tried features. With all rows at hand, a random cut needs no histogram."""
+    """The offers of each node's tried features. With all rows at hand, trying a single cut needs no histogram."""
     n_features = len(bin_counts)
     tried = features_to_try(seeds, _varying_features(bins, samples, n_features), rules.n_tried)
     amounts = samples.amounts(labels, with_copies=rules.min_leaf > 1)
-    if not rules.random_cuts:
-        for cells in count_cells(bins, bin_counts, samples, amounts, tried):
-            yield offers_of_cells(cells, seeds, n_features, rules)
-        return
+    single_cut = (bin_counts == 2) | rules.random_cuts
+    for cells in count_cells(bins, bin_counts, samples, amounts, tried & ~single_cut):
+        yield offers_of_cells(cells, seeds, n_features, rules)
 
     totals = [np.add.reduceat(amount, samples.starts) for amount in amounts]
-    for pairs, sizes, sample, bin_no in _chunks(bins, samples, np.flatnonzero(tried), n_features):
+    for pairs, sizes, sample, bin_no in _chunks(bins, samples, np.flatnonzero(tried & single_cut), n_features):
         starts = np.cumsum(sizes) - sizes
         low, high = np.minimum.reduceat(bin_no, starts), np.maximum.reduceat(bin_no, starts)
         cut = _random_cuts(seeds, pairs, n_features, low, high)

@@ -12,7 +12,7 @@ from functools import reduce
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tabspark.functions import sql
@@ -56,17 +56,31 @@ def rank_in_groups(df: DataFrame, order: Order, by: Sequence[str] = (), weight:
         return rank_in_groups(df.withColumn("_group", F.lit(0)), order, ["_group"], weight).drop("_group")
     ranged = pin(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
-    in_group = Window.partitionBy(*by)
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    sums, offsets, running = [], [], {}
     measures = [("position", "size", F.lit(1))] + ([("before", "total", F.col(weight))] if weight else [])
+    in_piece, in_group = Window.partitionBy(*piece), Window.partitionBy(*by)
+    if ranged.rdd.getNumPartitions() <= 1:
+        return ranged.withColumns(_running_sums(measures, in_piece, order)).drop("_range")
+
+    pieces = (
+        ranged.groupBy(*piece)
+        .agg(*(F.sum(amount).alias(whole) for _, whole, amount in measures))
+        .withColumns(_running_sums([(a, whole, F.col(whole)) for a, whole, _ in measures], in_group, ["_range"]))
+        .withColumnsRenamed({name: f"_of_{name}" for name in piece})
+    )
+    same_piece = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece))
+    within = _running_sums(measures, in_piece, order)
+    return (
+        ranged.join(pieces, same_piece)
+        .withColumns({earlier: F.col(earlier) + within[earlier] for earlier, _, _ in measures})
+        .drop("_range", *(f"_of_{name}" for name in piece))
+    )
+
+
+def _running_sums(measures: Sequence[tuple[str, str, Column]], window: WindowSpec, order: Order) -> dict[str, Column]:
+    """For each measure, under its two names, the sum of its amount over the earlier rows and over all."""
+    so_far = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    everything = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
     for earlier, whole, amount in measures:
-        sums.append(F.sum(amount).alias(f"_{whole}"))
-        offsets.append(F.sum(f"_{whole}").over(in_group).alias(whole))
-        offsets.append((F.sum(f"_{whole}").over(in_group.orderBy("_range")) - F.col(f"_{whole}")).alias(earlier))
-        running[earlier] = F.col(earlier) + F.sum(amount).over(so_far) - amount
-
-    pieces = ranged.groupBy(*piece).agg(*sums).select(*(F.col(c).alias(f"_of_{c}") for c in piece), *offsets)
-    same_piece = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in piece))
-    return ranged.join(pieces, same_piece).withColumns(running).drop("_range", *(f"_of_{c}" for c in piece))
+        sums |= {earlier: F.sum(amount).over(so_far) - amount, whole: F.sum(amount).over(everything)}
+    return sums

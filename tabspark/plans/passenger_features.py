@@ -25,7 +25,7 @@ from tabspark.plans.inputs import HOLDOUT_SHARE, PASSENGER_SPLIT_SEED, both_tabl
 from tabspark.session import concurrently
 from tabspark.sources.outputs import JobOutput, small_table
 from tabspark.sources.tables import PASSENGERS
-from tabspark.storage import pin, pin_with_ids
+from tabspark.storage import pin, pin_with_ids, spread
 
 # The features, in order: numbers as they are, coded text, and then one indicator per title.
 NUMBERS = ("age", "pclass", "sib_sp", "parch", "fare")
@@ -72,7 +72,7 @@ def passenger_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _encoded_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    passengers = both_tables(spark, data_dir, PASSENGERS)
+    passengers = spread(both_tables(spark, data_dir, PASSENGERS).select(*_ROW_KEY, *MODEL_INPUTS))
     encoded = passenger_encoding().fit(passengers.where(is_training())).transform(passengers)
     n_gaps = F.size(FEATURES) - F.size(F.array_compact(FEATURES))
     return pin(encoded.select(*_ROW_KEY, FEATURES, n_gaps.alias("n_gaps")))

@@ -66,6 +66,14 @@ def pin_columnar(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Share out a table that is stored in too few pieces to keep the cores busy. A larger one is left alone."""
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= n_cores or df.rdd.getNumPartitions() > n_cores:
+        return df
+    return pin(df.hint("rebalance"))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block, unless it is cached already. Its lineage is kept."""

@@ -9,31 +9,26 @@ from pyspark.sql import functions as F
 
 from tabspark.ml import PREDICTION
 from tabspark.ml.chain import ChainModel
-from tabspark.plans import house_prices, inputs, survival
+from tabspark.plans.house_prices import fit_boosted_prices
+from tabspark.plans.survival import fit_untuned_boosting
 from tabspark.sources.csv_lines import LINE_KEY, RECORD_VERSION, latest_records
-from tabspark.sources.outputs import JobOutput
 from tabspark.sources.tables import HOUSES, PASSENGERS
 from tabspark.streaming.runs import StreamRun
 
 
-def _standing_model(output: JobOutput, fit: Callable[[], ChainModel]) -> ChainModel:
-    saved = output.saved_model("model")
+def _standing_model(run: StreamRun, fit: Callable[[SparkSession, str], ChainModel]) -> ChainModel:
+    saved = run.output.saved_model("model")
     if saved:
         return ChainModel.load(saved)
-    model = fit()
-    output.save_model("model", model)
+    model = fit(run.spark, run.data_dir)
+    run.output.save_model("model", model)
     return model
 
 
 def stream_house_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price every arriving house record once with the boosted model, appending to ``predictions``."""
-
-    def fit() -> ChainModel:
-        priced = inputs.priced_houses(spark, data_dir)
-        return house_prices.boosted_price_model(house_prices.usable_features(priced)).fit(priced)
-
     run = StreamRun(spark, "stream_house_scoring", data_dir, output_dir)
-    model = _standing_model(run.output, fit)
+    model = _standing_model(run, fit_boosted_prices)
     predictions = run.stored_table("predictions")
 
     def score(records: DataFrame, batch_no: int) -> None:
@@ -46,12 +41,8 @@ def stream_house_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_survival_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep in ``predictions`` the boosted model's verdict on each passenger's latest record."""
-
-    def fit() -> ChainModel:
-        return survival.survival_model(survival.boosting()).fit(inputs.labelled_passengers(spark, data_dir))
-
     run = StreamRun(spark, "stream_survival_scoring", data_dir, output_dir)
-    model = _standing_model(run.output, fit)
+    model = _standing_model(run, fit_untuned_boosting)
     predictions = run.stored_table("predictions", lambda versions: latest_records(versions, PASSENGERS))
 
     def score(records: DataFrame, batch_no: int) -> None:

@@ -36,8 +36,11 @@ def test_a_head_may_be_of_any_length(spark, skewed, monkeypatch, n):
     assert sorted(rows_of(head.select("row_no", "id"))) == [(key, key) for key in range(min(n, 3000))]
 
 
-def test_a_large_group_is_ranked_in_pieces(spark, skewed):
-    ranked = ranking.rank_in_groups(spark.createDataFrame(skewed), ["id"], by=["team"], weight="amount")
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_groups_are_ranked_in_any_number_of_pieces(spark, skewed, n_partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    ranked = ranking.rank_in_groups(session.createDataFrame(skewed), ["id"], by=["team"], weight="amount")
     in_order = skewed.sort_values("id")
     amounts = in_order.groupby("team", dropna=False)["amount"]
     before = amounts.cumsum() - in_order["amount"]
