@@ -18,6 +18,8 @@ def literal(value: str | float | None) -> str:
     """A constant as SQL. Text goes in as bytes, so no escape rule or parser setting can change it."""
     if value is None:
         return "NULL"
+    if isinstance(value, bool):
+        return str(value)
     if isinstance(value, str):
         return f"CAST(X'{value.encode().hex()}' AS STRING)"
     if isinstance(value, float):

@@ -23,7 +23,7 @@ FOLD = "fold"
 MAX_CLASSES = 1_000
 
 # Hashes are uniform, so their leading bits cut any table into 2 ** this many nearly equal ranges.
-_RANGE_BITS = 16
+_RANGE_BITS = 10
 
 
 def _draw(key: str, seed: int) -> Column:

@@ -11,12 +11,14 @@ from tabspark.ml import PREDICTION
 from tabspark.ml.chain import ChainModel
 from tabspark.plans.house_prices import fit_boosted_prices
 from tabspark.plans.survival import fit_untuned_boosting
+from tabspark.session import ship_package
 from tabspark.sources.csv_lines import LINE_KEY, RECORD_VERSION, latest_records
 from tabspark.sources.tables import HOUSES, PASSENGERS
 from tabspark.streaming.runs import StreamRun
 
 
 def _standing_model(run: StreamRun, fit: Callable[[SparkSession, str], ChainModel]) -> ChainModel:
+    ship_package(run.spark)
     saved = run.output.saved_model("model")
     if saved:
         return ChainModel.load(saved)

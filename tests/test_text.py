@@ -70,7 +70,7 @@ def test_deck_is_the_first_character_as_it_stands(spark):
     assert decks == [("B",), (" ",), ("NaN",), ("NaN",)]
 
 
-@pytest.mark.parametrize("value", ["", "it's", "a\\b", "${env:HOME}", "\0", 0.1 + 0.2, float("-inf"), -(2**63), None])
+@pytest.mark.parametrize("value", ["", "'", "a\\b", "${env:A}", "\0", 0.1 + 0.2, float("-inf"), -(2**63), True, None])
 def test_sql_literals_read_back_unchanged(spark, value):
     assert spark.sql(f"SELECT {sql.literal(value)}").first()[0] == value
 
