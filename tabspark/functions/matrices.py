@@ -69,5 +69,5 @@ def map_matrix(
 
 def with_entry(lists: str, position: int, entry: Column) -> Column:
     """The list of doubles with the entry at one zero-based position replaced."""
-    rest = F.slice(lists, position + 2, F.size(lists))
-    return F.concat(F.slice(lists, 1, position), F.array(entry.cast("double")), rest)
+    before, after = f"slice({lists}, 1, {position})", f"slice({lists}, {position + 2}, size({lists}))"
+    return F.concat(F.expr(before), F.array(entry), F.expr(after))

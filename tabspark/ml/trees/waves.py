@@ -1,9 +1,9 @@
 """Finishing deep trees below their crowns, and predicting with them.
 
 Rows are sent down the crowns and shuffled to the lot that they reach, where a task grows that lot's branches.
-Fully grown trees are as large as the data, so they are never gathered or broadcast. They stay in a table, and
-rows to predict travel to them in the same way. When those rows are known from the start, they go along with the
-training rows and the branches need not be stored at all.
+Fully grown trees are as large as the data, so they stay in a table, and rows to predict travel to them in the same
+way. When those rows are known from the start, they go along with the training rows and the branches need not be
+stored at all.
 
 Trees are handled in waves, so that neither the shuffle nor the broadcast crowns grow with their number. Forests of
 one family share their trees: each reads as many of them as it has, as deep as it would have grown them.
@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.hashing import choice
@@ -164,6 +164,22 @@ def vote(
     return votes.unionByName(rows.mapInArrow(partial(_vote_in_crowns, shared), _VOTE_COLUMNS))
 
 
+def vote_in_place(wave: Wave, branches: DataFrame, bins: str) -> Column:
+    """Each row's summed leaf values, without a shuffle, for one forest that was measured to fit a broadcast."""
+    stored = [(row.lot, bytes(row.payload)) for row in branches.select("lot", "payload").collect()]
+    shared = branches.sparkSession.sparkContext.broadcast((wave, stored))
+
+    def add_up(batch: pa.Array) -> pa.Array:
+        own_wave, payloads = shared.value
+        rows = own_wave.packing.bins.to_matrix(pa.chunked_array([batch]))
+        votes = sum(_crown_votes(crown, rows) for crown in own_wave.crowns)
+        for lot, payload in payloads:
+            votes += _branch_votes(own_wave.stubs(lot)[0], [_stored_branches(payload)], rows)
+        return pa.array(votes[0])
+
+    return F.arrow_udf(add_up, "long")(bins)
+
+
 def _send(shared: Broadcast, n_tasks: np.ndarray | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack records into one parcel per lot, or with ``n_tasks`` for each lot, per task."""
     wave: Wave = shared.value
@@ -243,8 +259,20 @@ def _vote_in_lot(shared: Broadcast, parcels: pa.Table) -> pa.Table:
         branches = map(_stored_branches, trees["payload"].to_pylist())
     else:
         branches = _branches(wave, lot, trees, bins)
+    return pa.table(_ballots(crown, keys, _branch_votes(crown, branches, bins)))
+
+
+def _vote_in_crowns(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wave: Wave = shared.value
+    for block in wave.packing.blocks(batches):
+        bins = block["bins"].copy()
+        for crown in wave.crowns:
+            yield pa.record_batch(_ballots(crown, block["key"], _crown_votes(crown, bins)))
 
-    votes = np.zeros((len(crown.forests), len(keys)), np.int64)
+
+def _branch_votes(crown: Crown, branches: Iterable[tuple], bins: np.ndarray) -> np.ndarray:
+    """For each of the crown's forests and each row, the summed values of the leaves it reaches in the branches."""
+    votes = np.zeros((len(crown.forests), len(bins)), np.int64)
     from_above = [crown.nodes.values_under(rules) for _, rules in crown.forests]
     for stubs, nodes, *_ in branches:
         row, root = crown.locate(bins, stubs)
@@ -252,21 +280,13 @@ def _vote_in_lot(shared: Broadcast, parcels: pa.Table) -> pa.Table:
         for tally, (_, rules), inherited in zip(votes, crown.forests, from_above):
             values = nodes.value if crown.is_bare else np.append(inherited[stubs], nodes.value[len(stubs) :])
             np.add.at(tally, row, replace(nodes, value=values).values_under(rules)[leaf])
-    return pa.table(_ballots(crown, keys, votes))
+    return votes
 
 
-def _vote_in_crowns(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The votes of the leaves that lie within the crowns."""
-    wave: Wave = shared.value
-    values = [
-        np.array([crown.nodes.values_under(rules) for _, rules in crown.forests]) * (crown.lot == NO_LOT)
-        for crown in wave.crowns
-    ]
-    for block in wave.packing.blocks(batches):
-        bins = block["bins"].copy()
-        for crown, by_forest in zip(wave.crowns, values):
-            votes = sum(by_forest[:, crown.leaves(bins, np.array([tree]))[1]] for tree in range(crown.n_trees))
-            yield pa.record_batch(_ballots(crown, block["key"], votes))
+def _crown_votes(crown: Crown, bins: np.ndarray) -> np.ndarray:
+    """The same for the leaves that lie within the crown."""
+    values = np.array([crown.nodes.values_under(rules) for _, rules in crown.forests]) * (crown.lot == NO_LOT)
+    return sum(values[:, crown.leaves(bins, np.array([tree]))[1]] for tree in range(crown.n_trees))
 
 
 def _ballots(crown: Crown, keys: np.ndarray, votes: np.ndarray) -> dict[str, np.ndarray]:

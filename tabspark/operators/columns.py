@@ -57,7 +57,7 @@ def stack(parts: Mapping[str | int, DataFrame], origin: str = "origin") -> DataF
 
     A column that one table lacks is null in its rows.
     """
-    tagged = (df.select(F.lit(name).alias(origin), "*") for name, df in parts.items())
+    tagged = (df.selectExpr(f"{sql.literal(name)} AS {sql.quote(origin)}", "*") for name, df in parts.items())
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tagged)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, NumericType, StringType, StructField
 
@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     The table is computed and measured first. A small one is broadcast; otherwise the join is salted.
     """
     table = pin(table)
-    if measure_bytes(table) <= BROADCAST_BYTES:
+    if fits_a_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
     return salted_lookup(rows, table, on)
 
@@ -50,7 +50,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataF
     )
     salts = F.coalesce("_salts", F.lit(1))
 
-    def with_salt(df: DataFrame, salt) -> DataFrame:
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
         counted = df.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
         return counted.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
@@ -61,10 +61,10 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataF
     return spread.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
-def measure_bytes(df: DataFrame) -> int:
-    """The size of the table's content: 8 bytes a cell, plus the length of every text and list."""
+def fits_a_broadcast(df: DataFrame) -> bool:
+    """Measure the table's content, at 8 bytes a cell plus the length of every text and list."""
     row_bytes = " + ".join(f"8L + coalesce({_variable_bytes(field)}, 0)" for field in df.schema)
-    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
 
 
 def _variable_bytes(field: StructField) -> str:

@@ -2,27 +2,38 @@
 
 import importlib.util
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tabspark.cli import find_jobs
-from tabspark.session import concurrently
 from tests.helpers import assert_matches_sql, plan_of
 
+JOBS = find_jobs()
 
-def jobs_with_sql():
-    for name, job in find_jobs().items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
-            query = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
-            if query:
-                yield pytest.param(job, query, id=name)
 
+def sql_of(name):
+    module = f"{JOBS[name].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
-@pytest.mark.parametrize(("job", "query"), list(jobs_with_sql()))
-def test_job_matches_sql(spark, small_dir, awkward_dir, job, query):
-    def check(data_dir):
-        result = job(spark, data_dir)
-        assert_matches_sql(result, data_dir, query)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir):
+    """The selected comparisons, run several at a time because a small job leaves most cores idle."""
+    folders = {"ordinary": small_dir, "awkward": awkward_dir}
+
+    def compare(name, tables):
+        result = JOBS[name](spark, folders[tables])
+        assert_matches_sql(result, folders[tables], sql_of(name))
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
-    concurrently(spark, check, [small_dir, awkward_dir])
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["ordinary", "awkward"])
+@pytest.mark.parametrize("name", list(filter(sql_of, JOBS)))
+def test_job_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -13,6 +13,7 @@ from tabspark.ml.trees.boosting import BoostedClassifier, BoostedModel, BoostedR
 from tabspark.ml.trees.boosting_passes import Ensemble, SquaredError, boost
 from tabspark.ml.trees.forest import ForestClassifier, ForestModel, ForestRegressor, fit_and_estimate, tree_rules
 from tabspark.ml.trees.training_set import Bins, TrainingSet
+from tabspark.operators import joins
 from tabspark.operators.checks import DataError
 from tests import brute_force
 from tests.helpers import column_by_id, feature_table, rows_of
@@ -126,7 +127,9 @@ def test_a_forest_is_the_same_however_its_work_is_divided(amounts, monkeypatch,
     divided = ForestModel.load(str(tmp_path / "model"))
     assert len(divided.options.waves) > 1
     predictions = [column_by_id(model.transform(amounts), "prediction") for model in (whole, divided)]
-    assert list(predictions[0]) == list(predictions[1])
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    predictions += [column_by_id(model.transform(amounts), "prediction") for model in (whole, divided)]
+    assert (predictions == predictions[0]).all()
     assert divided.importances == pytest.approx(whole.importances)
 
 
