@@ -22,8 +22,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabspark.functions.matrices import run_starts
 from tabspark.functions.sql import quote
-from tabspark.llm.batches import as_lists, distinct, prepare, run_starts
+from tabspark.llm.batches import as_lists, distinct, prepare
 from tabspark.llm.columns import whole_text
 from tabspark.llm.words import Words
 
@@ -106,7 +107,7 @@ class BackoffScorer:
             grams, counts = np.unique(np.concatenate([[_EMPTY_GRAM], *by_length]), return_counts=True)
             counts[0] = len(words.codes)
             parts = grams // (2**HASH_BITS // n_parts + 1)
-            starts = np.flatnonzero(run_starts(parts))
+            starts = run_starts(parts)
             return pa.table({
                 "shard": pa.repeat(rows["shard"][0], len(starts)),
                 "part": parts[starts],
@@ -150,7 +151,7 @@ def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
         hashes = np.concatenate([np.cumsum(_unpack(own)) for own in rows["grams"]])
         order = np.argsort(hashes)
         hashes, counts = hashes[order], np.concatenate([_unpack(own) for own in rows["counts"]])[order]
-        starts = np.flatnonzero(run_starts(hashes))
+        starts = run_starts(hashes)
         totals = np.add.reduceat(counts, starts)
         kept = totals >= min_count
         packed = {"grams": [_pack(np.diff(hashes[starts[kept]], prepend=0))], "counts": [_pack(totals[kept])]}

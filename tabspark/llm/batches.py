@@ -80,13 +80,7 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges with these starts and sizes, in a row."""
-    bounds = bounds_of(sizes)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
+def starts_a_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)
     starts[1:] = values[1:] != values[:-1]
@@ -96,4 +90,4 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values, in order. Sorting whole numbers is several times faster than hashing them."""
     values = np.sort(values)
-    return values[run_starts(values)]
+    return values[starts_a_run(values)]

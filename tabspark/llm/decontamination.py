@@ -19,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.batches import as_lists, as_structs, batch_function, distinct, ranges, utf8
+from tabspark.functions.matrices import ranges
+from tabspark.llm.batches import as_lists, as_structs, batch_function, distinct, utf8
 from tabspark.llm.columns import let, put_back, set_aside, total, unused_name, whole_text
 from tabspark.llm.fm_index import FmIndex
 from tabspark.llm.spans import replace_spans

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tabspark.llm.batches import bounds_of, run_starts
+from tabspark.llm.batches import bounds_of, starts_a_run
 
 # Every so many positions of the text keep their entry of the suffix array.
 SAMPLE_RATE = 16
@@ -19,7 +19,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         keys = ranks[suffixes] << 32 | ranks.take(suffixes + reach, mode="clip")
         by_key = np.argsort(keys)
         order[tied_rows] = suffixes = suffixes[by_key]
-        firsts = run_starts(keys[by_key])
+        firsts = starts_a_run(keys[by_key])
         ranks[suffixes] = np.maximum.accumulate(tied_rows * firsts)
         tied_rows = tied_rows.compress(~(firsts & np.append(firsts[1:], True)))
         reach *= 2

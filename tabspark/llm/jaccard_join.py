@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.sql import quote
-from tabspark.llm.batches import batch_function, owners_of, run_starts
+from tabspark.llm.batches import batch_function, owners_of, starts_a_run
 from tabspark.llm.columns import address_of, attach_by_text, unused_name, whole_text
 from tabspark.llm.components import connected_components
 from tabspark.llm.lsh_forest import LshForest
@@ -136,7 +136,7 @@ def _intersections(sets: pa.ListArray) -> np.ndarray:
     """How many elements every two different sets share, as a product of the incidence matrix with itself."""
     elements = sets.flatten().to_numpy()
     order = np.argsort(elements)
-    firsts = run_starts(elements[order])
+    firsts = starts_a_run(elements[order])
     in_several = ~(firsts & np.append(firsts[1:], True))
     owners, columns = owners_of(sets.offsets.to_numpy())[order][in_several], np.cumsum(firsts[in_several]) - 1
     common = np.zeros((len(sets), len(sets)))

@@ -18,7 +18,8 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from tabspark.llm.batches import as_binary, as_lists, owners_of, ranges, utf8
+from tabspark.functions.matrices import ranges
+from tabspark.llm.batches import as_binary, as_lists, bounds_of, owners_of, utf8
 
 # A longer stretch would keep all the others waiting, and gets a heap of its own.
 LONGEST_IN_STEP = 48
@@ -63,7 +64,7 @@ class Vocabulary:
         """The bytes that each list of pieces spells. Control pieces and nulls spell nothing."""
         data, bounds = utf8(self.spellings.take(pieces.flatten()))
         sizes = pieces.value_lengths().fill_null(0).to_numpy()
-        return as_binary(data, bounds[np.concatenate(([0], np.cumsum(sizes)))])
+        return as_binary(data, bounds[bounds_of(sizes)])
 
     def _characters(self, data: np.ndarray) -> np.ndarray:
         """Each character's piece at its first byte. One that the vocabulary lacks has a piece at every byte."""
