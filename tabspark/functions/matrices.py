@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-if TaskContext.get() is not None:
-    # A Python worker collects garbage after every task. Exempting the imported modules saves about 60 ms each time.
-    gc.freeze()
-
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One row per list, with NaN for null entries. The result may be read-only."""

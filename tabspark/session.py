@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import SparkFiles, TaskContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -40,6 +41,10 @@ SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
+if TaskContext.get() is not None:
+    # A Python worker collects garbage after every task. Exempting the imported modules saves about 60 ms each time.
+    gc.freeze()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``SETTINGS``. They affect speed and memory; any session gives the same results."""
