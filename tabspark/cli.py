@@ -9,6 +9,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,13 @@ _IMPORT = "import"
 _DATASETS = {dataset.name: dataset for dataset in (PASSENGERS, HOUSES)}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] | None = None) -> dict[str, Callable[..., DataFrame]]:
     """The job modules' public functions from a session and a data folder to a DataFrame, by name."""
-    modules = [
+    modules = modules or [
         importlib.import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__)
-        if found.name != "inputs" and not found.name.endswith("_sql")
+        if found.name != "inputs"
     ]
     return {
         name: function
@@ -47,11 +48,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     command.add_argument("--output", help="the folder for the job's output; its result goes to 'result' there")
     for option in inspect.signature(job).parameters.values():
         if option.name not in (*_JOB_ARGUMENTS, "output_dir"):
-            is_text = isinstance(option.default, str)
+            is_text = option.annotation in ("str", "str | None")
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 type=str if is_text else json.loads,
                 default=argparse.SUPPRESS,
+                required=option.default is option.empty,
                 metavar="TEXT" if is_text else "JSON",
             )
 
@@ -83,9 +85,9 @@ def _run(spark: SparkSession, job: Callable[..., DataFrame], data: str, output:
     result.show()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] | None = None) -> None:
     """Run the named job, store its result if there is an output folder, and show its first rows."""
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     options = vars(_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabspark").setLevel(logging.INFO)

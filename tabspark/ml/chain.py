@@ -34,6 +34,12 @@ class ChainModel(Stage, Model):
     def __getitem__(self, name: str) -> Transformer:
         return self.options.steps[name]
 
+    @property
+    def feature_names(self) -> list[str]:
+        """The names of the features in order, from the last step that gives any."""
+        named = (getattr(step, "feature_names", None) for step in reversed(self.options.steps.values()))
+        return next(filter(None, named), [])
+
     def _transform(self, df: DataFrame) -> DataFrame:
         expected = df.count() if self.options.check_rows else None
         for name, step in self.options.steps.items():

@@ -12,18 +12,31 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabspark.functions import sql
 from tabspark.functions.missing import is_finite
 from tabspark.ml import FEATURES
-from tabspark.operators.checks import DataError, require_no_rows
-from tabspark.operators.columns import stack
+from tabspark.operators.checks import DataError
 from tabspark.operators.joins import lookup
 
+# A copy of the feature list that rides along in its row, so that the fills can be checked without a join.
+ORIGINAL = "original_features"
+
 
 def is_gap(entry: Column) -> Column:
     """Whether an entry of a feature list is to be filled."""
     return entry.isNull() | F.isnan(entry)
 
 
+def has_gap() -> Column:
+    """Whether a row's feature list has an entry to fill."""
+    return F.exists(FEATURES, is_gap).eqNullSafe(True)
+
+
+def with_fills(fills: str) -> Column:
+    """The feature list with each gap taken from the list ``fills``."""
+    return F.zip_with(FEATURES, fills, lambda entry, fill: F.when(is_gap(entry), fill).otherwise(entry))
+
+
 @dataclass(frozen=True)
 class FeatureSummary:
     """Counts and statistics of each feature's finite values. A feature without any has them all 0."""
@@ -60,6 +73,11 @@ class FeatureSummary:
         """The features that can be learned, in the order in which they are filled."""
         return [int(feature) for feature in np.argsort(-self.n_known, kind="stable") if self.n_known[feature]]
 
+    def filled_with_means(self) -> Column:
+        """The feature list with the mean in place of every entry that is not finite."""
+        means = F.expr(sql.literal_array(self.mean.tolist(), "DOUBLE"))
+        return F.zip_with(FEATURES, means, lambda entry, mean: F.when(is_finite(entry), entry).otherwise(mean))
+
 
 def count_gaps(df: DataFrame) -> dict[int, int]:
     """The number of gaps in each feature that has any."""
@@ -68,22 +86,27 @@ def count_gaps(df: DataFrame) -> dict[int, int]:
 
 def incomplete_lists(df: DataFrame) -> DataFrame:
     """Each distinct feature list that has a gap, so that equal rows are filled once and alike."""
-    return df.select(FEATURES).where(F.exists(FEATURES, is_gap)).distinct()
+    return df.select(FEATURES).where(has_gap()).distinct()
 
 
 def with_completed_lists(df: DataFrame, lists: DataFrame, completed: Column) -> DataFrame:
-    """Replace each feature list found in ``lists`` by what ``completed`` makes of it there."""
-    joined = lookup(df, lists.select(FEATURES, completed.alias("_completed")), [FEATURES])
-    return joined.withColumn(FEATURES, F.coalesce("_completed", FEATURES)).select(df.columns)
+    """Replace each feature list found in ``lists`` by what ``completed`` makes of it. Complete rows join nothing."""
+    joined = lookup(df.where(has_gap()), lists.select(FEATURES, completed.alias("_completed")), [FEATURES])
+    filled = joined.withColumn(FEATURES, F.coalesce("_completed", FEATURES)).drop("_completed")
+    return df.where(~has_gap()).unionByName(filled)
 
 
 def require_only_gaps_changed(before: DataFrame, after: DataFrame, key: Sequence[str]) -> None:
-    """Fail unless both tables have the same keys, once each, and every present entry is unchanged."""
-    both = stack({0: before.select(*key, FEATURES), 1: after.select(*key, FEATURES)}, "is_after")
-    pairs = both.groupBy(*key).agg(
-        F.expr("count(*) = 2 AND sum(is_after) = 1").alias("paired"),
-        F.min_by(FEATURES, "is_after").alias("before"),
-        F.max_by(FEATURES, "is_after").alias("after"),
-    )
-    changes = F.zip_with("before", "after", lambda old, new: ~(is_gap(old) | old.eqNullSafe(new)))
-    require_no_rows(pairs.where(~F.col("paired") | F.array_contains(changes, True)), "filling changed more than gaps")
+    """Fail unless ``after`` has the rows of ``before``, and differs from their ``ORIGINAL`` only in gaps.
+
+    Each table is scanned once and none is shuffled: rows are compared by their number and a sum of hashes.
+    """
+
+    def tally(rows: DataFrame, original: str) -> tuple:
+        changes = F.zip_with(original, FEATURES, lambda old, new: ~(is_gap(old) | old.eqNullSafe(new)))
+        hashes = F.sum(F.xxhash64(*key, original).cast("decimal(20)"))
+        return tuple(rows.agg(F.count("*"), hashes, F.count_if(F.array_contains(changes, True))).first())
+
+    expected, found = tally(before, FEATURES), tally(after, ORIGINAL)
+    if found != expected:
+        raise DataError(f"filling changed more than gaps: rows, checksum and altered rows are {found}, not {expected}")

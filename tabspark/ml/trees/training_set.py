@@ -11,14 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.functions.matrices import to_matrix
+from tabspark.functions import sql
+from tabspark.functions.matrices import to_lists, to_matrix
 from tabspark.functions.missing import is_finite
 from tabspark.ml import FEATURES, PREDICTION, PROBABILITY
 from tabspark.operators.checks import DataError
-from tabspark.operators.quantiles import ranked_values
+from tabspark.operators.ranking import rank_in_groups
 from tabspark.session import ship_package
 from tabspark.storage import cached, pin
 
@@ -31,6 +33,19 @@ def or_constant(features: str) -> Column:
     return F.expr(f"if(array_size({features}) = 0, array(0D), {features})").alias(features)
 
 
+def _capped_weight(counts: DataFrame, width: int, max_bins: int) -> Column:
+    """Each value's count ``n``, but at most one bin's worth, scaled so that it stays a whole number."""
+    ranked = counts.selectExpr("feature", "n", "row_number() OVER (PARTITION BY feature ORDER BY n DESC) AS place")
+    rows_left = dict.fromkeys(range(width), 0) | dict(counts.groupBy("feature").sum("n").collect())
+    bins_left = dict.fromkeys(range(width), max_bins)
+    for feature, n, _ in sorted(ranked.where(f"place < {max_bins}").collect(), key=lambda row: row.place):
+        if n * bins_left[feature] > rows_left[feature] > n:
+            rows_left[feature] -= n
+            bins_left[feature] -= 1
+    n_bins, n_rows = (sql.literal_array(left.values(), "BIGINT") for left in (bins_left, rows_left))
+    return F.expr(f"least(n * {n_bins}[feature], {n_rows}[feature])")
+
+
 @dataclass(frozen=True)
 class Bins:
     """Each feature's rising bin edges. A value's bin is the number of edges below it; a gap is in bin 0."""
@@ -39,16 +54,19 @@ class Bins:
 
     @classmethod
     def learn(cls, df: DataFrame, width: int, max_bins: int) -> Bins:
-        """Give a feature one bin per value if it has few enough, and else cut it at exact quantiles.
+        """Give a feature one bin per value if it has few enough, and else use all bins, at exact quantiles.
 
+        A frequent value counts as one bin's worth of rows, so that the other values share all the remaining bins.
         Nothing is sampled, so the edges do not depend on how the rows are stored.
         """
         if not 2 <= max_bins <= MOST_BINS:
             raise ValueError(f"max_bins must lie between 2 and {MOST_BINS}, not {max_bins}")
         entries = df.select(F.posexplode(FEATURES).alias("feature", "value")).where(is_finite("value"))
-        closes_a_bin = f"((before + n) * {max_bins}) DIV total > (before * {max_bins}) DIV total"
+        counts = pin(entries.groupBy("feature", "value").agg(F.count("*").alias("n")))
+        weighted = counts.withColumn("weight", _capped_weight(counts, width, max_bins))
+        closes_a_bin = f"((before + weight) * {max_bins}) DIV total > (before * {max_bins}) DIV total"
         tops = (
-            ranked_values(entries, "value", by=["feature"])
+            rank_in_groups(weighted, ["value"], by=["feature"], weight="weight")
             .where(f"size <= {max_bins} OR {closes_a_bin}")
             .select("feature", "value", "size")
             .toArrow()
@@ -89,6 +107,14 @@ class Bins:
         content = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * self.width, rows.offset * self.width)
         return content.reshape(len(rows), self.width)
 
+    def vector(self, bins: Column | str) -> Column:
+        """The result of ``of`` as a vector of bin numbers, for MLlib."""
+
+        def to_numbers(packed: pa.Array) -> pa.Array:
+            return to_lists(self.to_matrix(pa.chunked_array([packed])).astype(float))
+
+        return array_to_vector(F.arrow_udf(to_numbers, "array<double>")(bins))
+
     def merge_rows(self, df: DataFrame, label: str) -> DataFrame:
         """The distinct pairs of ``bins`` and finite ``label``, each with its number of ``copies``."""
         rows = df.select(self.of(FEATURES).alias("bins"), F.col(label).cast("double").alias("label"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +69,5 @@ def house_csv_na_categories(
 def passenger_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the training passengers as headed CSV in ``passengers``, and return them as read back."""
     passengers = PASSENGERS.train(spark, data_dir)
-    written = JobOutput(spark, "passenger_csv_export", output_dir).csv("passengers", passengers)
-    require_row_count(written, passengers.count(), "the exported CSV")
-    return written
+    check = partial(require_row_count, expected=passengers.count(), what="the exported CSV")
+    return JobOutput(spark, "passenger_csv_export", output_dir).csv("passengers", passengers, check)

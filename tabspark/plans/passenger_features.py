@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +12,11 @@ from tabspark.functions.missing import is_finite, is_missing
 from tabspark.ml import FEATURES
 from tabspark.ml.chain import Chain
 from tabspark.ml.encoding import NUMERIC, ONE_HOT, ORDINAL, FeatureAssembler
+from tabspark.ml.imputation.custom import CustomImputer
 from tabspark.ml.imputation.iterated import IteratedNeighbourImputer, IteratedTreeImputer
 from tabspark.ml.imputation.neighbours import NeighbourImputer
 from tabspark.ml.imputation.regression import RegressionImputer
-from tabspark.ml.imputation.summary import require_only_gaps_changed
+from tabspark.ml.imputation.summary import ORIGINAL, is_gap, require_only_gaps_changed
 from tabspark.ml.names import AddTitle
 from tabspark.operators import metrics
 from tabspark.operators.neighbours import Search, nearest_neighbours
@@ -78,6 +80,10 @@ def _encoded_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pin(encoded.select(*_ROW_KEY, FEATURES, n_gaps.alias("n_gaps")))
 
 
+def _with_original(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn(ORIGINAL, F.col(FEATURES))
+
+
 def _checked_fills(output: JobOutput, encoded: DataFrame, filled: DataFrame, changes: list[float]) -> DataFrame:
     filled = pin(filled)
     require_only_gaps_changed(encoded, filled, _ROW_KEY)
@@ -90,14 +96,15 @@ def passenger_iterative_impute(spark: SparkSession, data_dir: str, output_dir: s
     encoded = _encoded_passengers(spark, data_dir)
     model = passenger_filling().fit(encoded.where(is_training()))
     output = JobOutput(spark, "passenger_iterative_impute", output_dir)
-    return _checked_fills(output, encoded, model.transform(encoded), model.options.changes)
+    return _checked_fills(output, encoded, model.transform(_with_original(encoded)), model.options.changes)
 
 
 def passenger_tree_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill all passengers' gaps round after round, with randomised trees as the predictors."""
     encoded = _encoded_passengers(spark, data_dir)
     model = IteratedTreeImputer(key=PASSENGERS.key).fit(encoded.where(is_training()))
-    return _checked_fills(JobOutput(spark, "passenger_tree_impute", output_dir), encoded, *model.fill(encoded))
+    output = JobOutput(spark, "passenger_tree_impute", output_dir)
+    return _checked_fills(output, encoded, *model.fill(_with_original(encoded)))
 
 
 def passenger_iterative_knn_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +112,38 @@ def passenger_iterative_knn_impute(spark: SparkSession, data_dir: str, output_di
     encoded = _encoded_passengers(spark, data_dir)
     model = IteratedNeighbourImputer(key=PASSENGERS.key).fit(encoded.where(is_training()))
     output = JobOutput(spark, "passenger_iterative_knn_impute", output_dir)
-    return _checked_fills(output, encoded, *model.fill(encoded))
+    return _checked_fills(output, encoded, *model.fill(_with_original(encoded)))
+
+
+def passenger_custom_impute(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rounds: int = 5, tolerance: float = 0.01
+) -> DataFrame:
+    """List every passenger's gaps with two fills from stock regressors: least squares, and one regression tree.
+
+    Titles play no part. The filled tables are written as ``by_linear`` and ``by_tree``.
+    """
+    passengers = spread(both_tables(spark, data_dir, PASSENGERS).select(*_ROW_KEY, *NUMBERS, *CODED))
+    layout = {**dict.fromkeys(NUMBERS, NUMERIC), **dict.fromkeys(CODED, ORDINAL)}
+    encoding = FeatureAssembler(layout=layout, unseen_is_gap=True).fit(passengers.where(is_training()))
+    encoded = _with_original(encoding.transform(passengers).select(*_ROW_KEY, FEATURES))
+    output = JobOutput(spark, "passenger_custom_impute", output_dir)
+    regressors = {"by_linear": LinearRegression(solver="normal"), "by_tree": DecisionTreeRegressor(maxDepth=5, seed=0)}
+
+    def fit(regressor: Estimator) -> Model:
+        imputer = CustomImputer(regressor=regressor, max_rounds=max_rounds, tolerance=tolerance)
+        return imputer.fit(encoded.where(is_training()))
+
+    models, rows = dict(zip(regressors, concurrently(spark, fit, regressors.values()))), encoded
+    for name, model in models.items():
+        filled = pin(model.transform(rows))
+        require_only_gaps_changed(encoded, filled, _ROW_KEY)
+        output.table(name, filled.select(*_ROW_KEY, *_leading_features()))
+        rows = filled.withColumns({name: F.col(FEATURES), FEATURES: F.col(ORIGINAL)})
+    output.report(largest_changes={name: model.options.changes for name, model in models.items()})
+
+    names = F.lit([*NUMBERS, *(f"{name}_code" for name in CODED)]).alias("feature")
+    entries = rows.select(*_ROW_KEY, F.inline(F.arrays_zip(names, ORIGINAL, *regressors)))
+    return entries.where(is_gap(F.col(ORIGINAL))).drop(ORIGINAL)
 
 
 def passenger_knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
 
+# Raises an error if a table must not be published.
+Check = Callable[[DataFrame], None]
+
 
 class JobOutput:
     """One job's output folder. Each table is a subfolder, which a rerun replaces.
@@ -39,13 +42,21 @@ class JobOutput:
         """The place of one named output."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as stored."""
+    def table(self, name: str, df: DataFrame, check: Check | None = None) -> DataFrame:
+        """Write a Parquet table and return it as stored. If a staged copy fails the ``check``, earlier output stays."""
+        if check:
+            df = storage.pin_columnar(df)
+            check(df)
         storage.replacing(df, self.path(name)).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
-    def csv(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a folder of headed CSV files and return it as read back."""
+    def csv(self, name: str, df: DataFrame, check: Check | None = None) -> DataFrame:
+        """Write a folder of headed CSV files and return it as read back. The ``check`` is made on staged files."""
+        if check:
+            staged = storage.fresh_folder(self.spark, "staged")
+            write_csv(df, staged)
+            df = read_written_csv(self.spark, staged, df.schema)
+            check(df)
         write_csv(df, self.path(name))
         return read_written_csv(self.spark, self.path(name), df.schema)
 
@@ -73,12 +84,14 @@ class JobOutput:
     def submission(self, predictions: DataFrame, expected: DataFrame, dataset: Dataset) -> DataFrame:
         """Write (key, prediction) rows under the dataset's header, and return them as read back.
 
-        Fails unless the files hold exactly one prediction for every row of ``expected``.
+        Fails, and leaves an earlier submission as it is, unless every row of ``expected`` has exactly one prediction.
         """
-        written = self.csv("submission", predictions.toDF(*dataset.submission_header)).toDF(*predictions.columns)
-        require_same_keys(written, expected, [dataset.key], "the submission")
-        require_no_rows(written.where(written[1].isNull()), "the submission has rows without a prediction")
-        return written
+
+        def check(staged: DataFrame) -> None:
+            require_same_keys(staged.toDF(*predictions.columns), expected, [dataset.key], "the submission")
+            require_no_rows(staged.where(staged[1].isNull()), "the submission has rows without a prediction")
+
+        return self.csv("submission", predictions.toDF(*dataset.submission_header), check).toDF(*predictions.columns)
 
 
 def read_report(spark: SparkSession, output_dir: str) -> dict[str, Any]:

@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from tabspark.ml.imputation import regression
 from tabspark.ml.imputation.iterated import IteratedNeighbourImputer, IteratedTreeImputer
 from tabspark.ml.imputation.neighbours import NeighbourImputer
 from tabspark.ml.imputation.regression import RegressionImputer, RegressionImputerModel
-from tabspark.ml.imputation.summary import require_only_gaps_changed
+from tabspark.ml.imputation.summary import ORIGINAL, require_only_gaps_changed
 from tabspark.operators.checks import DataError
 from tabspark.plans import passenger_features
 from tabspark.plans.passenger_features_sql import PASSENGER_FEATURE_MATRIX
@@ -88,9 +90,12 @@ def test_a_gap_takes_the_mean_of_its_nearest_donors(spark):
     assert model.transform(feature_table(spark, np.array([[1.4, np.nan, np.nan]]))).first().features == [1.4, 15, None]
 
 
-def test_a_changed_value_is_noticed(spark, gappy):
-    with pytest.raises(DataError, match="more than gaps"):
-        require_only_gaps_changed(feature_table(spark, gappy), feature_table(spark, gappy + 1e-9), ["id"])
+def test_a_changed_value_a_changed_id_and_a_lost_row_are_noticed(spark, gappy):
+    rows = feature_table(spark, gappy).withColumn(ORIGINAL, F.col("features"))
+    nudged = rows.withColumn("features", F.transform("features", lambda entry: entry + 1e-9))
+    for after in (nudged, rows.withColumn("id", F.col("id") + 1), rows.where("id > 0")):
+        with pytest.raises(DataError, match="more than gaps"):
+            require_only_gaps_changed(rows, after, ["id"])
 
 
 def passenger_matrix(data_dir, origin):
@@ -123,3 +128,24 @@ def test_passenger_age_fills_are_close_to_least_squares(spark, small_dir, tmp_pa
     assert np.abs(filled[only_age, 0] - train[only_age, 1:] @ weights).max() < 0.5
     report = read_report(spark, str(tmp_path))
     assert report["rounds_run"] == len(report["largest_changes"]) < 10
+
+
+@pytest.fixture
+def one_round(monkeypatch):
+    for imputer in (IteratedNeighbourImputer, IteratedTreeImputer):
+        monkeypatch.setattr(passenger_features, imputer.__name__, partial(imputer, max_rounds=1))
+
+
+@pytest.mark.parametrize("job", ["passenger_tree_impute", "passenger_iterative_knn_impute"])
+def test_iterated_jobs_fill_every_gap_of_awkward_tables_within_the_training_range(spark, awkward_dir, one_round, job):
+    (_, train), (_, test) = passenger_matrix(awkward_dir, "train"), passenger_matrix(awkward_dir, "test")
+    original, finite = np.vstack([test, train])[:, :7], np.where(np.isinf(train), np.nan, train)[:, :7]
+    filled = np.array([row[2:9] for row in sorted(rows_of(getattr(passenger_features, job)(spark, awkward_dir)))])
+    within = (filled >= np.nanmin(finite, axis=0)) & (filled <= np.nanmax(finite, axis=0))
+    assert np.where(np.isnan(original), within, filled == original).all()
+
+
+def test_every_imputer_recovers_ages_better_than_the_median(spark, tiny_dir, one_round):
+    errors = {row.imputer: row.age_rmse for row in passenger_features.imputer_comparison(spark, tiny_dir).collect()}
+    assert errors.pop("median") > max(errors.values()) > 0
+    assert len(errors) == 4

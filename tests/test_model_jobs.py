@@ -2,6 +2,7 @@
 
 import csv
 import math
+import shutil
 
 import numpy as np
 import pytest
@@ -110,7 +111,81 @@ def test_the_survival_jobs_submit_the_better_candidate(spark, tiny_dir, tmp_path
     assert_matches_sql(result.select("passenger_id", "file_kind", "survived"), tiny_dir, kept)
     test = result.where("file_kind != 'train'").toPandas()
     assert submitted(tmp_path) == ({("PassengerId", "Survived")}, sorted(zip(test["passenger_id"], test["predicted"])))
-    assert read_report(spark, str(tmp_path))["best_settings"] == candidates[1]
+    report = read_report(spark, str(tmp_path))
+    assert report["best_settings"] == tuning.TunedModel.load(report["model"]).options.settings == candidates[1]
+
+
+@pytest.mark.parametrize(
+    ("job", "space", "candidates"),
+    [
+        (survival.boosted_grid_search, "BOOSTING", tuning.grid(learning_rate=[1e-6, 0.3], max_depth=[2], n_rounds=[4])),
+        (
+            survival.forest_random_search,
+            "FOREST",
+            tuning.grid(
+                n_trees=[9], max_depth=[4], min_split=[2], min_leaf=[10**6, 2], max_features=["0.5"], bootstrap=[True]
+            ),
+        ),
+    ],
+    ids=["boosted", "forest"],
+)
+def test_a_search_saves_its_winner_for_scoring_later(spark, tiny_dir, tmp_path, monkeypatch, job, space, candidates):
+    monkeypatch.setattr(survival, f"{space}_CANDIDATES", candidates)
+    scores = job(spark, tiny_dir, tmp_path).collect()
+    assert [(len(row.fold_accuracies), row.is_best) for row in scores] == [(5, False), (5, True)]
+    saved = tuning.TunedModel.load(read_report(spark, str(tmp_path))["model"])
+    assert saved.options.search_score == scores[1].mean_accuracy > 0.7
+
+    shutil.copy(f"{tiny_dir}/passengers_test.parquet", tmp_path)
+    survival.score_with_saved_model(spark, str(tmp_path), tmp_path / "model", tmp_path / "later")
+    expected = saved.transform(PASSENGERS.test(spark, tiny_dir)).select("passenger_id", "prediction").collect()
+    assert submitted(tmp_path / "later") == ({("PassengerId", "Survived")}, sorted(map(tuple, expected)))
+
+
+def test_the_saved_winner_predicts_exactly_as_the_fitted_one(spark, tiny_dir, tmp_path):
+    candidates = tuning.grid(learning_rate=[1e-6, 0.3], max_depth=[2], n_rounds=[4])
+    rows = survival.survival_tuned_model_scoring(spark, tiny_dir, tmp_path, candidates).toPandas()
+    sizes, test = rows["subset"].value_counts(), rows[rows["subset"] == "test"]
+    assert (rows["probability"] == rows["reloaded_probability"]).all()
+    assert (rows["predicted"] == (rows["probability"] > 0.5)).all()
+    assert rows[list(candidates[1])].drop_duplicates().to_dict("records") == candidates[1:]
+    assert sizes["held_out"] == math.ceil((sizes["fit"] + sizes["held_out"]) / 5)
+    assert submitted(tmp_path)[1] == sorted(zip(test["passenger_id"], test["predicted"]))
+    assert len(read_report(spark, str(tmp_path))["top_features"]) == 10
+
+
+def test_the_two_models_mostly_agree(spark, tiny_dir):
+    verdicts = survival.survival_model_agreement(spark, tiny_dir).toPandas()
+    assert len(verdicts) == len(run_sql(tiny_dir, "FROM passengers_test"))
+    assert (verdicts["by_forest"] == verdicts["by_boosting"]).mean() >= 0.85
+    assert (verdicts["all_agree"] == (verdicts.filter(like="by_").nunique(axis=1) == 1)).all()
+
+
+@pytest.fixture
+def small_price_models(monkeypatch):
+    monkeypatch.setattr(house_prices, "BOOSTING", house_prices.BOOSTING | {"n_rounds": 6, "learning_rate": 0.4})
+    monkeypatch.setattr(house_prices, "FOREST", house_prices.FOREST | {"n_trees": 10})
+
+
+def test_price_folds_are_contiguous_and_explain_prices(spark, tiny_dir, small_price_models):
+    folds = house_prices.house_cross_val_r2(spark, tiny_dir).toPandas()
+    parts = np.array_split(np.sort(run_sql(tiny_dir, inputs_sql.PRICED_HOUSES)["house_id"]), 8)
+    assert list(zip(folds["first_house_id"], folds["n_rows"])) == [(part[0], len(part)) for part in parts]
+    assert list(folds["mean_r2"]) == pytest.approx([folds["r2"].mean()] * 8)
+    assert folds["r2"].mean() > 0.4
+
+
+def test_the_saved_price_model_prices_every_house_as_the_fitted_one(spark, awkward_dir, small_price_models):
+    houses = house_prices.house_saved_model_scoring(spark, awkward_dir).toPandas()
+    assert len(houses) == len(run_sql(awkward_dir, "FROM houses_train UNION ALL BY NAME FROM houses_test"))
+    assert (np.isfinite(houses["predicted_price"]) & (houses["predicted_price"] == houses["reloaded_price"])).all()
+
+
+def test_every_encoding_beats_the_mean_price(spark, tiny_dir, small_price_models):
+    approaches = house_prices.house_encoding_comparison(spark, tiny_dir).toPandas()
+    assert list(approaches["approach"]) == ["safe_codes", "mixed_10", "mixed_15"]
+    assert list(approaches.index[approaches["is_best"]]) == [approaches["mae"].idxmin()]
+    assert (approaches["mae"] < 0.8 * approaches["baseline_mae"]).all()
 
 
 def test_a_resumed_price_stream_keeps_its_model_and_scores_each_line_once(spark, tiny_dir, tmp_path):

@@ -1,22 +1,18 @@
 """Boosting and forests against brute force, and against themselves under other layouts."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from tabspark.functions.hashing import mix
-from tabspark.ml.trees import boosting_passes, deep, waves
+from tabspark.ml.trees import boosting_passes, forest
 from tabspark.ml.trees.boosting import BoostedClassifier, BoostedModel, BoostedRegressor
 from tabspark.ml.trees.boosting_passes import Ensemble, SquaredError, boost
-from tabspark.ml.trees.forest import ForestClassifier, ForestModel, ForestRegressor, fit_and_estimate, tree_rules
+from tabspark.ml.trees.forest import ForestClassifier, ForestModel, ForestRegressor
 from tabspark.ml.trees.training_set import Bins, TrainingSet
-from tabspark.operators import joins
 from tabspark.operators.checks import DataError
 from tests import brute_force
-from tests.helpers import column_by_id, feature_table, rows_of
+from tests.helpers import column_by_id, feature_table
 
 
 def make_rows(n, seed=0):
@@ -56,15 +52,26 @@ def test_bins_keep_few_values_apart_and_cut_many_evenly(spark):
     assert [list(feature) for feature in edges] == [[249, 499, 749], [0.5], []]
 
 
-def test_boosting_without_overlap_is_the_textbook_algorithm(amounts, outcomes, many_small_blocks):
-    settings = {"label": "y", "n_rounds": 5, "learning_rate": 0.3, "max_depth": 3, "overlap": False}
+def test_frequent_values_leave_all_other_bins_to_the_rest(spark):
+    rare = np.arange(1.0, 301)
+    columns = [np.append(np.zeros(20_000), rare), np.append(np.repeat([-1, 150.5, 200.5, 999], 5000), rare)]
+    rows = feature_table(spark, np.column_stack(columns), columns[0])
+    bins = Bins.learn(rows, 2, max_bins=128)
+    assert list(bins.counts) == [128, 128]
+    assert np.bincount(bins.edges[0].searchsorted(rare)).max() == 3
+    model = ForestRegressor(label="y", n_trees=1, bootstrap=False).fit(rows)
+    assert np.abs(column_by_id(model.transform(rows), "prediction") - columns[0]).max() <= 5
+
+
+def test_boosting_is_the_textbook_algorithm(amounts, outcomes, many_small_blocks):
+    settings = {"label": "y", "n_rounds": 5, "learning_rate": 0.3, "max_depth": 3}
     fitted = column_by_id(BoostedRegressor(**settings).fit(amounts).transform(amounts), "prediction")
     assert fitted == pytest.approx(brute_force.boosted_fit(FEATURES, AMOUNTS, 5, 0.3, 3, binary=False))
     fitted = column_by_id(BoostedClassifier(**settings).fit(outcomes).transform(outcomes), "probability")
     assert fitted == pytest.approx(brute_force.boosted_fit(FEATURES, OUTCOMES, 5, 0.3, 3, binary=True))
 
 
-def test_overlapping_trees_fit_as_well_and_never_raise_the_error(amounts, tmp_path):
+def test_boosting_with_its_default_settings_is_exact_and_never_raises_the_error(amounts, tmp_path):
     BoostedRegressor(label="y", n_rounds=40).fit(amounts).save(str(tmp_path / "model"))
     model = BoostedModel.load(str(tmp_path / "model"))
     errors = model.options.fit_scores
@@ -72,7 +79,7 @@ def test_overlapping_trees_fit_as_well_and_never_raise_the_error(amounts, tmp_pa
     assert len(errors) == 40
     assert (np.diff(errors) < 0).all()
     assert errors[-1] == pytest.approx(np.mean((column_by_id(model.transform(amounts), "prediction") - AMOUNTS) ** 2))
-    assert errors[-1] < 1.03 * np.mean((textbook - AMOUNTS) ** 2)
+    assert errors[-1] == pytest.approx(np.mean((textbook - AMOUNTS) ** 2))
     assert model.importances.sum() == pytest.approx(1)
     assert model.importances[0] > 20 * model.importances[5] > model.importances[6] == 0
 
@@ -87,7 +94,7 @@ def test_boosting_stops_when_patience_runs_out(amounts):
 
 def test_boosting_survives_losing_every_cached_block(spark, amounts, many_small_blocks):
     training = TrainingSet.of(amounts, "y", 128, binary=False)
-    calm, troubled = Ensemble(10, 0.2, 2, overlap=True), Ensemble(10, 0.2, 2, overlap=True)
+    calm, troubled = Ensemble(10, 0.2, 2), Ensemble(10, 0.2, 2)
     list(boost(training, SquaredError, [calm]))
     for _ in boost(training, SquaredError, [troubled]):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
@@ -110,38 +117,30 @@ def test_labels_that_cannot_be_learned_are_refused(amounts):
         ForestRegressor(label="y").fit(amounts.selectExpr("features", "double('NaN') AS y"))
 
 
-@pytest.mark.parametrize("task_rows", [None, 60], ids=["in a task", "below a crown"])
-def test_one_unsampled_tree_is_the_greedy_tree(amounts, task_rows):
-    limits = {"max_depth": 6, "min_split": 12, "min_leaf": 3}
-    model = ForestRegressor(label="y", n_trees=1, bootstrap=False, task_rows=task_rows, **limits).fit(amounts)
+def test_one_unsampled_tree_is_the_greedy_tree(amounts):
+    limits = {"max_depth": 6, "min_split": 12, "min_leaf": 6}
+    model = ForestRegressor(label="y", n_trees=1, bootstrap=False, max_bins=40, **limits).fit(amounts)
     expected = brute_force.tree_fit(FEATURES, AMOUNTS, np.ones(len(AMOUNTS)), *limits.values())
     assert column_by_id(model.transform(amounts), "prediction") == pytest.approx(expected, abs=1e-3)
 
 
-@pytest.mark.parametrize("random_cuts", [False, True])
-def test_a_forest_is_the_same_however_its_work_is_divided(amounts, monkeypatch, tmp_path, random_cuts):
-    settings = {"label": "y", "n_trees": 4, "max_features": "sqrt", "random_cuts": random_cuts, "min_leaf": 2}
-    whole = ForestRegressor(**settings).fit(amounts)
-    monkeypatch.setattr(waves, "WAVE_LOTS", 6)
-    ForestRegressor(**settings, task_rows=150).fit(amounts.repartition(5)).save(str(tmp_path / "model"))
-    divided = ForestModel.load(str(tmp_path / "model"))
-    assert len(divided.options.waves) > 1
-    predictions = [column_by_id(model.transform(amounts), "prediction") for model in (whole, divided)]
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    predictions += [column_by_id(model.transform(amounts), "prediction") for model in (whole, divided)]
-    assert (predictions == predictions[0]).all()
-    assert divided.importances == pytest.approx(whole.importances)
-
-
-@pytest.mark.parametrize("task_rows", [None, 120], ids=["in a task", "below a crown"])
-def test_forests_that_share_trees_predict_as_they_would_alone(amounts, task_rows):
-    training = TrainingSet.of(amounts, "y", 255, binary=False)
-    rows = amounts.select(amounts["id"].alias("key"), training.bins.of("features").alias("bins"))
-    options = [{"n_trees": 2, "max_depth": 1}, {"n_trees": 3, "min_split": 40}, {"n_trees": 3, "max_depth": 7}]
-    forests = {number: tree_rules(training.bins.width, **chosen) for number, chosen in enumerate(options)}
-    alone = [row for no in forests for row in rows_of(fit_and_estimate(training, {no: forests[no]}, rows, 600))]
-    assert len(waves.families(forests)) == 1
-    assert sorted(rows_of(fit_and_estimate(training, forests, rows, 600, task_rows))) == sorted(alone)
+def test_a_forest_is_the_same_however_its_rows_are_stored_and_after_saving(amounts, tmp_path):
+    learner = ForestRegressor(label="y", n_trees=4, max_features="sqrt", min_leaf=2)
+    fitted = learner.fit(amounts)
+    learner.fit(amounts.repartition(5)).save(str(tmp_path / "model"))
+    loaded = ForestModel.load(str(tmp_path / "model"))
+    first, second = (column_by_id(model.transform(amounts), "prediction") for model in (fitted, loaded))
+    assert (first == second).all()
+    assert loaded.importances == pytest.approx(fitted.importances)
+
+
+def test_every_copy_of_a_row_is_an_example_and_a_heap_of_them_is_spread(amounts, monkeypatch):
+    monkeypatch.setattr(forest, "PARTITION_CELLS", 700)
+    monkeypatch.setattr(forest, "COPIES_TOGETHER", 7)
+    rows = forest.examples(TrainingSet.of(amounts, "y", 32, binary=False))
+    labels, partitions = rows.selectExpr("label", "spark_partition_id()").toArrow().columns
+    assert sorted(labels.to_pylist()) == sorted(AMOUNTS)
+    assert np.bincount(partitions).max() < len(AMOUNTS) / 4
 
 
 def test_a_forest_predicts_new_rows(spark, outcomes):
@@ -155,23 +154,6 @@ def test_a_forest_predicts_new_rows(spark, outcomes):
     assert model.importances.argmax() == 0
 
 
-@pytest.mark.parametrize("copies", [1, 7, 10**6])
-def test_bootstrap_draws_of_merged_rows_are_distributed_like_those_of_single_ones(copies):
-    held, weight = deep.bootstrap(mix(np.arange(40_000)), np.full(40_000, copies), mix(np.array([9])))
-    assert (weight.mean(), weight.var()) == pytest.approx((copies, copies), rel=0.03)
-    assert held.mean() == pytest.approx((1 - 1 / math.e) * copies, rel=0.01)
-    assert ((held <= np.minimum(weight, copies)) & ((held > 0) == (weight > 0))).all()
-
-
-def test_features_are_drawn_evenly_and_one_that_varies_is_always_found():
-    seeds, varies = mix(np.arange(20_000)), np.ones((20_000, 10), bool)
-    tried = deep.features_to_try(seeds, varies, 3)
-    assert (tried.sum(axis=1) == 3).all()
-    assert tried.mean(axis=0) == pytest.approx(0.3, abs=0.015)
-    varies[:, 1:] = False
-    assert (deep.features_to_try(seeds, varies, 3) == varies).all()
-
-
 def test_learners_work_in_the_stock_cross_validator(amounts):
     learner = BoostedRegressor(label="y", n_rounds=3)
     grid = ParamGridBuilder().addGrid(learner.learning_rate, [0.01, 0.5]).build()
