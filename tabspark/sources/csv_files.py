@@ -50,8 +50,10 @@ def read_csv(
     Without a ``schema``, each column's type is inferred from all of its values, at the cost of one more scan.
     With one, a value that does not fit its type is an error. A ``key`` column is checked to be present and
     unique, and comes first. Setting ``fields_span_lines`` stops Spark from splitting a file between tasks.
+    A file whose header has other names than the first file's, or another order, is an error when it is read.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=fields_span_lines, mode="FAILFAST")
+    options = {"header": True, "escape": '"', "multiLine": fields_span_lines, "enforceSchema": False}
+    raw = spark.read.options(**options, mode="FAILFAST").csv(path)
     texts = raw.selectExpr(*(f"{unless_missing(c, missing_tokens)} AS {c}" for c in map(sql.quote, raw.columns)))
     schema = schema or _inferred_schema(texts)
     require_columns(texts, schema.names, path)

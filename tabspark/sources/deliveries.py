@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.operators.checks import require_no_rows
 from tabspark.operators.columns import select_columns
 from tabspark.operators.ranking import rank_in_groups
 from tabspark.sources.csv_lines import latest_records
@@ -30,15 +33,30 @@ def read_lines(spark: SparkSession, path: str, file_kind: str) -> DataFrame:
     return labelled.select(LINES_SCHEMA.names)
 
 
+def _require_columns_in_place(dataset: Dataset, lines: DataFrame) -> None:
+    """Fail if a header has one of the dataset's column names, in any case or spacing, at another column's place."""
+
+    def names(header: Column) -> Column:
+        return F.split(F.regexp_replace(F.lower(header), "[^a-z0-9,]", ""), ",")
+
+    train, test = (",".join(schema.names) for schema in (dataset.schema, dataset.test_schema))
+    expected = names(F.when(F.col("file_kind") == TRAIN, train).otherwise(test))
+    misplaced = F.zip_with(
+        names(F.col("raw_line")), expected, lambda found, due: F.array_contains(expected, found) & (found != due)
+    )
+    headers = lines.where("line_no = 1")
+    require_no_rows(headers.where(F.array_contains(misplaced, True)), "a header has its columns in another order")
+
+
 def import_files(spark: SparkSession, dataset: Dataset, train_path: str, test_path: str, data_dir: str) -> None:
     """Write a dataset's three tables from headed CSV files: the lines, and the latest training and test records.
 
-    Columns are taken by position, so the headers may be spelt in any way. Damaged lines are listed in the
-    subfolder ``<dataset>_import/quarantine``.
+    Columns are taken by position, so the headers may be spelt in any way, but one with a known name in the wrong
+    place is refused. Damaged lines are listed in the subfolder ``<dataset>_import/quarantine``.
     """
     tables = JobOutput(spark, "import", data_dir)
     lines = read_lines(spark, train_path, TRAIN).unionByName(read_lines(spark, test_path, TEST))
-    lines = tables.table(f"{dataset.lines_table}.parquet", lines)
+    lines = tables.table(f"{dataset.lines_table}.parquet", lines, partial(_require_columns_in_place, dataset))
     records = JobOutput(spark, "import", tables.path(f"{dataset.name}_import")).ingest(lines, dataset)
     for kind, schema in ((TRAIN, dataset.schema), (TEST, dataset.test_schema)):
         of_kind = latest_records(records, dataset).where(F.col("file_kind") == kind)
