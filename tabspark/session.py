@@ -23,11 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams that count each line once remember every line, which outgrows the default store on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile longer methods, which generated code for wide tables would otherwise have.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every Column costs more than building it.

@@ -24,7 +24,7 @@ def _daily_totals(counts: DataFrame) -> DataFrame:
 def stream_daily_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep in ``missing`` how many passenger records of each export day lack each column."""
     run = StreamRun(spark, "stream_daily_missing", data_dir, output_dir)
-    missing = run.stored_table("missing", _daily_totals)
+    missing = run.stored_table("missing", ["export_day", "column_name"], _daily_totals)
 
     def count(records: DataFrame, batch_no: int) -> None:
         counts = missing_counts(_with_export_day(records), PASSENGERS.features, by=["export_day"])
@@ -43,7 +43,7 @@ def _finding_totals(findings: DataFrame) -> DataFrame:
 def stream_unseen_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep in ``findings`` the text values of arriving houses that the training table never saw."""
     run = StreamRun(spark, "stream_unseen_categories", data_dir, output_dir)
-    findings = run.stored_table("findings", _finding_totals)
+    findings = run.stored_table("findings", ["column_name", "category"], _finding_totals)
     columns = HOUSES.text_features
     known = pin(cells(HOUSES.train(spark, data_dir), columns, "STRING").distinct())
 

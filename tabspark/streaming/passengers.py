@@ -17,7 +17,7 @@ from tabspark.streaming.runs import StreamRun
 def stream_passenger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``passengers`` at each passenger's latest record, as CSV lines arrive late, repeated or revised."""
     run = StreamRun(spark, "stream_passenger_upsert", data_dir, output_dir)
-    passengers = run.stored_table("passengers", lambda versions: latest_records(versions, PASSENGERS))
+    passengers = run.stored_table("passengers", [PASSENGERS.key], lambda rows: latest_records(rows, PASSENGERS))
     run.for_each_batch_of_records(PASSENGERS, passengers.add, each_line_once=False)
     return passengers.read().select(*PASSENGERS.schema.names, "file_kind", *LINE_KEY)
 
@@ -31,18 +31,20 @@ def stream_fix_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     """Apply hand corrections to the training passengers as they arrive, and return the passengers they name.
 
     ``corrected`` keeps each cell's own value beside its latest fix and that fix's version, so an older fix that
-    arrives later cannot win.
+    arrives later cannot win. The training table is read once, into the buckets of ``own_values``, of which a batch
+    reads only those that its fixes name.
     """
     run = StreamRun(spark, "stream_fix_merge", data_dir, output_dir)
-    corrected = run.stored_table("corrected", _greatest_per_passenger)
-    own_values = nan_as_null(PASSENGERS.train(spark, data_dir).select(PASSENGERS.key, *FIXABLE_COLUMNS))
+    corrected = run.stored_table("corrected", [PASSENGERS.key], _greatest_per_passenger)
+    own_values = run.stored_table("own_values", [PASSENGERS.key], lambda rows: rows)
+    own_values.add(nan_as_null(PASSENGERS.train(spark, data_dir).select(PASSENGERS.key, *FIXABLE_COLUMNS)), 0)
 
     def apply(fixes: DataFrame, batch_no: int) -> None:
         latest = fixes.groupBy(PASSENGERS.key).agg(
             *(latest_setting(fixes, name, FIX_VERSION).alias(f"{name}_fix") for name in FIXABLE_COLUMNS),
             F.max(F.struct(*FIX_VERSION)).alias("last_fix"),
         )
-        corrected.add(latest.join(own_values, PASSENGERS.key), batch_no)
+        corrected.add(own_values.joined_to(latest), batch_no)
 
     run.for_each_batch(run.arrivals(FIXES_TABLE, FIXES_SCHEMA), apply)
     values = (F.coalesce(f"{name}_fix.value", name).alias(name) for name in FIXABLE_COLUMNS)
@@ -56,7 +58,7 @@ def _family_totals(counts: DataFrame) -> DataFrame:
 def stream_family_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each surname's passengers and survivors in ``families``, and return those with two or more."""
     run = StreamRun(spark, "stream_family_counts", data_dir, output_dir)
-    families = run.stored_table("families", _family_totals)
+    families = run.stored_table("families", ["surname"], _family_totals)
     passengers = run.arrivals(f"{PASSENGERS.name}_{TRAIN}", PASSENGERS.schema).where("full_name IS NOT NULL")
     ones = passengers.select(
         surname("full_name").alias("surname"),

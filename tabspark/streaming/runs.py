@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +18,14 @@ from tabspark.streaming.stored_table import Merge, StoredTable
 LEAST_BATCHES = 3
 FILES_PER_BATCH = 2_000
 
+# Streams that count each line once remember every line, which outgrows the default store on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 Handler = Callable[[DataFrame, int], None]
 
 
@@ -33,9 +41,9 @@ class StreamRun:
         self.data_dir = data_dir
         self.output = JobOutput(spark, job, output_dir)
 
-    def stored_table(self, name: str, merge: Merge | None = None) -> StoredTable:
+    def stored_table(self, name: str, key: Sequence[str] = (), merge: Merge | None = None) -> StoredTable:
         """A table of this job, in its output folder."""
-        return StoredTable(self.spark, self.output.path(name), merge)
+        return StoredTable(self.spark, self.output.path(name), key, merge)
 
     def arrivals(self, table: str, schema: StructType) -> DataFrame:
         """An input table as a stream. A folder is followed as it grows; a single file is replayed in parts."""
@@ -49,9 +57,20 @@ class StreamRun:
         return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source)
 
     def for_each_batch(self, stream: DataFrame, handle: Handler) -> None:
-        """Run the stream to the end of what has arrived. After a failure, ``handle`` may see a batch again."""
+        """Run the stream to the end of what has arrived. After a failure, ``handle`` may see a batch again.
+
+        ``STATE_SETTINGS`` hold for this stream alone, unless the session has values of its own.
+        """
         writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", self.output.path("progress"))
-        writer.trigger(availableNow=True).start().awaitTermination()
+        lacking = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        try:
+            for name in lacking:
+                self.spark.conf.set(name, STATE_SETTINGS[name])
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            for name in lacking:
+                self.spark.conf.unset(name)
+        query.awaitTermination()
 
     def for_each_batch_of_records(self, dataset: Dataset, handle: Handler, each_line_once: bool) -> None:
         """Stream a dataset's CSV lines, pass on their records, and keep damaged lines in ``quarantine``.
@@ -60,7 +79,7 @@ class StreamRun:
         watermark and remembers two numbers per line. A handler that repeats cannot harm does without it.
         """
         lines = self.arrivals(dataset.lines_table, LINES_SCHEMA)
-        quarantine = self.stored_table("quarantine", csv_lines.distinct_lines)
+        quarantine = self.stored_table("quarantine", csv_lines.LINE_KEY, csv_lines.distinct_lines)
 
         def parse(batch: DataFrame, batch_no: int) -> None:
             with storage.cached(csv_lines.parse_lines(batch, dataset)) as parsed:

@@ -45,7 +45,7 @@ def stream_survival_scoring(spark: SparkSession, data_dir: str, output_dir: str
     """Keep in ``predictions`` the boosted model's verdict on each passenger's latest record."""
     run = StreamRun(spark, "stream_survival_scoring", data_dir, output_dir)
     model = _standing_model(run, fit_untuned_boosting)
-    predictions = run.stored_table("predictions", lambda versions: latest_records(versions, PASSENGERS))
+    predictions = run.stored_table("predictions", [PASSENGERS.key], lambda rows: latest_records(rows, PASSENGERS))
 
     def score(records: DataFrame, batch_no: int) -> None:
         scored = model.transform(records).withColumnRenamed(PREDICTION, "predicted")

@@ -1,64 +1,102 @@
-"""A Parquet table that a stream keeps current, exactly once, without rewriting it for every batch."""
+"""A Parquet table that a stream keeps current, exactly once, by rewriting only the buckets that a batch touches."""
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabspark import storage
 
 Merge = Callable[[DataFrame], DataFrame]
 
-_PART = re.compile(r"\d{10}-(changes|merged)")
+# The number of buckets that a new table gets. Choose it so that the full table has a few hundred megabytes in each.
+BUCKETS_SETTING = "spark.tabspark.stream.buckets"
+DEFAULT_BUCKETS = 8
+
+MANIFEST = "manifest.json"
+
+_VERSION = re.compile(r"\d{10}")
+_BUCKET = "key_bucket"
+
+
+def current_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The Parquet folders that make up a stored table. Any reader can take them as they are, with nothing to merge."""
+    return [f"{folder}/{part}" for part in _manifest(spark, folder)["parts"].values()]
+
+
+def _manifest(spark: SparkSession, folder: str) -> dict:
+    for name in reversed(storage.list_names(spark, folder)):
+        if _VERSION.fullmatch(name) and storage.is_complete(spark, f"{folder}/{name}"):
+            return json.loads(storage.read_bytes(spark, f"{folder}/{name}/{MANIFEST}"))
+    return {"n_buckets": int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), "parts": {}}
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Each batch's changes get a subfolder named for the batch, so a batch that is run again adds nothing twice.
+    """Each batch makes one version: a subfolder with the buckets it rewrote, and a manifest of all current ones.
 
-    ``merge`` reduces rows to one per key, and must give the same result however they are grouped or ordered: the
-    latest version for an upsert, a sum for counts. Reading applies it to the changes; without it the table is
-    append-only. After every ``merge_every`` batches the merged state is stored too, and readers start from there.
+    A version counts once its ``_SUCCESS`` is written, so a batch that is stopped changes nothing, and one that is run
+    again adds nothing twice. ``merge`` reduces rows to one per ``key``, and must give the same result however they are
+    grouped or ordered: the latest version for an upsert, a sum for counts. Without a key the table is append-only.
     """
 
     spark: SparkSession
     folder: str
+    key: Sequence[str] = ()
     merge: Merge | None = None
-    merge_every: int = 20
 
     def add(self, changes: DataFrame, batch_no: int) -> None:
-        """Store one batch's changes."""
-        self._write_once(f"{batch_no:010d}-changes", self.merge(changes) if self.merge else changes)
-        if self.merge and (batch_no + 1) % self.merge_every == 0:
-            self._write_once(f"{batch_no:010d}-merged", self.read())
+        """Merge one batch's changes into the table."""
+        version = f"{batch_no:010d}"
+        if storage.is_complete(self.spark, f"{self.folder}/{version}"):
+            return
+        manifest, attempt = _manifest(self.spark, self.folder), f"{version}/rows-{uuid.uuid4().hex}"
+        if self.key:
+            manifest["parts"] |= self._rewrite_buckets(storage.pin(self.merge(changes)), manifest, attempt)
+        else:
+            changes.write.parquet(f"{self.folder}/{attempt}")
+            manifest["parts"][version] = attempt
+        storage.write_bytes(self.spark, f"{self.folder}/{version}/{MANIFEST}", json.dumps(manifest).encode())
+        storage.write_bytes(self.spark, f"{self.folder}/{version}/_SUCCESS", b"")
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        rows = self.spark.read.parquet(*self._current())
-        return self.merge(rows) if self.merge else rows
+        return self.spark.read.parquet(*current_paths(self.spark, self.folder))
+
+    def joined_to(self, rows: DataFrame) -> DataFrame:
+        """An inner join with ``rows`` on the key, which reads only the buckets that they name."""
+        paths = self._paths_named_by(rows, _manifest(self.spark, self.folder))
+        return rows.join(self.spark.read.parquet(*paths) if paths else self.read().limit(0), list(self.key))
 
     def superseded(self) -> list[str]:
-        """The subfolders that no new reader needs, for whoever looks after retention."""
-        oldest_needed = min(self._current(), default="")
-        return [path for path in self._parts() if path < oldest_needed]
-
-    def _parts(self) -> list[str]:
-        names = storage.list_names(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if _PART.fullmatch(name)]
-
-    def _current(self) -> list[str]:
-        current = []
-        for path in reversed(self._parts()):
-            if storage.is_complete(self.spark, path):
-                current.append(path)
-                if path.endswith("merged"):
-                    break
-        return current
-
-    def _write_once(self, name: str, rows: DataFrame) -> None:
-        path = f"{self.folder}/{name}"
-        if not storage.is_complete(self.spark, path):
-            storage.replacing(rows, path).parquet(path)
+        """The versions that no new reader needs, for whoever looks after retention."""
+        needed = {part.split("/")[0] for part in _manifest(self.spark, self.folder)["parts"].values()}
+        versions = filter(_VERSION.fullmatch, storage.list_names(self.spark, self.folder))
+        return [f"{self.folder}/{name}" for name in versions if name not in needed and name < max(needed, default="")]
+
+    def _bucket(self, manifest: dict) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(manifest["n_buckets"]))
+
+    def _paths_named_by(self, rows: DataFrame, manifest: dict) -> list[str]:
+        if not manifest["parts"]:
+            return []
+        named = (f"{_BUCKET}={number}" for (number,) in rows.select(self._bucket(manifest)).distinct().collect())
+        return [f"{self.folder}/{manifest['parts'][name]}" for name in named if name in manifest["parts"]]
+
+    def _rewrite_buckets(self, changes: DataFrame, manifest: dict, attempt: str) -> dict[str, str]:
+        rows, path = changes, f"{self.folder}/{attempt}"
+        if touched := self._paths_named_by(changes, manifest):
+            rows = self.merge(changes.unionByName(self.spark.read.schema(changes.schema).parquet(*touched)))
+        rows.withColumn(_BUCKET, self._bucket(manifest)).hint("rebalance", _BUCKET).write.parquet(path, None, _BUCKET)
+        names = [name for name in storage.list_names(self.spark, path) if name.startswith(f"{_BUCKET}=")]
+        if not names and not manifest["parts"]:
+            # A table without rows still needs a file that says what its columns are.
+            names = ["no_rows"]
+            rows.write.parquet(f"{path}/no_rows")
+        return {name: f"{attempt}/{name}" for name in names}

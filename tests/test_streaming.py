@@ -9,23 +9,50 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tabspark.plans import inputs_sql
-from tabspark.sources import csv_lines
 from tabspark.sources.tables import PASSENGERS
 from tabspark.streaming import monitors, monitors_sql, passengers, passengers_sql
-from tabspark.streaming.stored_table import StoredTable
+from tabspark.streaming.stored_table import StoredTable, current_paths
 from tests.helpers import assert_matches_sql, failing_after_a_write, rows_of
 
 
+def counting_table(spark, folder):
+    return StoredTable(spark, str(folder), ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+
+def as_stored(spark, folder):
+    return spark.read.parquet(*current_paths(spark, str(folder)))
+
+
 def test_a_stored_table_ignores_repeated_and_unfinished_batches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), merge_every=3)
-    ones = spark.range(2).withColumn("n", F.lit(1))
+    table, ones = counting_table(spark, tmp_path), spark.range(2).withColumn("n", F.lit(1))
     for batch_no in (0, 1, 1, 2, 2, 3):
         table.add(ones, batch_no)
-    (tmp_path / "0000000004-changes" / "_temporary").mkdir(parents=True)
-    assert sorted(rows_of(table.read())) == [(0, 4), (1, 4)]
+    (tmp_path / "0000000004").mkdir()
+    (tmp_path / "0000000004" / "manifest.json").write_text('{"cut sho')
+    assert sorted(rows_of(as_stored(spark, tmp_path))) == [(0, 4), (1, 4)]
     table.add(ones, 4)
-    assert sorted(rows_of(table.read())) == [(0, 5), (1, 5)]
-    assert [Path(path).name for path in table.superseded()] == [f"000000000{number}-changes" for number in range(3)]
+    assert sorted(rows_of(as_stored(spark, tmp_path))) == [(0, 5), (1, 5)]
+    assert [Path(path).name for path in table.superseded()] == [f"000000000{number}" for number in range(4)]
+
+
+def test_a_batch_reads_and_rewrites_only_the_buckets_that_it_names(spark, tmp_path):
+    table, ones = counting_table(spark, tmp_path), spark.range(100).withColumn("n", F.lit(1))
+    table.add(ones.where("false"), 0)
+    assert table.read().collect() == table.joined_to(ones).collect() == []
+    table.add(ones, 1)
+    before = set(current_paths(spark, str(tmp_path)))
+    table.add(ones.where("id = 7"), 2)
+    assert len(set(current_paths(spark, str(tmp_path))) - before) == 1
+    assert sorted(rows_of(table.read())) == [(key, 1 + (key == 7)) for key in range(100)]
+    found = table.joined_to(spark.range(7, 8))
+    assert (rows_of(found), len(found.inputFiles())) == ([(7, 2)], 1)
+
+
+def test_after_a_stop_the_stored_passengers_hold_each_id_once(spark, awkward_dir, tmp_path):
+    with failing_after_a_write("passengers"), pytest.raises(StreamingQueryException):
+        passengers.stream_passenger_upsert(spark, awkward_dir, tmp_path)
+    ids = rows_of(as_stored(spark, tmp_path / "passengers").select("passenger_id"))
+    assert 0 < len(ids) == len(set(ids))
 
 
 @pytest.mark.parametrize(
@@ -42,6 +69,7 @@ def test_a_failure_between_write_and_commit_loses_and_doubles_nothing(spark, awk
         job(spark, awkward_dir, tmp_path)
     assert len(list((tmp_path / table).iterdir())) == 2
     assert_matches_sql(job(spark, awkward_dir, tmp_path), awkward_dir, query)
+    assert any(tmp_path.glob("progress/state/**/*.changelog")) == (table == "missing")
 
 
 def test_a_later_run_picks_up_new_files_and_quarantines_each_line_once(spark, awkward_dir, tmp_path):
@@ -56,7 +84,9 @@ def test_a_later_run_picks_up_new_files_and_quarantines_each_line_once(spark, aw
     current = passengers.stream_passenger_upsert(spark, str(inbox.parent), tmp_path / "out")
     assert_matches_sql(current, awkward_dir, passengers_sql.STREAM_PASSENGER_UPSERT)
 
-    quarantine = StoredTable(spark, str(tmp_path / "out" / "quarantine"), csv_lines.distinct_lines).read()
+    stored = as_stored(spark, tmp_path / "out" / "passengers").select(current.columns)
+    assert_matches_sql(stored, awkward_dir, passengers_sql.STREAM_PASSENGER_UPSERT)
+    quarantine = as_stored(spark, tmp_path / "out" / "quarantine")
     damaged = f"""
         SELECT file_id, line_no, status AS reason FROM {inputs_sql.lines_with_status(PASSENGERS)}
         WHERE status NOT IN ('header', 'record')"""
