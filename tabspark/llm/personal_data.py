@@ -122,7 +122,8 @@ class Sanitiser:
         per_batch = docs.select(whole_text(text)).mapInArrow(self._count_terms, "term string, n_term long")
         terms = per_batch.groupBy("term").agg(F.sum("n_term").alias("n_term"))
         supported = pin(pairs.where(F.col("n_texts") >= self.min_texts).drop("n_texts"))
-        needed = terms.join(supported.select("term").distinct(), "term", "left_semi")
+        # Not a semi join: Spark would move that before the sum, where it meets every term once per batch.
+        needed = terms.join(supported.select("term").distinct(), "term")
         information = F.log(F.lit(docs.count()) / F.col("n_entity"))
         mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
         return lookup(supported, needed, ["term"]).select(
