@@ -79,8 +79,8 @@ def decontaminate(
     All columns stay, whatever their names. Rows without a passage are unchanged, null texts included.
     """
     kept = find_passages(set_aside(docs, text), benchmark, "text", window, one_in).where("NOT contaminated")
-    cuts = F.transform("passages", lambda passage: passage.withField("replacement", F.lit("")))
-    return put_back(kept, text, F.when(F.col("n_hit") > 0, replace_spans(docs.sparkSession, whole_text("text"), cuts)))
+    cut = replace_spans(docs.sparkSession, whole_text("text"), F.col("passages.start"), F.col("passages.end"), "")
+    return put_back(kept, text, cut)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabspark.llm.batches import batch_function, distinct
 from tabspark.llm.columns import address_of, attach_by_text, unused_name, whole_text
-from tabspark.llm.spans import SPAN_FIELDS, Rule, replace_spans
+from tabspark.llm.spans import SPAN_FIELDS, Rule, with_edits
 from tabspark.llm.words import WORD, Words, ascii_lower
 from tabspark.operators.joins import lookup
 from tabspark.storage import pin, pin_columnar
@@ -29,6 +29,7 @@ REVEALING = "revealing"
 REMOVED = "[REMOVED]"
 
 _SPANS = pa.list_(pa.struct([*SPAN_FIELDS, ("replacement", pa.string())]))
+_EDITED = pa.struct([("spans", _SPANS), ("text", pa.string())])
 _TERMS = pa.list_(pa.struct([("term", pa.string()), ("broader", pa.string())]))
 _CONTEXTS = pa.list_(pa.struct([("entity", pa.string()), ("terms", _TERMS)]))
 
@@ -89,9 +90,10 @@ class Sanitiser:
         contexts = self._contexts(docs, text)
         revealing = self._disclosures(docs, text, contexts).where(F.col("disclosure") >= self.threshold)
         informed = attach_by_text(docs, text, self._terms_by_text(contexts, revealing), name)
-        spans = batch_function(spark, self._find_spans, _SPANS)(whole_text(text), F.col(name).terms)
-        marked = informed.withColumn("spans", spans).drop(name)
-        return marked.withColumn("sanitised_text", replace_spans(spark, whole_text(text), F.col("spans")))
+        edit = batch_function(spark, self._edit, _EDITED, slice_bytes=2**20)
+        edited = informed.withColumn(name, edit(whole_text(text), F.col(name).terms))
+        results = {"spans": F.col(name).spans, "sanitised_text": F.coalesce(F.col(name).text, whole_text(text))}
+        return edited.withColumns(results).drop(name)
 
     def disclosures(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """For each ``entity`` and ``term`` seen together often enough: their document counts and the ``disclosure``.
@@ -172,14 +174,16 @@ class Sanitiser:
             present = distinct((words.owners << 32 | term_of[:, words.codes]).ravel())
             yield pa.record_batch({"term": terms.dictionary, "n_term": np.bincount(present & 0xFFFFFFFF)})
 
-    def _find_spans(self, texts: pa.Array, revealing: pa.Array) -> pa.Array:
+    def _edit(self, texts: pa.Array, revealing: pa.Array) -> pa.Array:
+        """Each text's spans, and if it has any, the text with their replacements."""
         spans = self._entities(texts)
         for place in np.flatnonzero(revealing.is_valid()).tolist():
             broader = dict(revealing[place].as_py())
             safe = {term: REMOVED if to is None or to in broader else to for term, to in broader.items()}
             words = _words_outside(texts[place].as_py(), spans[place])
             spans[place] += [(REVEALING, *word.span(), safe[word[0]]) for word in words if word[0] in safe]
-        return pa.array([spans.get(place, []) for place in range(len(texts))], _SPANS)
+        edited = {place: (own, with_edits(texts[place].as_py(), [s[1:] for s in own])) for place, own in spans.items()}
+        return pa.array([edited.get(place, ([], None)) for place in range(len(texts))], _EDITED)
 
 
 def _words_outside(text: str, spans: list[tuple]) -> list[re.Match]:

@@ -117,11 +117,8 @@ class SecretLedger:
     def redact(self, versions: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Put ``REDACTED`` in place of every secret. All rows and columns stay; texts without one are unchanged."""
         scanned = self.scan(set_aside(versions, text).withColumn("key", F.col("row")[key]), "key")
-        edits = F.transform("findings", lambda found: F.struct(
-            found.secret_start.alias("start"), found.end.alias("end"), F.lit(REDACTED).alias("replacement")
-        ))
-        edited = F.when(F.size("findings") > 0, replace_spans(self.spark, whole_text("text"), edits))
-        return put_back(scanned, text, edited)
+        starts, ends = F.col("findings.secret_start"), F.col("findings.end")
+        return put_back(scanned, text, replace_spans(self.spark, whole_text("text"), starts, ends, REDACTED))
 
     def _current(self) -> DataFrame:
         return self.entries().where(F.col("rule").isin(*self.rules))

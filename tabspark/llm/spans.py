@@ -6,8 +6,9 @@ Spans count code points from 0, and exclude their end.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -53,27 +54,24 @@ def listing(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def replace_spans(spark: SparkSession, text: Column, edits: Column) -> Column:
-    """The text with each edit's ``replacement`` between its ``start`` and ``end``.
+def with_edits(text: str, edits: Iterable[tuple[int, int, str]]) -> str:
+    """The text with each edit's replacement between its start and end.
 
     Edits that overlap become one, with the replacement of the first to start, or of the longest on a tie.
     """
-    plain = F.transform(edits, lambda edit: F.struct(*(edit[name].alias(name) for name in _EDIT_FIELDS)))
-    edited = batch_function(spark, _edit_texts, pa.string())(F.when(F.size(edits) > 0, text), plain)
-    return F.coalesce(edited, text)
-
-
-_EDIT_FIELDS = ("start", "end", "replacement")
+    parts, done = [], 0
+    for start, end, replacement in sorted(edits, key=lambda edit: (edit[0], -edit[1])):
+        if start >= done:
+            parts += [text[done:start], replacement]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
-def _edit_texts(texts: pa.Array, edits: pa.Array) -> pa.Array:
-    return pa.array([text and _edit(text, own) for text, own in zip(texts.to_pylist(), edits.to_pylist())], pa.string())
+def replace_spans(spark: SparkSession, text: Column, starts: Column, ends: Column, replacement: str) -> Column:
+    """The text with ``replacement`` for every span, or null if it has none, which saves sending it to Python."""
 
+    def edit(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns))
+        return pa.array([own and with_edits(own, zip(*spans, repeat(replacement))) for own, *spans in rows])
 
-def _edit(text: str, edits: list[dict]) -> str:
-    parts, done = [], 0
-    for edit in sorted(edits, key=lambda edit: (edit["start"], -edit["end"])):
-        if edit["start"] >= done:
-            parts += [text[done : edit["start"]], edit["replacement"]]
-        done = max(done, edit["end"])
-    return "".join([*parts, text[done:]])
+    return batch_function(spark, edit, pa.string())(F.when(F.size(starts) > 0, text), starts, ends)
