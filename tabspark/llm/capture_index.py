@@ -8,6 +8,7 @@ Each range partition writes one shard with its own directory, so that no task ev
 from __future__ import annotations
 
 import json
+import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
@@ -25,6 +26,9 @@ from tabspark.llm.gzip_members import MemberReader, MemberWriter, folder_uri
 
 BLOCK_LINES = 3000
 
+# One task looks up, and then reads, the records of one shard.
+SHARD_LINES = 100 * BLOCK_LINES
+
 CAPTURE = "url string, record_type string, payload_digest string, file string, offset long, length long"
 
 # A directory entry. That of a shard has the same form, and points to the shard's directory.
@@ -72,7 +76,8 @@ class CaptureIndex:
         details = F.to_json(F.struct("url", "record_type", "payload_digest", "file", "offset", "length"))
         keyed = captures.withColumn("key", url_key(F.col("url")))
         order = ["key", "timestamp", "file", "offset"]
-        ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+        n_shards = max(math.ceil(captures.count() / SHARD_LINES), self.spark.sparkContext.defaultParallelism)
+        ordered = keyed.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
         lines = ordered.select(F.concat_ws(" ", "key", "timestamp", details))
         write_shard = partial(_write_shard, self.uri, block_lines)
         lines.mapInArrow(write_shard, from_arrow_schema(_ENTRY)).write.parquet(self.shard_table)
@@ -100,7 +105,7 @@ class CaptureIndex:
         route = batch_function(self.spark, overlapped, pa.list_(pa.int32()))
         routed = ranges.withColumn("shards", route("low", "high"))
         sent = routed.select(F.explode("shards").alias("shard"), "low", "high")
-        ordered = sent.repartition("shard").sortWithinPartitions("shard", "low")
+        ordered = sent.repartitionById(max(len(entries), 1), "shard").sortWithinPartitions("shard", "low")
         lines = ordered.mapInArrow(partial(_search_shards, self.uri, shards), "line string")
         key, timestamp, details = (F.split("line", " ", 3)[place] for place in range(3))
         parsed = lines.select(key, timestamp, F.from_json(details, CAPTURE)).toDF("key", "timestamp", "details")
