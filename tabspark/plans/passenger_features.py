@@ -100,7 +100,7 @@ def passenger_iterative_impute(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def passenger_tree_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill all passengers' gaps round after round, with randomised trees as the predictors."""
+    """Fill all passengers' gaps round after round, with random forests as the predictors."""
     encoded = _encoded_passengers(spark, data_dir)
     model = IteratedTreeImputer(key=PASSENGERS.key).fit(encoded.where(is_training()))
     output = JobOutput(spark, "passenger_tree_impute", output_dir)
