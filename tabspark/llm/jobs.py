@@ -51,9 +51,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document with merge dropout, and show whether decoding restores it."""
-    tokenizer = PieceTokenizer(spark, model_path)
-    verified = tokenizer.verify(tokenizer.encode(read_documents(spark, data_dir)))
-    return verified.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
+    encoded = PieceTokenizer(spark, model_path).encode(read_documents(spark, data_dir))
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tabspark import storage
 from tabspark.functions.sql import quote
-from tabspark.llm.batches import batch_function
+from tabspark.llm.batches import as_structs, batch_function
 from tabspark.llm.columns import let, unused_name, whole_text
 from tabspark.llm.merge_dropout import Vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_ENCODED = pa.struct([("token_ids", pa.list_(pa.int32())), ("round_trip", pa.bool_())])
+
 # A model that is not plain BPE, or that normalises text, segments this otherwise than we do.
 _PROBE = " The  quick brown ﬁsh\tjumped, unbelievably, over 12 Ｃafé́s.\n"
 
@@ -40,8 +42,9 @@ class PieceTokenizer:
     def encode(
         self, docs: DataFrame, key: str = "doc_id", text: str = "text", dropout: float = 0.1, seed: int = 0
     ) -> DataFrame:
-        """Add ``token_ids``, skipping each candidate merge with probability ``dropout``.
+        """Add ``token_ids``, and ``round_trip``: whether decoding them gives exactly the text.
 
+        Each candidate merge is skipped with probability ``dropout``.
         The draws depend on the seed, the row's key and the place in the text alone. So a task that is run again gives
         the same ids, copies under other keys are cut differently, and a new seed gives a new epoch's segmentation.
 
@@ -50,15 +53,17 @@ class PieceTokenizer:
         """
         if not 0 <= dropout <= 1:
             raise ValueError(f"dropout must be from 0 to 1, not {dropout}")
-        vocabulary = self._vocabulary
-        segment = batch_function(
-            docs.sparkSession,
-            lambda texts, keys: vocabulary.value.encode(texts, keys, dropout),
-            pa.list_(pa.int32()),
-            slice_bytes=2**18,
-        )
+        vocabulary, name = self._vocabulary, unused_name(docs, "encoded")
+
+        def segment(texts: pa.Array, keys: pa.Array) -> pa.Array:
+            pieces = vocabulary.value.encode(texts, keys, dropout)
+            restored = pc.equal(vocabulary.value.decode(pieces), texts.cast(pa.large_binary()))
+            return as_structs(token_ids=pieces, round_trip=restored)
+
         spaced = let(whole_text(text), lambda own: F.when(own == "", own).otherwise(F.concat(F.lit(" "), own)))
-        return docs.withColumn("token_ids", segment(spaced, F.xxhash64(F.lit(seed), F.col(quote(key)).cast("string"))))
+        draws = F.xxhash64(F.lit(seed), F.col(quote(key)).cast("string"))
+        encoded = docs.withColumn(name, batch_function(docs.sparkSession, segment, _ENCODED, 2**18)(spaced, draws))
+        return encoded.withColumns({field.name: F.col(name)[field.name] for field in _ENCODED}).drop(name)
 
     def decode(self, docs: DataFrame, token_ids: str = "token_ids") -> DataFrame:
         """Add ``decoded_text``, whichever segmentation the ids are.
@@ -66,17 +71,10 @@ class PieceTokenizer:
         A null or empty list gives an empty text, and control pieces spell nothing. Bytes that are no UTF-8 become
         U+FFFD. An id outside the vocabulary is an error.
         """
-        return self._with_decoded(docs, token_ids, "decoded_text", lambda decoded: decoded)
-
-    def verify(self, docs: DataFrame, token_ids: str = "token_ids", text: str = "text") -> DataFrame:
-        """Add ``round_trip``: whether the ids decode to exactly the text, with null taken as empty."""
-        return self._with_decoded(docs, token_ids, "round_trip", lambda decoded: decoded == whole_text(text))
-
-    def _with_decoded(self, docs: DataFrame, token_ids: str, name: str, use: Callable[[Column], Column]) -> DataFrame:
-        vocabulary, spelling = self._vocabulary, unused_name(docs, "spelling")
+        vocabulary, name = self._vocabulary, unused_name(docs, "spelling")
         spell = batch_function(docs.sparkSession, lambda pieces: vocabulary.value.decode(pieces), pa.binary())
-        spelt = docs.withColumn(spelling, spell(F.col(quote(token_ids))))
-        return spelt.withColumn(name, use(_without_first_space(F.col(spelling)))).drop(spelling)
+        spelt = docs.withColumn(name, spell(F.col(quote(token_ids))))
+        return spelt.withColumn("decoded_text", _without_first_space(F.col(name))).drop(name)
 
 
 def _without_first_space(spelling: Column) -> Column:

@@ -55,7 +55,7 @@ def test_odd_rows_survive_the_round_trip(spark, tokenizer):
     decoded = tokenizer.decode(tokenizer.encode(with_clashing_columns(table(spark, ODD_ROWS))))
     found = rows_of(decoded.select("doc_id", "decoded_text", "key"))
     assert in_any_order(found) == in_any_order((key, text or "", "mine") for key, text in ODD_ROWS)
-    assert tokenizer.verify(tokenizer.encode(table(spark, []))).collect() == []
+    assert tokenizer.decode(tokenizer.encode(table(spark, []))).collect() == []
 
 
 def test_draws_follow_the_seed_and_key_but_not_the_partitions(spark, tokenizer):
