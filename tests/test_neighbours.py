@@ -31,9 +31,11 @@ def test_the_tree_finds_what_a_full_scan_finds(seed, n_donors, k, leaf_size, gap
         assert list(tree.ids[point[query == number]]) == list(ids[brute_force.nearest(at, donors, ids, k)])
 
 
+@pytest.mark.parametrize("return_cost", [np.inf, -np.inf], ids=["at once", "home first"])
 @pytest.mark.parametrize(("n_donors", "tile_rows"), [(4000, 400_000), (4000, 100), (3, 400_000), (0, 400_000)])
-def test_the_join_is_exact_however_cells_are_tiled(spark, monkeypatch, n_donors, tile_rows):
+def test_the_join_is_exact_however_cells_are_tiled(spark, monkeypatch, n_donors, tile_rows, return_cost):
     monkeypatch.setattr(neighbours, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(neighbours, "ROWS_PER_RETURN", return_cost)
     draw = np.random.default_rng(2)
     donors, queries = lumpy_points(draw, n_donors, 0.05), lumpy_points(draw, 400, 0.15)
     ids, values = draw.permutation(n_donors) - 7, draw.random(n_donors)
@@ -46,6 +48,22 @@ def test_the_join_is_exact_however_cells_are_tiled(spark, monkeypatch, n_donors,
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("n_cells", [8, 128])
+def test_few_queries_leave_home_however_many_cells_there_are(n_cells):
+    draw = np.random.default_rng(3)
+    donors, queries = draw.random((2000 * n_cells, 3)), draw.random((300, 3))
+    sampled, whole = (KdTree(part, np.arange(len(part)), 5, 6, 64, gaps=False) for part in (donors[::32], donors))
+    rough, true = (neighbours._sampled_radius(tree, queries) for tree in (sampled, whole))
+    far, near = (len(neighbours._beyond_home(sampled, queries, radius)[0]) for radius in (rough, true))
+    assert near < min(0.7 * len(queries), far / 2)
+
+
+def test_a_query_has_one_home_for_each_coordinate_that_donors_may_lack():
+    points = np.random.default_rng(3).random((20_000, 2))
+    sampled = KdTree(points, np.arange(len(points)), k=5, decimals=6, leaf_size=16, gaps=True)
+    assert set(np.bincount(neighbours._at_home(sampled, points[:50], np.ones(50))[0])) == {3}
+
+
 def test_a_heap_of_identical_donors_is_thinned_before_the_shuffle():
     heap, ids = np.ones((10_000, 2)), np.arange(10_000)
     sampled = KdTree(heap[::100], ids[::100], k=5, decimals=6, leaf_size=64, gaps=False)
