@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,6 @@ from tabspark.functions.matrices import ranges
 from tabspark.llm.batches import as_lists, as_structs, batch_function, distinct, utf8
 from tabspark.llm.columns import let, put_back, set_aside, total, unused_name, whole_text
 from tabspark.llm.fm_index import FmIndex
-from tabspark.llm.spans import replace_spans
 from tabspark.llm.words import Words
 from tabspark.storage import pin_columnar
 
@@ -35,9 +34,11 @@ ONE_WORD_IN = 20
 # The benchmark is measured, and broadcast in blocks of about this much text. Each block is one pass over the corpus.
 BLOCK_BYTES = 16 * 2**20
 
-_EDGES = pa.list_(pa.struct([("word", pa.int32()), ("char", pa.int32())]))
+_EDGES = pa.list_(pa.struct([("word", pa.int32()), ("place", pa.int32())]))
 _FOUND = pa.struct([("n_words", pa.int64()), ("starts", _EDGES), ("ends", _EDGES), ("items", pa.list_(pa.string()))])
 
+_Unit = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+
 
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW_WORDS, one_in: int = ONE_WORD_IN
@@ -52,6 +53,22 @@ def find_passages(
     Null and empty texts have no words, on either side, and long ones are searched whole. Repeated documents get equal
     results, and repeated items count once. An item without an id hits words but is not named.
     """
+    return _find(docs, benchmark, text, window, one_in, _code_points)
+
+
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW_WORDS, one_in: int = ONE_WORD_IN
+) -> DataFrame:
+    """Drop the documents that ``find_passages`` calls contaminated, and cut the passages out of the others.
+
+    All columns stay, whatever their names. Rows without a passage are unchanged, null texts included.
+    """
+    kept = _find(set_aside(docs, text), benchmark, "text", window, one_in, _bytes).where("NOT contaminated")
+    cut = let(whole_text("text").cast("binary"), lambda content: _without(content, F.col("passages")))
+    return put_back(kept, text, F.when(F.col("n_hit") > 0, cut))
+
+
+def _find(docs: DataFrame, benchmark: DataFrame, text: str, window: int, one_in: int, unit: _Unit) -> DataFrame:
     spark, name, fresh = docs.sparkSession, unused_name(docs, "found"), unused_name(docs, "fresh")
     found, searched, block = F.col(name), docs, None
     for items in _blocks(benchmark):
@@ -60,7 +77,7 @@ def find_passages(
             block.destroy()
         so_far = F.col(fresh) if block is None else _together(found, F.col(fresh))
         block = spark.sparkContext.broadcast(_Windows.of(items, window))
-        search = batch_function(spark, partial(_search_shard, block), _FOUND)
+        search = batch_function(spark, partial(_search_shard, block, unit), _FOUND)
         searched = searched.withColumn(fresh, search(whole_text(text))).withColumn(name, so_far).drop(fresh)
     return (
         searched.withColumns({"n_words": found.n_words, "passages": _merged(found.starts, found.ends)})
@@ -71,16 +88,12 @@ def find_passages(
     )
 
 
-def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW_WORDS, one_in: int = ONE_WORD_IN
-) -> DataFrame:
-    """Drop the documents that ``find_passages`` calls contaminated, and cut the passages out of the others.
-
-    All columns stay, whatever their names. Rows without a passage are unchanged, null texts included.
-    """
-    kept = find_passages(set_aside(docs, text), benchmark, "text", window, one_in).where("NOT contaminated")
-    cut = replace_spans(docs.sparkSession, whole_text("text"), F.col("passages.start"), F.col("passages.end"), "")
-    return put_back(kept, text, cut)
+def _without(content: Column, passages: Column) -> Column:
+    """The text around the passages. Spark cuts bytes at once, but would count code points anew for every cut."""
+    starts = F.concat(F.array(F.lit(0)), passages["end"])
+    ends = F.concat(passages["start"], F.array(F.length(content)))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
+    return F.array_join(pieces, "")
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -103,7 +116,7 @@ def _merged(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda start, i: (i == 0) | (F.get(ends, i - 1).word < start.word))
         closing = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end.word < F.get(starts, i + 1).word))
         return F.zip_with(opening, closing, lambda start, end: F.struct(
-            start.char.alias("start"), end.char.alias("end"), (end.word - start.word).alias("n_words")
+            start.place.alias("start"), end.place.alias("end"), (end.word - start.word).alias("n_words")
         ))
 
     return let(F.sort_array(starts), lambda first: let(F.sort_array(ends), lambda last: merge(first, last)))
@@ -129,7 +142,7 @@ class _Windows:
         return cls(items["item_id"].to_pylist(), words.vocabulary, words.codes, *windows)
 
 
-def _search_shard(block: Broadcast, texts: pa.Array) -> pa.Array:
+def _search_shard(block: Broadcast, unit: _Unit, texts: pa.Array) -> pa.Array:
     windows, words, n_docs = block.value, Words.of(texts), len(texts)
     # Each document ends with a symbol of its own, so that no occurrence spans two.
     index = FmIndex(np.insert(words.codes + n_docs, words.bounds[1:], np.arange(n_docs)))
@@ -154,16 +167,21 @@ def _search_shard(block: Broadcast, texts: pa.Array) -> pa.Array:
     for pair in distinct(owners << 32 | phrases).tolist():
         items[pair >> 32] |= items_of_phrase[pair & 0xFFFFFFFF]
 
-    start_chars, end_chars = _code_points(texts, owners, np.stack([words.starts[firsts], words.ends[lasts]]))
+    starts, ends = unit(texts, owners, np.stack([words.starts[firsts], words.ends[lasts]]))
     bounds, before = np.searchsorted(owners, np.arange(n_docs + 1)), words.bounds[owners]
     return as_structs(
         n_words=np.diff(words.bounds),
-        starts=as_lists(as_structs(word=firsts - before, char=start_chars), bounds),
-        ends=as_lists(as_structs(word=lasts + 1 - before, char=end_chars), bounds),
+        starts=as_lists(as_structs(word=firsts - before, place=starts), bounds),
+        ends=as_lists(as_structs(word=lasts + 1 - before, place=ends), bounds),
         items=pa.array(map(list, items), pa.list_(pa.string())),
     )
 
 
+def _bytes(texts: pa.Array, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Places among the bytes of all texts, as places among the bytes of their own text."""
+    return places - utf8(texts)[1][owners]
+
+
 def _code_points(texts: pa.Array, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Places among the bytes of all texts, as places among the code points of their own text."""
     data, bounds = utf8(texts)
