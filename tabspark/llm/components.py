@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.storage import pin
+from tabspark.storage import pin, pin_columnar
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def _ordered(node: str, step: int) -> Column:
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    return pin(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    # A checkpoint would inherit the joins' size estimate, whose digits triple at every step until planning stalls.
+    return pin_columnar(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
