@@ -2,16 +2,19 @@
 
 Equal texts become one node. The forest's candidates split the nodes into groups, and within each group the shingle
 sets are compared exactly. A large group is cut into tiles of bounded size, each of which returns one row per text:
-its number of links, and one text that it is connected to. So pairs are counted, but never listed.
+its number of links, and one text that it is connected to. So pairs are counted, but never listed. Dropping
+duplicates needs the classes but no counts, and so leaves out the tiles whose texts are connected already.
 
 Words ignore case and ASCII punctuation. Shingles are compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.sql import quote
@@ -29,6 +32,11 @@ BLOCK_BYTES = 4 * 2**20
 # The cells of the text-by-shingle matrix that a tile multiplies at a time.
 _MATRIX_CELLS = 2**22
 
+# The children of a block when a group's blocks form a tree. A flat tree is quickly found to be connected.
+_CHILDREN = 16
+
+_Verifier = Callable[[DataFrame, DataFrame, LshForest], DataFrame]
+
 
 def jaccard_join(
     docs: DataFrame, key: str = "doc_id", text: str = "text", forest: LshForest = LshForest()
@@ -43,7 +51,10 @@ def jaccard_join(
     ignored, and no rows give no rows.
     """
     rows = docs.select(F.col(quote(key)).alias("key"), F.col(quote(text)).alias("text"))
-    return attach_by_text(rows, "text", _linked_texts(rows, forest), "linked").select(
+    linked = _linked_texts(rows, forest, _count_links).selectExpr(
+        "address", "class_id", "class_size", "copies - 1 + coalesce(n_near, 0) AS n_links"
+    )
+    return attach_by_text(rows, "text", linked, "linked").select(
         F.col("key").alias(key),
         F.coalesce("linked.class_id", "key").alias("class_id"),
         F.coalesce("linked.class_size", F.lit(1)).alias("class_size"),
@@ -61,14 +72,15 @@ def drop_near_duplicates(
     rows = docs.select(F.col(quote(key)).alias("key"), F.col(quote(text)).alias("text"))
     name = unused_name(docs, "linked")
     linked = F.col(name)
-    marked = attach_by_text(docs, text, _linked_texts(rows, forest).select("address", "class_id", "leads"), name)
+    classes = _linked_texts(rows, forest, _connect).select("address", "class_id", "leads")
+    marked = attach_by_text(docs, text, classes, name)
     leaders = marked.where(linked.leads.isNotNull() & F.col(quote(key)).eqNullSafe(linked.class_id))
     tied = leaders.select(linked.leads.alias("leads"), F.struct(*map(quote, docs.columns)).alias("row"))
     chosen = tied.groupBy("leads").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     return marked.where(linked.isNull()).drop(name).union(chosen.select("row.*"))
 
 
-def _linked_texts(rows: DataFrame, forest: LshForest) -> DataFrame:
+def _linked_texts(rows: DataFrame, forest: LshForest, verify: _Verifier) -> DataFrame:
     """The texts with any link, by ``address``. For the first text of a class, ``leads`` is a number for that class."""
     signed = forest.with_signature(rows.withColumn("text", whole_text("text")))
     nodes = pin_columnar(
@@ -77,38 +89,86 @@ def _linked_texts(rows: DataFrame, forest: LshForest) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     groups = connected_components(forest.candidate_edges(nodes.select("node", "signature")))
-    verified = pin(_verify(rows, nodes.join(groups, "node"), forest))
-    classes = connected_components(verified.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
-    near = classes.join(verified.groupBy("node").agg(F.sum("n_links").alias("n_near")), "node")
+    near = verify(rows, nodes.join(groups, "node").withColumn("settled", F.lit(False)), forest)
     linked = pin(
         nodes.join(near, "node", "left")
         .where("copies > 1 OR component IS NOT NULL")
-        .select(
-            "address", "key", "copies", F.coalesce("component", "node").alias("component"),
-            (F.col("copies") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"),
-        )
+        .withColumn("component", F.coalesce("component", "node"))
+        .drop("node", "bytes", "signature")
     )
     summaries = linked.groupBy("component").agg(
         F.min(F.struct(F.isnull("key"), "key", "address")).alias("first"), F.sum("copies").alias("class_size")
     )
-    return lookup(linked, summaries, ["component"]).select(
-        "address", F.col("first.key").alias("class_id"), "class_size", "n_links",
-        F.when(F.col("address") == F.col("first.address"), F.col("component")).alias("leads"),
+    leads = F.when(F.col("address") == F.col("first.address"), F.col("component"))
+    return lookup(linked, summaries, ["component"]).withColumns({"class_id": F.col("first.key"), "leads": leads})
+
+
+def _count_links(rows: DataFrame, candidates: DataFrame, forest: LshForest) -> DataFrame:
+    """Each linked ``node`` with its class as ``component``, and ``n_near``: the rows of other texts it resembles."""
+    verified = pin(_compare(rows, _in_blocks(candidates), _blocks_to_meet(), forest))
+    classes = connected_components(_edges(verified))
+    return classes.join(verified.groupBy("node").agg(F.sum("n_links").alias("n_near")), "node")
+
+
+def _connect(rows: DataFrame, candidates: DataFrame, forest: LshForest) -> DataFrame:
+    """The classes of ``_count_links`` without the counts, at a cost in proportion to a crowd of near copies.
+
+    At first a block meets only itself and its neighbours in a tree, which connects nearly all of a crowd. The largest
+    class of each group is then settled, and only the texts outside it meet all the others.
+    """
+    blocks = _in_blocks(candidates)
+    classes = connected_components(_edges(_compare(rows, blocks, _neighbouring_blocks(), forest)))
+
+    crowds = blocks.where("n_blocks > 2").join(classes.toDF("node", "so_far"), "node", "left")
+    crowds = crowds.withColumn("so_far", F.coalesce("so_far", "node"))
+    by_group = crowds.groupBy("component", "so_far").count().groupBy("component")
+    sizes = by_group.agg(F.count("*").alias("n_classes"), F.max(F.struct("count", "so_far")).so_far.alias("largest"))
+    divided = pin(sizes.where("n_classes > 1"))
+    if divided.isEmpty():
+        return classes
+    in_doubt = lookup(crowds, divided, ["component"]).where("largest IS NOT NULL")
+    again = _in_blocks(in_doubt.withColumn("settled", F.expr("so_far = largest")))
+    return connected_components(_edges(_compare(rows, again, _blocks_to_meet(), forest)).union(classes))
+
+
+def _edges(verified: DataFrame) -> DataFrame:
+    return verified.selectExpr("node AS a", "anchor AS b")
+
+
+def _in_blocks(candidates: DataFrame) -> DataFrame:
+    """Deal each candidate ``component`` into ``n_blocks``. The first ``n_open`` hold the texts not ``settled``."""
+
+    def blocks_for(texts: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(texts) / BLOCK_TEXTS, F.sum(F.when(texts, F.col("bytes"))) / BLOCK_BYTES))
+
+    candidates = pin(candidates.select("address", "node", "copies", "bytes", "component", "settled"))
+    settled, draw = F.col("settled"), F.xxhash64("node")
+    sizes = candidates.groupBy("component").agg(
+        blocks_for(~settled).alias("n_open"), (blocks_for(~settled) + blocks_for(settled)).alias("n_blocks")
     )
+    among_settled = F.col("n_open") + F.pmod(draw, F.col("n_blocks") - F.col("n_open"))
+    block = F.when(settled, among_settled).otherwise(F.pmod(draw, "n_open"))
+    return lookup(candidates, sizes, ["component"]).withColumn("block", block).drop("settled")
+
+
+def _neighbouring_blocks() -> Column:
+    """A block itself, its parent and its children: three on average, and all there are in a group of two."""
+    children = f"sequence({_CHILDREN} * block + 1, {_CHILDREN} * (block + 1))"
+    return F.expr(f"array_union(array(block, (block - 1) DIV {_CHILDREN}), filter({children}, b -> b < n_blocks))")
+
+
+def _blocks_to_meet() -> Column:
+    """An open block meets every block of its group, and a settled one only the open ones."""
+    return F.expr("sequence(0, if(block < n_open, n_blocks, n_open) - 1)")
 
 
-def _verify(rows: DataFrame, candidates: DataFrame, forest: LshForest) -> DataFrame:
-    """Compare the texts of each candidate ``component`` exactly, tile by tile."""
-    candidates = pin(candidates.select("address", "node", "copies", "bytes", "component"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("bytes") / BLOCK_BYTES)).alias("n_blocks")
-    sized = lookup(candidates, candidates.groupBy("component").agg(n_blocks), ["component"]).drop("bytes")
-    texts = attach_by_text(rows, "text", sized, "candidate").where("candidate IS NOT NULL")
+def _compare(rows: DataFrame, blocks: DataFrame, others: Column, forest: LshForest) -> DataFrame:
+    """Compare the texts of each block exactly with those of the blocks in ``others``, tile by tile."""
+    texts = attach_by_text(rows, "text", blocks, "candidate").where("candidate IS NOT NULL")
     distinct_texts = texts.select("candidate.*", whole_text("text").alias("text")).dropDuplicates(["node"])
     shingles = batch_function(rows.sparkSession, forest.shingles, pa.list_(pa.int64()))
-    tiled = distinct_texts.withColumns(
-        {"shingles": F.array_distinct(shingles("text")), "block": F.pmod(F.xxhash64("node"), "n_blocks")}
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    tiles = tiled.select(
+    shingled = distinct_texts.withColumn("shingles", F.array_distinct(shingles("text")))
+    tiles = shingled.withColumn("other", F.explode(others)).select(
         "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         "block", "node", "copies", "shingles",
     )

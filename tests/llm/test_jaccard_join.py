@@ -68,6 +68,24 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert in_any_order(kept) == in_any_order((*row, *["mine"] * len(CLASHING)) for row in leaders)
 
 
+def test_a_crowd_is_connected_without_comparing_all_its_blocks_and_loses_no_link(spark, monkeypatch):
+    compare, shipped = joining._compare, []
+
+    def counting(rows, blocks, others, forest):
+        shipped.append(blocks.agg(F.sum(F.size(others))).first()[0])
+        return compare(rows, blocks, others, forest)
+
+    monkeypatch.setattr(joining, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(joining, "_compare", counting)
+    crowd = [(1000 + n, f"{prose('alike', 100)} edit{n}") for n in range(300)]
+    rows = [*crowd, *ROWS[len(ODD_ROWS) + 1 :]]
+    leaders = [row for row, (key, class_id, _, _) in zip(rows, by_all_pairs(rows)) if key == class_id]
+    assert in_any_order(rows_of(drop_near_duplicates(table(spark, rows)))) == in_any_order(leaders)
+    in_tree, in_doubt = shipped
+    assert in_tree <= 3 * len(rows)
+    assert in_doubt < len(crowd) ** 2 / 4 / 10
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(table(spark, [])).collect() == []
 
@@ -102,5 +120,7 @@ def test_prefixes_shorten_as_more_recall_is_asked():
 
 def test_a_long_chain_and_a_star_are_components(spark):
     edges = spark.range(600).selectExpr("id AS a", "if(id < 300, greatest(id - 1, 0), 599) AS b")
-    found = connected_components(edges).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    components = connected_components(edges)
+    assert len(str(components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 100
+    found = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert sorted(row[1:] for row in rows_of(found)) == [(0, 299, 300), (300, 599, 300)]
