@@ -5,7 +5,7 @@ from __future__ import annotations
 import gc
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
@@ -69,9 +69,16 @@ def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
 ) -> list[Result]:
     """Run ``work`` on every item from its own thread, so that their Spark jobs share the cluster."""
+    return list(as_they_finish(spark, work, items, at_once))
+
+
+def as_they_finish(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int
+) -> Iterator[Result]:
+    """Like ``concurrently``, but yield each result as soon as it and those before it are there."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         try:
-            return [future.result() for future in futures]
+            yield from (future.result() for future in futures)
         finally:
             pool.shutdown(cancel_futures=True)
