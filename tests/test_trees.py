@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from tabspark.ml.trees import boosting_passes, forest
@@ -134,6 +135,17 @@ def test_a_forest_is_the_same_however_its_rows_are_stored_and_after_saving(amoun
     assert loaded.importances == pytest.approx(fitted.importances)
 
 
+def test_groves_share_the_trees_and_every_tree_counts_alike(amounts):
+    model = ForestRegressor(label="y", n_trees=7, n_groves=3, max_depth=3).fit(amounts)
+    groves, edges = model.options.groves, model.options.bins.edges
+    assert [grove.getNumTrees for grove in groves] == [3, 2, 2]
+    binned = Vectors.dense([own.searchsorted(value) for own, value in zip(edges, FEATURES[1])])
+    by_tree = [tree.predict(binned) for grove in groves for tree in grove.trees]
+    assert len(set(by_tree)) == 7
+    assert column_by_id(model.transform(amounts), "prediction")[1] == pytest.approx(np.mean(by_tree))
+    assert model.importances.sum() == pytest.approx(1)
+
+
 def test_every_copy_of_a_row_is_an_example_and_a_heap_of_them_is_spread(amounts, monkeypatch):
     monkeypatch.setattr(forest, "PARTITION_CELLS", 700)
     monkeypatch.setattr(forest, "COPIES_TOGETHER", 7)
