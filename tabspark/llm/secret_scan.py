@@ -82,6 +82,7 @@ class SecretLedger:
 
         Blobs and rules are matched by address alone. Then one row per unseen blob is picked by its ``key``, such as a
         path, so that a text held by a third of the rows is neither gathered in one place nor scanned again and again.
+        Where that key has the blob several times, like a file that commits leave alone, its rows are merged first.
         """
         addressed = versions.select(
             address_of(whole_text(text)).alias("address"), F.xxhash64(quote(key)).alias("holder"),
@@ -89,15 +90,23 @@ class SecretLedger:
         )
         names = F.array(*map(F.lit, self.rules))
         seen = self._current().groupBy("address").agg(F.collect_set("rule").alias("seen"))
-        blobs = addressed.groupBy("address").agg(F.min("holder").alias("holder")).join(seen, "address", "left")
+        holders = addressed.groupBy("address", "holder").agg((F.count("*") > 1).alias("repeated"))
+        picked = holders.groupBy("address").agg(
+            F.min("holder").alias("holder"), F.min_by("repeated", "holder").alias("repeated")
+        )
         due = F.transform(names, lambda name: ~F.coalesce(F.array_contains("seen", name), F.lit(False)))
-        unseen = storage.pin_columnar(blobs.select("address", "holder", due.alias("due")).where(F.array_max("due")))
-        if unseen.isEmpty():
+        blobs = picked.join(seen, "address", "left").select(*picked.columns, due.alias("due"))
+        unseen = storage.pin_columnar(blobs.where(F.array_max("due")))
+        any_repeated = unseen.agg(F.max("repeated")).first()[0]
+        if any_repeated is None:
             return
+        texts = addressed.join(unseen.where("NOT repeated"), ["address", "holder"])
+        if any_repeated:
+            repeats = addressed.join(unseen.where("repeated"), ["address", "holder"])
+            texts = texts.unionByName(repeats.dropDuplicates(["address"]))
         scan = batch_function(self.spark, partial(_scan, self.rules), _SCANS)
-        scanned = addressed.join(unseen, ["address", "holder"]).select("address", scan("text", "due").alias("scans"))
-        once = scanned.dropDuplicates(["address"]).select("address", F.inline("scans"))
-        once.write.parquet(f"{self.folder}/scan-{uuid.uuid4().hex}")
+        scanned = texts.select("address", scan("text", "due").alias("scans"))
+        scanned.select("address", F.inline("scans")).write.parquet(f"{self.folder}/scan-{uuid.uuid4().hex}")
 
     def scan(self, versions: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Update the ledger, and add to every row the ``findings`` of its text, by start and then by rule.

@@ -73,6 +73,20 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert scan(later, stricter) == (leaks[:3], {"assign": 3, "access": 3, "hex": 6})
 
 
+def test_a_blob_is_scanned_once_however_often_its_path_holds_it(spark):
+    n_scans = spark.sparkContext.accumulator(0)
+
+    def count_scan(match):
+        n_scans.add(1)
+        return True
+
+    unchanged = [(path, commit, text) for commit in range(30) for path, text in [("a.cfg", HEX), (None, f"x {HEX}")]]
+    ledger = SecretLedger(spark, rules=[dataclasses.replace(BASE_RULES[2], accept=count_scan)])
+    scanned = ledger.scan(table(spark, [*unchanged, ("b.cfg", 1, f"y {HEX}")], VERSIONS), key="path").collect()
+    assert [len(row.findings) for row in scanned] == [1] * 61
+    assert n_scans.value == ledger.entries().count() == 3
+
+
 def test_no_versions_give_no_rows(spark):
     assert SecretLedger(spark).scan(table(spark, [])).collect() == []
 
