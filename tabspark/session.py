@@ -23,9 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Forests shuffle an object for every node, which Java's own serialisation makes slow.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.kryoserializer.buffer.max": "1g",
     # The JVM does not compile longer methods, which generated code for wide tables would otherwise have.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every Column costs more than building it.
