@@ -66,14 +66,13 @@ class Sanitiser:
     """What to protect, and how strictly.
 
     A term accompanies an entity in a document if it stands within ``reach`` words of a mention. It reveals the entity
-    if it carries at least ``threshold`` of its information, and accompanies it in ``min_texts`` different texts, since
-    one text and its copies prove nothing. ``generalise`` gives a word's broader term or None, as from a taxonomy.
+    if it carries at least ``threshold`` of its information, even if they meet only once, as most personal data is
+    mentioned only once. ``generalise`` gives a word's broader term or None, as from a taxonomy.
     """
 
     rules: Sequence[Rule] = ENTITY_RULES
     threshold: float = 0.8
     reach: int = 20
-    min_texts: int = 2
     generalise: Callable[[str], str | None] = truncate
 
     def sanitise(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -96,7 +95,7 @@ class Sanitiser:
         return edited.withColumns(results).drop(name)
 
     def disclosures(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """For each ``entity`` and ``term`` seen together often enough: their document counts and the ``disclosure``.
+        """For each ``entity`` and ``term`` seen together: their document counts and the ``disclosure``.
 
         That is 1 for a term that never occurs without the entity, 0 for an independent one, and null if the entity
         is in every document and so has no information to give away.
@@ -104,7 +103,7 @@ class Sanitiser:
         return self._disclosures(docs, text, self._contexts(docs, text))
 
     def _contexts(self, docs: DataFrame, text: str) -> DataFrame:
-        """One row per text, entity and accompanying term, for the entities in enough texts."""
+        """One row per text, entity and accompanying term."""
         find = batch_function(docs.sparkSession, self._find_contexts, _CONTEXTS)
         found = docs.select(address_of(whole_text(text)).alias("address"), find(whole_text(text)).alias("contexts"))
         mentions = pin_columnar(
@@ -112,23 +111,19 @@ class Sanitiser:
             .groupBy("address", "entity")
             .agg(F.count("*").alias("copies"), F.first("terms").alias("terms"))
         )
-        entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"))
-        frequent = entities.where(F.col("n_texts") >= self.min_texts).drop("n_texts")
-        counted = lookup(mentions, frequent, ["entity"]).where("n_entity IS NOT NULL")
+        entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+        counted = lookup(mentions, entities, ["entity"])
         return pin_columnar(counted.select("address", "entity", "copies", "n_entity", F.inline("terms")))
 
     def _disclosures(self, docs: DataFrame, text: str, contexts: DataFrame) -> DataFrame:
-        pairs = contexts.groupBy("entity", "n_entity", "term").agg(
-            F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")
-        )
+        pairs = pin(contexts.groupBy("entity", "n_entity", "term").agg(F.sum("copies").alias("n_both")))
         per_batch = docs.select(whole_text(text)).mapInArrow(self._count_terms, "term string, n_term long")
         terms = per_batch.groupBy("term").agg(F.sum("n_term").alias("n_term"))
-        supported = pin(pairs.where(F.col("n_texts") >= self.min_texts).drop("n_texts"))
         # Not a semi join: Spark would move that before the sum, where it meets every term once per batch.
-        needed = terms.join(supported.select("term").distinct(), "term")
+        needed = terms.join(pairs.select("term").distinct(), "term")
         information = F.log(F.lit(docs.count()) / F.col("n_entity"))
         mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
-        return lookup(supported, needed, ["term"]).select(
+        return lookup(pairs, needed, ["term"]).select(
             "entity", "term", "n_entity", "n_term", "n_both",
             F.try_divide(mutual_information, information).alias("disclosure"),
         )

@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabspark.llm.jobs import personal_data_spans
-from tabspark.llm.personal_data import ENTITY_RULES, Sanitiser
+from tabspark.llm.personal_data import ENTITY_RULES, REMOVED, Sanitiser
 from tests.helpers import rows_of
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, in_any_order, stored_rows, table, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, in_any_order, stored_rows, table, with_clashing_columns, words_of
 
 
 def passes_luhn(digits):
@@ -64,15 +64,25 @@ def sanitised(spark):
 
 def test_revealing_terms_are_generalised_if_that_hides_them_and_else_removed(sanitised):
     texts = {row[0]: row[1] for row in sanitised}
-    assert texts[101] == "Ask [REMOVED] of har* at [EMAIL] today."
-    assert texts[102] == "The har* office, [EMAIL], is run by [REMOVED]. " + "And so on. " * 20 + "Thanks, [REMOVED]!"
+    assert texts[101] == "_ _ of har* _ [EMAIL] today.".replace("_", REMOVED)
+    assert texts[102] == ("The har* _, [EMAIL], is _ _ _. " + "_ _ on. " * 20 + "Thanks, _!").replace("_", REMOVED)
 
 
-def test_copies_of_one_text_prove_nothing_and_overlapping_entities_go_together(sanitised):
+def test_a_unique_name_beside_an_address_seen_once_is_removed(spark):
+    rows = [(1, "The harvest of Zyxwell (zw@example.org) is in today."), *CLEAN]
+    texts = dict(rows_of(Sanitiser().sanitise(table(spark, rows)).select("doc_id", "sanitised_text")))
+    assert texts == {1: "The harvest of [REMOVED] ([EMAIL]) is in today.", **dict(CLEAN)}
+
+
+def test_copies_of_one_text_are_sanitised_alike_and_overlapping_entities_go_together(sanitised):
     texts = {row[0]: row[1] for row in sanitised}
-    assert texts[103] == texts[104] == "Quillon wrote once to [IP] today."
-    assert texts[105] == f"{LONG_TEXT} 𝒳 [PHONE]"
-    assert texts[106] == "Overlap [EMAIL] ends"
+    assert texts[103] == texts[104] == "_ _ _ _ [IP] today.".replace("_", REMOVED)
+    # Only "in", "on" and "tha*" occur outside the two long texts as well.
+    revealing = set(words_of(LONG_TEXT)[-19:]) - {"in", "on"}
+    safe = {word: "tha*" if word.startswith("tha") else REMOVED for word in revealing}
+    hidden = re.sub(r"\w+", lambda word: safe.get(word[0], word[0]), LONG_TEXT)
+    assert texts[105].split(" ") == f"{hidden} [REMOVED] [PHONE]".split(" ")
+    assert texts[106] == "[REMOVED] [EMAIL] [REMOVED]"
 
 
 def test_clean_and_odd_rows_are_left_alone(sanitised):
@@ -81,9 +91,11 @@ def test_clean_and_odd_rows_are_left_alone(sanitised):
 
 
 def test_disclosure_is_mutual_information_over_the_entitys_own(spark):
-    found = {row[1]: row for row in rows_of(Sanitiser().disclosures(table(spark, CORPUS)))}
+    pairs = rows_of(Sanitiser().disclosures(table(spark, CORPUS)))
+    found = {row[1]: row for row in pairs if row[0] == "email:zw@example.org"}
     share = math.log(len(CORPUS) / 102) / math.log(len(CORPUS) / 2)
-    assert found.keys() == {"zyxwell", "zyx*", "harbourne", "har*"}
+    in_one_text = "ask of at today tod* the office off* is run by and so on".split()
+    assert found.keys() == {"zyxwell", "zyx*", "harbourne", "har*", *in_one_text}
     assert found["zyxwell"] == ("email:zw@example.org", "zyxwell", 2, 2, 2, 1.0)
     assert found["har*"][2:] == (2, 102, 2, pytest.approx(share))
 
