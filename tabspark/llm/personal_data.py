@@ -1,37 +1,36 @@
 """Removing personal data, and the words that would give it away (after Sánchez and Batet 2016).
 
-Rules find the protected entities: each particular address or number. Masking one is not enough if a word beside it
-occurs hardly anywhere else, like the surname beside a mail address. So the corpus is asked how much of the entity's
-information, -log p(entity), each nearby term carries: their pointwise mutual information.
+Rules find the protected entities: each particular address or number. Masking one is not enough if a word of the same
+document occurs hardly anywhere else, like the surname that goes with a mail address. So the corpus is asked how much
+of the entity's information, -log p(entity), each term of its documents carries: their pointwise mutual information.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.batches import batch_function, distinct
+from tabspark.llm.batches import as_lists, as_structs, batch_function, distinct
 from tabspark.llm.columns import address_of, attach_by_text, unused_name, whole_text
 from tabspark.llm.spans import SPAN_FIELDS, Rule, with_edits
 from tabspark.llm.words import WORD, Words, ascii_lower
 from tabspark.operators.joins import lookup
-from tabspark.storage import pin, pin_columnar
+from tabspark.storage import pin_columnar
 
 REVEALING = "revealing"
 REMOVED = "[REMOVED]"
 
 _SPANS = pa.list_(pa.struct([*SPAN_FIELDS, ("replacement", pa.string())]))
 _EDITED = pa.struct([("spans", _SPANS), ("text", pa.string())])
-_TERMS = pa.list_(pa.struct([("term", pa.string()), ("broader", pa.string())]))
-_CONTEXTS = pa.list_(pa.struct([("entity", pa.string()), ("terms", _TERMS)]))
+_STRINGS = pa.list_(pa.string())
+_CONTENTS = pa.struct([("entities", _STRINGS), ("terms", _STRINGS)])
 
 
 def _is_ip_address(match: re.Match) -> bool:
@@ -65,30 +64,28 @@ def truncate(word: str) -> str | None:
 class Sanitiser:
     """What to protect, and how strictly.
 
-    A term accompanies an entity in a document if it stands within ``reach`` words of a mention. It reveals the entity
-    if it carries at least ``threshold`` of its information, even if they meet only once, as most personal data is
-    mentioned only once. ``generalise`` gives a word's broader term or None, as from a taxonomy.
+    A term accompanies an entity in every document that holds both, however far apart. It reveals the entity if it
+    carries at least ``threshold`` of its information, even if they meet only once, as most personal data is mentioned
+    only once. Words within an entity are no terms. ``generalise`` gives a word's broader term or None, as from a
+    taxonomy.
     """
 
     rules: Sequence[Rule] = ENTITY_RULES
     threshold: float = 0.8
-    reach: int = 20
     generalise: Callable[[str], str | None] = truncate
 
     def sanitise(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``spans`` (kind, start, end, replacement; by rule, then start) and the ``sanitised_text``.
 
-        An entity becomes its kind, as in ``[EMAIL]``. In a document where a revealing term accompanies its entity,
-        all of the term's occurrences become its broader term, or ``[REMOVED]`` if that reveals the entity too. These
-        spans come last. Documents without an entity are never changed.
+        An entity becomes its kind, as in ``[EMAIL]``. In every document that mentions an entity, all occurrences of
+        a term that reveals it become the broader term, or ``[REMOVED]`` if that is revealing too. These spans come
+        last. Documents without an entity are never changed.
 
         Null and empty texts have no spans and give an empty text. Texts of any length are read whole. Every row counts
         as a document, repeated or not, and equal texts get equal results. Spans of different kinds may overlap.
         """
         spark, name = docs.sparkSession, unused_name(docs, "revealing")
-        contexts = self._contexts(docs, text)
-        revealing = self._disclosures(docs, text, contexts).where(F.col("disclosure") >= self.threshold)
-        informed = attach_by_text(docs, text, self._terms_by_text(contexts, revealing), name)
+        informed = attach_by_text(docs, text, self._revealing_terms(docs, text), name)
         edit = batch_function(spark, self._edit, _EDITED, slice_bytes=2**20)
         edited = informed.withColumn(name, edit(whole_text(text), F.col(name).terms))
         results = {"spans": F.col(name).spans, "sanitised_text": F.coalesce(F.col(name).text, whole_text(text))}
@@ -100,42 +97,43 @@ class Sanitiser:
         That is 1 for a term that never occurs without the entity, 0 for an independent one, and null if the entity
         is in every document and so has no information to give away.
         """
-        return self._disclosures(docs, text, self._contexts(docs, text))
-
-    def _contexts(self, docs: DataFrame, text: str) -> DataFrame:
-        """One row per text, entity and accompanying term."""
-        find = batch_function(docs.sparkSession, self._find_contexts, _CONTEXTS)
-        found = docs.select(address_of(whole_text(text)).alias("address"), find(whole_text(text)).alias("contexts"))
-        mentions = pin_columnar(
-            found.select("address", F.inline("contexts"))
-            .groupBy("address", "entity")
-            .agg(F.count("*").alias("copies"), F.first("terms").alias("terms"))
-        )
+        texts = self._texts(docs, text)
+        mentions = _mentions(texts)
         entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-        counted = lookup(mentions, entities, ["entity"])
-        return pin_columnar(counted.select("address", "entity", "copies", "n_entity", F.inline("terms")))
+        pairs = _pairs(lookup(mentions, entities, ["entity"]), self._occurrences(docs, text, texts))
+        return _scored(pairs, docs.count())
+
+    def _revealing_terms(self, docs: DataFrame, text: str) -> DataFrame:
+        """The ``address`` of each text with terms that reveal one of its entities, and these ``terms``."""
+        texts, n_docs = self._texts(docs, text), docs.count()
+        mentions = _mentions(texts)
+        counted = lookup(mentions, _representatives(mentions), ["entity"]).where("n_entity IS NOT NULL")
+        # No pair is in more documents than the rarer of the two, so this loses none that is revealing.
+        possible = _disclosure(F.least("n_term", "n_entity"), n_docs) >= self.threshold
+        pairs = pin_columnar(_pairs(counted, self._occurrences(docs, text, texts)).where(possible))
+        revealing = _scored(pairs, n_docs).where(F.col("disclosure") >= self.threshold)
+        flagged = lookup(pairs, revealing.select("entity", "term", "disclosure"), ["entity", "term"])
+        return flagged.where("disclosure IS NOT NULL").groupBy("address").agg(F.collect_set("term").alias("terms"))
+
+    def _texts(self, docs: DataFrame, text: str) -> DataFrame:
+        """Each different text with an entity: its ``address``, number of ``copies``, ``entities`` and ``terms``."""
+        find = batch_function(docs.sparkSession, self._find_contents, _CONTENTS)
+        found = docs.select(address_of(whole_text(text)).alias("address"), find(whole_text(text)).alias("contents"))
+        return pin_columnar(
+            found.where(F.size("contents.entities") > 0)
+            .groupBy("address")
+            .agg(F.count("*").alias("copies"), F.first("contents").alias("contents"))
+            .select("address", "copies", "contents.*")
+        )
 
-    def _disclosures(self, docs: DataFrame, text: str, contexts: DataFrame) -> DataFrame:
-        pairs = pin(contexts.groupBy("entity", "n_entity", "term").agg(F.sum("copies").alias("n_both")))
+    def _occurrences(self, docs: DataFrame, text: str, texts: DataFrame) -> DataFrame:
+        """One row per ``address`` and ``term`` of the texts, with ``n_term``: how many of all documents hold it."""
         per_batch = docs.select(whole_text(text)).mapInArrow(self._count_terms, "term string, n_term long")
         terms = per_batch.groupBy("term").agg(F.sum("n_term").alias("n_term"))
+        occurrences = texts.select("address", F.explode("terms").alias("term"))
         # Not a semi join: Spark would move that before the sum, where it meets every term once per batch.
-        needed = terms.join(pairs.select("term").distinct(), "term")
-        information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-        mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
-        return lookup(pairs, needed, ["term"]).select(
-            "entity", "term", "n_entity", "n_term", "n_both",
-            F.try_divide(mutual_information, information).alias("disclosure"),
-        )
-
-    @staticmethod
-    def _terms_by_text(contexts: DataFrame, revealing: DataFrame) -> DataFrame:
-        """For each text with revealing terms, a map from these ``terms`` to their broader ones."""
-        flagged = lookup(contexts, revealing.select("entity", "term", "disclosure"), ["entity", "term"])
-        per_term = flagged.where("disclosure IS NOT NULL").groupBy("address", "term").agg(F.max("broader").alias("to"))
-        return per_term.groupBy("address").agg(
-            F.map_from_entries(F.collect_list(F.struct("term", "to"))).alias("terms")
-        )
+        needed = terms.join(occurrences.select("term").distinct(), "term")
+        return lookup(occurrences, needed, ["term"])
 
     def _entities(self, texts: pa.Array) -> dict[int, list[tuple]]:
         spans = defaultdict(list)
@@ -144,36 +142,41 @@ class Sanitiser:
                 spans[place].append((rule.kind, *match.span(), f"[{rule.kind.upper()}]"))
         return spans
 
-    def _find_contexts(self, texts: pa.Array) -> pa.Array:
-        contexts: list[list] = [[] for _ in range(len(texts))]
+    def _terms(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """All words and broader terms, and for each text in turn and each of its terms, the places of the two."""
+        words = Words.of(texts)
+        spellings = words.vocabulary.cast(pa.string())
+        broader = [self.generalise(word) or word for word in spellings.to_numpy(zero_copy_only=False)]
+        terms = pa.concat_arrays([spellings, pa.array(broader, pa.string())]).dictionary_encode()
+        term_of = terms.indices.to_numpy().reshape(2, len(spellings))
+        present = distinct((words.owners << 32 | term_of[:, words.codes]).ravel())
+        return terms.dictionary, present >> 32, present & 0xFFFFFFFF
+
+    def _find_contents(self, texts: pa.Array) -> pa.Array:
+        """Each text's different entities, and if it has any, its different terms."""
+        entities, outside = [[] for _ in range(len(texts))], [""] * len(texts)
         for place, spans in self._entities(texts).items():
             text = texts[place].as_py()
-            words, near = _words_outside(text, spans), defaultdict(set)
-            for kind, start, end, _ in spans:
-                middle = bisect_left(words, start, key=re.Match.start)
-                beside = words[max(middle - self.reach, 0) : middle + self.reach]
-                near[f"{kind}:{text[start:end].lower()}"].update(word[0] for word in beside)
-            for entity, spellings in near.items():
-                broader = {word: self.generalise(word) for word in spellings}
-                contexts[place].append((entity, [*(dict.fromkeys(filter(None, broader.values())) | broader).items()]))
-        return pa.array(contexts, _CONTEXTS)
+            entities[place] = sorted({f"{kind}:{text[start:end].lower()}" for kind, start, end, _ in spans})
+            outside[place] = _without(text, spans)
+        terms, owners, codes = self._terms(pa.array(outside, pa.string()))
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return as_structs(entities=pa.array(entities, _STRINGS), terms=as_lists(terms.take(codes), bounds))
 
     def _count_terms(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many of a batch's documents each word and each broader term occurs."""
         for batch in batches:
-            words = Words.of(batch.column(0))
-            spellings = words.vocabulary.cast(pa.string())
-            broader = [self.generalise(word) or word for word in spellings.to_numpy(zero_copy_only=False)]
-            terms = pa.concat_arrays([spellings, pa.array(broader, pa.string())]).dictionary_encode()
-            term_of = terms.indices.to_numpy().reshape(2, len(spellings))
-            present = distinct((words.owners << 32 | term_of[:, words.codes]).ravel())
-            yield pa.record_batch({"term": terms.dictionary, "n_term": np.bincount(present & 0xFFFFFFFF)})
+            outside = batch.column(0).to_pylist()
+            for place, spans in self._entities(batch.column(0)).items():
+                outside[place] = _without(outside[place], spans)
+            terms, _, codes = self._terms(pa.array(outside, pa.string()))
+            yield pa.record_batch({"term": terms, "n_term": np.bincount(codes)})
 
     def _edit(self, texts: pa.Array, revealing: pa.Array) -> pa.Array:
         """Each text's spans, and if it has any, the text with their replacements."""
         spans = self._entities(texts)
         for place in np.flatnonzero(revealing.is_valid()).tolist():
-            broader = dict(revealing[place].as_py())
+            broader = {term: self.generalise(term) for term in revealing[place].as_py()}
             safe = {term: REMOVED if to is None or to in broader else to for term, to in broader.items()}
             words = _words_outside(texts[place].as_py(), spans[place])
             spans[place] += [(REVEALING, *word.span(), safe[word[0]]) for word in words if word[0] in safe]
@@ -181,6 +184,40 @@ class Sanitiser:
         return pa.array([edited.get(place, ([], None)) for place in range(len(texts))], _EDITED)
 
 
+def _mentions(texts: DataFrame) -> DataFrame:
+    return texts.select("address", "copies", F.explode("entities").alias("entity"))
+
+
+def _representatives(mentions: DataFrame) -> DataFrame:
+    """One ``entity``, with its ``n_entity``, for all that are in exactly the same texts.
+
+    The same terms reveal them, so a directory need not pair each of its addresses with each of its names. A set of
+    texts is known by a 128-bit digest.
+    """
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "address")) for half in range(2)))
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"), digest.alias("texts"))
+    return entities.groupBy("texts", "n_entity").agg(F.min("entity").alias("entity")).drop("texts")
+
+
+def _pairs(mentions: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """One row per text, entity and term. The hint keeps Spark from broadcasting a side that it sized as lists."""
+    return occurrences.join(mentions.hint("merge"), "address")
+
+
+def _disclosure(n_both: Column, n_docs: int) -> Column:
+    information = F.log(F.lit(n_docs) / F.col("n_entity"))
+    return F.try_divide(F.log(n_both / F.col("n_term")) + information, information)
+
+
+def _scored(pairs: DataFrame, n_docs: int) -> DataFrame:
+    counts = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.sum("copies").alias("n_both"))
+    return counts.withColumn("disclosure", _disclosure(F.col("n_both"), n_docs))
+
+
+def _without(text: str, spans: list[tuple]) -> str:
+    return with_edits(text, [(start, end, " ") for _, start, end, _ in spans])
+
+
 def _words_outside(text: str, spans: list[tuple]) -> list[re.Match]:
     lowered, words, done = ascii_lower(text), [], 0
     for start, end in sorted((start, end) for _, start, end, _ in spans):

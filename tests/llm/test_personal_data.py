@@ -3,6 +3,8 @@
 import hashlib
 import math
 import re
+from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,9 @@ from hypothesis import strategies as st
 from tabspark.llm.jobs import personal_data_spans
 from tabspark.llm.personal_data import ENTITY_RULES, REMOVED, Sanitiser
 from tests.helpers import rows_of
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, in_any_order, stored_rows, table, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    LONG_TEXT, ODD_ROWS, in_any_order, stored_rows, table, with_clashing_columns, word_matches, words_of,
+)
 
 
 def passes_luhn(digits):
@@ -65,7 +69,7 @@ def sanitised(spark):
 def test_revealing_terms_are_generalised_if_that_hides_them_and_else_removed(sanitised):
     texts = {row[0]: row[1] for row in sanitised}
     assert texts[101] == "_ _ of har* _ [EMAIL] today.".replace("_", REMOVED)
-    assert texts[102] == ("The har* _, [EMAIL], is _ _ _. " + "_ _ on. " * 20 + "Thanks, _!").replace("_", REMOVED)
+    assert texts[102] == ("The har* _, [EMAIL], is _ _ _. " + "_ _ on. " * 20 + "tha*, _!").replace("_", REMOVED)
 
 
 def test_a_unique_name_beside_an_address_seen_once_is_removed(spark):
@@ -78,7 +82,7 @@ def test_copies_of_one_text_are_sanitised_alike_and_overlapping_entities_go_toge
     texts = {row[0]: row[1] for row in sanitised}
     assert texts[103] == texts[104] == "_ _ _ _ [IP] today.".replace("_", REMOVED)
     # Only "in", "on" and "tha*" occur outside the two long texts as well.
-    revealing = set(words_of(LONG_TEXT)[-19:]) - {"in", "on"}
+    revealing = set(words_of(LONG_TEXT)) - {"in", "on"}
     safe = {word: "tha*" if word.startswith("tha") else REMOVED for word in revealing}
     hidden = re.sub(r"\w+", lambda word: safe.get(word[0], word[0]), LONG_TEXT)
     assert texts[105].split(" ") == f"{hidden} [REMOVED] [PHONE]".split(" ")
@@ -94,12 +98,59 @@ def test_disclosure_is_mutual_information_over_the_entitys_own(spark):
     pairs = rows_of(Sanitiser().disclosures(table(spark, CORPUS)))
     found = {row[1]: row for row in pairs if row[0] == "email:zw@example.org"}
     share = math.log(len(CORPUS) / 102) / math.log(len(CORPUS) / 2)
-    in_one_text = "ask of at today tod* the office off* is run by and so on".split()
+    in_one_text = "ask of at today tod* the office off* is run by and so on thanks tha*".split()
     assert found.keys() == {"zyxwell", "zyx*", "harbourne", "har*", *in_one_text}
     assert found["zyxwell"] == ("email:zw@example.org", "zyxwell", 2, 2, 2, 1.0)
     assert found["har*"][2:] == (2, 102, 2, pytest.approx(share))
 
 
+def test_a_term_counts_and_is_removed_however_far_it_is_from_the_entity(spark):
+    filler = "The harvest is in today. " * 10
+    texts = [f"Zyxwell zyxwell@example.org {filler} Quillon", f"zyxwell@example.org {filler} Zyxwell Quillon"]
+    docs = table(spark, [*enumerate([*texts, "zyxwell@example.org"]), *CLEAN])
+    found = {row[1]: row[2:] for row in rows_of(Sanitiser().disclosures(docs))}
+    assert found["zyxwell"] == found["quillon"] == (3, 2, 2, 1.0)
+    edited = dict(rows_of(Sanitiser().sanitise(docs).select("doc_id", "sanitised_text")))
+    assert edited[0] == f"[REMOVED] [EMAIL] {filler} [REMOVED]"
+    assert edited[1] == f"[EMAIL] {filler} [REMOVED] [REMOVED]"
+
+
+def test_a_directory_loses_all_its_names(spark):
+    directory = " ".join(f"Name{n}x is user{n}@example.org" for n in range(10_000))
+    docs = table(spark, [(1, directory), (2, f"{directory} today"), *CLEAN])
+    edited = dict(rows_of(Sanitiser().sanitise(docs).select("doc_id", "sanitised_text")))
+    assert edited[1].split() == edited[2].split()[:-1] == [REMOVED, "is", "[EMAIL]"] * 10_000
+
+
+def plain_revealing_spans(rows):
+    documents, n_entity, n_term, n_both = [], Counter(), Counter(), Counter()
+    for key, text in rows:
+        entities, outside = set(), text
+        for kind, start, end in plain_spans(text):
+            entities.add((kind, text[start:end].lower()))
+            outside = outside[:start] + " " * (end - start) + outside[end:]
+        terms = set(words_of(outside))
+        n_entity.update(entities)
+        n_term.update(terms)
+        n_both.update(product(entities, terms))
+        documents.append((key, entities, word_matches(outside)))
+
+    def reveals(term, entity):
+        information = math.log(len(rows) / n_entity[entity])
+        return math.log(n_both[entity, term] / n_term[term]) + information >= 0.8 * information
+
+    for key, entities, words in documents:
+        revealing = (word for word in words if any(reveals(word[0], entity) for entity in entities))
+        yield key, [f"revealing:{word.start()}:{word.end()}" for word in revealing]
+
+
+def test_the_job_reports_the_words_that_counting_all_pairs_finds_revealing(spark, small_dir):
+    expected = dict(plain_revealing_spans(stored_rows(small_dir, "documents", "doc_id", "text")))
+    reported = rows_of(personal_data_spans(spark, small_dir).select("doc_id", "spans"))
+    assert {key: re.findall("revealing[^,]+", spans) for key, spans in reported} == expected
+    assert any(expected.values())
+
+
 def test_no_documents_give_no_rows(spark):
     assert Sanitiser().sanitise(table(spark, [])).collect() == []
 
