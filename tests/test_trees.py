@@ -125,6 +125,19 @@ def test_one_unsampled_tree_is_the_greedy_tree(amounts):
     assert column_by_id(model.transform(amounts), "prediction") == pytest.approx(expected, abs=1e-3)
 
 
+def test_a_forest_tells_hundreds_of_codes_apart(spark):
+    codes = np.repeat(np.arange(250.0), 2)
+    rows = feature_table(spark, codes[:, None], codes)
+    model = ForestRegressor(label="y", n_trees=1, bootstrap=False).fit(rows)
+    assert column_by_id(model.transform(rows), "prediction") == pytest.approx(codes)
+
+
+def test_a_forest_splits_on_indicators_that_one_row_in_very_many_has(spark):
+    features, labels = np.eye(200_000, 8), np.append(np.arange(1.0, 9) * 100, np.zeros(199_992))
+    model = ForestRegressor(label="y", n_trees=1, bootstrap=False).fit(feature_table(spark, features, labels))
+    assert column_by_id(model.transform(feature_table(spark, features[:9])), "prediction") == pytest.approx(labels[:9])
+
+
 def test_a_forest_is_the_same_however_its_rows_are_stored_and_after_saving(amounts, tmp_path):
     learner = ForestRegressor(label="y", n_trees=4, max_features="sqrt", min_leaf=2)
     fitted = learner.fit(amounts)
