@@ -84,6 +84,19 @@ def test_tree_fills_recover_hidden_values_within_the_training_range(spark, truth
     assert np.abs(filled - truth)[gaps].mean() < 0.4 * np.abs(truth - truth.mean(axis=0))[gaps].mean()
 
 
+def test_tree_fills_tell_apart_more_groups_than_ten_levels_can(spark):
+    # A split on an indicator sets one group aside, so sixteen groups need fifteen levels.
+    groups = np.column_stack([100.0 * np.arange(16), np.eye(16)])
+    training = feature_table(spark, np.repeat(groups, 40, axis=0))
+    model = IteratedTreeImputer(key="id", max_rounds=1, n_trees=8).fit(training)
+    lacking = feature_table(spark, np.column_stack([np.full(16, np.nan), np.eye(16)]))
+    capped = model.copy({model.max_depth: 10})
+    error, capped_error = (
+        np.abs(column_by_id(imputer.transform(lacking), "features") - groups).sum() for imputer in (model, capped)
+    )
+    assert error < capped_error
+
+
 def test_a_gap_takes_the_mean_of_its_nearest_donors(spark):
     donors = feature_table(spark, np.array([[1, 10, np.nan], [2, 20, np.nan], [9, 90, np.nan]]))
     model = NeighbourImputer(key="id", k=2).fit(donors)
