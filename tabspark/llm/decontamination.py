@@ -8,34 +8,43 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabspark.functions.matrices import ranges
-from tabspark.llm.batches import as_lists, as_structs, batch_function, distinct, utf8
+from tabspark.llm.batches import as_lists, as_structs, batch_function, distinct, prepare, utf8
 from tabspark.llm.columns import let, put_back, set_aside, total, unused_name, whole_text
 from tabspark.llm.fm_index import FmIndex
+from tabspark.llm.gzip_members import folder_uri
 from tabspark.llm.words import Words
-from tabspark.storage import pin_columnar
+from tabspark.storage import fresh_folder, list_names, pin_columnar
 
 WINDOW_WORDS = 13
 
 # A document is contaminated if at least one in so many of its words is hit.
 ONE_WORD_IN = 20
 
-# The benchmark is measured, and broadcast in blocks of about this much text. Each block is one pass over the corpus.
+# The benchmark is measured, and stored in blocks of about this much text. Each block is one pass over the corpus.
 BLOCK_BYTES = 16 * 2**20
 
 _EDGES = pa.list_(pa.struct([("word", pa.int32()), ("place", pa.int32())]))
 _FOUND = pa.struct([("n_words", pa.int64()), ("starts", _EDGES), ("ends", _EDGES), ("items", pa.list_(pa.string()))])
+_BLOCK = pa.schema({
+    "block": pa.int64(),
+    "item_ids": pa.list_(pa.string()),
+    "vocabulary": pa.list_(pa.binary()),
+    **dict.fromkeys(["codes", "ends", "lengths", "owners"], pa.list_(pa.int32())),
+})
 
 _Unit = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
@@ -71,12 +80,12 @@ def decontaminate(
 def _find(docs: DataFrame, benchmark: DataFrame, text: str, window: int, one_in: int, unit: _Unit) -> DataFrame:
     spark, name, fresh = docs.sparkSession, unused_name(docs, "found"), unused_name(docs, "fresh")
     found, searched, block = F.col(name), docs, None
-    for items in _blocks(benchmark):
+    for folder in _store_blocks(benchmark, window):
         if block is not None:
             searched = pin_columnar(searched)
-            block.destroy()
+            block.release()
         so_far = F.col(fresh) if block is None else _together(found, F.col(fresh))
-        block = spark.sparkContext.broadcast(_Windows.of(items, window))
+        block = _Block(spark, folder)
         search = batch_function(spark, partial(_search_shard, block, unit), _FOUND)
         searched = searched.withColumn(fresh, search(whole_text(text))).withColumn(name, so_far).drop(fresh)
     return (
@@ -96,12 +105,24 @@ def _without(content: Column, passages: Column) -> Column:
     return F.array_join(pieces, "")
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
+def _store_blocks(benchmark: DataFrame, window: int) -> list[str]:
+    """Have one task per block write its windows to the shared folder, and return the blocks' folders."""
+    spark = benchmark.sparkSession
+    prepare(spark)
     items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text"))
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_blocks = math.ceil((n_bytes or 1) / BLOCK_BYTES)
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).distinct().toArrow()
+
+    def build(key: tuple, own: pa.Table) -> pa.Table:
+        lists = [as_lists(values, np.array([0, len(values)])) for values in _Windows.of(own, window).arrays()]
+        return pa.table([[key[0].as_py()], *lists], names=_BLOCK.names).cast(_BLOCK)
+
+    # An item without words hits nothing, and gives even an empty benchmark a block.
+    items = items.union(spark.range(1).select(F.lit(None), F.lit("")))
+    blocks = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))).distinct()
+    folder = fresh_folder(spark, "windows")
+    blocks.groupBy("block").applyInArrow(build, from_arrow_schema(_BLOCK)).write.partitionBy("block").parquet(folder)
+    return [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("block=")]
 
 
 def _together(earlier: Column, later: Column) -> Column:
@@ -141,9 +162,38 @@ class _Windows:
         windows = (array.astype(np.int32) for array in (lasts + 1, lengths[lasts], words.owners[lasts]))
         return cls(items["item_id"].to_pylist(), words.vocabulary, words.codes, *windows)
 
+    def arrays(self) -> list[pa.Array | np.ndarray]:
+        return [pa.array(self.item_ids, pa.string()), self.vocabulary, self.codes, self.ends, self.lengths, self.owners]
+
+
+class _Block:
+    """A stored block, which each task reads itself. It is broadcast only from a store that PyArrow cannot open."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.uri = self.relayed = None
+        try:
+            self.uri = folder_uri(spark, folder)
+            FileSystem.from_uri(self.uri)
+        except (OSError, ValueError):
+            self.relayed = spark.sparkContext.broadcast(spark.read.parquet(folder).toArrow())
+
+    @cached_property
+    def windows(self) -> _Windows:
+        if self.relayed is None:
+            file_system, path = FileSystem.from_uri(self.uri)
+            row = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
+        else:
+            row = self.relayed.value
+        item_ids, vocabulary, *numbers = (row[name][0].values for name in _BLOCK.names[1:])
+        return _Windows(item_ids.to_pylist(), vocabulary.cast(pa.large_binary()), *(own.to_numpy() for own in numbers))
+
+    def release(self) -> None:
+        if self.relayed is not None:
+            self.relayed.destroy()
+
 
-def _search_shard(block: Broadcast, unit: _Unit, texts: pa.Array) -> pa.Array:
-    windows, words, n_docs = block.value, Words.of(texts), len(texts)
+def _search_shard(block: _Block, unit: _Unit, texts: pa.Array) -> pa.Array:
+    windows, words, n_docs = block.windows, Words.of(texts), len(texts)
     # Each document ends with a symbol of its own, so that no occurrence spans two.
     index = FmIndex(np.insert(words.codes + n_docs, words.bounds[1:], np.arange(n_docs)))
     symbol_of = pc.add(pc.index_in(windows.vocabulary, words.vocabulary), n_docs).fill_null(-1).to_numpy()

@@ -66,6 +66,23 @@ def test_hits_are_those_of_a_sliding_window_however_the_benchmark_is_cut(spark,
     assert in_any_order(rows) == in_any_order(by_sliding(ROWS, BENCHMARK))
 
 
+def hits(spark):
+    found = find_passages(table(spark, ROWS), table(spark, BENCHMARK, ITEMS))
+    return in_any_order(map(tuple, found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()))
+
+
+def test_only_tasks_read_and_split_the_benchmark(spark, monkeypatch):
+    # Tasks are processes of their own, which keep both methods.
+    monkeypatch.setattr(decontamination.Words, "of", None)
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", None)
+    assert hits(spark) == in_any_order(by_sliding(ROWS, BENCHMARK))
+
+
+def test_the_shared_folder_may_be_one_that_only_spark_can_open(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "folder_uri", lambda spark, folder: "viewfs://store/shared")
+    assert hits(spark) == in_any_order(by_sliding(ROWS, BENCHMARK))
+
+
 def test_contaminated_documents_go_and_others_lose_their_passages(spark):
     kept = rows_of(decontaminate(with_clashing_columns(table(spark, ROWS)), table(spark, BENCHMARK, ITEMS)))
     cut = {24: "é " * 38 + "() y", 26: f"{LONG_TEXT} ."}
