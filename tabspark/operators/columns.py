@@ -37,6 +37,15 @@ def drop_columns(df: DataFrame, columns: Collection[str], ignore_absent: bool =
     return select_columns(df, [name for name in df.columns if name not in columns])
 
 
+def unused_name(df: DataFrame, stem: str, *others: DataFrame) -> str:
+    """A name for a working column that no column of these tables has."""
+    taken = {name.lower() for table in (df, *others) for name in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Turn every NaN into null."""
     return df.selectExpr(*(f"{value_or_null(field)} AS {sql.quote(field.name)}" for field in df.schema))

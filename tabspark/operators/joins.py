@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, NumericType, StringType, StructField
 
 from tabspark.functions.sql import quote
+from tabspark.operators.columns import unused_name
 from tabspark.storage import pin
 
 # A lookup table is broadcast only if it measures at most this.
@@ -40,25 +41,26 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataF
     A row's salt is a hash of its content, so a task that is run again sends it to the same place. Keep the
     row's id among its columns, or else equal rows stay together.
     """
+    hash_name, salts_name, salt_name = (unused_name(rows, stem, table) for stem in ("key_hash", "salts", "salt"))
     key_hash = F.xxhash64(*map(quote, on))
     hot = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key_hash")
+        rows.groupBy(key_hash.alias(hash_name))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(salts_name))
+        .where(F.col(salts_name) > 1)
+        .orderBy(F.desc(salts_name), hash_name)
         .limit(HOT_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.coalesce(salts_name, F.lit(1))
 
     def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-        counted = df.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
-        return counted.withColumn("_salt", salt).drop("_key_hash", "_salts")
+        counted = df.withColumn(hash_name, key_hash).join(hot, hash_name, "left")
+        return counted.withColumn(salt_name, salt).drop(hash_name, salts_name)
 
     content = F.xxhash64(*(quote(f.name) for f in rows.schema if not isinstance(f.dataType, MapType)))
     same_key_types = table.withColumns({name: F.col(quote(name)).cast(rows.schema[name].dataType) for name in on})
     spread = with_salt(rows, F.pmod(content, salts))
     repeated = with_salt(same_key_types, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return spread.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+    return spread.join(repeated.hint("merge"), [*on, salt_name], "left").drop(salt_name)
 
 
 def fits_a_broadcast(df: DataFrame) -> bool:

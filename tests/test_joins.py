@@ -27,6 +27,14 @@ def test_a_salted_lookup_is_a_left_join_that_spreads_its_hot_key(spark, nothing_
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_both_plans_of_a_lookup_keep_columns_that_are_named_like_its_own(spark):
+    rows = rows_with(spark, "7").selectExpr("*", "'a' AS _salt", "'b' AS _KEY_HASH", "'c' AS _salt_")
+    table = spark.range(90).selectExpr("int(id) AS k", "-id AS _salts")
+    broadcast, salted = joins.lookup(rows, table, ["k"]), joins.salted_lookup(rows, table, ["k"])
+    assert salted.columns == broadcast.columns == ["k", "id", "_salt", "_KEY_HASH", "_salt_", "_salts"]
+    assert_same_rows(rows_of(salted), rows_of(broadcast))
+
+
 def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     rows = rows_with(spark, "7")
