@@ -1,15 +1,17 @@
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabspark.operators import neighbours
+from tabspark.operators import joins, neighbours
 from tabspark.operators.kd_tree import KdTree
-from tabspark.operators.neighbours import Search, nearest_neighbours
+from tabspark.operators.neighbours import DonorIndex, Search, nearest_neighbours
 from tabspark.plans import passenger_features
 from tabspark.plans.inputs_sql import ALL_PASSENGERS
 from tests import brute_force
-from tests.helpers import assert_same_rows, feature_table, rows_of, run_sql
+from tests.helpers import assert_same_rows, feature_table, plan_of, rows_of, run_sql
 
 
 def lumpy_points(draw, n, gap_share):
@@ -48,6 +50,44 @@ def test_the_join_is_exact_however_cells_are_tiled(spark, monkeypatch, n_donors,
     assert_same_rows(found, expected)
 
 
+def test_beyond_the_broadcast_sample_cells_are_cut_again_at_a_cost_in_proportion_to_the_rows(spark, monkeypatch):
+    shuffled = []
+
+    def counting(rows, table, on):
+        shuffled[-1] += rows.count()
+        return joins.lookup(rows, table, on)
+
+    monkeypatch.setattr(neighbours, "SAMPLE_BYTES", 100)
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 1000)
+    monkeypatch.setattr(neighbours, "lookup", counting)
+    for n in (4000, 32_000):
+        draw = np.random.default_rng(n)
+        donors, queries = draw.random((n, 2)), draw.random((n, 2))
+        donor_table = feature_table(spark, donors, np.zeros(n)).toDF("id", "point", "value")
+        shuffled.append(0)
+        found = nearest_neighbours(feature_table(spark, queries).toDF("id", "point"), donor_table, Search(2), n, n)
+        found = dict(rows_of(found.drop("mean")))
+        assert len(found) == n
+        assert all(found[no] == list(brute_force.nearest(queries[no], donors, np.arange(n), 5)) for no in range(200))
+    assert 2 * 4000 < shuffled[0] < shuffled[1] < 1.15 * 8 * shuffled[0]
+
+
+@pytest.mark.parametrize("tile_rows", [400_000, 500, 150], ids=["in place", "busy cells", "crowded cells"])
+def test_an_index_is_searched_together_with_further_donors(spark, monkeypatch, tile_rows):
+    draw = np.random.default_rng(6)
+    donors, queries, ids = lumpy_points(draw, 3000, 0), lumpy_points(draw, 1500, 0), np.arange(3000)
+    donor_table = feature_table(spark, donors, np.zeros(3000)).toDF("id", "point", "value").checkpoint()
+    query_table = feature_table(spark, queries).toDF("id", "point").checkpoint()
+    index = DonorIndex.build(donor_table.where("id >= 600"), Search(3), 2400)
+    monkeypatch.setattr(neighbours, "TILE_ROWS", tile_rows)
+    with index.opened() as opened:
+        found = nearest_neighbours(query_table, donor_table.where("id < 600"), Search(3), 1500, 600, opened)
+        above_index = re.search(r"\n( +)\+- FlatMapCoGroups.*?\n\1   \+- (.*?)InMemoryTableScan", plan_of(found), re.S)
+        assert tile_rows < 400_000 or "Exchange" not in above_index[2]
+        expected = [(no, list(brute_force.nearest(at, donors, ids, 5))) for no, at in enumerate(queries)]
+        assert sorted(rows_of(found.drop("mean"))) == expected
+
+
 @pytest.mark.parametrize("n_cells", [8, 128])
 def test_few_queries_leave_home_however_many_cells_there_are(n_cells):
     draw = np.random.default_rng(3)
