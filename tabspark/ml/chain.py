@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
 
 from tabspark.ml.stage import Option, Stage
 from tabspark.operators.checks import require_row_count
+from tabspark.session import concurrently
+
+
+def fit_each(estimator: Estimator, tables: Sequence[DataFrame]) -> list[Transformer]:
+    """One model per table: by the estimator's ``fit_together``, if it can share work, or else side by side."""
+    if hasattr(estimator, "fit_together"):
+        return estimator.fit_together(tables)
+    return concurrently(tables[0].sparkSession, estimator.fit, tables)
 
 
 class Chain(Stage, Estimator):
@@ -16,13 +26,22 @@ class Chain(Stage, Estimator):
     check_rows = Option("count the rows after every step, and fail if their number changed", False)
 
     def _fit(self, df: DataFrame) -> ChainModel:
-        expected = df.count() if self.options.check_rows else None
-        fitted: dict[str, Transformer] = {}
-        for name, step in self.options.steps.items():
-            fitted[name] = step.fit(df) if isinstance(step, Estimator) else step
-            if expected is not None or len(fitted) < len(self.options.steps):
-                df = _apply(name, fitted[name], df, expected)
-        return ChainModel(steps=fitted, check_rows=self.options.check_rows)
+        return self.fit_together([df])[0]
+
+    def fit_together(self, tables: Sequence[DataFrame]) -> list[ChainModel]:
+        """One model per table, fitted step by step, so that each step sees all the tables at once."""
+        options, spark = self.options, tables[0].sparkSession
+        expected = [df.count() if options.check_rows else None for df in tables]
+        fitted: dict[str, list[Transformer]] = {}
+        for name, step in options.steps.items():
+            fitted[name] = fit_each(step, tables) if isinstance(step, Estimator) else [step] * len(tables)
+            if options.check_rows or len(fitted) < len(options.steps):
+                work = [(name, *each) for each in zip(fitted[name], tables, expected)]
+                tables = concurrently(spark, lambda arguments: _apply(*arguments), work)
+        return [
+            ChainModel(steps={name: models[no] for name, models in fitted.items()}, check_rows=options.check_rows)
+            for no in range(len(tables))
+        ]
 
 
 class ChainModel(Stage, Model):
@@ -34,11 +53,16 @@ class ChainModel(Stage, Model):
     def __getitem__(self, name: str) -> Transformer:
         return self.options.steps[name]
 
+    @property
+    def assembler(self) -> Transformer | None:
+        """The last step, here or in a chain within, that names features."""
+        steps = (step.assembler if isinstance(step, ChainModel) else step for step in self.options.steps.values())
+        return next((step for step in reversed(list(steps)) if hasattr(type(step), "feature_names")), None)
+
     @property
     def feature_names(self) -> list[str]:
-        """The names of the features in order, from the last step that gives any."""
-        named = (getattr(step, "feature_names", None) for step in reversed(self.options.steps.values()))
-        return next(filter(None, named), [])
+        """The names of the features in order, as that step gives them."""
+        return [] if self.assembler is None else self.assembler.feature_names
 
     def _transform(self, df: DataFrame) -> DataFrame:
         expected = df.count() if self.options.check_rows else None

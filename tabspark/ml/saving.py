@@ -11,20 +11,22 @@ from typing import Any
 import numpy as np
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tabspark import storage
+from tabspark.session import concurrently
 
 VALUES_FILE = "values.json"
 
 
 def save_value(spark: SparkSession, folder: str, whole: Any) -> None:
     """Save a value of any nesting in a new folder."""
-    parts = (f"part{number}" for number in itertools.count())
+    parts, tables = (f"part{number}" for number in itertools.count()), {}
 
     def encode(value: Any) -> Any:
         if isinstance(value, DataFrame):
-            value.write.parquet(f"{folder}/{(part := next(parts))}")
-            return {"table": part}
+            tables[part := next(parts)] = value
+            return {"table": part, "schema": value.schema.jsonValue()}
         if isinstance(value, MLWritable):
             value.save(f"{folder}/{(part := next(parts))}")
             return {"stage": _class_path(value), "folder": part}
@@ -41,7 +43,9 @@ def save_value(spark: SparkSession, folder: str, whole: Any) -> None:
 
     if storage.exists(spark, folder):
         raise FileExistsError(f"{folder} already exists")
-    storage.write_bytes(spark, f"{folder}/{VALUES_FILE}", json.dumps(encode(whole)).encode())
+    values = json.dumps(encode(whole)).encode()
+    concurrently(spark, lambda part: tables[part].write.parquet(f"{folder}/{part}"), tables)
+    storage.write_bytes(spark, f"{folder}/{VALUES_FILE}", values)
 
 
 def load_value(spark: SparkSession, folder: str) -> Any:
@@ -49,6 +53,8 @@ def load_value(spark: SparkSession, folder: str) -> Any:
 
     def decode(value: Any) -> Any:
         match value:
+            case {"table": part, "schema": schema}:
+                return spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{part}")
             case {"table": part}:
                 return spark.read.parquet(f"{folder}/{part}")
             case {"stage": class_path, "folder": part}:

@@ -1,7 +1,7 @@
-"""Training rows in the form that tree learners work on: binned, with equal rows counted instead of repeated.
+"""Training rows in the form that tree learners work on, with equal rows counted instead of repeated.
 
-A tree only ever asks which bin a value lies in. Rows that agree in all bins and in their label are therefore
-merged before training starts. With a few dozen features the number of such rows soon stops growing with the
+A boosted tree usually only asks which bin a value lies in. Rows that agree in all bins and in their label are
+therefore merged before training starts. With a few dozen features the number of such rows soon stops growing with the
 table, and a heap of copies costs no more than one.
 """
 
@@ -11,12 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions import sql
-from tabspark.functions.matrices import to_lists, to_matrix
+from tabspark.functions.matrices import to_matrix
 from tabspark.functions.missing import is_finite
 from tabspark.ml import FEATURES, PREDICTION, PROBABILITY
 from tabspark.operators.checks import DataError
@@ -33,6 +32,43 @@ def or_constant(features: str) -> Column:
     return F.expr(f"if(array_size({features}) = 0, array(0D), {features})").alias(features)
 
 
+def labelled_rows(df: DataFrame, label: str) -> DataFrame:
+    """``label`` and ``features`` of the rows whose label is finite."""
+    return df.select(F.col(label).cast("double").alias("label"), or_constant(FEATURES)).where(is_finite("label"))
+
+
+@dataclass(frozen=True)
+class LabelSummary:
+    """The number and the width of ``labelled_rows``, and the range and the mean of their labels."""
+
+    n_rows: int
+    width: int
+    lowest: float
+    highest: float
+    mean: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, label: str, binary: bool, copies: str = "1") -> LabelSummary:
+        """Summarise in one scan, and refuse rows that nothing can be learned from."""
+        *summary, all_binary, shortest = rows.selectExpr(
+            "count(*)",
+            f"max(array_size({FEATURES}))",
+            "min(label)",
+            "max(label)",
+            f"sum({copies} * label) / sum({copies})",
+            "bool_and(label IN (0, 1))",
+            f"min(coalesce(array_size({FEATURES}), 0))",
+        ).first()
+        summary = cls(*summary)
+        if not summary.n_rows:
+            raise DataError(f"no row has a {label} to learn from")
+        if binary and not all_binary:
+            raise DataError(f"{label} must be 0 or 1")
+        if shortest != summary.width:
+            raise DataError("feature lists must be equally long")
+        return summary
+
+
 def _capped_weight(counts: DataFrame, width: int, max_bins: int) -> Column:
     """Each value's count ``n``, but at most one bin's worth, scaled so that it stays a whole number."""
     ranked = counts.selectExpr("feature", "n", "row_number() OVER (PARTITION BY feature ORDER BY n DESC) AS place")
@@ -107,54 +143,53 @@ class Bins:
         content = np.frombuffer(rows.buffers()[1], np.uint8, len(rows) * self.width, rows.offset * self.width)
         return content.reshape(len(rows), self.width)
 
-    def vector(self, bins: Column | str) -> Column:
-        """The result of ``of`` as a vector of bin numbers, for MLlib."""
+    def thresholds(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Cuts above bins as cuts in the features' own units. Nothing lies above the last bin."""
+        above = np.full((self.width, MOST_BINS + 1), np.inf)
+        for feature, edges in enumerate(self.edges):
+            above[feature, : len(edges)] = edges
+        return above[features, cuts]
+
+    def merge_rows(self, df: DataFrame, label: str) -> DataFrame:
+        """The distinct pairs of ``bins`` and finite ``label``, each with its number of ``copies``."""
+        rows = labelled_rows(df, label).select(self.of(FEATURES).alias("bins"), "label")
+        return rows.groupBy("bins", "label").agg(F.count("*").alias("copies"))
+
+
+@dataclass(frozen=True)
+class Unbinned:
+    """Stands in for ``Bins`` where trees may cut between any two values."""
 
-        def to_numbers(packed: pa.Array) -> pa.Array:
-            return to_lists(self.to_matrix(pa.chunked_array([packed])).astype(float))
+    width: int
 
-        return array_to_vector(F.arrow_udf(to_numbers, "array<double>")(bins))
+    def thresholds(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The cuts are in the features' own units already."""
+        return cuts
 
     def merge_rows(self, df: DataFrame, label: str) -> DataFrame:
-        """The distinct pairs of ``bins`` and finite ``label``, each with its number of ``copies``."""
-        rows = df.select(self.of(FEATURES).alias("bins"), F.col(label).cast("double").alias("label"))
-        return rows.where(is_finite("label")).groupBy("bins", "label").agg(F.count("*").alias("copies"))
+        """The distinct pairs of ``point`` and finite ``label``, each with its number of ``copies``."""
+        rows = labelled_rows(df, label).withColumnRenamed(FEATURES, "point")
+        return rows.groupBy("point", "label").agg(F.count("*").alias("copies"))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The result of ``Bins.merge_rows``, which has at most ``n_rows`` rows, and a summary of the labels."""
+    """The result of ``merge_rows``, its number of rows, and the mean of their labels."""
 
     rows: DataFrame
     n_rows: int
-    lowest_label: float
-    highest_label: float
     mean_label: float
-    bins: Bins
+    bins: Bins | Unbinned
 
     @classmethod
-    def of(cls, df: DataFrame, label: str, max_bins: int, binary: bool) -> TrainingSet:
-        """Learn the bins from the rows that have a finite label, and merge those rows."""
+    def of(cls, df: DataFrame, label: str, max_bins: int | None, binary: bool) -> TrainingSet:
+        """Learn the bins, if there are to be any, from the rows that have a finite label, and merge those rows."""
         ship_package(df.sparkSession)
-        labelled = df.select(F.col(label).cast("double").alias("label"), or_constant(FEATURES))
-        with cached(labelled.where(is_finite("label"))) as rows:
-            lowest, highest, mean, all_binary, shortest, longest = rows.selectExpr(
-                "min(label)",
-                "max(label)",
-                "avg(label)",
-                "bool_and(label IN (0, 1))",
-                f"min(coalesce(array_size({FEATURES}), 0))",
-                f"max(array_size({FEATURES}))",
-            ).first()
-            if mean is None:
-                raise DataError(f"no row has a {label} to learn from")
-            if binary and not all_binary:
-                raise DataError(f"{label} must be 0 or 1")
-            if shortest != longest:
-                raise DataError("feature lists must be equally long")
-            bins = Bins.learn(rows, longest, max_bins)
+        with cached(labelled_rows(df, label)) as rows:
+            summary = LabelSummary.of(rows, label, binary)
+            bins = Unbinned(summary.width) if max_bins is None else Bins.learn(rows, summary.width, max_bins)
             merged = pin(bins.merge_rows(rows, "label"))
-        return cls(merged, merged.count(), lowest, highest, mean, bins)
+        return cls(merged, merged.count(), summary.mean, bins)
 
 
 def with_prediction(df: DataFrame, score: Column, binary: bool) -> DataFrame:

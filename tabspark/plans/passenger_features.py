@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tabspark.functions.matrices import with_entry
 from tabspark.functions.missing import is_finite, is_missing
 from tabspark.ml import FEATURES
-from tabspark.ml.chain import Chain
+from tabspark.ml.chain import Chain, ChainModel
 from tabspark.ml.encoding import NUMERIC, ONE_HOT, ORDINAL, FeatureAssembler
 from tabspark.ml.imputation.custom import CustomImputer
 from tabspark.ml.imputation.iterated import IteratedNeighbourImputer, IteratedTreeImputer
@@ -25,9 +27,10 @@ from tabspark.operators.quantiles import median
 from tabspark.operators.splits import exact_holdout, sides
 from tabspark.plans.inputs import HOLDOUT_SHARE, PASSENGER_SPLIT_SEED, both_tables, is_training
 from tabspark.session import concurrently
+from tabspark.sources.csv_lines import latest_records
 from tabspark.sources.outputs import JobOutput, small_table
 from tabspark.sources.tables import PASSENGERS
-from tabspark.storage import pin, pin_with_ids, spread
+from tabspark.storage import latest_version, pin, pin_columnar, pin_with_ids, spread
 
 # The features, in order: numbers as they are, coded text, and then one indicator per title.
 NUMBERS = ("age", "pclass", "sib_sp", "parch", "fare")
@@ -48,6 +51,16 @@ def passenger_filling() -> RegressionImputer:
     return RegressionImputer(n_fillable=len(NUMBERS + CODED))
 
 
+def tree_filling() -> IteratedTreeImputer:
+    """Filling by 100 fully grown extra trees for each feature and round."""
+    return IteratedTreeImputer(n_fillable=len(NUMBERS + CODED))
+
+
+def neighbour_filling() -> IteratedNeighbourImputer:
+    """Filling from the five nearest training rows, round after round."""
+    return IteratedNeighbourImputer(key=PASSENGERS.key, n_fillable=len(NUMBERS + CODED))
+
+
 def report_unseen_codes(output: JobOutput, learned_from: DataFrame, others: DataFrame) -> None:
     """Write ``unseen_values``: the sexes and ports among ``others`` that training never saw."""
     unseen = unseen_values(learned_from, others, CODED, PASSENGERS.key).where("category IS NOT NULL")
@@ -84,35 +97,30 @@ def _with_original(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn(ORIGINAL, F.col(FEATURES))
 
 
-def _checked_fills(output: JobOutput, encoded: DataFrame, filled: DataFrame, changes: list[float]) -> DataFrame:
-    filled = pin(filled)
+def _checked_fills(spark: SparkSession, data_dir: str, imputer: Estimator, output: JobOutput) -> DataFrame:
+    encoded = _encoded_passengers(spark, data_dir)
+    model = imputer.fit(encoded.where(is_training()))
+    filled = pin(model.transform(_with_original(encoded)))
     require_only_gaps_changed(encoded, filled, _ROW_KEY)
-    output.report(rounds_run=len(changes), largest_changes=changes)
+    output.report(rounds_run=len(model.options.changes), largest_changes=model.options.changes)
     return filled.select(*_ROW_KEY, *_leading_features(), "n_gaps")
 
 
 def passenger_iterative_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill all passengers' gaps by regressing each feature on the others, round after round."""
-    encoded = _encoded_passengers(spark, data_dir)
-    model = passenger_filling().fit(encoded.where(is_training()))
     output = JobOutput(spark, "passenger_iterative_impute", output_dir)
-    return _checked_fills(output, encoded, model.transform(_with_original(encoded)), model.options.changes)
+    return _checked_fills(spark, data_dir, passenger_filling(), output)
 
 
 def passenger_tree_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill all passengers' gaps round after round, with random forests as the predictors."""
-    encoded = _encoded_passengers(spark, data_dir)
-    model = IteratedTreeImputer(key=PASSENGERS.key).fit(encoded.where(is_training()))
-    output = JobOutput(spark, "passenger_tree_impute", output_dir)
-    return _checked_fills(output, encoded, *model.fill(_with_original(encoded)))
+    """Fill all passengers' gaps round after round, with extra trees as the predictors."""
+    return _checked_fills(spark, data_dir, tree_filling(), JobOutput(spark, "passenger_tree_impute", output_dir))
 
 
 def passenger_iterative_knn_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill all passengers' gaps round after round, from the five nearest training rows."""
-    encoded = _encoded_passengers(spark, data_dir)
-    model = IteratedNeighbourImputer(key=PASSENGERS.key).fit(encoded.where(is_training()))
     output = JobOutput(spark, "passenger_iterative_knn_impute", output_dir)
-    return _checked_fills(output, encoded, *model.fill(_with_original(encoded)))
+    return _checked_fills(spark, data_dir, neighbour_filling(), output)
 
 
 def passenger_custom_impute(
@@ -141,11 +149,66 @@ def passenger_custom_impute(
         rows = filled.withColumns({name: F.col(FEATURES), FEATURES: F.col(ORIGINAL)})
     output.report(largest_changes={name: model.options.changes for name, model in models.items()})
 
+    return _one_row_per_gap(rows, _ROW_KEY, list(regressors))
+
+
+def _one_row_per_gap(rows: DataFrame, key: Sequence[str], filled_lists: Sequence[str]) -> DataFrame:
     names = F.lit([*NUMBERS, *(f"{name}_code" for name in CODED)]).alias("feature")
-    entries = rows.select(*_ROW_KEY, F.inline(F.arrays_zip(names, ORIGINAL, *regressors)))
+    entries = rows.select(*key, F.inline(F.arrays_zip(names, ORIGINAL, *filled_lists)))
     return entries.where(is_gap(F.col(ORIGINAL))).drop(ORIGINAL)
 
 
+def _delivered_passengers(spark: SparkSession, data_dir: str, output: JobOutput) -> DataFrame:
+    latest = latest_records(output.ingest(PASSENGERS.lines(spark, data_dir), PASSENGERS), PASSENGERS)
+    return pin_columnar(latest.select(PASSENGERS.key, *MODEL_INPUTS))
+
+
+def _fill_from_saved(passengers: DataFrame, imputer_path: str, output: JobOutput, name: str) -> DataFrame:
+    """The passengers' filled and original feature lists. They are checked, and written as the table ``name``."""
+    unit = ChainModel.load(imputer_path)
+    encoded = pin(_with_original(unit["encoding"].transform(passengers).select(PASSENGERS.key, FEATURES)))
+    filled = pin(unit["filling"].transform(encoded))
+    require_only_gaps_changed(encoded, filled, [PASSENGERS.key])
+    output.table(name, filled.select(PASSENGERS.key, *_leading_features()))
+    return filled
+
+
+def fill_with_saved_imputer(
+    spark: SparkSession, data_dir: str, imputer_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill each delivered passenger's latest record with a saved imputer, and write them as ``filled``.
+
+    ``imputer_dir`` is one saved version, or the folder of them for the latest. Nothing is learned, and no training
+    table is read. Damaged lines go to ``quarantine``.
+    """
+    output = JobOutput(spark, "fill_with_saved_imputer", output_dir)
+    path = latest_version(spark, str(imputer_dir)) or str(imputer_dir)
+    filled = _fill_from_saved(_delivered_passengers(spark, data_dir, output), path, output, "filled")
+    return filled.select(PASSENGERS.key, *_leading_features())
+
+
+def passenger_saved_imputers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit and save the tree and the neighbour imputer, and list the delivered passengers' gaps with both fills.
+
+    Each is saved with its encoding, as ``trees_imputer`` and ``neighbours_imputer``, for ``fill_with_saved_imputer``.
+    The fills come from those saved copies, and the filled tables are written as ``by_trees`` and ``by_neighbours``.
+    """
+    key, output = PASSENGERS.key, JobOutput(spark, "passenger_saved_imputers", output_dir)
+    train = spread(PASSENGERS.train(spark, data_dir).select(key, *MODEL_INPUTS))
+    delivered = _delivered_passengers(spark, data_dir, output)
+    imputers, findings = {"trees": tree_filling(), "neighbours": neighbour_filling()}, {}
+
+    def fit_save_and_fill(name: str) -> DataFrame:
+        unit = Chain(steps={"encoding": passenger_encoding(), "filling": imputers[name]}).fit(train)
+        path = output.save_model(f"{name}_imputer", unit)
+        findings[name] = {"imputer": path, "largest_changes": unit["filling"].options.changes}
+        return _fill_from_saved(delivered, path, output, f"by_{name}").withColumnRenamed(FEATURES, f"by_{name}")
+
+    by_trees, by_neighbours = concurrently(spark, fit_save_and_fill, imputers)
+    output.report(**findings)
+    return _one_row_per_gap(by_trees.join(by_neighbours.drop(ORIGINAL), key), [key], ["by_trees", "by_neighbours"])
+
+
 def passenger_knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each gap of the test passengers with the mean of the exact five nearest training rows that have it."""
     encoded = _encoded_passengers(spark, data_dir)
@@ -187,8 +250,8 @@ def imputer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     imputers: dict[str, Estimator | None] = {
         "median": None,
         "regression": passenger_filling(),
-        "trees": IteratedTreeImputer(key=key),
-        "iterated_neighbours": IteratedNeighbourImputer(key=key),
+        "trees": tree_filling(),
+        "iterated_neighbours": neighbour_filling(),
         "neighbours": NeighbourImputer(key=key),
     }
 

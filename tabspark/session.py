@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile longer methods, which generated code for wide tables would otherwise have.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Training repeats the same few plans, which together have more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every Column costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -69,7 +71,8 @@ def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
 ) -> list[Result]:
     """Run ``work`` on every item from its own thread, so that their Spark jobs share the cluster."""
-    return list(as_they_finish(spark, work, items, at_once))
+    items = list(items)
+    return list(map(work, items) if len(items) == 1 else as_they_finish(spark, work, items, at_once))
 
 
 def as_they_finish(

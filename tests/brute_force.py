@@ -74,6 +74,24 @@ def tree_fit(features, residual, curvature, depth, min_split=2, min_leaf=1):
     return values
 
 
+def greedy_nodes(features, labels, max_depth, min_split, min_leaf, number=1, depth=0):
+    """The number, depth, rows, mean, feature and threshold of each node of the tree that tries every cut."""
+    cuts = []
+    if len(labels) >= min_split and labels.min() < labels.max() and depth != max_depth:
+        for feature, column in enumerate(features.T):
+            values = np.unique(column)
+            for threshold in (values[:-1] + values[1:]) / 2:
+                sides = labels[column <= threshold], labels[column > threshold]
+                if min(map(len, sides)) >= min_leaf:
+                    cuts.append((sum(len(side) * side.var() for side in sides), feature, float(threshold)))
+    bar = min(cuts, default=[0])[0] + 1e-9 * len(labels) * labels.var()
+    feature, threshold = next((cut[1:] for cut in cuts if cut[0] < bar), (None, None))
+    yield number, depth, len(labels), float(labels.mean()), feature, threshold
+    for child in () if feature is None else (0, 1):
+        own, limits = (features[:, feature] > threshold) == child, (max_depth, min_split, min_leaf)
+        yield from greedy_nodes(features[own], labels[own], *limits, 2 * number + child, depth + 1)
+
+
 def boosted_fit(features, labels, n_rounds, rate, depth, binary):
     """The fitted values, or probabilities, of textbook gradient boosting."""
 

@@ -1,18 +1,22 @@
+import shutil
 from functools import partial
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabspark.ml.imputation import regression
+from tabspark.ml.imputation import iterated, regression
 from tabspark.ml.imputation.iterated import IteratedNeighbourImputer, IteratedTreeImputer
 from tabspark.ml.imputation.neighbours import NeighbourImputer
 from tabspark.ml.imputation.regression import RegressionImputer, RegressionImputerModel
 from tabspark.ml.imputation.summary import ORIGINAL, require_only_gaps_changed
 from tabspark.operators.checks import DataError
-from tabspark.plans import passenger_features
+from tabspark.operators.neighbours import DonorIndex
+from tabspark.plans import inputs_sql, passenger_features
 from tabspark.plans.passenger_features_sql import PASSENGER_FEATURE_MATRIX
 from tabspark.sources.outputs import read_report
+from tabspark.sources.tables import PASSENGERS
 from tests import brute_force
 from tests.helpers import column_by_id, feature_table, rows_of, run_sql
 
@@ -64,37 +68,52 @@ def test_regression_copes_with_empty_constant_and_infinite_features(spark):
     assert filled[:, 2] == pytest.approx(7)
 
 
-def test_iterated_neighbour_fills_match_a_full_scan(spark, gappy):
+def saved_and_loaded(model, folder):
+    model.save(str(folder / "imputer"))
+    return type(model).load(str(folder / "imputer"))
+
+
+def forbid_learning(monkeypatch):
+    for owner, name in ((iterated, "grow"), (iterated._Iterated, "_rounds"), (DonorIndex, "build")):
+        monkeypatch.setattr(owner, name, mock.Mock(side_effect=AssertionError(f"{name} was called while filling")))
+
+
+def test_saved_neighbour_rounds_fill_as_a_full_scan_does(spark, gappy, tmp_path, monkeypatch):
     def mean_of_nearest(inputs, outputs, wanted):
         return [outputs[brute_force.nearest(row, inputs, np.arange(len(inputs)), 5)].mean() for row in wanted]
 
     model, table = fit(spark, IteratedNeighbourImputer(key="id", max_rounds=2), gappy)
-    filled = model.fill(table)
     expected, changes = brute_force.chained_fill(gappy, N_TRAIN, mean_of_nearest, 2, 0.01)
-    assert filled.changes == pytest.approx(changes)
-    assert column_by_id(filled.rows, "features") == pytest.approx(expected)
+    forbid_learning(monkeypatch)
+    assert model.options.changes == pytest.approx(changes)
+    assert column_by_id(saved_and_loaded(model, tmp_path).transform(table), "features") == pytest.approx(expected)
 
 
-def test_tree_fills_recover_hidden_values_within_the_training_range(spark, truth, gappy):
-    model, table = fit(spark, IteratedTreeImputer(key="id", max_rounds=2), gappy)
+def test_saved_trees_recover_hidden_values_within_the_training_range(spark, truth, gappy, tmp_path, monkeypatch):
+    model, table = fit(spark, IteratedTreeImputer(max_rounds=2, n_fillable=3), gappy)
+    forbid_learning(monkeypatch)
+    model = saved_and_loaded(model, tmp_path)
     filled, gaps = column_by_id(model.transform(table), "features"), np.isnan(gappy)
     assert (filled == gappy)[~gaps].all()
     within = (filled >= np.nanmin(gappy[:N_TRAIN], axis=0)) & (filled <= np.nanmax(gappy[:N_TRAIN], axis=0))
     assert within[gaps].all()
     assert np.abs(filled - truth)[gaps].mean() < 0.4 * np.abs(truth - truth.mean(axis=0))[gaps].mean()
+    assert (column_by_id(model.transform(table.where("id >= 390")), "features") == filled[390:]).all()
 
 
-def test_tree_fills_tell_apart_more_groups_than_ten_levels_can(spark):
-    # A split on an indicator sets one group aside, so sixteen groups need fifteen levels.
-    groups = np.column_stack([100.0 * np.arange(16), np.eye(16)])
-    training = feature_table(spark, np.repeat(groups, 40, axis=0))
-    model = IteratedTreeImputer(key="id", max_rounds=1, n_trees=8).fit(training)
-    lacking = feature_table(spark, np.column_stack([np.full(16, np.nan), np.eye(16)]))
-    capped = model.copy({model.max_depth: 10})
-    error, capped_error = (
-        np.abs(column_by_id(imputer.transform(lacking), "features") - groups).sum() for imputer in (model, capped)
-    )
-    assert error < capped_error
+def test_tree_fills_tell_apart_more_groups_than_thirty_levels_can(spark):
+    # A split on an indicator sets one group aside, so forty groups need thirty-nine levels.
+    groups = np.column_stack([100.0 * np.arange(40), np.eye(40)])
+    model = IteratedTreeImputer(n_trees=8, n_fillable=1).fit(feature_table(spark, np.repeat(groups, 40, axis=0)))
+    lacking = feature_table(spark, np.column_stack([np.full(40, np.nan), np.eye(40)]))
+    assert model.options.changes == [0]
+    assert column_by_id(model.transform(lacking), "features") == pytest.approx(groups)
+
+
+def test_a_step_waits_only_for_earlier_steps_that_fill_the_same_rows():
+    lacking_together = [{0, 3}, {1}, {3, 4}, {5}]
+    pairs = {(first, second) for gaps in lacking_together for first in gaps for second in gaps}
+    assert iterated._independent_steps([0, 1, 2, 3, 4, 5], pairs) == [[0, 1, 5], [3], [4]]
 
 
 def test_a_gap_takes_the_mean_of_its_nearest_donors(spark):
@@ -162,3 +181,23 @@ def test_every_imputer_recovers_ages_better_than_the_median(spark, tiny_dir, one
     errors = {row.imputer: row.age_rmse for row in passenger_features.imputer_comparison(spark, tiny_dir).collect()}
     assert errors.pop("median") > max(errors.values()) > 0
     assert len(errors) == 4
+
+
+def test_delivered_passengers_are_filled_from_the_saved_imputers_alone(spark, awkward_dir, one_round, tmp_path):
+    result = passenger_features.passenger_saved_imputers(spark, awkward_dir, tmp_path).toPandas()
+    numbers = (f"WHEN '{name}' THEN coalesce(isnan({name}), true)" for name in passenger_features.NUMBERS)
+    codes = (
+        f"WHEN '{name}_code' THEN NOT EXISTS (FROM passengers_train t WHERE t.{name} = latest.{name})"
+        for name in passenger_features.CODED
+    )
+    names = [*passenger_features.NUMBERS, "sex_code", "embarked_code"]
+    gaps = f"""
+        SELECT passenger_id, feature FROM (SELECT *, unnest({names}) AS feature
+        FROM {inputs_sql.latest_records(PASSENGERS)}) latest WHERE CASE feature {" ".join([*numbers, *codes])} END"""
+    assert sorted(zip(result["passenger_id"], result["feature"])) == sorted(rows_of(run_sql(awkward_dir, gaps)))
+    assert np.isfinite(result[["by_trees", "by_neighbours"]]).all(axis=None)
+
+    shutil.copy(f"{awkward_dir}/passenger_csv_lines.parquet", tmp_path)
+    later = passenger_features.fill_with_saved_imputer(spark, str(tmp_path), tmp_path / "trees_imputer").toPandas()
+    both = result.merge(later.melt("passenger_id", var_name="feature"))
+    assert list(both["value"]) == list(result["by_trees"])

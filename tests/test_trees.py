@@ -1,17 +1,22 @@
-"""Boosting and forests against brute force, and against themselves under other layouts."""
+"""Boosting against brute force, and against itself under other layouts."""
+
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-from tabspark.ml.trees import boosting_passes, forest
+from tabspark.ml.chain import Chain
+from tabspark.ml.trees import boosting_passes
 from tabspark.ml.trees.boosting import BoostedClassifier, BoostedModel, BoostedRegressor
-from tabspark.ml.trees.boosting_passes import Ensemble, SquaredError, boost
-from tabspark.ml.trees.forest import ForestClassifier, ForestModel, ForestRegressor
+from tabspark.ml.trees.boosting_passes import Ensemble, Lesson, SquaredError, boost
+from tabspark.ml.trees.forest import ForestRegressor
 from tabspark.ml.trees.training_set import Bins, TrainingSet
+from tabspark.ml.tuning import cross_validate
 from tabspark.operators.checks import DataError
+from tabspark.operators.metrics import mean_squared_error
 from tests import brute_force
 from tests.helpers import column_by_id, feature_table
 
@@ -60,8 +65,6 @@ def test_frequent_values_leave_all_other_bins_to_the_rest(spark):
     bins = Bins.learn(rows, 2, max_bins=128)
     assert list(bins.counts) == [128, 128]
     assert np.bincount(bins.edges[0].searchsorted(rare)).max() == 3
-    model = ForestRegressor(label="y", n_trees=1, bootstrap=False).fit(rows)
-    assert np.abs(column_by_id(model.transform(rows), "prediction") - columns[0]).max() <= 5
 
 
 def test_boosting_is_the_textbook_algorithm(amounts, outcomes, many_small_blocks):
@@ -96,8 +99,8 @@ def test_boosting_stops_when_patience_runs_out(amounts):
 def test_boosting_survives_losing_every_cached_block(spark, amounts, many_small_blocks):
     training = TrainingSet.of(amounts, "y", 128, binary=False)
     calm, troubled = Ensemble(10, 0.2, 2), Ensemble(10, 0.2, 2)
-    list(boost(training, SquaredError, [calm]))
-    for _ in boost(training, SquaredError, [troubled]):
+    list(boost([Lesson(training, [calm])], SquaredError))
+    for _ in boost([Lesson(training, [troubled])], SquaredError):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
     assert troubled.fit_scores == calm.fit_scores
@@ -118,65 +121,36 @@ def test_labels_that_cannot_be_learned_are_refused(amounts):
         ForestRegressor(label="y").fit(amounts.selectExpr("features", "double('NaN') AS y"))
 
 
-def test_one_unsampled_tree_is_the_greedy_tree(amounts):
-    limits = {"max_depth": 6, "min_split": 12, "min_leaf": 6}
-    model = ForestRegressor(label="y", n_trees=1, bootstrap=False, max_bins=40, **limits).fit(amounts)
-    expected = brute_force.tree_fit(FEATURES, AMOUNTS, np.ones(len(AMOUNTS)), *limits.values())
-    assert column_by_id(model.transform(amounts), "prediction") == pytest.approx(expected, abs=1e-3)
-
-
-def test_a_forest_tells_hundreds_of_codes_apart(spark):
-    codes = np.repeat(np.arange(250.0), 2)
-    rows = feature_table(spark, codes[:, None], codes)
-    model = ForestRegressor(label="y", n_trees=1, bootstrap=False).fit(rows)
-    assert column_by_id(model.transform(rows), "prediction") == pytest.approx(codes)
-
-
-def test_a_forest_splits_on_indicators_that_one_row_in_very_many_has(spark):
-    features, labels = np.eye(200_000, 8), np.append(np.arange(1.0, 9) * 100, np.zeros(199_992))
-    model = ForestRegressor(label="y", n_trees=1, bootstrap=False).fit(feature_table(spark, features, labels))
-    assert column_by_id(model.transform(feature_table(spark, features[:9])), "prediction") == pytest.approx(labels[:9])
-
-
-def test_a_forest_is_the_same_however_its_rows_are_stored_and_after_saving(amounts, tmp_path):
-    learner = ForestRegressor(label="y", n_trees=4, max_features="sqrt", min_leaf=2)
-    fitted = learner.fit(amounts)
-    learner.fit(amounts.repartition(5)).save(str(tmp_path / "model"))
-    loaded = ForestModel.load(str(tmp_path / "model"))
-    first, second = (column_by_id(model.transform(amounts), "prediction") for model in (fitted, loaded))
-    assert (first == second).all()
-    assert loaded.importances == pytest.approx(fitted.importances)
-
-
-def test_groves_share_the_trees_and_every_tree_counts_alike(amounts):
-    model = ForestRegressor(label="y", n_trees=7, n_groves=3, max_depth=3).fit(amounts)
-    groves, edges = model.options.groves, model.options.bins.edges
-    assert [grove.getNumTrees for grove in groves] == [3, 2, 2]
-    binned = Vectors.dense([own.searchsorted(value) for own, value in zip(edges, FEATURES[1])])
-    by_tree = [tree.predict(binned) for grove in groves for tree in grove.trees]
-    assert len(set(by_tree)) == 7
-    assert column_by_id(model.transform(amounts), "prediction")[1] == pytest.approx(np.mean(by_tree))
-    assert model.importances.sum() == pytest.approx(1)
-
-
-def test_every_copy_of_a_row_is_an_example_and_a_heap_of_them_is_spread(amounts, monkeypatch):
-    monkeypatch.setattr(forest, "PARTITION_CELLS", 700)
-    monkeypatch.setattr(forest, "COPIES_TOGETHER", 7)
-    rows = forest.examples(TrainingSet.of(amounts, "y", 32, binary=False))
-    labels, partitions = rows.selectExpr("label", "spark_partition_id()").toArrow().columns
-    assert sorted(labels.to_pylist()) == sorted(AMOUNTS)
-    assert np.bincount(partitions).max() < len(AMOUNTS) / 4
-
-
-def test_a_forest_predicts_new_rows(spark, outcomes):
-    features, _, expected = make_rows(900, seed=1)
-    features[1, :2] = np.nan, np.inf
-    model = ForestClassifier(label="y").fit(outcomes)
-    scored = model.transform(feature_table(spark, features))
-    probability, prediction = column_by_id(scored, "probability"), column_by_id(scored, "prediction")
-    assert ((probability >= 0) & (probability <= 1) & (prediction == (probability > 0.5))).all()
-    assert (prediction == expected)[2::3].mean() > 0.8
-    assert model.importances.argmax() == 0
+def test_only_one_of_two_siblings_is_summed(amounts):
+    with mock.patch.object(boosting_passes, "_advance", wraps=boosting_passes._advance) as after_a_pass:
+        BoostedRegressor(label="y", n_rounds=1, max_depth=4).fit(amounts)
+    assert [call.args[2].shape[1] for call in after_a_pass.call_args_list] == [1, 1, 2, 4, 1]
+
+
+def test_all_folds_advance_in_the_jobs_of_the_longest_and_score_as_they_would_alone(amounts, many_small_blocks):
+    learner = BoostedRegressor(key="id", label="y", n_rounds=30, learning_rate=0.9, max_depth=2, patience=1)
+    rows, error = amounts.selectExpr("*", "int(id DIV 150) AS fold"), mean_squared_error("y", "prediction")
+    with mock.patch.object(RDD, "treeReduce", autospec=True, side_effect=RDD.treeReduce) as job:
+        together = cross_validate(Chain(steps={"model": learner}), rows, error=error)
+    alone = [learner.fit(rows.where(f"fold != {fold}")) for fold in range(4)]
+    n_trees = [len(model.options.trees) for model in alone]
+    assert job.call_count == 2 * max(n_trees) + 1 > 2 * min(n_trees) + 1
+    for score, model in zip(together, alone):
+        assert score.error == pytest.approx(model.transform(rows.where(f"fold = {score.fold}")).agg(error).first()[0])
+
+
+@pytest.mark.parametrize("binary", [False, True], ids=["squared error", "log loss"])
+def test_boosting_without_bins_cuts_between_any_two_of_thousands_of_values(spark, binary):
+    draw = np.random.default_rng(1)
+    features = np.column_stack([draw.normal(size=5000), draw.integers(0, 3, 5000)])
+    labels = np.sin(3 * features[:, 0]) + features[:, 1] / 2 + draw.normal(0, 0.5, 5000)
+    labels = (labels > 0.5).astype(float) if binary else labels
+    rows, learner = feature_table(spark, features, labels), BoostedClassifier if binary else BoostedRegressor
+    model = learner(label="y", n_rounds=2, learning_rate=0.5, max_depth=2, max_bins=None).fit(rows)
+    fitted = column_by_id(model.transform(rows), "probability" if binary else "prediction")
+    assert fitted == pytest.approx(brute_force.boosted_fit(features, labels, 2, 0.5, 2, binary))
+    scores = (fitted > 0.5) == labels if binary else (fitted - labels) ** 2
+    assert model.options.fit_scores[-1] == pytest.approx(scores.mean())
 
 
 def test_learners_work_in_the_stock_cross_validator(amounts):
