@@ -5,16 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions import sql
 from tabspark.ml import FEATURES
+from tabspark.ml.chain import ChainModel
 from tabspark.ml.stage import Option, Stage
+from tabspark.ml.vectors import ENTRIES, entries_of, shifted, size_of, sparse_vector
 
 
 class AsVector(Stage, Transformer):
@@ -59,52 +63,94 @@ class Branch:
     step: Estimator | Transformer | None = None
     output: str = FEATURES
 
-    def apply(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        """The rows after the fitted step, and the branch's features among them."""
+    @property
+    def assembler(self) -> Transformer | None:
+        """The part of the fitted step that may name its features."""
+        return self.step.assembler if isinstance(self.step, ChainModel) else self.step
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """The rows after the fitted step, with the branch's features in ``output``."""
         result = df if self.step is None else self.step.transform(df)
-        if self.output not in result.columns:
-            return result, F.expr(sql.array(map(sql.quote, self.columns), "DOUBLE"))
-        is_vector = isinstance(result.schema[self.output].dataType, VectorUDT)
-        return result, vector_to_array(self.output) if is_vector else F.col(self.output).cast("array<double>")
+        if self.output in result.columns:
+            return result
+        return result.withColumn(self.output, F.expr(sql.array(map(sql.quote, self.columns), "DOUBLE")))
+
+    def measure(self, rows: DataFrame) -> int:
+        """The number of the fitted branch's features."""
+        result = self.apply(rows.limit(1))
+        found = result.select(size_of(result, self.output)).first()
+        return found[0] if found else getattr(self.assembler, "width", len(self.columns))
+
+    def names(self, own_name: str, width: int) -> list[str]:
+        """The names that the step gives, or else those of the columns, or else numbered ones, whichever fit."""
+        names = getattr(self.assembler, "feature_names", None) or self.columns
+        return list(names) if len(names) == width else [f"{own_name}_{number}" for number in range(width)]
+
+    def name_table(self, spark: SparkSession, own_name: str, width: int) -> DataFrame:
+        """The same as rows of ``feature_no`` and ``name``, without listing those of a long vocabulary."""
+        if getattr(self.assembler, "width", None) == width:
+            return self.assembler.name_table(spark)
+        return spark.createDataFrame(enumerate(self.names(own_name, width)), "feature_no long, name string")
 
 
 class Branches(Stage, Estimator):
     """Builds ``features`` from branches, each fitted on its own columns only. Unlisted columns play no part."""
 
     branches = Option("the branches by name, in feature order")
+    sparse = Option("give a sparse vector for stock learners, not a list; no branch's vector is then expanded", False)
 
     def _fit(self, df: DataFrame) -> BranchesModel:
-        fitted, names = {}, []
+        fitted, widths = {}, {}
         for name, branch in self.options.branches.items():
             own = df.select(*map(sql.quote, branch.columns))
             fitted[name] = replace(branch, step=branch.step.fit(own)) if isinstance(branch.step, Estimator) else branch
-            names += _feature_names(name, fitted[name], own)
-        return BranchesModel(branches=fitted, names=names)
-
-
-def _feature_names(name: str, branch: Branch, rows: DataFrame) -> list[str]:
-    """The names that the step gives, or else those of the columns, or else numbered ones, whichever fit its width."""
-    names = getattr(branch.step, "feature_names", None) or branch.columns
-    result, features = branch.apply(rows.limit(1))
-    (width,) = result.select(F.size(features)).first() or (len(names),)
-    return list(names) if len(names) == width else [f"{name}_{number}" for number in range(width)]
+            widths[name] = fitted[name].measure(own)
+        return BranchesModel(branches=fitted, widths=widths, sparse=self.options.sparse)
 
 
 class BranchesModel(Stage, Model):
     """Adds ``features``. The branches work one after another on the same row, so nothing has to be joined."""
 
     branches = Option("the fitted branches by name, in feature order")
-    names = Option("the names of the features, in order")
+    widths = Option("the number of features by branch")
+    sparse = Option("give a sparse vector, not a list", False)
+
+    @property
+    def width(self) -> int:
+        """The number of entries."""
+        return sum(self.options.widths.values())
+
+    @property
+    def _first_places(self) -> dict[str, int]:
+        return dict(zip(self.options.widths, accumulate(self.options.widths.values(), initial=0)))
 
     @property
     def feature_names(self) -> list[str]:
         """The names of the entries, in order."""
-        return self.options.names
+        branches, widths = self.options.branches, self.options.widths
+        return [feature for name, branch in branches.items() for feature in branch.names(name, widths[name])]
+
+    def name_table(self, spark: SparkSession) -> DataFrame:
+        """The ``feature_no`` and the ``name`` of every entry, however many there are."""
+        options = self.options
+        tables = (
+            options.branches[name].name_table(spark, name, options.widths[name])
+            .selectExpr(f"feature_no + {first} AS feature_no", "name")
+            for name, first in self._first_places.items()
+        )
+        return reduce(DataFrame.union, tables)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        row, so_far = f"_row_{self.uid}", f"_features_{self.uid}"
-        rows = df.select(F.struct("*").alias(row), F.expr(sql.array([], "DOUBLE")).alias(so_far))
-        for branch in self.options.branches.values():
-            rows, features = branch.apply(rows.select(row, so_far, *(F.col(row)[c].alias(c) for c in branch.columns)))
-            rows = rows.select(row, F.concat(so_far, features).alias(so_far))
-        return rows.select(f"{row}.*", so_far).withColumn(FEATURES, F.col(so_far)).drop(so_far)
+        row, so_far, sparse = f"_row_{self.uid}", f"_features_{self.uid}", self.options.sparse
+        rows = df.select(F.struct("*").alias(row), F.array().cast(ENTRIES if sparse else "array<double>").alias(so_far))
+        for branch, first in zip(self.options.branches.values(), self._first_places.values()):
+            rows = branch.apply(rows.select(row, so_far, *(F.col(row)[c].alias(c) for c in branch.columns)))
+            own = shifted(entries_of(rows, branch.output), first) if sparse else _as_list(rows, branch.output)
+            rows = rows.select(row, F.concat(so_far, own).alias(so_far))
+        features = sparse_vector(self.width, F.col(so_far)) if sparse else F.col(so_far)
+        return rows.select(f"{row}.*", so_far).withColumn(FEATURES, features).drop(so_far)
+
+
+def _as_list(df: DataFrame, name: str) -> Column:
+    is_vector = isinstance(df.schema[name].dataType, VectorUDT)
+    return vector_to_array(name) if is_vector else F.col(name).cast("array<double>")

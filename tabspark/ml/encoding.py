@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import reduce
+from itertools import accumulate, groupby
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions import sql
@@ -15,6 +16,7 @@ from tabspark.functions.missing import value_or_null
 from tabspark.ml import FEATURES
 from tabspark.ml.imputation.simple import MEDIAN, STRATEGIES, learn_fill_values
 from tabspark.ml.stage import Option, Stage
+from tabspark.ml.vectors import ENTRIES, listed_entries, shifted, sparse_vector
 from tabspark.ml.vocabulary import UNSEEN, Vocabulary
 from tabspark.operators.checks import require_columns
 from tabspark.operators.columns import numeric_columns, text_columns
@@ -144,6 +146,7 @@ class FeatureAssembler(Stage, Estimator):
     layout = Option(f"each column's kind, in feature order: '{NUMERIC}', '{ORDINAL}' or '{ONE_HOT}'")
     strategy = Option(f"how to fill gaps, one of {STRATEGIES}; None leaves them as null", None)
     unseen_is_gap = Option("treat an unseen value of an ordinal column as missing, not as -1", False)
+    sparse = Option("give a sparse vector for stock learners, not a list; any number of indicators then fits", False)
 
     def _fit(self, df: DataFrame) -> FeatureModel:
         text = [name for name, kind in self.options.layout.items() if kind != NUMERIC]
@@ -161,6 +164,7 @@ class AutoFeatureAssembler(Stage, Estimator):
     threshold = Option("text columns with fewer distinct values than this become indicators", 10)
     strategy = Option(f"how to fill gaps, one of {STRATEGIES}", MEDIAN)
     codes_in_place = Option("keep ordinal columns in their places among the numeric ones", False)
+    sparse = Option("give a sparse vector for stock learners, not a list; any number of indicators then fits", False)
 
     def _fit(self, df: DataFrame) -> FeatureModel:
         options = self.options
@@ -174,11 +178,16 @@ class AutoFeatureAssembler(Stage, Estimator):
         }
         block = {NUMERIC: 0, ORDINAL: 0 if options.codes_in_place else 1, ONE_HOT: 2}
         layout = dict(sorted(kinds.items(), key=lambda entry: block[entry[1]]))
-        return _fit_features(df, vocabulary, layout, options.strategy, unseen_is_gap=False)
+        return _fit_features(df, vocabulary, layout, options.strategy, unseen_is_gap=False, sparse=options.sparse)
 
 
 def _fit_features(
-    df: DataFrame, vocabulary: Vocabulary, layout: dict[str, str], strategy: str | None, unseen_is_gap: bool
+    df: DataFrame,
+    vocabulary: Vocabulary,
+    layout: dict[str, str],
+    strategy: str | None,
+    unseen_is_gap: bool,
+    sparse: bool,
 ) -> FeatureModel:
     fills = {}
     if strategy is not None:
@@ -188,16 +197,46 @@ def _fit_features(
         coded = vocabulary.with_codes(df, {name: name for name in gappy})
         fills = learn_fill_values(coded, numeric + gappy, strategy)
         layout = {name: kind for name, kind in layout.items() if fills.get(name, 0) is not None}
-    return FeatureModel(vocabulary=vocabulary, layout=layout, fills=fills, unseen_is_gap=unseen_is_gap)
+    return FeatureModel(vocabulary=vocabulary, layout=layout, fills=fills, unseen_is_gap=unseen_is_gap, sparse=sparse)
 
 
 class FeatureModel(Stage, Model):
-    """Adds ``features``, a list of doubles. Unless a vocabulary is long, this is a single projection."""
+    """Adds ``features``, a list of doubles or a sparse vector, in which a gap is NaN.
+
+    This is a single projection, but for a lookup in each long vocabulary.
+    """
 
     vocabulary = Option("the learned values of the text columns")
     layout = Option("each column's kind, in feature order")
     fills = Option("the fill value by column")
     unseen_is_gap = Option("treat an unseen value of an ordinal column as missing, not as -1")
+    sparse = Option("give a sparse vector, not a list", False)
+
+    @property
+    def _first_places(self) -> list[int]:
+        """Where each column's entries begin, and then where the last ones end."""
+        vocabulary, layout = self.options.vocabulary, self.options.layout
+        return [0, *accumulate(vocabulary.n_categories(name) if layout[name] == ONE_HOT else 1 for name in layout)]
+
+    @property
+    def width(self) -> int:
+        """The number of entries."""
+        return self._first_places[-1]
+
+    def name_table(self, spark: SparkSession) -> DataFrame:
+        """The ``feature_no`` and the ``name`` of every entry, however many there are."""
+        options = self.options
+        first = dict(zip(options.layout, self._first_places))
+        plain = [f"({first[name]}, {sql.literal(name)})" for name, kind in options.layout.items() if kind != ONE_HOT]
+        indicators = (
+            options.vocabulary.category_table(spark, name).selectExpr(
+                f"{first[name]} + place", f"concat({sql.literal(name)}, '_', coalesce(category, 'nan'))"
+            )
+            for name, kind in options.layout.items()
+            if kind == ONE_HOT
+        )
+        others = spark.sql(f"SELECT inline({sql.array(plain, 'STRUCT<feature_no: BIGINT, name: STRING>')})")
+        return reduce(DataFrame.union, indicators, others)
 
     @property
     def features(self) -> list[Feature]:
@@ -216,14 +255,33 @@ class FeatureModel(Stage, Model):
         options = self.options
         require_columns(df, options.layout)
         code = _code_columns([name for name, kind in options.layout.items() if kind != NUMERIC])
-        pieces = [sql.array([], "DOUBLE")]
-        for one_hot, names in groupby(options.layout, lambda name: options.layout[name] == ONE_HOT):
+        features = (self._sparse_vector if options.sparse else self._dense_list)(df, code)
+        return options.vocabulary.with_codes(df, code).withColumn(FEATURES, features).drop(*code.values())
+
+    def _runs(self) -> list[tuple[bool, list[str]]]:
+        """Runs of columns that are all indicators, or all not."""
+        layout = self.options.layout
+        return [(one_hot, list(names)) for one_hot, names in groupby(layout, lambda name: layout[name] == ONE_HOT)]
+
+    def _dense_list(self, df: DataFrame, code: dict[str, str]) -> Column:
+        vocabulary, pieces = self.options.vocabulary, [sql.array([], "DOUBLE")]
+        for one_hot, names in self._runs():
+            if one_hot:
+                pieces += [_dense_indicators(vocabulary, name, code[name]) for name in names]
+            else:
+                pieces.append(self._filled_values(df, names, code))
+        return F.expr(f"concat({', '.join(pieces)})")
+
+    def _sparse_vector(self, df: DataFrame, code: dict[str, str]) -> Column:
+        vocabulary, first = self.options.vocabulary, dict(zip(self.options.layout, self._first_places))
+        pieces = [F.array()]
+        for one_hot, names in self._runs():
             if one_hot:
-                pieces += [_dense_indicators(options.vocabulary, name, code[name]) for name in names]
+                set_one = {name: f"nullif({_indicator_no(vocabulary, name, code[name])}, {UNSEEN})" for name in names}
+                pieces.append(F.expr(f"array({', '.join(f'({first[name]} + {set_one[name]}, 1D)' for name in names)})"))
             else:
-                pieces.append(self._filled_values(df, list(names), code))
-        coded = options.vocabulary.with_codes(df, code)
-        return coded.withColumn(FEATURES, F.expr(f"concat({', '.join(pieces)})")).drop(*code.values())
+                pieces.append(shifted(listed_entries(F.expr(self._filled_values(df, names, code))), first[names[0]]))
+        return sparse_vector(self.width, F.concat(*(piece.cast(ENTRIES) for piece in pieces)))
 
     def _filled_values(self, df: DataFrame, names: Sequence[str], code: dict[str, str]) -> str:
         """SQL for a run of numbers and codes.
@@ -239,6 +297,6 @@ class FeatureModel(Stage, Model):
 
 def _dense_indicators(vocabulary: Vocabulary, column: str, code: str) -> str:
     """SQL for a column's indicators: a window that slides over a constant list of zeros with a single 1."""
-    width = vocabulary.n_categories(column)
+    width = vocabulary.n_dense_categories(column)
     ruler = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
     return f"slice({ruler}, {width + 1} - {_indicator_no(vocabulary, column, code)}, {width})"

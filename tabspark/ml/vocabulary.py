@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabspark.functions import sql
@@ -24,8 +24,8 @@ UNSEEN = -1
 # Up to this many values of a column are kept in a list and written into the plan as constants.
 LISTED_VALUES = 500
 
-# Expanding a column into more indicators than this is taken for a mistake.
-MOST_INDICATORS = 100_000
+# More indicators than this of one column are neither written out in every row nor listed in one place.
+MOST_DENSE_INDICATORS = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,17 +57,30 @@ class Vocabulary:
 
     def n_categories(self, column: str) -> int:
         """The number of the column's values, counting null if training had it, for giving each an indicator."""
-        if self.sizes[column] > MOST_INDICATORS:
-            raise DataError(f"{column} has {self.sizes[column]} values, too many to give each an indicator")
         return self.sizes[column] + self.saw_null[column]
 
+    def n_dense_categories(self, column: str) -> int:
+        """The same, for a use that cannot cope with very many."""
+        if self.sizes[column] > MOST_DENSE_INDICATORS:
+            raise DataError(f"{column} has {self.sizes[column]} values: use sparse features, and their table of names")
+        return self.n_categories(column)
+
     def categories(self, column: str) -> list[str | None]:
         """Those values in code order, with null last."""
-        n_categories, values = self.n_categories(column), self.listed.get(column)
+        n_categories, values = self.n_dense_categories(column), self.listed.get(column)
         if values is None:
             values = sorted(row.category for row in self.table.where(F.col("column_name") == column).collect())
         return [*values, None][:n_categories]
 
+    def category_table(self, spark: SparkSession, column: str) -> DataFrame:
+        """The same as rows of ``place`` and ``category``, however many they are."""
+        n_stored = 0 if column in self.listed else self.sizes[column]
+        others = sql.literal_array(self.listed.get(column, []) + [None] * self.saw_null[column], "STRING")
+        rows = spark.sql(f"SELECT {n_stored}L + pos AS place, col AS category FROM posexplode({others})")
+        if column in self.listed:
+            return rows
+        return rows.union(self.table.where(F.col("column_name") == column).select("code", "category"))
+
     def with_codes(self, df: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Put each named column's codes into its output column, which may be the column itself."""
         require_columns(df, outputs)
