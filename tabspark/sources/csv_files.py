@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tabspark.functions import sql
 from tabspark.operators.checks import require_columns, require_same_keys
 from tabspark.operators.columns import cells, nan_as_null, select_columns
+from tabspark.sources.csv_records import whole_records
 from tabspark.sources.fields import ANY_NUMBER, MISSING_TOKENS, infer_types, typed, unless_missing
 from tabspark.storage import replacing
 
@@ -23,12 +25,12 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+def write_csv(df: DataFrame, folder: str, **options: str) -> None:
     """Write a folder of headed CSV files, replacing earlier ones.
 
     Null, NaN and the empty string all become an empty field. Everything else reads back as it was.
     """
-    replacing(nan_as_null(df), folder).options(**_WRITE_OPTIONS).csv(folder)
+    replacing(nan_as_null(df), folder).options(**_WRITE_OPTIONS, **options).csv(folder)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -49,11 +51,14 @@ def read_csv(
 
     Without a ``schema``, each column's type is inferred from all of its values, at the cost of one more scan.
     With one, a value that does not fit its type is an error. A ``key`` column is checked to be present and
-    unique, and comes first. Setting ``fields_span_lines`` stops Spark from splitting a file between tasks.
+    unique, and comes first. Set ``fields_span_lines`` if quoted fields hold line breaks: a large file is still shared
+    between tasks, for a further scan and a shuffle.
     A file whose header has other names than the first file's, or another order, is an error when it is read.
     """
     options = {"header": True, "escape": '"', "multiLine": fields_span_lines, "enforceSchema": False}
     raw = spark.read.options(**options, mode="FAILFAST").csv(path)
+    if fields_span_lines:
+        raw = _split_between_tasks(spark, path, raw.columns)
     texts = raw.selectExpr(*(f"{unless_missing(c, missing_tokens)} AS {c}" for c in map(sql.quote, raw.columns)))
     schema = schema or _inferred_schema(texts)
     require_columns(texts, schema.names, path)
@@ -64,6 +69,18 @@ def read_csv(
     return select_columns(table, [key, *(name for name in table.columns if name != key)])
 
 
+def _split_between_tasks(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The fields of all records as text. Spark's own reader of such files, at one task each, only reads a header."""
+    numbered = StructType([StructField(f"_{number}", StringType()) for number in range(len(names))])
+    header = spark.read.options(escape='"', multiLine=True).schema(numbered).csv(path).first() or ()
+    parsed = F.from_csv("record", numbered.toDDL(), {"escape": '"', "mode": "FAILFAST"})
+    found = sql.array((f"lower(fields.{name})" for name in numbered.names), "STRING")
+    conforms = f"{found} <=> {sql.array((f'lower({sql.literal(name)})' for name in header), 'STRING')}"
+    refusal = "raise_error(concat('the header does not conform to that of the first file: ', file))"
+    records = whole_records(spark, path).withColumn("fields", parsed)
+    return records.where(f"if(is_header, if({conforms}, false, {refusal}), true)").select("fields.*").toDF(*names)
+
+
 def _inferred_schema(texts: DataFrame) -> StructType:
     inferred = infer_types(cells(texts, texts.columns, "STRING"), ["column_no"], ANY_NUMBER)
     types = {row.column_no: DataType.fromDDL(row.inferred_type) for row in inferred.collect()}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from tabspark.operators.ranking import rank_in_groups
 from tabspark.sources.csv_lines import latest_records
 from tabspark.sources.outputs import JobOutput
 from tabspark.sources.tables import LINES_SCHEMA, TEST, TRAIN, Dataset
+from tabspark.storage import pin_columnar
 
 
 def read_lines(spark: SparkSession, path: str, file_kind: str) -> DataFrame:
@@ -55,8 +54,9 @@ def import_files(spark: SparkSession, dataset: Dataset, train_path: str, test_pa
     place is refused. Damaged lines are listed in the subfolder ``<dataset>_import/quarantine``.
     """
     tables = JobOutput(spark, "import", data_dir)
-    lines = read_lines(spark, train_path, TRAIN).unionByName(read_lines(spark, test_path, TEST))
-    lines = tables.table(f"{dataset.lines_table}.parquet", lines, partial(_require_columns_in_place, dataset))
+    staged = pin_columnar(read_lines(spark, train_path, TRAIN).unionByName(read_lines(spark, test_path, TEST)))
+    _require_columns_in_place(dataset, staged)
+    lines = tables.table(f"{dataset.lines_table}.parquet", staged)
     records = JobOutput(spark, "import", tables.path(f"{dataset.name}_import")).ingest(lines, dataset)
     for kind, schema in ((TRAIN, dataset.schema), (TEST, dataset.test_schema)):
         of_kind = latest_records(records, dataset).where(F.col("file_kind") == kind)

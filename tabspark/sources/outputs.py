@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
 
+# Spark must not mark a version as complete before it is checked.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Raises an error if a table must not be published.
 Check = Callable[[DataFrame], None]
 
@@ -30,6 +33,9 @@ Check = Callable[[DataFrame], None]
 class JobOutput:
     """One job's output folder. Each table is a subfolder, which a rerun replaces.
 
+    Output that has a check, such as a submission, is replaced by a new version within its subfolder. That only counts
+    once it is whole and has passed, so neither a stop nor a failed check can harm the earlier one.
+
     Without a ``folder`` the job gets a new one in the cluster's shared folder.
     """
 
@@ -43,22 +49,30 @@ class JobOutput:
         return f"{self.folder}/{name}"
 
     def table(self, name: str, df: DataFrame, check: Check | None = None) -> DataFrame:
-        """Write a Parquet table and return it as stored. If a staged copy fails the ``check``, earlier output stays."""
-        if check:
-            df = storage.pin_columnar(df)
-            check(df)
-        storage.replacing(df, self.path(name)).parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        """Write a Parquet table and return it as stored."""
+
+        def write(path: str, **options: str) -> DataFrame:
+            storage.replacing(df, path).options(**options).parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
+        return self._publish(name, write, check)
 
     def csv(self, name: str, df: DataFrame, check: Check | None = None) -> DataFrame:
-        """Write a folder of headed CSV files and return it as read back. The ``check`` is made on staged files."""
-        if check:
-            staged = storage.fresh_folder(self.spark, "staged")
-            write_csv(df, staged)
-            df = read_written_csv(self.spark, staged, df.schema)
-            check(df)
-        write_csv(df, self.path(name))
-        return read_written_csv(self.spark, self.path(name), df.schema)
+        """Write a folder of headed CSV files and return it as read back."""
+
+        def write(path: str, **options: str) -> DataFrame:
+            write_csv(df, path, **options)
+            return read_written_csv(self.spark, path, df.schema)
+
+        return self._publish(name, write, check)
+
+    def _publish(self, name: str, write: Callable[..., DataFrame], check: Check | None) -> DataFrame:
+        if check is None:
+            return write(self.path(name))
+        with storage.new_version(self.spark, self.path(name)) as path:
+            stored = write(path, **_UNMARKED)
+            check(stored)
+        return stored
 
     def report(self, **facts: Any) -> None:
         """Write the job's findings as JSON, and log them."""
@@ -71,8 +85,8 @@ class JobOutput:
             model.save(path)
         return path
 
-    def saved_model(self, name: str) -> str | None:
-        """The path of the latest version under ``name`` that was saved completely, if there is one."""
+    def latest(self, name: str) -> str | None:
+        """The path of the latest complete version of a saved model or of checked output, if there is one."""
         return storage.latest_version(self.spark, self.path(name))
 
     def ingest(self, lines: DataFrame, dataset: Dataset) -> DataFrame:

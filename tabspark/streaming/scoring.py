@@ -19,7 +19,7 @@ from tabspark.streaming.runs import StreamRun
 
 def _standing_model(run: StreamRun, fit: Callable[[SparkSession, str], ChainModel]) -> ChainModel:
     ship_package(run.spark)
-    saved = run.output.saved_model("model")
+    saved = run.output.latest("model")
     if saved:
         return ChainModel.load(saved)
     model = fit(run.spark, run.data_dir)

@@ -74,6 +74,11 @@ def column_by_id(df, column):
     return np.array([value for _, value in sorted(rows_of(df.select("id", column)))], float)
 
 
+def latest_submission(output_dir):
+    """The CSV files of the latest complete version of a job's submission."""
+    return list(max(output_dir.glob("submission/*/_SUCCESS")).parent.glob("*.csv"))
+
+
 def plan_of(df):
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -1,5 +1,6 @@
 """Reading and writing CSV. All lines here, the damaged ones too, are made up for the tests."""
 
+import csv
 import os
 import random
 from datetime import datetime
@@ -15,7 +16,7 @@ from tabspark.sources import csv_lines
 from tabspark.sources.csv_files import read_csv, read_written_csv, write_csv
 from tabspark.sources.deliveries import read_lines
 from tabspark.sources.tables import LINES_SCHEMA, Dataset
-from tests.helpers import rows_of
+from tests.helpers import latest_submission, plan_of, rows_of
 
 PET_SCHEMA = StructType().add("id", "long").add("y", "double").add("name", "string")
 PETS = Dataset("pets", "id", "y", "pet_lines", ("Id", "Y"), PET_SCHEMA)
@@ -107,7 +108,7 @@ def test_a_declared_schema_and_key_are_enforced(spark, tmp_path):
 def test_a_submission_has_its_header_and_replaces_the_last_one(spark, tiny_dir, awkward_dir, tmp_path):
     validation.sex_rule_submission(spark, tiny_dir, tmp_path)
     n_rows = validation.sex_rule_submission(spark, awkward_dir, tmp_path).count()
-    files = [path.read_text().splitlines() for path in (tmp_path / "submission").glob("*.csv")]
+    files = [path.read_text().splitlines() for path in latest_submission(tmp_path)]
     assert {lines[0] for lines in files} == {"PassengerId,Survived"}
     assert sum(len(lines) - 1 for lines in files) == n_rows
 
@@ -131,3 +132,38 @@ def test_imported_files_become_tables_that_the_jobs_read(spark, tmp_path, monkey
     cli.main(["import", "passengers", *files, "--data", str(tmp_path / "tables")])
     assert rows_of(families.family_counts(spark, str(tmp_path / "tables"))) == [("Roe", 2, 1)]
     assert spark.read.parquet(str(tmp_path / "tables/passengers_import/quarantine")).first().line_no == 3
+
+
+@pytest.fixture
+def splits_of_600_bytes(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_fields_that_span_lines_are_read_by_many_tasks(spark, tmp_path, splits_of_600_bytes):
+    draw, pieces = random.Random(0), ["a", "é", " ", ",", '"', "\n", "\n\n", "\r\n", '","', "7,x,y\n"]
+    rows = [(key, *("x" + "".join(draw.choices(pieces, k=draw.randrange(6))) for _ in "ab")) for key in range(400)]
+    rows[50] = 50, "a field longer than several splits\n" * 90, None
+    for name, ending, own in (("a.csv", "\n", rows[:300]), ("b.csv", "\r\n", rows[300:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=ending).writerows([("id", "note", "remark"), *own[:9], (), *own[9:]])
+    assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 10
+    table = read_csv(spark, str(tmp_path), key="id", fields_span_lines=True)
+    assert table.dtypes == [("id", "bigint"), ("note", "string"), ("remark", "string")]
+    assert "FileScan csv" not in plan_of(table)
+    assert sorted(rows_of(table)) == rows
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('a,b\n1,"open\n2,x\n', "never closed"),
+        ('a,b\n1,5" disk\n2,3" disk\n', "stray quote"),
+        ("a,b\n1,2,3\n", "MALFORMED"),
+    ],
+)
+def test_quotes_that_would_shift_records_are_refused(spark, tmp_path, text, complaint):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), fields_span_lines=True).collect()

@@ -14,7 +14,7 @@ from tabspark.plans import house_prices, inputs_sql, survival
 from tabspark.sources.outputs import read_report
 from tabspark.sources.tables import HOUSES, PASSENGERS
 from tabspark.streaming import scoring
-from tests.helpers import assert_matches_sql, failing_after_a_write, run_sql
+from tests.helpers import assert_matches_sql, failing_after_a_write, latest_submission, run_sql
 
 
 def r_squared(actual, predicted):
@@ -23,7 +23,7 @@ def r_squared(actual, predicted):
 
 def submitted(folder):
     """The set of headers, and the rows, of a submission's files."""
-    files = [list(csv.reader(path.read_text().splitlines())) for path in (folder / "submission").glob("*.csv")]
+    files = [list(csv.reader(path.read_text().splitlines())) for path in latest_submission(folder)]
     return {tuple(lines[0]) for lines in files}, sorted((int(k), float(v)) for lines in files for k, v in lines[1:])
 
 

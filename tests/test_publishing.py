@@ -1,5 +1,7 @@
 """Files that would be misread are refused, and output that fails its check replaces nothing."""
 
+from pathlib import Path
+
 import pytest
 
 from tabspark.operators.checks import DataError, require_row_count
@@ -11,14 +13,15 @@ from tests.helpers import rows_of
 
 
 def contents(folder):
-    return {path.name: path.read_bytes() for path in folder.iterdir()}
+    return {path.name: path.read_bytes() for path in Path(folder).iterdir()}
 
 
-def test_files_with_their_columns_in_different_orders_are_refused(spark, tmp_path):
+@pytest.mark.parametrize("fields_span_lines", [False, True])
+def test_files_with_their_columns_in_different_orders_are_refused(spark, tmp_path, fields_span_lines):
     (tmp_path / "a.csv").write_text("id,age,fare\n1,30,7\n")
     (tmp_path / "b.csv").write_text("id,fare,age\n2,500,40\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path)).collect()
+        read_csv(spark, str(tmp_path), fields_span_lines=fields_span_lines).collect()
 
 
 def test_an_import_refuses_known_names_in_another_order(spark, tmp_path):
@@ -36,19 +39,26 @@ def test_houses_read_back_without_a_schema(spark, tiny_dir, tmp_path):
     assert sorted(rows_of(scanned)) == sorted(rows_of(houses))
 
 
-def test_a_refused_submission_leaves_the_earlier_one_intact(spark, tmp_path):
+def test_a_refused_or_stopped_submission_leaves_the_earlier_one_intact(spark, tmp_path):
     output, good = JobOutput(spark, "job", tmp_path), spark.range(10).selectExpr("id AS passenger_id", "1 AS predicted")
     output.submission(good, good, PASSENGERS)
-    before = contents(tmp_path / "submission")
+    before = contents(output.latest("submission"))
     with pytest.raises(DataError, match="wrong keys"):
         output.submission(good.where("passenger_id < 3"), good, PASSENGERS)
-    assert contents(tmp_path / "submission") == before
+    stopping = good.selectExpr("passenger_id", "if(passenger_id < 9, 0, raise_error('stopped')) AS predicted")
+    with pytest.raises(Exception, match="stopped"):
+        output.submission(stopping, good, PASSENGERS)
+    assert contents(output.latest("submission")) == before
+
+    replaced = output.submission(good.selectExpr("passenger_id", "0 AS predicted"), good, PASSENGERS)
+    assert {row.predicted for row in replaced.collect()} == {0}
+    assert contents(output.latest("submission")) != before
 
 
 def test_a_refused_table_leaves_the_earlier_one_intact(spark, tmp_path):
-    output = JobOutput(spark, "job", tmp_path)
-    output.table("rows", spark.range(10))
-    before = contents(tmp_path / "rows")
+    output, check = JobOutput(spark, "job", tmp_path), lambda rows: require_row_count(rows, 10, "the table")
+    output.table("rows", spark.range(10), check)
+    before = contents(output.latest("rows"))
     with pytest.raises(DataError, match="not 10"):
-        output.table("rows", spark.range(3), lambda rows: require_row_count(rows, 10, "the table"))
-    assert contents(tmp_path / "rows") == before
+        output.table("rows", spark.range(3), check)
+    assert contents(output.latest("rows")) == before
