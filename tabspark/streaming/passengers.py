@@ -31,7 +31,7 @@ def stream_fix_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     """Apply hand corrections to the training passengers as they arrive, and return the passengers they name.
 
     ``corrected`` keeps each cell's own value beside its latest fix and that fix's version, so an older fix that
-    arrives later cannot win. The training table is read once, into the buckets of ``own_values``, of which a batch
+    arrives later cannot win. The training table is read once, into the parts of ``own_values``, of which a batch
     reads only those that its fixes name.
     """
     run = StreamRun(spark, "stream_fix_merge", data_dir, output_dir)

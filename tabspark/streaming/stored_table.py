@@ -1,45 +1,57 @@
-"""A Parquet table that a stream keeps current, exactly once, by rewriting only the buckets that a batch touches."""
+"""A Parquet table that a stream keeps current, exactly once, by rewriting only the key ranges that a batch touches."""
 
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabspark import storage
+from tabspark.functions import sql
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# The number of buckets that a new table gets. Choose it so that the full table has a few hundred megabytes in each.
-BUCKETS_SETTING = "spark.tabspark.stream.buckets"
-DEFAULT_BUCKETS = 8
+# A part that outgrows this many rows is split into parts of about half as many. It may be changed between runs.
+PART_ROWS_SETTING = "spark.tabspark.stream.partRows"
+DEFAULT_PART_ROWS = 100_000
 
 MANIFEST = "manifest.json"
 
 _VERSION = re.compile(r"\d{10}")
-_BUCKET = "key_bucket"
+_PART = "key_range"
+
+
+class Part(NamedTuple):
+    """A folder of at most ``n_rows`` rows, whose sort keys reach from ``low`` up to that of the next part."""
+
+    low: str
+    path: str
+    n_rows: int
 
 
 def current_paths(spark: SparkSession, folder: str) -> list[str]:
     """The Parquet folders that make up a stored table. Any reader can take them as they are, with nothing to merge."""
-    return [f"{folder}/{part}" for part in _manifest(spark, folder)["parts"].values()]
+    return [f"{folder}/{part.path}" for part in _manifest(spark, folder)]
 
 
-def _manifest(spark: SparkSession, folder: str) -> dict:
+def _manifest(spark: SparkSession, folder: str) -> list[Part]:
     for name in reversed(storage.list_names(spark, folder)):
         if _VERSION.fullmatch(name) and storage.is_complete(spark, f"{folder}/{name}"):
-            return json.loads(storage.read_bytes(spark, f"{folder}/{name}/{MANIFEST}"))
-    return {"n_buckets": int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), "parts": {}}
+            return [Part(**part) for part in json.loads(storage.read_bytes(spark, f"{folder}/{name}/{MANIFEST}"))]
+    return []
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Each batch makes one version: a subfolder with the buckets it rewrote, and a manifest of all current ones.
+    """Each batch makes one version: a subfolder with the parts it rewrote, and a manifest of all current ones.
 
     A version counts once its ``_SUCCESS`` is written, so a batch that is stopped changes nothing, and one that is run
     again adds nothing twice. ``merge`` reduces rows to one per ``key``, and must give the same result however they are
@@ -56,13 +68,14 @@ class StoredTable:
         version = f"{batch_no:010d}"
         if storage.is_complete(self.spark, f"{self.folder}/{version}"):
             return
-        manifest, attempt = _manifest(self.spark, self.folder), f"{version}/rows-{uuid.uuid4().hex}"
+        parts, attempt = _manifest(self.spark, self.folder), f"{version}/rows-{uuid.uuid4().hex}"
         if self.key:
-            manifest["parts"] |= self._rewrite_buckets(storage.pin(self.merge(changes)), manifest, attempt)
+            parts = self._rewritten(storage.pin(self.merge(changes)), parts, attempt)
         else:
             changes.write.parquet(f"{self.folder}/{attempt}")
-            manifest["parts"][version] = attempt
-        storage.write_bytes(self.spark, f"{self.folder}/{version}/{MANIFEST}", json.dumps(manifest).encode())
+            parts.append(Part(version, attempt, 0))
+        manifest = json.dumps([part._asdict() for part in parts]).encode()
+        storage.write_bytes(self.spark, f"{self.folder}/{version}/{MANIFEST}", manifest)
         storage.write_bytes(self.spark, f"{self.folder}/{version}/_SUCCESS", b"")
 
     def read(self) -> DataFrame:
@@ -70,33 +83,69 @@ class StoredTable:
         return self.spark.read.parquet(*current_paths(self.spark, self.folder))
 
     def joined_to(self, rows: DataFrame) -> DataFrame:
-        """An inner join with ``rows`` on the key, which reads only the buckets that they name."""
-        paths = self._paths_named_by(rows, _manifest(self.spark, self.folder))
+        """An inner join with ``rows`` on the key, which reads only the parts that they name."""
+        parts = _manifest(self.spark, self.folder)
+        paths = [f"{self.folder}/{parts[number].path}" for number in self._rows_by_part(rows, parts)]
         return rows.join(self.spark.read.parquet(*paths) if paths else self.read().limit(0), list(self.key))
 
     def superseded(self) -> list[str]:
         """The versions that no new reader needs, for whoever looks after retention."""
-        needed = {part.split("/")[0] for part in _manifest(self.spark, self.folder)["parts"].values()}
+        needed = {part.path.split("/")[0] for part in _manifest(self.spark, self.folder)}
         versions = filter(_VERSION.fullmatch, storage.list_names(self.spark, self.folder))
         return [f"{self.folder}/{name}" for name in versions if name not in needed and name < max(needed, default="")]
 
-    def _bucket(self, manifest: dict) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(manifest["n_buckets"]))
-
-    def _paths_named_by(self, rows: DataFrame, manifest: dict) -> list[str]:
-        if not manifest["parts"]:
-            return []
-        named = (f"{_BUCKET}={number}" for (number,) in rows.select(self._bucket(manifest)).distinct().collect())
-        return [f"{self.folder}/{manifest['parts'][name]}" for name in named if name in manifest["parts"]]
-
-    def _rewrite_buckets(self, changes: DataFrame, manifest: dict, attempt: str) -> dict[str, str]:
-        rows, path = changes, f"{self.folder}/{attempt}"
-        if touched := self._paths_named_by(changes, manifest):
+    def _sort_key(self, rows: DataFrame) -> str:
+        """SQL for the key as ASCII text, in which neighbouring numbers and texts stay neighbours."""
+
+        def spelt(name: str) -> str:
+            if isinstance(rows.schema[name].dataType, IntegralType):
+                return f"lpad(hex(bigint({sql.quote(name)}) ^ shiftleft(1L, 63)), 16, '0')"
+            return f"hex(string({sql.quote(name)}))"
+
+        return f"concat_ws(',', {', '.join(map(spelt, self.key))})"
+
+    def _part_number(self, rows: DataFrame, parts: Sequence[Part]) -> Column:
+        """The last part that begins at or before each row's key, by binary search."""
+        lows = f"split({sql.literal(' '.join(part.low for part in parts))}, ' ')"
+        steps = sql.literal_array([2**bit for bit in reversed(range(len(parts).bit_length()))], "INT")
+        search = f"aggregate({steps}, 0, (_at, _step) -> if(get({lows}, _at + _step) <= _key, _at + _step, _at))"
+        return F.expr(f"transform(array({self._sort_key(rows)}), _key -> {search})[0]")
+
+    def _rows_by_part(self, rows: DataFrame, parts: Sequence[Part]) -> dict[int, int]:
+        return dict(rows.groupBy(self._part_number(rows, parts)).count().collect())
+
+    def _rewritten(self, changes: DataFrame, parts: list[Part], attempt: str) -> list[Part]:
+        """Merge the changes with the parts that they name, and return the parts of the whole table."""
+        n_changes, rows = self._rows_by_part(changes, parts), changes
+        if not n_changes:
+            if not parts:
+                # A table without rows still needs a file that says what its columns are.
+                changes.write.parquet(f"{self.folder}/{attempt}")
+            return parts or [Part("", attempt, 0)]
+        if parts:
+            touched = (f"{self.folder}/{parts[number].path}" for number in n_changes)
             rows = self.merge(changes.unionByName(self.spark.read.schema(changes.schema).parquet(*touched)))
-        rows.withColumn(_BUCKET, self._bucket(manifest)).hint("rebalance", _BUCKET).write.parquet(path, None, _BUCKET)
-        names = [name for name in storage.list_names(self.spark, path) if name.startswith(f"{_BUCKET}=")]
-        if not names and not manifest["parts"]:
-            # A table without rows still needs a file that says what its columns are.
-            names = ["no_rows"]
-            rows.write.parquet(f"{path}/no_rows")
-        return {name: f"{attempt}/{name}" for name in names}
+        parts = parts or [Part("", "", 0)]
+        rows = rows.withColumn(_PART, self._part_number(rows, parts).cast("string"))
+        written = {str(number): (parts[number].low, parts[number].n_rows + n) for number, n in n_changes.items()}
+        most = int(self.spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+        if any(n_rows > most for _, n_rows in written.values()):
+            rows, written = self._split(storage.pin(rows), parts, most)
+        rows.repartition(_PART).write.parquet(f"{self.folder}/{attempt}", partitionBy=_PART)
+        new_parts = (Part(low, f"{attempt}/{_PART}={name}", n_rows) for name, (low, n_rows) in written.items())
+        return sorted([*new_parts, *(part for number, part in enumerate(parts) if number not in n_changes)])
+
+    def _split(self, rows: DataFrame, parts: Sequence[Part], most: int) -> tuple[DataFrame, dict[str, tuple[str, int]]]:
+        """Cut the parts that have too many rows into ranges. Also returns each part's lowest key and exact size."""
+        sizes = dict(rows.groupBy(_PART).count().collect())
+        written = {name: (parts[int(name)].low, n_rows) for name, n_rows in sizes.items() if n_rows <= most}
+        if len(written) == len(sizes):
+            return rows, written
+        fits, sort_key = f"array_contains({sql.literal_array(written, 'STRING')}, {_PART})", self._sort_key(rows)
+        n_ranges = math.ceil(2 * sum(n_rows for n_rows in sizes.values() if n_rows > most) / most)
+        ranged = rows.where(f"NOT {fits}").repartitionByRange(n_ranges, F.expr(sort_key))
+        cut = storage.pin(ranged.withColumn(_PART, F.concat_ws("_", _PART, F.spark_partition_id())))
+        inherited = {name: parts[int(name)].low for name in sizes}
+        for name, low, n_rows in cut.groupBy(_PART).agg(F.expr(f"min({sort_key})"), F.count("*")).sort(2).collect():
+            written[name] = inherited.pop(name.split("_")[0], low), n_rows
+        return rows.where(fits).union(cut), written

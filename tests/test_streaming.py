@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tabspark.plans import inputs_sql
 from tabspark.sources.tables import PASSENGERS
 from tabspark.streaming import monitors, monitors_sql, passengers, passengers_sql
-from tabspark.streaming.stored_table import StoredTable, current_paths
-from tests.helpers import assert_matches_sql, failing_after_a_write, rows_of
+from tabspark.streaming.stored_table import PART_ROWS_SETTING, StoredTable, current_paths
+from tests.helpers import assert_matches_sql, assert_same_rows, failing_after_a_write, rows_of
 
 
 def counting_table(spark, folder):
@@ -35,17 +35,40 @@ def test_a_stored_table_ignores_repeated_and_unfinished_batches(spark, tmp_path)
     assert [Path(path).name for path in table.superseded()] == [f"000000000{number}" for number in range(4)]
 
 
-def test_a_batch_reads_and_rewrites_only_the_buckets_that_it_names(spark, tmp_path):
-    table, ones = counting_table(spark, tmp_path), spark.range(100).withColumn("n", F.lit(1))
+@pytest.fixture
+def parts_of_200_rows(spark):
+    spark.conf.set(PART_ROWS_SETTING, "200")
+    yield
+    spark.conf.unset(PART_ROWS_SETTING)
+
+
+def test_adjacent_keys_read_and_rewrite_one_bounded_file(spark, tmp_path, parts_of_200_rows):
+    table, ones = counting_table(spark, tmp_path), spark.range(-1000, 1000).withColumn("n", F.lit(1))
     table.add(ones.where("false"), 0)
     assert table.read().collect() == table.joined_to(ones).collect() == []
     table.add(ones, 1)
     before = set(current_paths(spark, str(tmp_path)))
-    table.add(ones.where("id = 7"), 2)
-    assert len(set(current_paths(spark, str(tmp_path))) - before) == 1
-    assert sorted(rows_of(table.read())) == [(key, 1 + (key == 7)) for key in range(100)]
+    table.add(ones.where("id < -960"), 2)
+    (rewritten,) = set(current_paths(spark, str(tmp_path))) - before
+    (file,) = Path(rewritten).glob("*.parquet")
+    assert 40 <= pq.read_metadata(file).num_rows <= 200
+    assert sorted(rows_of(table.read())) == [(key, 1 + (key < -960)) for key in range(-1000, 1000)]
     found = table.joined_to(spark.range(7, 8))
-    assert (rows_of(found), len(found.inputFiles())) == ([(7, 2)], 1)
+    assert (rows_of(found), len(found.inputFiles())) == ([(7, 1)], 1)
+
+
+def test_parts_split_as_they_grow_but_not_from_updates_alone(spark, tmp_path, parts_of_200_rows):
+    key = ["kind", "name"]
+    table = StoredTable(spark, str(tmp_path), key, lambda rows: rows.groupBy(key).agg(F.sum("n").alias("n")))
+    ones = spark.range(900).selectExpr("id % 3 AS kind", "if(id < 3, NULL, concat('é ', id)) AS name", "1 AS n", "id")
+    for batch_no in range(2):
+        table.add(ones.where("id < 150").drop("id"), batch_no)
+    assert len(current_paths(spark, str(tmp_path))) == 1
+    table.add(ones.where("id % 2 = 0").drop("id"), 2)
+    table.add(ones.drop("id"), 3)
+    assert all(len(pq.read_table(path)) <= 200 for path in current_paths(spark, str(tmp_path)))
+    expected = ones.selectExpr(*key, "2 * int(id < 150) + int(id % 2 = 0) + 1L")
+    assert_same_rows(rows_of(table.read()), rows_of(expected))
 
 
 def test_after_a_stop_the_stored_passengers_hold_each_id_once(spark, awkward_dir, tmp_path):
