@@ -21,15 +21,6 @@ def address_of(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def unused_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in df.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def set_aside(df: DataFrame, text: str) -> DataFrame:
     """The ``text``, and all other columns as the struct ``row``, where no working column can clash with them."""
     row = F.struct(*map(quote, df.columns)).withField(quote(text), F.lit(""))

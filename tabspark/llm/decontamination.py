@@ -23,10 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabspark.functions.matrices import ranges
 from tabspark.llm.batches import as_lists, as_structs, batch_function, distinct, prepare, utf8
-from tabspark.llm.columns import let, put_back, set_aside, total, unused_name, whole_text
+from tabspark.llm.columns import let, put_back, set_aside, total, whole_text
 from tabspark.llm.fm_index import FmIndex
 from tabspark.llm.gzip_members import folder_uri
 from tabspark.llm.words import Words
+from tabspark.operators.columns import unused_name
 from tabspark.storage import fresh_folder, list_names, pin_columnar
 
 WINDOW_WORDS = 13

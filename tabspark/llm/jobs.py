@@ -10,19 +10,25 @@ from pyspark.sql import functions as F
 from tabspark import storage
 from tabspark.llm.backoff import BackoffScorer
 from tabspark.llm.decontamination import find_passages
+from tabspark.llm.hard_negatives import NegativeMiner
 from tabspark.llm.jaccard_join import jaccard_join
+from tabspark.llm.language_id import LanguageIdentifier
 from tabspark.llm.main_text import extract_main_text
 from tabspark.llm.personal_data import ENTITY_RULES, Sanitiser
 from tabspark.llm.pieces import PieceTokenizer
 from tabspark.llm.quality import QuadraticDiscriminant, with_statistics
 from tabspark.llm.secret_scan import BASE_RULES, SecretLedger
 from tabspark.llm.spans import Rule, listing
-from tabspark.llm.tables import read_benchmark, read_documents, read_labels, read_pages
+from tabspark.llm.spelling import count_words, group_variants
+from tabspark.llm.tables import read_benchmark, read_documents, read_embeddings, read_labels, read_pages
 from tabspark.llm.warc import WebArchive
 
 # A document counts as good from this score on. It is below a half, as losing a good one costs more than keeping junk.
 MIN_QUALITY = 0.3
 
+# Negatives are mined for the rows whose id is a multiple of this.
+ANCHOR_STEP = 50
+
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article from every web page."""
@@ -85,6 +91,27 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the words of all documents with the far more frequent words that are one edit away."""
+    return group_variants(count_words(read_documents(spark, data_dir)))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_step: int = ANCHOR_STEP) -> DataFrame:
+    """List triples of anchor, positive and hard negative among all embeddings."""
+    return NegativeMiner().mine(read_embeddings(spark, data_dir), F.col("vec_id") % anchor_step == 0)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document and its spans with a language, learning from the three quarters that are not held out."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(one_in=4, remainder=2)
+    labelled = LanguageIdentifier.fit(docs.where(~held_out)).label(docs)
+    spans = F.transform("language_spans", lambda span: F.concat_ws(":", span.language, span.start, span.end))
+    return labelled.select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"), F.array_join(spans, ",").alias("spans"),
+    )
+
+
 def fit_quality(described: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
     """Fit on the documents' ``statistics``, leaving out those that are held out, unlabelled or labelled both ways."""
     usable = labels.where(~_held_out() & F.col("quality").isin(0, 1))
@@ -92,9 +119,9 @@ def fit_quality(described: DataFrame, labels: DataFrame) -> QuadraticDiscriminan
     return QuadraticDiscriminant.fit(described.select("doc_id", "statistics").join(verdicts, "doc_id"))
 
 
-def _held_out() -> Column:
-    """A fifth of the documents, chosen by id so that none changes sides as the corpus grows. No id is not held out."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+def _held_out(one_in: int = 5, remainder: int = 0) -> Column:
+    """A share of the documents, chosen by id so that none changes sides as the corpus grows. No id is not held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == remainder, F.lit(False))
 
 
 def _span_report(spans: Column, base_rules: Sequence[Rule]) -> list[Column]:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.llm.batches import batch_function
-from tabspark.llm.columns import let, total, unused_name, whole_text
+from tabspark.llm.columns import let, total, whole_text
 from tabspark.llm.tag_paths import HEADINGS, TAG_PATHS, tag_paths
+from tabspark.operators.columns import unused_name
 
 PUNCTUATION = "[.,;:!?。，、；：！？،؟।]"
 

@@ -13,8 +13,9 @@ from sentencepiece import SentencePieceProcessor
 from tabspark import storage
 from tabspark.functions.sql import quote
 from tabspark.llm.batches import as_structs, batch_function
-from tabspark.llm.columns import let, unused_name, whole_text
+from tabspark.llm.columns import let, whole_text
 from tabspark.llm.merge_dropout import Vocabulary
+from tabspark.operators.columns import unused_name
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.sql import literal, quote
 from tabspark.llm.batches import as_structs, batch_function, distinct, owners_of, utf8
-from tabspark.llm.columns import put_back, set_aside, unused_name, whole_text
+from tabspark.llm.columns import put_back, set_aside, whole_text
 from tabspark.llm.words import Words
+from tabspark.operators.columns import unused_name
 
 _CHARACTERS = {
     "capitals": string.ascii_uppercase,

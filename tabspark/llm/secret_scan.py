@@ -20,8 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tabspark import storage
 from tabspark.functions.sql import quote
 from tabspark.llm.batches import batch_function
-from tabspark.llm.columns import address_of, attach_by_text, put_back, set_aside, unused_name, whole_text
+from tabspark.llm.columns import address_of, attach_by_text, put_back, set_aside, whole_text
 from tabspark.llm.spans import SPAN_FIELDS, Rule, replace_spans
+from tabspark.operators.columns import unused_name
 
 REDACTED = "[SECRET]"
 

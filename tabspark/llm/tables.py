@@ -29,6 +29,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "benchmark", "item_id", "text")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled vectors: ``vec_id``, ``embedding`` and ``label``."""
+    return _read(spark, data_dir, "embeddings", "vec_id", "embedding", "label")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     table = spark.read.parquet(table_path(data_dir, name))
     require_columns(table, columns, name)
