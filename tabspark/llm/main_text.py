@@ -1,31 +1,39 @@
 """The main text of web pages, by tag-path ratios (after Wu, Li, Hu and Wu 2013).
 
-The blocks of an article share a few paths of tags, and those paths hold long, punctuated text. Python only cuts the
-markup into blocks by path; Spark aggregates, fuses, smooths and thresholds them within the page's row, so nothing
-is shuffled.
+The blocks of an article share a few paths of tags, and those paths hold long, punctuated text. Landmark tags and names
+only weigh a path's score up or down; the scores decide. Python cuts the markup into blocks by path, and Spark
+aggregates, fuses, smooths and thresholds them within the page's row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.llm.batches import batch_function
 from tabspark.llm.columns import let, total, whole_text
-from tabspark.llm.tag_paths import HEADINGS, TAG_PATHS, tag_paths
+from tabspark.llm.tag_paths import HEADINGS, REGIONS, tag_paths
 from tabspark.operators.columns import unused_name
 
 PUNCTUATION = "[.,;:!?。，、；：！？،؟।]"
 
-# How much more a path counts inside an article or main element.
-STORY_WEIGHT = 5.0
+# A path with more of its text in links than this is a list of links, and scores nothing.
+MAX_LINK_SHARE = 0.5
 
-# What is left of the strongest path's support for each container that lies between it and another path.
-KINSHIP_DECAY = 0.25
+# Text in the region of a first-level heading gains as much as a short paragraph scores.
+TITLE_EVIDENCE = 30.0
 
-# A path with more of its text in links than this is a list of links.
-MAX_LINK_SHARE = 0.5
+# Scores are measured against at least this, so that a page with nothing but a footer stays empty.
+LEAST_SCORE = 0.3
+
+# The support that a nameless region gets from lying beside the strongest one.
+SIBLING_SUPPORT = 0.25
+
+# A heading with less weight than this lies in furniture, and is not taken for the article's title.
+LEAST_TITLE_WEIGHT = 0.05
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.6) -> DataFrame:
@@ -36,54 +44,83 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
     score reaches ``threshold`` times that of the strongest path, which is the earliest one on a tie.
 
     A page that is null, empty or without content gives an empty text. Broken markup is read as far as it goes, and
-    a page of any length is read whole. Each row stands alone, so repeated rows give equal texts.
+    a page of any length or depth is read whole. Each row stands alone, so repeated rows give equal texts, and no rows
+    give no rows. A column that is already named ``text`` is replaced; all others stay.
     """
-    name = unused_name(pages, "paths")
-    parsed = pages.withColumn(name, batch_function(pages.sparkSession, _parse, TAG_PATHS)(whole_text(html)))
-    scored = F.transform(F.filter(name, lambda path: ~path.furniture), _with_score)
-    content = let(F.filter(scored, lambda path: path.score > 0), lambda paths: _select(paths, threshold))
-    blocks = F.sort_array(F.flatten(F.transform(content, lambda path: path.blocks)))
-    return parsed.withColumn("text", F.array_join(blocks.text, "\n\n")).drop(name)
+    name = unused_name(pages, "regions")
+    parsed = pages.withColumn(name, batch_function(pages.sparkSession, _parse, REGIONS)(whole_text(html)))
+    paths = let(F.transform(name, _with_scores), _smoothed_paths)
+    return parsed.withColumn("text", let(paths, lambda own: _content(own, threshold))).drop(name)
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    return pa.array([tag_paths(markup) for markup in pages.to_pylist()], TAG_PATHS)
+    return pa.array([tag_paths(markup) for markup in pages.to_pylist()], REGIONS)
 
 
-def _with_score(path: Column) -> Column:
-    """Fuse the path's text and punctuation, in all and per block, into their geometric mean.
+def _is_heading(path: Column) -> Column:
+    return path.tag.isin(*sorted(HEADINGS))
 
-    One mark is added to the punctuation, so that a path without any is weak and not void.
+
+def _with_scores(region: Column) -> Column:
+    """Fuse each path's text and punctuation, in all and per block, into their weighted geometric mean.
+
+    One mark is added to the punctuation, so that a path without any is weak and not void. The region also gets the
+    ``best`` of its scores.
     """
-    marks = total(path.blocks, lambda block: F.regexp_count(block.text, F.lit(PUNCTUATION))) + 1.0
-    weight = F.when(path.story.isNotNull(), STORY_WEIGHT).otherwise(1.0)
 
-    def fused(chars: Column) -> Column:
-        is_prose = (path.link_chars <= MAX_LINK_SHARE * chars) | (path.tag == "h1")
-        return F.when(is_prose, weight * F.sqrt(chars * marks / F.size(path.blocks))).otherwise(0.0)
+    def with_score(path: Column, has_title: Column) -> Column:
+        marks = total(path.blocks, lambda block: F.regexp_count(block.text, F.lit(PUNCTUATION))) + 1.0
+        from_title = F.when(has_title & ~_is_heading(path), TITLE_EVIDENCE).otherwise(0.0)
+
+        def fused(chars: Column) -> Column:
+            is_prose = (path.link_chars <= MAX_LINK_SHARE * chars) | (path.tag == "h1")
+            ratio = F.sqrt(chars * marks / F.size(path.blocks))
+            return F.when(is_prose, path.weight * (ratio + from_title)).otherwise(0.0)
+
+        return path.withField("score", let(total(path.blocks, lambda block: F.length(block.text)), fused))
 
-    return path.withField("score", let(total(path.blocks, lambda block: F.length(block.text)), fused))
+    has_title = F.array_contains(region.paths.tag, "h1")
+    scored = let(has_title, lambda has: F.transform(region.paths, lambda path: with_score(path, has)))
+    return let(scored, lambda paths: region.withField("paths", paths).withField("best", F.array_max(paths.score)))
 
 
-def _select(paths: Column, threshold: float) -> Column:
-    """Smooth the scores over the tree of paths, so that an article's headings, lists and tables stay with it."""
-    ranked = F.transform(paths, lambda path, place: F.struct((-path.score).alias("weakness"), place.alias("place")))
+def _smoothed_paths(regions: Column) -> Column:
+    strongest = F.get(regions, (F.array_position(regions.best, F.array_max(regions.best)) - 1).cast("int"))
+    return let(strongest, lambda own: F.flatten(F.transform(regions, lambda region: _smoothed(region, own))))
+
+
+def _smoothed(region: Column, strongest: Column) -> Column:
+    """The region's paths that score, each with its ``smoothed`` share of the best score.
+
+    A path is lifted to the best of its region, as far as its bond allows, so that an article's headings, lists and
+    short paragraphs stay with it. A nameless region is also supported by the strongest, if it lies in or beside that.
+    """
+    top = F.greatest(strongest.best, F.lit(LEAST_SCORE))
+    is_inside = (region.anchor == strongest.anchor) & region.number.between(strongest.number, strongest.last)
+    is_beside = (region.parent == strongest.parent) & (region.parent > 0) & (region.anchor != region.number)
+    support = F.when(is_inside, 1.0).when(is_beside, SIBLING_SUPPORT).otherwise(0.0) * strongest.best
+    lifted = F.least(region.best + support, strongest.best)
+    scoring = F.filter(region.paths, lambda path: path.score > 0)
+    return F.transform(scoring, lambda one: one.withField("smoothed", F.greatest(one.score, one.bond * lifted) / top))
+
+
+def _content(paths: Column, threshold: float) -> Column:
+    """The blocks that reach the threshold. Unless they have a title, they get one that stands outside their regions.
+
+    That is the last first-level heading before them, or any heading directly before them, unless it is in furniture.
+    """
 
-    def reaching_threshold(strongest: Column) -> Column:
-        return F.filter(paths, lambda path: path.score / strongest.score + _kinship(path, strongest) >= threshold)
+    def blocks_of(condition: Callable[[Column], Column]) -> Column:
+        return F.flatten(F.filter(paths, condition).blocks)
 
-    return let(F.get(paths, F.array_min(ranked).place), reaching_threshold)
+    def may_be_title(path: Column) -> Column:
+        return _is_heading(path) & (path.weight >= LEAST_TITLE_WEIGHT)
 
+    def with_title(body: Column) -> Column:
+        first = F.get(body, 0).place
+        titles = F.filter(blocks_of(lambda path: may_be_title(path) & (path.tag == "h1")), lambda b: b.place < first)
+        above = F.filter(blocks_of(may_be_title), lambda block: block.place == first - 1)
+        has_title = F.exists(paths, lambda path: (path.smoothed >= threshold) & (path.tag == "h1"))
+        return F.concat_ws("\n\n", F.when(~has_title, F.array_max(F.concat(titles, above)).text), body.text)
 
-def _kinship(path: Column, strongest: Column) -> Column:
-    """From 1 for a path in the strongest one's story or container, down to 0 for one that shares only the body."""
-    shared = F.size(F.array_intersect(path.containers, strongest.containers))
-    stands_above = shared == F.size(path.containers)
-    is_title = (path.tag == "h1") | (path.tag.isin(*sorted(HEADINGS)) & stands_above)
-    steps = F.greatest(F.size(strongest.containers) - shared - is_title.cast("int"), F.lit(0))
-    return (
-        F.when(path.story == strongest.story, 1.0)
-        .when((path.tag == "h1") & stands_above & (steps == 0), 1.0)
-        .when(strongest.story.isNotNull() | ((shared == 0) & ~stands_above), 0.0)
-        .otherwise(F.pow(F.lit(KINSHIP_DECAY), steps))
-    )
+    return let(F.sort_array(blocks_of(lambda path: path.smoothed >= threshold)), with_title)

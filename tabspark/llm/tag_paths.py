@@ -1,25 +1,31 @@
-"""Cutting a page's markup into blocks of text, grouped by their path of tags from the root."""
+"""Cutting a page's markup into blocks of text, grouped by their path of tags from the root, and those by region.
+
+A container opens a region, unless it is a section or lies within an article. Regions are numbered as they first appear,
+from 0 for the body. Each knows its ``parent``, the ``last`` number within it, and its ``anchor``: itself if it has a
+name or is a landmark, else that of its parent. A path's ``weight`` multiplies what its tags and names say about it, and
+its ``bond`` does so only from its region down.
+"""
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 
-TAG_PATHS = pa.list_(
-    pa.struct([
-        ("tag", pa.string()),
-        ("containers", pa.list_(pa.int32())),
-        ("story", pa.int32()),
-        ("furniture", pa.bool_()),
-        ("link_chars", pa.int32()),
-        ("blocks", pa.list_(pa.struct([("place", pa.int32()), ("text", pa.string())]))),
-    ])
+_PATH = pa.struct({
+    "tag": pa.string(),
+    "weight": pa.float64(),
+    "bond": pa.float64(),
+    "link_chars": pa.int32(),
+    "blocks": pa.list_(pa.struct({"place": pa.int32(), "text": pa.string()})),
+})
+REGIONS = pa.list_(
+    pa.struct(dict.fromkeys(("number", "parent", "last", "anchor"), pa.int32()) | {"paths": pa.list_(_PATH)})
 )
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -29,20 +35,34 @@ _BLOCKS = _CONTAINERS | HEADINGS | frozenset(
 )
 _VOID = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _CONTROLS = frozenset("audio button canvas label object select svg video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+
+# What landmark tags do to the score of the text within them. A header within an article belongs to it.
+_STORY_WEIGHTS = {"article": 5.0, "main": 3.0}
+_FURNITURE_WEIGHTS = dict.fromkeys("aside dialog footer header menu nav".split(), 0.001) | {"form": 0.1}
+
+# Text that lies directly in a container is less often prose than text in a paragraph.
+_BARE_WEIGHT = 1 / 3
 
 # The open blocks that a start tag ends, although their end tags were left out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS | {"p"}, HEADINGS)
 
-# Words in a class, id or role by which pages name what surrounds their article.
+# Words in a class, id or role by which pages name what surrounds their article. A name of nothing else has the full
+# weight, and a longer one its share of it.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
-    foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar trending widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr login masthead menu
+    modal nav navbar navigation newsletter pager pagination popup promo replies reply share sharing sidebar signup
+    sponsor sponsored subscribe toolbar topbar trending""".split()
+)
+_FURNITURE_NAME_WEIGHT = 0.01
+
+# Words that parts of an article go by too, and their weight within an article or main element and outside.
+_AMBIGUOUS_WORDS = frozenset(
+    "alert copyright disclaimer discussion foot header notice recommended related search side social widget".split()
 )
+_AMBIGUOUS_IN_STORY, _AMBIGUOUS_ELSEWHERE = 0.8, 0.3
+
 # A name with one of these words describes the page, not the element: has-sidebar, comments-open.
 _QUALIFIERS = frozenset("category closed enabled has no open tag with without".split())
 
@@ -57,21 +77,43 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Containers nested deeper than this count as part of the last one. Their text is kept.
-_DEEPEST = 64
+
+@dataclass(eq=False)
+class _Region:
+    number: int = 0
+    parent: int = 0
+    last: int = 0
+    anchor: int = 0
+    paths: list[_Path] = field(default_factory=list)
 
 
 @dataclass(eq=False)
 class _Path:
-    """A path of block tags. ``story`` is its nearest article or main element, ``mark`` its nearest furniture."""
+    """A path of block tags. ``stories`` says whether it leads through an article or a main element."""
 
+    region: _Region
     tag: str = "body"
-    containers: tuple[int, ...] = ()
-    story: int | None = None
-    mark: _Path | None = None
+    stories: frozenset[str] = frozenset()
+    weight: float = 1.0
+    bond: float = 1.0
     link_chars: int = 0
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        self.region.paths.append(self)
+
+    def as_row(self) -> tuple:
+        weight = self.weight * (_BARE_WEIGHT if self.tag in _CONTAINERS else 1)
+        return self.tag, weight, self.bond, self.link_chars, self.blocks
+
+
+class _Naming(NamedTuple):
+    """The words that name an element, the largest share of furniture words in one of its names, and if it is hidden."""
+
+    words: frozenset[str]
+    furniture_share: float
+    hidden: bool
+
 
 class _Element(NamedTuple):
     tag: str
@@ -81,18 +123,20 @@ class _Element(NamedTuple):
 
 
 @lru_cache(maxsize=1024)
-def _describe(rest: str, with_id: bool) -> tuple[frozenset[str], bool]:
-    """From a tag's attributes: the words that name the element, and whether it is hidden."""
+def _describe(rest: str, with_id: bool) -> _Naming:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(rest)}
     names = " ".join(attributes.get(name, "") for name in ("class", "role", "id")[: 2 + with_id]).split()
     worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    words = frozenset().union(*(own for own in worded if not own & _QUALIFIERS))
-    return words, "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    worded = [own for own in worded if own and not own & _QUALIFIERS]
+    share = max((len(own & _FURNITURE_WORDS) / len(own) for own in worded), default=0)
+    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    return _Naming(frozenset().union(*worded), share, hidden)
 
 
 class _Page:
     def __init__(self) -> None:
-        self.paths: dict[tuple, _Path] = {(): _Path()}
+        self.regions = [_Region()]
+        self.paths: dict[tuple, _Path] = {(): _Path(self.regions[0])}
         self.stack = [_Element("body", self.paths[()], False, False)]
         self.depths: dict[str, list[int]] = defaultdict(list)
         self.pieces: list[str] = []
@@ -140,10 +184,8 @@ class _Page:
     def _start_inline(self, tag: str, rest: str) -> None:
         if tag == "a":
             self.end("a")
-        words, hidden = _describe(rest, False)
-        in_code = self.depths["pre"] or self.depths["code"]
         parent = self.stack[-1]
-        hidden = hidden or parent.hidden or tag in _CONTROLS or not (in_code or words.isdisjoint(_FURNITURE_WORDS))
+        hidden = parent.hidden or tag in _CONTROLS or _describe(rest, False).hidden
         if hidden or tag in ("a", "code"):
             self._push(_Element(tag, parent.path, parent.in_link or tag == "a" and "href" in rest.lower(), hidden))
 
@@ -152,26 +194,34 @@ class _Page:
         self.end("p")
         while self.stack[-1].path.tag in _ENDS.get(tag, ()):
             self.end(self.stack[-1].path.tag)
-        words, hidden = _describe(rest, tag not in HEADINGS)
-        parent = self.stack[-1]
-        self._push(_Element(tag, self._extend(parent.path, tag, words), parent.in_link, hidden or parent.hidden))
-
-    def _extend(self, parent: _Path, tag: str, words: frozenset[str]) -> _Path:
-        """The path one step down. Nameless containers and articles are told apart by position, others by name."""
-        number, is_container = len(self.paths), tag in _CONTAINERS
-        signs = (words & _FURNITURE_WORDS) | ({tag} & (_FURNITURE_TAGS | {"form"}))
-        marked = tag != "main" and bool(signs - {"header"} if parent.story else signs)
-        step = (words if words and tag != "article" else number) if is_container else marked
-        if (parent, tag, step) not in self.paths:
-            containers = (*parent.containers, number)[:_DEEPEST] if is_container else parent.containers
-            path = _Path(tag, containers, number if tag in ("article", "main") else parent.story)
-            path.mark = path if marked else None if tag == "main" else parent.mark
-            self.paths[parent, tag, step] = path
-        return self.paths[parent, tag, step]
+        naming, parent = _describe(rest, tag not in HEADINGS), self.stack[-1]
+        path = self._extend(parent.path, tag, naming)
+        self._push(_Element(tag, path, parent.in_link, naming.hidden or parent.hidden))
+
+    def _extend(self, parent: _Path, tag: str, naming: _Naming) -> _Path:
+        """The path one step down. Nameless regions and articles are told apart by position, others by name."""
+        damping = 1.0 if tag == "header" and parent.stories else _FURNITURE_WEIGHTS.get(tag, 1.0)
+        damping *= _FURNITURE_NAME_WEIGHT**naming.furniture_share
+        if naming.words & _AMBIGUOUS_WORDS:
+            damping *= _AMBIGUOUS_IN_STORY if parent.stories else _AMBIGUOUS_ELSEWHERE
+        opens_region = tag == "article" or tag in _CONTAINERS and tag != "section" and "article" not in parent.stories
+        identity = naming.words if naming.words and tag != "article" else len(self.paths)
+        step = parent, tag, damping, opens_region and identity
+        if step not in self.paths:
+            stories = parent.stories | ({tag} & _STORY_WEIGHTS.keys())
+            weight = parent.weight * damping * (_STORY_WEIGHTS[tag] if stories != parent.stories else 1)
+            if opens_region:
+                number, is_named = len(self.regions), naming.words or tag in _STORY_WEIGHTS or damping < 1
+                anchor = number if is_named else parent.region.anchor
+                self.regions.append(_Region(number, parent.region.number, number, anchor))
+                self.paths[step] = _Path(self.regions[-1], tag, stories, weight)
+            else:
+                self.paths[step] = _Path(parent.region, tag, stories, weight, parent.bond * damping)
+        return self.paths[step]
 
 
 def tag_paths(markup: str) -> list[tuple]:
-    """The paths of a page that hold text, as ``TAG_PATHS``. Any string is a page, however broken its markup."""
+    """The regions and paths that hold text, as ``REGIONS``. Any string is a page, however broken its markup."""
     page, done = _Page(), 0
     for found in _MARKUP.finditer(markup):
         page.text(markup[done : found.start()])
@@ -182,15 +232,10 @@ def tag_paths(markup: str) -> list[tuple]:
             page.start(found["tag"].lower(), found["rest"])
     page.text(markup[done:])
     page.end_block()
-    paths = [path for path in page.paths.values() if path.blocks]
-    harmless = {None} | _wrappers(paths)
-    return [(p.tag, p.containers, p.story, p.mark not in harmless, p.link_chars, p.blocks) for p in paths]
-
-
-def _wrappers(paths: list[_Path]) -> set[_Path]:
-    """Elements that are only named like furniture: they hold the title and most of the page's text."""
-    chars: Counter[_Path | None] = Counter()
-    for path in paths:
-        chars[path.mark] += sum(len(text) for _, text in path.blocks)
-    titled = {path.mark for path in paths if path.tag == "h1" and path.mark and path.mark.tag not in _FURNITURE_TAGS}
-    return {mark for mark in titled if 2 * chars[mark] > chars.total()}
+    for region in reversed(page.regions):
+        page.regions[region.parent].last = max(page.regions[region.parent].last, region.last)
+    return [
+        (region.number, region.parent, region.last, region.anchor, paths)
+        for region in page.regions
+        if (paths := [path.as_row() for path in region.paths if path.blocks])
+    ]

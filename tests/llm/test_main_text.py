@@ -1,4 +1,5 @@
 import html
+import math
 import re
 
 import pyarrow as pa
@@ -47,6 +48,27 @@ CASES = {
     ),
     "unclosed tags": (f"<article><h1>Title</h1><p><b>{A}<br><p>{B}</article><footer>{C}", ["Title", A, B]),
     "tied paths": (f"<div><p>{A}</p></div><div><p>{A}</p></div>", [A, A]),
+    "sections that are named like furniture": (
+        f'<article><h1>Title</h1><section id="intro"><p>{A}</section><section id="related-work"><h2>Others</h2><p>{B}'
+        f'</section><div class="side-effects"><p>None.</div><section id="discussion"><p>{C}</section></article>',
+        ["Title", A, "Others", B, "None.", C],
+    ),
+    "a wrapper that is named after its sidebar": (
+        f'<h1>Title</h1><div class="content-sidebar-wrap"><article><p>{A}</article><div id="sidebar">{B}</div></div>',
+        ["Title", A],
+    ),
+    "a body that is called a widget": (f'<article><h1>Title</h1><div class="text-widget"><p>{A}</div>', ["Title", A]),
+    "a form with a lesser title": (f"<form><h2>Title</h2><div><p>{A}<p>{B}</div></form>", ["Title", A, B]),
+    "a named word": ('<p>Never take <span class="search-hit">ASPIRIN</span> with it.', ["Never take ASPIRIN with it."]),
+    "foreign names within the main element": (
+        f'<main><h1>Titel</h1><p>{A}<div class="werbung"><p>Jetzt kaufen, nur heute!</div><p>{B}'
+        '<div class="kommentare"><h3>Kommentare</h3><p>Danke, sehr gut.<p>Stimmt nicht, finde ich!</div></main>',
+        ["Titel", A, B],
+    ),
+    **{
+        f"an advert at depth {depth}": ("<div>" * depth + f"<div><p>{A}<p>{B}</div><div><p>Buy, now!</div>", [A, B])
+        for depth in (10, 70, 700)
+    },
     "only furniture": (f"<nav>{MENU}</nav><article></article><footer>{A}</footer>", []),
     "no markup": ("Just text.", ["Just text."]),
     "null": (None, []),
@@ -77,10 +99,33 @@ def test_no_pages_give_no_rows_and_nothing_is_shuffled(spark):
     assert "Exchange" not in plan_of(result)
 
 
+def test_the_threshold_divides_paths_exactly_by_their_fused_ratios(spark):
+    def fused(blocks):
+        marks = sum(len(re.findall("[.,]", block)) for block in blocks)
+        return math.sqrt(sum(map(len, blocks)) * (marks + 1) / len(blocks))
+
+    paths = [[prose(f"{n} {block}", 9 * n) for block in range(1 + n % 3)] for n in (3, 9, 1, 6, 12, 5)]
+    pages = table(spark, [("", "".join(f"<div><p>{'<p>'.join(blocks)}</div>" for blocks in paths))], PAGES)
+    shares = [fused(blocks) / max(map(fused, paths)) for blocks in paths]
+    for threshold in (share + nudge for share in shares[:3] for nudge in (-1e-9, 1e-9)):
+        expected = [block for blocks, share in zip(paths, shares) if share >= threshold for block in blocks]
+        assert extract_main_text(pages, threshold=threshold).first().text == "\n\n".join(expected)
+
+
+def article_of(markup):
+    pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+    return "\n\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
+
+
 def test_the_job_gives_the_blocks_of_each_article(spark, small_dir):
-    expected = []
-    for page_id, url, markup in stored_rows(small_dir, "pages", "page_id", "url", "html"):
-        pieces = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        text = "\n\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
-        expected.append((page_id, url, text, len(text)))
+    pages = stored_rows(small_dir, "pages", "page_id", "url", "html")
+    expected = [(page_id, url, article_of(markup), len(article_of(markup))) for page_id, url, markup in pages]
     assert sorted(rows_of(page_main_text(spark, small_dir))) == sorted(expected)
+
+
+def test_the_articles_are_also_found_without_any_landmark_or_name(spark, small_dir):
+    def disguised(markup):
+        return re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", markup)
+
+    pages = [(article_of(markup), disguised(markup)) for (markup,) in stored_rows(small_dir, "pages", "html")]
+    assert extract_main_text(table(spark, pages, PAGES)).where("text != name").collect() == []
