@@ -7,7 +7,7 @@
 
 No task holds more than a shard or a range. Each shard sends an n-gram once, however often it has it, so frequent
 words cause no skew. A row holds all n-grams of one shard and range as compressed lists: a row for each n-gram would
-shuffle many times the corpus. Words ignore case and ASCII punctuation.
+shuffle many times the corpus. Words ignore case and ASCII punctuation, and an n-gram goes by its whole 64-bit hash.
 """
 
 from __future__ import annotations
@@ -24,15 +24,14 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.matrices import run_starts
 from tabspark.functions.sql import quote
-from tabspark.llm.batches import as_lists, distinct, prepare
+from tabspark.llm.batches import as_lists, batch_function, distinct
 from tabspark.llm.columns import whole_text
 from tabspark.llm.words import Words
 
-# N-grams are told apart by so many bits of their hash. Among a trillion different ones, one in 70,000 shares them.
-HASH_BITS = 56
-
 # The n-gram of no words, which occurs at every word. Its count is the length of the corpus.
-_EMPTY_GRAM = 0
+_EMPTY_GRAM = np.zeros(1, np.uint64)
+
+_LAST_HASH = np.iinfo(np.uint64).max
 
 
 @dataclass(frozen=True)
@@ -66,12 +65,12 @@ class BackoffScorer:
     def score(
         self, docs: DataFrame, counts: NgramCounts | None = None, key: str = "doc_id", text: str = "text"
     ) -> DataFrame:
-        """For every row: its key, ``n_words``, ``log10_score``, ``perplexity`` and ``n_matched``.
+        """Per row: its key, ``n_words``, ``log10_score``, its ``mean_log10_score``, ``perplexity``, ``n_matched``.
 
         ``n_matched[n]`` counts the words that were scored by an n-gram of length n; those of 0 are unknown. Without
         ``counts``, each row is scored against all other rows. With its own n-grams counted, it would never back off.
 
-        Null and empty texts have no words, a score of 0 and a null perplexity. Long ones are scored whole. Copies and
+        Null and empty texts have no words, a score of 0 and none per word. Long ones are scored whole. Copies and
         repeated rows count as other rows, and keys may be null. Other columns are ignored, and no rows give no rows.
         """
         shards, n_shards = self._shards(docs, key, text)
@@ -85,33 +84,36 @@ class BackoffScorer:
             lambda rows, counted: self._score_shard(rows, counted, among_themselves),
             f"key {key_type}, n_words long, log10_score double, n_matched array<long>",
         )
-        perplexity = F.pow(F.lit(10.0), -F.try_divide("log10_score", "n_words")).alias("perplexity")
-        return scores.select(F.col("key").alias(key), "n_words", "log10_score", perplexity, "n_matched")
+        mean = F.try_divide("log10_score", "n_words")
+        per_word = mean.alias("mean_log10_score"), F.pow(F.lit(10.0), -mean).alias("perplexity")
+        return scores.select(F.col("key").alias(key), "n_words", "log10_score", *per_word, "n_matched")
 
     def _shards(self, docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
-        prepare(docs.sparkSession)
+        """The rows with their ``shard``. Texts travel compressed, since Spark's shuffle codec saves little on them."""
         rows = docs.select(F.col(quote(key)).alias("key"), whole_text(text).alias("text"))
         n_bytes = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
         n_shards = max(math.ceil(n_bytes / self.shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        return rows.withColumn("shard", F.pmod(F.xxhash64("key", "text"), F.lit(n_shards))), n_shards
+        shard = F.pmod(F.xxhash64("key", "text"), F.lit(n_shards))
+        compressed = batch_function(docs.sparkSession, _compress, pa.binary())(F.col("text").cast("binary"))
+        return rows.withColumns({"shard": shard, "text": compressed}), n_shards
 
     def _grams(self, rows: pa.Table) -> tuple[Words, list[np.ndarray]]:
         """A shard's words, and for each length the hashes of its n-grams in order."""
-        words = Words.of(pc.utf8_lower(rows["text"].combine_chunks()))
-        lengths = range(1, self.order + 1)
-        return words, [(words.ngrams(n) >> 64 - HASH_BITS).view(np.int64)[words.places >= n - 1] for n in lengths]
+        texts = pa.array(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist()), pa.large_string())
+        words = Words.of(pc.utf8_lower(texts))
+        return words, [words.ngrams(n)[words.places >= n - 1] for n in range(1, self.order + 1)]
 
     def _explode(self, shards: DataFrame, n_parts: int) -> DataFrame:
         def explode(rows):
             words, by_length = self._grams(rows)
-            grams, counts = np.unique(np.concatenate([[_EMPTY_GRAM], *by_length]), return_counts=True)
+            grams, counts = np.unique(np.concatenate([_EMPTY_GRAM, *by_length]), return_counts=True)
             counts[0] = len(words.codes)
-            parts = grams // (2**HASH_BITS // n_parts + 1)
+            parts = ((grams >> 32) * n_parts >> 32).view(np.int64)
             starts = run_starts(parts)
             return pa.table({
                 "shard": pa.repeat(rows["shard"][0], len(starts)),
                 "part": parts[starts],
-                "grams": [_pack(np.diff(own, prepend=0)) for own in np.split(grams, starts[1:])],
+                "grams": [_pack_rising(own) for own in np.split(grams, starts[1:])],
                 "counts": [_pack(own) for own in np.split(counts, starts[1:])],
             })
 
@@ -119,7 +121,7 @@ class BackoffScorer:
 
     def _score_shard(self, rows: pa.Table, counted: pa.Table, without_own: bool) -> pa.Table:
         words, by_length = self._grams(rows)
-        grams = distinct(np.concatenate([[_EMPTY_GRAM], *by_length]))
+        grams = distinct(np.concatenate([_EMPTY_GRAM, *by_length]))
         totals = np.concatenate([_unpack(counts) for counts in counted.sort_by("part")["counts"]])
         n_words = np.diff(words.bounds)
         contexts = (totals[0] - without_own * n_words).clip(0)[words.owners]
@@ -148,13 +150,13 @@ class BackoffScorer:
 
 def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
     def add_up(rows):
-        hashes = np.concatenate([np.cumsum(_unpack(own)) for own in rows["grams"]])
+        hashes = np.concatenate([_unpack_rising(own) for own in rows["grams"]])
         order = np.argsort(hashes)
         hashes, counts = hashes[order], np.concatenate([_unpack(own) for own in rows["counts"]])[order]
         starts = run_starts(hashes)
         totals = np.add.reduceat(counts, starts)
         kept = totals >= min_count
-        packed = {"grams": [_pack(np.diff(hashes[starts[kept]], prepend=0))], "counts": [_pack(totals[kept])]}
+        packed = {"grams": [_pack_rising(hashes[starts[kept]])], "counts": [_pack(totals[kept])]}
         return pa.table({"part": rows["part"][:1], **packed})
 
     return grams.groupBy("part").applyInArrow(add_up, "part long, grams binary, counts binary")
@@ -162,11 +164,11 @@ def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
 
 def _join_counts(grams: pa.Table, table: pa.Table) -> pa.Table:
     """A left join within one hash range: for each shard, the counts of its n-grams in their order, or 0."""
-    known = np.concatenate([*(np.cumsum(_unpack(own)) for own in table["grams"]), [2**HASH_BITS]])
+    known = np.concatenate([*map(_unpack_rising, table["grams"]), np.array([_LAST_HASH], np.uint64)])
     totals = np.concatenate([*(_unpack(own) for own in table["counts"]), [0]])
 
     def counts_of(packed: pa.Scalar) -> bytes:
-        wanted = np.cumsum(_unpack(packed))
+        wanted = _unpack_rising(packed)
         places = np.searchsorted(known, wanted)
         return _pack(totals[places] * (known[places] == wanted))
 
@@ -174,6 +176,18 @@ def _join_counts(grams: pa.Table, table: pa.Table) -> pa.Table:
     return pa.table({"shard": grams["shard"], "part": grams["part"], "counts": counts})
 
 
+def _compress(texts: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
+
+
+def _pack_rising(hashes: np.ndarray) -> bytes:
+    return _pack(np.diff(hashes, prepend=_EMPTY_GRAM))
+
+
+def _unpack_rising(packed: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpack(packed).view(np.uint64))
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress whole numbers byte by byte, so that their empty high bytes cost nothing."""
     planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T

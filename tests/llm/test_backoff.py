@@ -32,7 +32,8 @@ def word_by_word(rows, order, corpus=None):
             count, context = counts[gram] - own[gram], counts[gram[:-1]] - own[gram[:-1]]
             log_score += math.log10(score * (count / context if gram else 1 / (context + 1)))
             matched[len(gram)] += 1
-        yield key, len(words), log_score, 10 ** (-log_score / len(words)) if words else None, matched
+        per_word = (log_score / len(words), 10 ** (-log_score / len(words))) if words else (None, None)
+        yield key, len(words), log_score, *per_word, matched
 
 
 @pytest.mark.parametrize("order", [1, 3, 5])
