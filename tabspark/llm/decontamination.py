@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -35,7 +35,7 @@ WINDOW_WORDS = 13
 # A document is contaminated if at least one in so many of its words is hit.
 ONE_WORD_IN = 20
 
-# The benchmark is measured, and stored in blocks of about this much text. Each block is one pass over the corpus.
+# The benchmark is measured, and stored in blocks of about this much text. A task holds one block at a time.
 BLOCK_BYTES = 16 * 2**20
 
 _EDGES = pa.list_(pa.struct([("word", pa.int32()), ("place", pa.int32())]))
@@ -61,7 +61,8 @@ def find_passages(
     occurring window, as sorted strings.
 
     Null and empty texts have no words, on either side, and long ones are searched whole. Repeated documents get equal
-    results, and repeated items count once. An item without an id hits words but is not named.
+    results, and repeated items count once. An item without an id hits words but is not named. No documents give no
+    rows, and an empty benchmark hits nothing. Columns that already have the results' names are replaced.
     """
     return _find(docs, benchmark, text, window, one_in, _code_points)
 
@@ -80,14 +81,13 @@ def decontaminate(
 
 def _find(docs: DataFrame, benchmark: DataFrame, text: str, window: int, one_in: int, unit: _Unit) -> DataFrame:
     spark, name, fresh = docs.sparkSession, unused_name(docs, "found"), unused_name(docs, "fresh")
-    found, searched, block = F.col(name), docs, None
-    for folder in _store_blocks(benchmark, window):
-        if block is not None:
+    found, searched, earlier = F.col(name), docs, []
+    for blocks in _passes(spark, _store_blocks(benchmark, window)):
+        if earlier:
             searched = pin_columnar(searched)
-            block.release()
-        so_far = F.col(fresh) if block is None else _together(found, F.col(fresh))
-        block = _Block(spark, folder)
-        search = batch_function(spark, partial(_search_shard, block, unit), _FOUND)
+            earlier[0].release()
+        so_far, earlier = _together(found, F.col(fresh)) if earlier else F.col(fresh), blocks
+        search = batch_function(spark, partial(_search_shard, blocks, unit), _FOUND)
         searched = searched.withColumn(fresh, search(whole_text(text))).withColumn(name, so_far).drop(fresh)
     return (
         searched.withColumns({"n_words": found.n_words, "passages": _merged(found.starts, found.ends)})
@@ -180,6 +180,10 @@ class _Block:
 
     @cached_property
     def windows(self) -> _Windows:
+        """The block's windows, kept for the rest of the task."""
+        return self.read()
+
+    def read(self) -> _Windows:
         if self.relayed is None:
             file_system, path = FileSystem.from_uri(self.uri)
             row = pq.read_table(path, filesystem=file_system, partitioning=None, use_threads=False)
@@ -193,10 +197,16 @@ class _Block:
             self.relayed.destroy()
 
 
-def _search_shard(block: _Block, unit: _Unit, texts: pa.Array) -> pa.Array:
-    windows, words, n_docs = block.windows, Words.of(texts), len(texts)
-    # Each document ends with a symbol of its own, so that no occurrence spans two.
-    index = FmIndex(np.insert(words.codes + n_docs, words.bounds[1:], np.arange(n_docs)))
+def _passes(spark: SparkSession, folders: Sequence[str]) -> Iterator[list[_Block]]:
+    """The blocks of each pass over the corpus. One pass takes them all, unless they have to be broadcast."""
+    blocks = (_Block(spark, folder) for folder in folders)
+    for block in blocks:
+        yield [block, *blocks] if block.relayed is None else [block]
+
+
+def _occurrences(index: FmIndex, words: Words, windows: _Windows, items: list[set]) -> np.ndarray:
+    """The document, first word and last word of every occurrence of a window. Notes each document's ``items``."""
+    n_docs = len(items)
     symbol_of = pc.add(pc.index_in(windows.vocabulary, words.vocabulary), n_docs).fill_null(-1).to_numpy()
     rows, counts = index.search(symbol_of[windows.codes], windows.ends, windows.lengths)
 
@@ -205,18 +215,25 @@ def _search_shard(block: _Block, unit: _Unit, texts: pa.Array) -> pa.Array:
     identities = rows[occurring] << 32 | windows.lengths[occurring]
     _, examples, phrase_of = np.unique(identities, return_index=True, return_inverse=True)
     rows, counts, lengths = (array[occurring[examples]] for array in (rows, counts, windows.lengths))
-    positions = index.locate(ranges(rows, counts))
-    in_order = np.argsort(positions)
-    positions, phrases = positions[in_order], np.repeat(np.arange(len(counts)), counts)[in_order]
+    positions, phrases = index.locate(ranges(rows, counts)), np.repeat(np.arange(len(counts)), counts)
     owners = np.searchsorted(words.bounds[1:] + np.arange(n_docs), positions)
-    firsts = positions - owners
-    lasts = firsts + lengths[phrases] - 1
 
-    items_of_phrase, items = defaultdict(set), [set() for _ in range(n_docs)]
+    items_of_phrase = defaultdict(set)
     for phrase, item in zip(phrase_of.tolist(), windows.owners[occurring].tolist()):
         items_of_phrase[phrase].add(windows.item_ids[item])
     for pair in distinct(owners << 32 | phrases).tolist():
         items[pair >> 32] |= items_of_phrase[pair & 0xFFFFFFFF]
+    return np.stack([owners, positions - owners, positions - owners + lengths[phrases] - 1])
+
+
+def _search_shard(blocks: Sequence[_Block], unit: _Unit, texts: pa.Array) -> pa.Array:
+    words, n_docs = Words.of(texts), len(texts)
+    # Each document ends with a symbol of its own, so that no occurrence spans two.
+    index = FmIndex(np.insert(words.codes + n_docs, words.bounds[1:], np.arange(n_docs)))
+    items = [set() for _ in range(n_docs)]
+    streamed = (block.windows if len(blocks) == 1 else block.read() for block in blocks)
+    found = np.hstack([_occurrences(index, words, windows, items) for windows in streamed])
+    owners, firsts, lasts = found[:, np.argsort(found[1])]
 
     starts, ends = unit(texts, owners, np.stack([words.starts[firsts], words.ends[lasts]]))
     bounds, before = np.searchsorted(owners, np.arange(n_docs + 1)), words.bounds[owners]

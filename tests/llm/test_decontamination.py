@@ -1,5 +1,6 @@
 import hashlib
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,15 @@ def hits(spark):
     return in_any_order(map(tuple, found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()))
 
 
+def test_a_shard_is_indexed_once_for_all_blocks_of_the_benchmark(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 10)
+    (blocks,) = decontamination._passes(spark, decontamination._store_blocks(table(spark, BENCHMARK, ITEMS), 13))
+    with mock.patch.object(decontamination, "FmIndex", wraps=FmIndex) as build:
+        decontamination._search_shard(blocks, decontamination._bytes, pa.array(["One short shard."]))
+    assert len(blocks) >= 3
+    assert build.call_count == 1
+
+
 def test_only_tasks_read_and_split_the_benchmark(spark, monkeypatch):
     # Tasks are processes of their own, which keep both methods.
     monkeypatch.setattr(decontamination.Words, "of", None)
