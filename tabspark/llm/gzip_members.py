@@ -1,6 +1,7 @@
 """Files of separately compressed gzip members, which tasks append to and read by range.
 
-The folder must be one that all executors share and PyArrow can open: file, HDFS, S3, GCS or Azure.
+The folder must be one that all executors share and PyArrow can open: file, HDFS, S3, GCS or Azure. PyArrow takes
+its credentials from the executors' environment, not from Hadoop's settings.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import SparkSession
 
 FILE_BYTES = 10**9
 
+# Hadoop has a scheme for each of its S3 connectors.
+_PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 # Higher levels take twice the time and save a few percent.
 _COMPRESSION_LEVEL = 3
 
@@ -31,7 +35,13 @@ class Member(NamedTuple):
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """The folder with its file system spelt out, so that Python tasks and Spark mean the same place by it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    return for_pyarrow(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString())
+
+
+def for_pyarrow(uri: str) -> str:
+    """One of Hadoop's URIs under the scheme by which PyArrow knows the same store."""
+    scheme, rest = uri.split(":", 1)
+    return f"{_PYARROW_SCHEMES.get(scheme, scheme)}:{rest}"
 
 
 class _OpenFile(AbstractContextManager):

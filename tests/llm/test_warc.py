@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabspark.llm.capture_index import url_key
+from tabspark.llm.gzip_members import for_pyarrow
 from tabspark.llm.jobs import archive_round_trip
 from tabspark.llm.warc import WebArchive
 from tests.helpers import rows_of
@@ -114,3 +115,8 @@ def test_an_empty_archive_works_and_none_is_written_over(spark, tmp_path):
 def test_the_job_reads_back_all_pages(spark, tiny_dir):
     pages = stored_rows(tiny_dir, "pages", *SCHEMA.names)
     assert summary(archive_round_trip(spark, tiny_dir)) == in_any_order(expected_records(pages))
+
+
+def test_hadoops_schemes_for_s3_become_that_of_pyarrow():
+    assert for_pyarrow("s3a://bucket/crawl") == for_pyarrow("s3n://bucket/crawl") == "s3://bucket/crawl"
+    assert for_pyarrow("hdfs://host:8020/crawl") == "hdfs://host:8020/crawl"
