@@ -6,6 +6,7 @@ other. Short chunks face a stricter test than long ones, which keeps their lengt
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.hashing import mix
+from tabspark.functions.sql import quote
 from tabspark.llm.batches import batch_function, utf8
 from tabspark.llm.columns import total, whole_text
 
@@ -45,11 +47,26 @@ class Chunker:
         """Add the fingerprint: the sorted set of the text's chunks, each a number made of its digest and its length.
 
         It depends on the whole text alone, so equal texts and repeated rows get equal fingerprints. Null and empty
-        texts have no chunks, and one shorter than a chunk has one. Nothing is shuffled.
+        texts have no chunks, and one shorter than a chunk has one. No rows give no rows, and a column that already
+        has the ``name`` is replaced. Nothing is shuffled.
         """
         fingerprint = batch_function(docs.sparkSession, self._fingerprints, pa.list_(pa.int64()), slice_bytes=2**18)
         return docs.withColumn(name, fingerprint(whole_text(text)))
 
+    def compare(self, docs: DataFrame, others: Sequence[str], text: str = "text") -> DataFrame:
+        """Add the text's ``fingerprint``, and compare it with other texts of the same row, such as later versions.
+
+        Each of the ``others`` gets ``<other>_fingerprint``, and ``<other>_likeness``: the ``containment`` of the text
+        in it. Odd rows and names are treated as by ``with_fingerprint``.
+        """
+        compared = self.with_fingerprint(docs, text)
+        for other in others:
+            compared = self.with_fingerprint(compared, other, f"{other}_fingerprint")
+        return compared.withColumns({
+            f"{other}_likeness": containment(F.col("fingerprint"), F.col(quote(f"{other}_fingerprint")))
+            for other in others
+        })
+
     def _fingerprints(self, texts: pa.Array) -> pa.Array:
         data, bounds = utf8(texts)
         hashes = _GEAR[data]

@@ -84,6 +84,7 @@ class Sanitiser:
 
         Null and empty texts have no spans and give an empty text. Texts of any length are read whole. Every row counts
         as a document, repeated or not, and equal texts get equal results. Spans of different kinds may overlap.
+        No rows give no rows, and columns that already have the results' names are replaced.
         """
         spark, name = docs.sparkSession, unused_name(docs, "revealing")
         informed = attach_by_text(docs, text, self._revealing_terms(docs, text), name)

@@ -33,6 +33,8 @@ class PieceTokenizer:
     """
 
     def __init__(self, spark: SparkSession, model_path: str | None = None) -> None:
+        if not (model_path or os.environ.get("TOKENIZER_DIR")):
+            raise ValueError(f"give a model_path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
         path = model_path or f"file://{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}"
         model = SentencePieceProcessor(model_proto=storage.read_bytes(spark, str(path)))
         vocabulary = Vocabulary(model)
@@ -51,6 +53,7 @@ class PieceTokenizer:
 
         Null and empty texts have no ids, and long ones are encoded whole. Repeated rows get equal ids, and null is a
         key like any other. The mark for spaces, U+2581, is spelt in bytes where a text has it, so it survives decoding.
+        No rows give no rows, and columns that already have the results' names are replaced.
         """
         if not 0 <= dropout <= 1:
             raise ValueError(f"dropout must be from 0 to 1, not {dropout}")

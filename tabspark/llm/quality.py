@@ -49,6 +49,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``statistics``: finite numbers that depend on the whole text alone, with null taken as empty.
 
     Lengths are taken as logarithms and shares as the arcsine of their root, which makes both roughly Gaussian.
+    No rows give no rows, and a column that is already named ``statistics`` is replaced.
     """
     name = unused_name(docs, "counts")
     counted = docs.withColumn(name, batch_function(docs.sparkSession, _count, _COUNTS, 2**19)(whole_text(text)))

@@ -115,6 +115,7 @@ class SecretLedger:
         A finding has a kind, a start and an end, and the ``secret_start`` at which the secret itself begins. Findings
         of different rules may overlap. Null and empty texts have none, and long ones are scanned whole. Keys may be
         null or repeated: rows with equal texts always get equal findings. No rows leave the ledger as it is.
+        A column that is already named ``findings`` is replaced.
         """
         self.update(versions, key, text)
         place = F.array_position(F.array(*map(F.lit, self.rules)), F.col("rule"))

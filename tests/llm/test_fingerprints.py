@@ -47,3 +47,14 @@ def test_fingerprints_as_text_show_their_lengths_and_no_documents_give_no_rows(s
     short = Chunker().with_fingerprint(table(spark, [(1, "é" * 5)]))
     assert short.select(as_text(F.col("fingerprint"))).first()[0].endswith("00A")
     assert Chunker().with_fingerprint(table(spark, [])).collect() == []
+
+
+def test_likeness_is_the_share_of_bytes_in_common_chunks(spark):
+    def likeness(text, other):
+        own, others = (set(byte_by_byte(one, Chunker())) for one in (text, other))
+        return sum(chunk % 4096 for chunk in own & others) / sum(chunk % 4096 for chunk in own) if own else not others
+
+    texts = [None, "", *(prose(n, 30 * n) for n in range(1, 12))]
+    pairs = [(f"{n:02}", text, (text or "")[: 80 * n] + (texts[n - 1] or "")) for n, text in enumerate(texts)]
+    compared = Chunker().compare(table(spark, pairs, PAIRS), ["other"]).orderBy("name").collect()
+    assert [row.other_likeness for row in compared] == [likeness(text, other) for _, text, other in pairs]

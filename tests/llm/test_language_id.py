@@ -21,7 +21,12 @@ from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import CLASHING, ODD_ROWS, in_any_order, stored_rows, table, with_clashing_columns
 
 LABELLED = pa.schema({"lang": pa.string(), "text": pa.string()})
-SYLLABLES = {"north": "th er ing st an wh", "south": "ción la os ue ñ an", "east": "ко ст ов на ий", "isles": "の 東 京 です"}
+SYLLABLES = {
+    "north": "th er ing st an wh",
+    "south": "ción la os ue ñ an",
+    "east": "ко ст ов на ий",
+    "isles": "の 東 京 です",
+}
 
 
 def speak(language, seed, n_words):

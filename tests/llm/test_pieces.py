@@ -1,4 +1,5 @@
 import os
+from itertools import pairwise
 from unittest import mock
 
 import pyarrow as pa
@@ -77,3 +78,34 @@ def test_sentencepiece_itself_decodes_the_jobs_ids(spark, tiny_dir):
     rows = rows_of(sentence_pieces(spark, tiny_dir))
     assert all(n_tokens == len(ids) and restored for _, n_tokens, ids, restored in rows)
     assert {row[0]: MODEL.decode(row[2]) for row in rows} == dict(stored_rows(tiny_dir, "documents", "doc_id", "text"))
+
+
+def merge_by_merge(text, key, dropout):
+    """After every merge, look at all neighbours again, and take the best pair whose draw lets it through."""
+
+    def is_dropped(place, piece):
+        state = key + (place << 32) ^ piece
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            state = (state ^ state >> shift) * multiplier % 2**64
+        return state >> 32 < int(dropout * 2**32)
+
+    def number(piece):
+        return MODEL.piece_to_id(piece.replace(" ", "▁"))
+
+    pieces = list(text and f" {text}")
+    while offers := [
+        (-MODEL.get_score(merged), left)
+        for left, merged in enumerate(number(first + second) for first, second in pairwise(pieces))
+        if not MODEL.is_unknown(merged) and not is_dropped(len("".join(pieces[:left]).encode()), merged)
+    ]:
+        left = min(offers)[1]
+        pieces[left : left + 2] = [pieces[left] + pieces[left + 1]]
+    spelt = ([f"<0x{byte:02X}>" for byte in p.encode()] if MODEL.is_unknown(number(p)) else [p] for p in pieces)
+    return [number(piece) for own in spelt for piece in own]
+
+
+@settings(deadline=None, max_examples=60, derandomize=True)
+@given(st.lists(PARTS, max_size=10).map("".join), st.sampled_from([0.1, 0.5]))
+def test_dropout_skips_exactly_the_merges_that_its_draws_name(text, dropout):
+    texts = [text, prose(text, 20)]
+    assert encode(texts, dropout) == [merge_by_merge(own, key, dropout) for key, own in enumerate(texts, 7)]

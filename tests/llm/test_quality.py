@@ -1,3 +1,4 @@
+import re
 import zlib
 
 import numpy as np
@@ -8,7 +9,16 @@ import pytest
 from tabspark.llm.jobs import quality_scores
 from tabspark.llm.quality import QuadraticDiscriminant, with_statistics
 from tests.helpers import column_by_id, feature_table, rows_of
-from tests.llm.corpora import CLASHING, ODD_ROWS, in_any_order, prose, stored_rows, table, with_clashing_columns
+from tests.llm.corpora import (
+    CLASHING,
+    ODD_ROWS,
+    in_any_order,
+    prose,
+    stored_rows,
+    table,
+    with_clashing_columns,
+    words_of,
+)
 
 LABELLED = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "quality": pa.int32()})
 
@@ -78,3 +88,35 @@ def test_the_job_is_accurate_on_held_out_documents_and_never_sees_their_labels(s
     pq.write_table(pq.read_table(f"{small_dir}/documents.parquet"), tmp_path / "documents.parquet")
     again = {row[0]: row[2] for row in rows_of(quality_scores(spark, tmp_path))}
     assert again == pytest.approx({key: row[2] for key, row in rows.items()})
+
+
+def statistics_of(text):
+    """The statistics, counted one by one on top of those of an ordinary sentence."""
+    words = words_of(text)
+    sizes = [len(word.encode()) for word in words]
+    characters = zip(("[A-Z]", "[0-9]", "[.,;:]", "[!?]", r"[#$%&*<>\[-`{-~]", "\n"), (2, 0, 2, 0, 0, 0))
+    of_bytes = [*(len(re.findall(pattern, text)) + usual for pattern, usual in characters), sum(sizes) + 80]
+    of_words = [
+        sum(size <= 3 for size in sizes) + 6,
+        sum(first == second for first, second in zip(words, words[1:])),
+        len(set(words)) + 14,
+        len({tuple(words[max(0, end - 2) : end + 1]) for end in range(len(words))}) + 16,
+    ]
+    shares = [*np.divide(of_bytes, len(text.encode()) + 100), *np.divide(of_words, len(words) + 16)]
+    return [*np.log([len(words) + 16, of_bytes[-1] / (len(words) + 16)]), *np.arcsin(np.sqrt(shares))]
+
+
+def test_the_job_scores_as_numpy_does_from_statistics_counted_one_by_one(spark, small_dir):
+    points = {key: statistics_of(text) for key, text in stored_rows(small_dir, "documents", "doc_id", "text")}
+    verdicts = stored_rows(small_dir, "labels", "doc_id", "quality")
+    learned = {key: label for key, label in verdicts if zlib.crc32(str(key).encode()) % 5}
+    known, labels = np.array([points[key] for key in learned]), np.array(list(learned.values()))
+    own = [np.cov(known[labels == label].T, bias=True) for label in (0, 1)]
+    pooled, log_densities = np.average(own, axis=0, weights=np.bincount(labels)), []
+    for label, n_rows in enumerate(np.bincount(labels)):
+        covariance = 0.95 * (0.95 * own[label] + 0.05 * pooled) + 0.05 * np.diag(known.var(axis=0))
+        centred = np.array(list(points.values())) - known[labels == label].mean(axis=0)
+        distances = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
+        log_densities.append(np.log(n_rows + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2)
+    expected = dict(zip(points, np.exp(log_densities[1] - np.logaddexp(*log_densities))))
+    assert dict(rows_of(quality_scores(spark, small_dir).select("doc_id", "score"))) == pytest.approx(expected)
