@@ -6,6 +6,7 @@ grouped into one task, which splits them by the crown's rules and returns the tw
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from tabspark.ml.trees.crown import Examples
 from tabspark.ml.trees.members import TIE, Members, Rows, cut_fractions, feature_turns, node_seeds
 from tabspark.ml.trees.nodes import NODE_MODULUS, NODE_TABLE, WALKS_AT_ONCE, Nodes, sent_to_pieces
 
-# A task works through about this many pieces, one after another.
+# A task works through at most this many pieces, one after another.
 PIECES_PER_TASK = 16
 
 
@@ -41,8 +42,9 @@ def number_pieces(crown: pa.Table, rows_per_piece: int, first_piece: int) -> pa.
 
 
 def tasks_for(df: DataFrame, n_pieces: int) -> int:
-    """How many tasks share this many pieces."""
-    return min(n_pieces, max(df.sparkSession.sparkContext.defaultParallelism, n_pieces // PIECES_PER_TASK))
+    """How many tasks share this many pieces: the same number for every core, so that none waits for a last few."""
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    return min(n_pieces, n_cores * math.ceil(n_pieces / (n_cores * PIECES_PER_TASK)))
 
 
 def grow_twigs(examples: Examples, shared: Broadcast, n_pieces: int, random_cuts: bool) -> DataFrame:
