@@ -15,8 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tabspark.functions.hashing import mix
 from tabspark.ml.trees.crown import Examples, Part, deepened
@@ -90,9 +89,9 @@ def grow(examples: Examples, recipes: Sequence[Recipe], random_cuts: bool = Fals
         fetched = parts_by_tree(crown)
 
     top = crown.where("NOT is_open").selectExpr(*NODE_TABLE.names[:-2], "int(NULL) AS piece", "int(NULL) AS entry")
-    written = Observation()
-    nodes = pin_columnar(reduce(DataFrame.union, tables, top).observe(written, F.count("*").alias("n_nodes")))
-    return StoredTrees(nodes, written.get["n_nodes"], n_pieces, examples.width)
+    nodes = pin_columnar(reduce(DataFrame.union, tables, top))
+    # Not an Observation: after one, Spark 4.1 cannot send the session's stock models to tasks any more.
+    return StoredTrees(nodes, nodes.count(), n_pieces, examples.width)
 
 
 def _roots(recipes: Sequence[Recipe], mean_label: float) -> pa.Table:

@@ -4,7 +4,9 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
+from tabspark.ml.branches import AsVector
 from tabspark.ml.trees import crown, growing, nodes, scoring
 from tabspark.ml.trees.forest import (
     ExtraTreesRegressor,
@@ -193,6 +195,11 @@ def test_a_forest_predicts_new_rows(spark):
     assert model.importances.argmax() == 0
 
 
+def test_stock_models_still_score_once_a_forest_has_grown(amounts, fitted):
+    rows = AsVector().transform(amounts)
+    assert len(rows_of(LinearRegression(labelCol="y").fit(rows).transform(rows).select("prediction"))) == len(AMOUNTS)
+
+
 def test_houses_are_priced_from_the_saved_tree_alone(spark, tiny_dir, tmp_path):
     tree = house_prices.house_exact_tree(spark, tiny_dir, tmp_path, max_depth=3, min_split=60, min_leaf=25).collect()
     leaves = [node for node in tree if node.feature is None]
