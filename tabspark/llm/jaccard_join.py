@@ -1,9 +1,13 @@
 """Joining a corpus with itself on the Jaccard similarity of word shingles.
 
-Equal texts become one node. The forest's candidates split the nodes into groups, and within each group the shingle
-sets are compared exactly. A large group is cut into tiles of bounded size, each of which returns one row per text:
-its number of links, and one text that it is connected to. So pairs are counted, but never listed. Dropping
-duplicates needs the classes but no counts, and so leaves out the tiles whose texts are connected already.
+Equal texts become one node. The nodes that meet at a crowded prefix of the forest form a group, and any other node
+joins the group of its fullest prefix. Groups are dealt into blocks of bounded size. A tile compares the shingle sets
+of two blocks exactly, and returns one row per text: its number of links, and one text that it is connected to. Every
+pair belongs to one tile, so pairs are counted once and never listed.
+
+A text visits a block of another group only if it has a candidate there, so a long chain costs a few tiles per text.
+In a crowd, the texts close to its consensus are proved to be linked, and are not compared with each other. Dropping
+duplicates needs the classes but no counts, and so leaves out all tiles whose texts are connected already.
 
 Words ignore case and ASCII punctuation. Shingles are compared by their 64-bit hashes.
 """
@@ -30,13 +34,16 @@ from tabspark.storage import pin, pin_columnar
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 4 * 2**20
 
+# A prefix at which more texts meet is crowded.
+CROWD_TEXTS = 64
+
 # The cells of the text-by-shingle matrix that a tile multiplies at a time.
 _MATRIX_CELLS = 2**22
 
 # The children of a block when a group's blocks form a tree. A flat tree is quickly found to be connected.
 _CHILDREN = 16
 
-_Verifier = Callable[[DataFrame, DataFrame, LshForest], DataFrame]
+_Verifier = Callable[[DataFrame, DataFrame, float], DataFrame]
 
 
 def jaccard_join(
@@ -89,8 +96,9 @@ def _linked_texts(rows: DataFrame, forest: LshForest, verify: _Verifier) -> Data
         .agg(F.count("*").alias("copies"), F.min("key").alias("key"), F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    groups = connected_components(forest.candidate_edges(nodes.select("node", "signature")))
-    near = verify(rows, nodes.join(groups, "node").withColumn("settled", F.lit(False)), forest)
+    meetings = pin_columnar(forest.meetings(nodes.select("node", "signature")))
+    texts = _shingled(rows, nodes.join(_groups(meetings), "node"), forest)
+    near = verify(texts, meetings, forest.threshold)
     linked = pin(
         nodes.join(near, "node", "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -104,52 +112,92 @@ def _linked_texts(rows: DataFrame, forest: LshForest, verify: _Verifier) -> Data
     return lookup(linked, summaries, ["component"]).withColumns({"class_id": F.col("first.key"), "leads": leads})
 
 
-def _count_links(rows: DataFrame, candidates: DataFrame, forest: LshForest) -> DataFrame:
+def _groups(meetings: DataFrame) -> DataFrame:
+    """Each candidate ``node`` with its ``group``. All texts of a crowded prefix are in the same one."""
+    crowds = connected_components(meetings.where(F.col("n_met") > CROWD_TEXTS).selectExpr("node AS a", "first AS b"))
+    fullest = meetings.groupBy("node").agg(F.max(F.struct("n_met", "first")).first.alias("first"))
+    return fullest.join(crowds, "node", "left").select("node", F.coalesce("component", "first").alias("group"))
+
+
+def _shingled(rows: DataFrame, candidates: DataFrame, forest: LshForest) -> DataFrame:
+    """The candidates as a stored table with their sets of ``shingles``."""
+    candidates = pin(candidates.select("address", "node", "copies", "bytes", "group"))
+    texts = attach_by_text(rows, "text", candidates, "candidate").where("candidate IS NOT NULL")
+    distinct_texts = texts.select("candidate.*", whole_text("text").alias("text")).dropDuplicates(["node"])
+    shingles = batch_function(rows.sparkSession, forest.shingles, pa.list_(pa.int64()))
+    return pin_columnar(distinct_texts.withColumn("shingles", F.array_distinct(shingles("text"))).drop("text"))
+
+
+def _count_links(texts: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
     """Each linked ``node`` with its class as ``component``, and ``n_near``: the rows of other texts it resembles."""
-    verified = pin(_compare(rows, _in_blocks(candidates), _blocks_to_meet(), forest))
+    cores = pin_columnar(_cores(texts, threshold))
+    blocks = _in_blocks(lookup(texts, cores, ["node"]), settled=F.col("anchor").isNotNull())
+    tiles = _tiles_within_groups(blocks, _blocks_to_meet()).union(_tiles_across_groups(blocks, meetings))
+    verified = pin_columnar(_compare(tiles, threshold).unionByName(cores))
     classes = connected_components(_edges(verified))
     return classes.join(verified.groupBy("node").agg(F.sum("n_links").alias("n_near")), "node")
 
 
-def _connect(rows: DataFrame, candidates: DataFrame, forest: LshForest) -> DataFrame:
+def _cores(texts: DataFrame, threshold: float) -> DataFrame:
+    """The texts of each large group that are surely all linked, with an ``anchor`` and ``n_links`` among themselves.
+
+    The consensus is the ``p`` shingles that most of a group's texts have, which is under twice their mean number.
+    Two texts that lack ``m`` of those between them and add ``e`` have a similarity of ``(p - m) / (p + e)`` or more.
+    That reaches the threshold if it does for each of the two taken twice.
+    """
+    sizes = texts.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_TEXTS)
+    crowded = lookup(texts, sizes, ["group"]).where("n IS NOT NULL")
+    votes = crowded.select("group", "n", F.explode("shingles").alias("shingle")).groupBy("group", "n", "shingle")
+    consensus = votes.count().where("2 * count > n").groupBy("group").agg(F.collect_list("shingle").alias("consensus"))
+    measured = lookup(crowded, consensus, ["group"]).where("consensus IS NOT NULL").selectExpr(
+        "node", "group", "copies", "size(consensus) AS p",
+        "size(array_except(consensus, shingles)) AS m", "size(array_except(shingles, consensus)) AS e",
+    )
+    close = pin_columnar(measured).where(F.expr("(p - 2 * m) / (p + 2 * e)") >= threshold)
+    totals = close.groupBy("group").agg(F.min("node").alias("anchor"), F.sum("copies").alias("n_rows"))
+    return lookup(close, totals, ["group"]).selectExpr("node", "anchor", "n_rows - copies AS n_links")
+
+
+def _connect(texts: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
     """The classes of ``_count_links`` without the counts, at a cost in proportion to a crowd of near copies.
 
-    At first a block meets only itself and its neighbours in a tree, which connects nearly all of a crowd. The largest
-    class of each group is then settled, and only the texts outside it meet all the others.
+    Within its group, a block at first meets only itself and its neighbours in a tree, which connects nearly all of a
+    crowd. The largest class of each group is then settled, and only the texts outside it meet all the others.
     """
-    blocks = _in_blocks(candidates)
-    classes = connected_components(_edges(_compare(rows, blocks, _neighbouring_blocks(), forest)))
+    blocks = _in_blocks(texts, settled=F.lit(False))
+    tiles = _tiles_within_groups(blocks, _neighbouring_blocks()).union(_tiles_across_groups(blocks, meetings))
+    classes = connected_components(_edges(_compare(tiles, threshold)))
 
-    crowds = blocks.where("n_blocks > 2").join(classes.toDF("node", "so_far"), "node", "left")
+    crowds = blocks.where("n_blocks > 2").select(texts.columns).join(classes.toDF("node", "so_far"), "node", "left")
     crowds = crowds.withColumn("so_far", F.coalesce("so_far", "node"))
-    by_group = crowds.groupBy("component", "so_far").count().groupBy("component")
+    by_group = crowds.groupBy("group", "so_far").count().groupBy("group")
     sizes = by_group.agg(F.count("*").alias("n_classes"), F.max(F.struct("count", "so_far")).so_far.alias("largest"))
     divided = pin(sizes.where("n_classes > 1"))
     if divided.isEmpty():
         return classes
-    in_doubt = lookup(crowds, divided, ["component"]).where("largest IS NOT NULL")
-    again = _in_blocks(in_doubt.withColumn("settled", F.expr("so_far = largest")))
-    return connected_components(_edges(_compare(rows, again, _blocks_to_meet(), forest)).union(classes))
+    in_doubt = lookup(crowds, divided, ["group"]).where("largest IS NOT NULL")
+    again = _tiles_within_groups(_in_blocks(in_doubt, settled=F.expr("so_far = largest")), _blocks_to_meet())
+    return connected_components(_edges(_compare(again, threshold)).union(classes))
 
 
 def _edges(verified: DataFrame) -> DataFrame:
     return verified.selectExpr("node AS a", "anchor AS b")
 
 
-def _in_blocks(candidates: DataFrame) -> DataFrame:
-    """Deal each candidate ``component`` into ``n_blocks``. The first ``n_open`` hold the texts not ``settled``."""
+def _in_blocks(texts: DataFrame, settled: Column) -> DataFrame:
+    """Deal each ``group`` into ``n_blocks``. The first ``n_open`` hold the texts that are not ``settled``."""
 
-    def blocks_for(texts: Column) -> Column:
-        return F.ceil(F.greatest(F.count_if(texts) / BLOCK_TEXTS, F.sum(F.when(texts, F.col("bytes"))) / BLOCK_BYTES))
+    def blocks_for(which: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(which) / BLOCK_TEXTS, F.sum(F.when(which, F.col("bytes"))) / BLOCK_BYTES))
 
-    candidates = pin(candidates.select("address", "node", "copies", "bytes", "component", "settled"))
-    settled, draw = F.col("settled"), F.xxhash64("node")
-    sizes = candidates.groupBy("component").agg(
+    sizes = texts.groupBy("group").agg(
         blocks_for(~settled).alias("n_open"), (blocks_for(~settled) + blocks_for(settled)).alias("n_blocks")
     )
+    draw = F.xxhash64("node")
     among_settled = F.col("n_open") + F.pmod(draw, F.col("n_blocks") - F.col("n_open"))
     block = F.when(settled, among_settled).otherwise(F.pmod(draw, "n_open"))
-    return lookup(candidates, sizes, ["component"]).withColumn("block", block).drop("settled")
+    dealt = lookup(texts, sizes, ["group"])
+    return dealt.select("node", "copies", "bytes", "shingles", "group", "n_open", "n_blocks", block.alias("block"))
 
 
 def _neighbouring_blocks() -> Column:
@@ -159,34 +207,50 @@ def _neighbouring_blocks() -> Column:
 
 
 def _blocks_to_meet() -> Column:
-    """An open block meets every block of its group, and a settled one only the open ones."""
-    return F.expr("sequence(0, if(block < n_open, n_blocks, n_open) - 1)")
+    """An open block meets every block of its group, and a settled one only the open ones, if there are any."""
+    return F.expr("if(n_open = 0, array(), sequence(0, if(block < n_open, n_blocks, n_open) - 1))")
 
 
-def _compare(rows: DataFrame, blocks: DataFrame, others: Column, forest: LshForest) -> DataFrame:
-    """Compare the texts of each block exactly with those of the blocks in ``others``, tile by tile."""
-    texts = attach_by_text(rows, "text", blocks, "candidate").where("candidate IS NOT NULL")
-    distinct_texts = texts.select("candidate.*", whole_text("text").alias("text")).dropDuplicates(["node"])
-    shingles = batch_function(rows.sparkSession, forest.shingles, pa.list_(pa.int64()))
-    shingled = distinct_texts.withColumn("shingles", F.array_distinct(shingles("text")))
-    tiles = shingled.withColumn("other", F.explode(others)).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "node", "copies", "shingles",
+def _tiles_within_groups(blocks: DataFrame, others: Column) -> DataFrame:
+    """Each text in the tiles that its block has with the blocks in ``others``."""
+    visiting = blocks.withColumn("other", F.explode(others))
+    return _in_tiles(visiting, F.struct("group", F.col("other").alias("block")))
+
+
+def _tiles_across_groups(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each text in the tiles that its block has with those blocks of other groups that hold a candidate for it."""
+    homes = blocks.select("node", F.struct("group", "block").alias("home"))
+    uncrowded = meetings.where(F.col("n_met") <= CROWD_TEXTS).join(homes, "node")
+    prefixes = uncrowded.groupBy("prefix").agg(
+        F.collect_list("node").alias("met"), F.collect_set("home").alias("homes")
     )
-    return tiles.groupBy("component", "low", "high").applyInArrow(
-        lambda tile: _compare_tile(forest.threshold, tile), "node long, anchor long, n_links long"
+    borders = prefixes.where("size(array_distinct(homes.group)) > 1").withColumn("other", F.explode("homes"))
+    visits = borders.select(F.explode("met").alias("node"), "other").distinct()
+    return _in_tiles(blocks.join(visits, "node").where("other.group != group"), F.col("other"))
+
+
+def _in_tiles(texts: DataFrame, other: Column) -> DataFrame:
+    home = F.struct("group", "block")
+    tile = F.least(home, other).alias("low"), F.greatest(home, other).alias("high")
+    side = F.when(home < other, -1).when(home > other, 1).otherwise(0)
+    return texts.select(*tile, side.alias("side"), "node", "copies", "shingles")
+
+
+def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Compare exactly the texts of each tile's two sides, or all with each other where a block meets itself."""
+    return tiles.groupBy("low", "high").applyInArrow(
+        lambda tile: _compare_tile(threshold, tile), "node long, anchor long, n_links long"
     )
 
 
 def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
+    nodes, sides, copies = (tile[name].to_numpy() for name in ("node", "side", "copies"))
     shingles = tile["shingles"].combine_chunks()
     sizes = shingles.value_lengths().to_numpy()
     common = _intersections(shingles)
     linked = common / (sizes[:, None] + sizes - common) >= threshold
     np.fill_diagonal(linked, False)
-    if tile["low"][0] != tile["high"][0]:
-        linked &= blocks[:, None] != blocks
+    linked &= sides[:, None] == -sides
     anchors = nodes
     while not np.array_equal(anchors, lowest := np.where(linked, anchors, anchors[:, None]).min(axis=1)):
         anchors = lowest

@@ -86,17 +86,17 @@ class LshForest:
         digits = np.stack([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers], axis=1)
         return as_binary(digits.astype("<u4").tobytes(), bounds_of(has_words * len(multipliers) * _DIGIT_BYTES))
 
-    def candidate_edges(self, signed: DataFrame) -> DataFrame:
-        """From a stored table of ``node`` and ``signature``: edges ``a``, ``b`` that connect all candidate pairs.
+    def meetings(self, signed: DataFrame) -> DataFrame:
+        """From a stored table of ``node`` and ``signature``: each ``node`` at every ``prefix`` where it meets others.
 
-        The texts that meet at a prefix are each tied to the lowest of them, so a crowd costs one edge per text.
+        The ``n_met`` texts at a prefix are candidates for each other, and the lowest of them is its ``first``.
         """
         searching = self._labels(signed.join(self._search_lengths(signed), "node"))
         lengths = searching.withColumn("length", F.explode(F.sequence("length", F.lit(self.depth))))
         prefix = F.xxhash64("tree", F.substring("label", F.lit(1), F.col("length") * _DIGIT_BYTES))
-        visits = pin_columnar(lengths.select(prefix.alias("prefix"), F.col("node").alias("a")))
-        meetings = visits.groupBy("prefix").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-        return visits.join(pin_columnar(meetings.drop("n")), "prefix").select("a", "b")
+        visits = pin_columnar(lengths.select(prefix.alias("prefix"), "node"))
+        prefixes = visits.groupBy("prefix").agg(F.min("node").alias("first"), F.count("*").alias("n_met"))
+        return visits.join(pin_columnar(prefixes.where("n_met > 1")), "prefix")
 
     def _labels(self, signed: DataFrame) -> DataFrame:
         width = self.depth * _DIGIT_BYTES

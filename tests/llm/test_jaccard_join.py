@@ -56,12 +56,37 @@ ROWS = [
 ]
 
 
-def test_links_and_classes_are_those_of_all_pairs_even_when_groups_are_tiled(spark, monkeypatch):
+def sizes_of_results(monkeypatch, name):
+    """A list that gets the number of rows of every table that the named step returns."""
+    step, sizes = getattr(joining, name), []
+
+    def counting(*arguments):
+        result = step(*arguments)
+        sizes.append(result.count())
+        return result
+
+    monkeypatch.setattr(joining, name, counting)
+    return sizes
+
+
+@pytest.mark.parametrize("crowd_texts", [3, 64])
+def test_links_and_classes_are_those_of_all_pairs_even_when_groups_are_tiled(spark, monkeypatch, crowd_texts):
     monkeypatch.setattr(joining, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(joining, "CROWD_TEXTS", crowd_texts)
     found = jaccard_join(with_clashing_columns(table(spark, ROWS)))
     assert in_any_order(rows_of(found)) == in_any_order(by_all_pairs(ROWS))
 
 
+def test_a_long_chain_and_a_tight_crowd_ship_a_few_sets_per_text(spark, monkeypatch):
+    within, across = (sizes_of_results(monkeypatch, f"_tiles_{way}_groups") for way in ("within", "across"))
+    size = 8000
+    chain = [(n, numbered("chain", 8 * n, 8 * n + 100)) for n in range(size)]
+    crowd = [(size + n, f"{numbered('alike', 0, 100)} edit{n}") for n in range(size)]
+    expected = [(n, 0, size, 1 + (0 < n < size - 1)) for n, _ in chain] + [(n, size, size, size - 1) for n, _ in crowd]
+    assert sorted(rows_of(jaccard_join(table(spark, chain + crowd)))) == expected
+    assert sum(within + across) < 3 * size
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     kept = rows_of(drop_near_duplicates(with_clashing_columns(table(spark, ROWS))))
     leaders = {row for row, (key, class_id, _, _) in zip(ROWS, by_all_pairs(ROWS)) if key == class_id}
@@ -69,14 +94,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
 
 
 def test_a_crowd_is_connected_without_comparing_all_its_blocks_and_loses_no_link(spark, monkeypatch):
-    compare, shipped = joining._compare, []
-
-    def counting(rows, blocks, others, forest):
-        shipped.append(blocks.agg(F.sum(F.size(others))).first()[0])
-        return compare(rows, blocks, others, forest)
-
     monkeypatch.setattr(joining, "BLOCK_TEXTS", 4)
-    monkeypatch.setattr(joining, "_compare", counting)
+    shipped = sizes_of_results(monkeypatch, "_tiles_within_groups")
     crowd = [(1000 + n, f"{prose('alike', 100)} edit{n}") for n in range(300)]
     rows = [*crowd, *ROWS[len(ODD_ROWS) + 1 :]]
     leaders = [row for row, (key, class_id, _, _) in zip(rows, by_all_pairs(rows)) if key == class_id]
@@ -100,7 +119,7 @@ def test_the_forest_finds_pairs_at_the_threshold_and_passes_over_a_common_passag
     sharing = [(5000 + n, f"{numbered('all', 0, 44)} {numbered(f'own{n}', 0, 60)}") for n in range(1000)]
     forest = LshForest()
     signed = pin(forest.with_signature(table(spark, pairs + sharing)).selectExpr("doc_id AS node", "signature"))
-    edges = {edge for edge in rows_of(forest.candidate_edges(signed)) if edge[0] != edge[1]}
+    edges = {edge for edge in rows_of(forest.meetings(signed).select("node", "first")) if edge[0] != edge[1]}
     assert edges == {(2 * n + 1, 2 * n) for n in range(1000)}
 
 
