@@ -1,45 +1,43 @@
-"""Stupid-backoff scores (Brants, Popat, Xu, Och and Dean 2007), as a join with n-gram counts.
+"""Stupid-backoff scores (Brants, Popat, Xu, Och and Dean 2007), as a join with a table of n-gram counts.
 
-1. Documents are dealt into shards, and each shard is exploded into its n-grams, which are split by hash range.
-2. Grouping by hash range gives the count table.
-3. Within each range, the shards' n-grams are joined to that table.
-4. Grouping by shard brings the counts back to the documents, where each word's score is summed.
+1. Documents are split into words once, where they lie, and stored in shards of bounded size.
+2. Each shard is exploded into one row per different n-gram, so even the most frequent word has just a row a shard.
+3. Spark sums these rows to the count table, partitioned by hash, and joins them to it.
+4. The counts return to their shards, where every word gets its score. Spark sums the scores per document.
 
-No task holds more than a shard or a range. Each shard sends an n-gram once, however often it has it, so frequent
-words cause no skew. A row holds all n-grams of one shard and range as compressed lists: a row for each n-gram would
-shuffle many times the corpus. Words ignore case and ASCII punctuation, and an n-gram goes by its whole 64-bit hash.
+The rows take many times the corpus's bytes. So steps 2 and 3 go through one range of hashes at a time, and free its
+shuffle files before the next. Words ignore case and ASCII punctuation, and an n-gram goes by its whole 64-bit hash.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.functions.matrices import run_starts
 from tabspark.functions.sql import quote
-from tabspark.llm.batches import as_lists, batch_function, distinct
+from tabspark.llm.batches import as_lists, bounds_of, distinct, prepare
 from tabspark.llm.columns import whole_text
-from tabspark.llm.words import Words
+from tabspark.llm.words import HashedWords, Words
+from tabspark.storage import pin_columnar, pin_with_ids
 
-# The n-gram of no words, which occurs at every word. Its count is the length of the corpus.
-_EMPTY_GRAM = np.zeros(1, np.uint64)
-
-_LAST_HASH = np.iinfo(np.uint64).max
+# A task counts and joins about so many exploded rows at most.
+TASK_ROWS = 2_000_000
 
+# The n-gram of no words, which occurs at every word. Its count is the length of the corpus.
+EMPTY_GRAM = 0
 
-@dataclass(frozen=True)
-class NgramCounts:
-    """A count table with one row per hash range: its ``part``, and the packed ``grams`` and ``counts`` in it."""
-
-    table: DataFrame
-    n_parts: int
+_ALL_HASHES = (-(2**63), 2**63 - 1)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -49,21 +47,22 @@ class BackoffScorer:
     The score is the n-gram's count over that of its context, times ``penalty`` for each longer n-gram that the document
     offered in vain. An unknown word backs off once more, to one over the corpus's words plus one.
 
-    A task needs about thirty times ``shard_bytes`` of memory. Raise it as far as the executors allow for a very large
-    corpus, since the rows exchanged grow with the square of the number of shards.
+    A task needs about thirty times ``shard_bytes`` of memory. More ``n_ranges`` need less disk and more passes over
+    the stored words. Neither changes a score.
     """
 
     order: int = 3
     penalty: float = 0.4
     shard_bytes: int = 6 * 2**20
+    n_ranges: int = 5
 
-    def count(self, corpus: DataFrame, key: str = "doc_id", text: str = "text") -> NgramCounts:
-        """Count all n-grams of a corpus up to the order. Store the table to score many others against it."""
-        shards, n_shards = self._shards(corpus, key, text)
-        return NgramCounts(_count_table(self._explode(shards, n_shards), 1), n_shards)
+    def count(self, corpus: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """The count table: each ``gram`` up to the order, and its ``count``. Store it to score many others by it."""
+        grams = self._exploded(self._shards(corpus, key, text), *_ALL_HASHES)
+        return grams.groupBy("gram").agg(F.sum("own").alias("count"))
 
     def score(
-        self, docs: DataFrame, counts: NgramCounts | None = None, key: str = "doc_id", text: str = "text"
+        self, docs: DataFrame, counts: DataFrame | None = None, key: str = "doc_id", text: str = "text"
     ) -> DataFrame:
         """Per row: its key, ``n_words``, ``log10_score``, its ``mean_log10_score``, ``perplexity``, ``n_matched``.
 
@@ -73,129 +72,149 @@ class BackoffScorer:
         Null and empty texts have no words, a score of 0 and none per word. Long ones are scored whole. Copies and
         repeated rows count as other rows, and keys may be null. Other columns are ignored, and no rows give no rows.
         """
-        shards, n_shards = self._shards(docs, key, text)
-        grams = self._explode(shards, counts.n_parts if counts else n_shards)
-        # An n-gram that the corpus has once is in no other row, so its count need not travel.
-        table, among_themselves = (counts.table, False) if counts else (_count_table(grams, 2), True)
-        joined = grams.groupBy("part").cogroup(table.groupBy("part"))
-        found = joined.applyInArrow(_join_counts, "shard long, part long, counts binary")
-        key_type = shards.schema["key"].dataType.simpleString()
-        scores = shards.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(
-            lambda rows, counted: self._score_shard(rows, counted, among_themselves),
-            f"key {key_type}, n_words long, log10_score double, n_matched array<long>",
+        shards = self._shards(docs, key, text)
+        n_shards, n_words = shards.agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+        n_cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(math.ceil(self.order * n_words / self.n_ranges / TASK_ROWS), n_cores)
+        with _freeing_shuffles(docs.sparkSession):
+            found = [pin_columnar(self._joined(shards, counts, *hashes, n_tasks)) for hashes in self._ranges()]
+
+        stored, counted = (
+            table.repartition(max(n_shards, 1), "shard").groupBy("shard")
+            for table in (shards.drop("keys"), reduce(DataFrame.union, found))
+        )
+        among_themselves = counts is None
+        words = stored.cogroup(counted).applyInArrow(
+            lambda shard, elsewhere: self._score_words(shard, elsewhere, among_themselves),
+            "shard long, row int, matched byte, score double",
+        )
+        lengths = range(self.order + 1)
+        sums = words.groupBy("shard", "row").agg(
+            F.count("*").alias("n_words"),
+            F.sum("score").alias("log10_score"),
+            F.array(*(F.count_if(F.col("matched") == length) for length in lengths)).alias("n_matched"),
         )
-        mean = F.try_divide("log10_score", "n_words")
-        per_word = mean.alias("mean_log10_score"), F.pow(F.lit(10.0), -mean).alias("perplexity")
-        return scores.select(F.col("key").alias(key), "n_words", "log10_score", *per_word, "n_matched")
+        rows = shards.select("shard", F.posexplode("keys").alias("row", "key")).join(sums, ["shard", "row"], "left")
+        mean = F.col("log10_score") / F.col("n_words")
+        return rows.select(
+            F.col("key").alias(key),
+            *(F.zeroifnull(name).alias(name) for name in ("n_words", "log10_score")),
+            mean.alias("mean_log10_score"),
+            F.pow(F.lit(10.0), -mean).alias("perplexity"),
+            F.coalesce("n_matched", F.array_repeat(F.lit(0).cast("long"), len(lengths))).alias("n_matched"),
+        )
+
+    def _ranges(self) -> list[tuple[int, int]]:
+        """The lowest and highest hash of each range."""
+        borders = [_ALL_HASHES[0] + 2**64 * number // self.n_ranges for number in range(self.n_ranges + 1)]
+        return [(low, following - 1) for low, following in zip(borders, borders[1:])]
 
-    def _shards(self, docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
-        """The rows with their ``shard``. Texts travel compressed, since Spark's shuffle codec saves little on them."""
+    def _shards(self, docs: DataFrame, key: str, text: str) -> DataFrame:
+        """A stored row for each ``shard`` of consecutive documents, with their ``keys`` and their words."""
+        prepare(docs.sparkSession)
         rows = docs.select(F.col(quote(key)).alias("key"), whole_text(text).alias("text"))
-        n_bytes = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-        n_shards = max(math.ceil(n_bytes / self.shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        shard = F.pmod(F.xxhash64("key", "text"), F.lit(n_shards))
-        compressed = batch_function(docs.sparkSession, _compress, pa.binary())(F.col("text").cast("binary"))
-        return rows.withColumns({"shard": shard, "text": compressed}), n_shards
-
-    def _grams(self, rows: pa.Table) -> tuple[Words, list[np.ndarray]]:
-        """A shard's words, and for each length the hashes of its n-grams in order."""
-        texts = pa.array(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist()), pa.large_string())
-        words = Words.of(pc.utf8_lower(texts))
-        return words, [words.ngrams(n)[words.places >= n - 1] for n in range(1, self.order + 1)]
-
-    def _explode(self, shards: DataFrame, n_parts: int) -> DataFrame:
-        def explode(rows):
-            words, by_length = self._grams(rows)
-            grams, counts = np.unique(np.concatenate([_EMPTY_GRAM, *by_length]), return_counts=True)
-            counts[0] = len(words.codes)
-            parts = ((grams >> 32) * n_parts >> 32).view(np.int64)
-            starts = run_starts(parts)
-            return pa.table({
-                "shard": pa.repeat(rows["shard"][0], len(starts)),
-                "part": parts[starts],
-                "grams": [_pack_rising(own) for own in np.split(grams, starts[1:])],
-                "counts": [_pack(own) for own in np.split(counts, starts[1:])],
-            })
-
-        return shards.groupBy("shard").applyInArrow(explode, "shard long, part long, grams binary, counts binary")
-
-    def _score_shard(self, rows: pa.Table, counted: pa.Table, without_own: bool) -> pa.Table:
-        words, by_length = self._grams(rows)
-        grams = distinct(np.concatenate([_EMPTY_GRAM, *by_length]))
-        totals = np.concatenate([_unpack(counts) for counts in counted.sort_by("part")["counts"]])
-        n_words = np.diff(words.bounds)
-        contexts = (totals[0] - without_own * n_words).clip(0)[words.owners]
-        scores, matched = -np.log10(contexts + 1), np.zeros(len(words.codes), np.int8)
-        for length, hashes in enumerate(by_length, 1):
+        keys = f"keys array<{rows.schema['key'].dataType.simpleString()}>"
+        schema = f"{keys}, n_words long, sizes array<long>, vocabulary binary, codes binary"
+        shards = rows.mapInArrow(lambda batches: map(_as_shard, _gathered(batches, self.shard_bytes)), schema)
+        return pin_with_ids(shards, "shard")
+
+    def _grams(self, words: HashedWords) -> list[np.ndarray]:
+        """For each length, the hashes of the n-grams in the order of the text."""
+        return [words.ngrams(n)[words.places >= n - 1].view(np.int64) for n in range(1, self.order + 1)]
+
+    def _exploded(self, shards: DataFrame, low: int, high: int) -> DataFrame:
+        """Each ``gram`` of a range in each ``shard``: its ``own`` count there, and its rank there as ``slot``."""
+
+        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+                words = _words_of(shard)
+                every = [np.array([EMPTY_GRAM]), *self._grams(words)]
+                chosen = np.concatenate([hashes[(low <= hashes) & (hashes <= high)] for hashes in every])
+                grams, own = np.unique(chosen, return_counts=True)
+                own[grams == EMPTY_GRAM] = len(words.hashes)
+                name, slots = pa.repeat(shard["shard"][0], len(grams)), np.arange(len(grams), dtype=np.int32)
+                yield pa.record_batch({"gram": grams, "slot": slots, "shard": name, "own": own})
+
+        return shards.drop("keys").mapInArrow(explode, "gram long, slot int, shard long, own long")
+
+    def _joined(self, shards: DataFrame, counts: DataFrame | None, low: int, high: int, n_tasks: int) -> DataFrame:
+        """For each shard, the ``slots`` of a range that occur outside it, and their ``counts`` there."""
+        grams = self._exploded(shards, low, high).repartition(n_tasks, "gram")
+        if counts is None:
+            # Both sides of the join read all columns of the exploded rows, and so share one shuffle.
+            table = grams.groupBy("gram").agg(F.sum("own").alias("count"), F.expr("count(shard, slot) AS n_shards"))
+            table, elsewhere = table.where("n_shards > 1").hint("shuffle_hash"), F.col("count") - F.col("own")
+        else:
+            table, elsewhere = counts.select("gram", "count").where(F.col("gram").between(low, high)), F.col("count")
+        lists = F.collect_list("slot").alias("slots"), F.collect_list(elsewhere).alias("counts")
+        return grams.join(table, "gram").groupBy("shard").agg(*lists).withColumn("low", F.lit(low).cast("long"))
+
+    def _score_words(self, shard: pa.Table, elsewhere: pa.Table, among_themselves: bool) -> pa.Table:
+        """A row for each word of a shard: its document's ``row``, the length that ``matched``, and its ``score``."""
+        words = _words_of(shard)
+        by_length = [np.unique(hashes, return_inverse=True, return_counts=True) for hashes in self._grams(words)]
+        grams = distinct(np.concatenate([[EMPTY_GRAM], *(different for different, _, _ in by_length)]))
+        totals = np.zeros(len(grams), np.int64)
+        for low, slots, counts in zip(elsewhere["low"].to_pylist(), elsewhere["slots"], elsewhere["counts"]):
+            totals[np.searchsorted(grams, low) + slots.values.to_numpy()] = counts.values.to_numpy()
+
+        in_other_rows = among_themselves * (len(words.hashes) - np.diff(words.bounds))
+        contexts = (totals[np.searchsorted(grams, EMPTY_GRAM)] + in_other_rows)[words.owners]
+        scores, matched = -np.log10(contexts + 1), np.zeros(len(contexts), np.int8)
+        for length, (different, which, in_shard) in enumerate(by_length, 1):
             offered = words.places >= length - 1
-            different, which = np.unique(hashes, return_inverse=True)
             counts = np.zeros(len(offered), np.int64)
-            counts[offered] = totals[np.searchsorted(grams, different)][which]
-            if without_own:
+            counts[offered] = (totals[np.searchsorted(grams, different)] + among_themselves * in_shard)[which]
+            if among_themselves:
                 _, pair, own = np.unique(words.owners[offered] << 32 | which, return_inverse=True, return_counts=True)
                 counts[offered] -= own[pair]
             seen = np.flatnonzero(counts > 0)
             scores += offered * math.log10(self.penalty)
             scores[seen], matched[seen] = np.log10(counts[seen] / np.maximum(contexts[seen], counts[seen])), length
             contexts = np.roll(counts, 1)
-        width = self.order + 1
-        n_matched = np.bincount(words.owners * width + matched, minlength=len(rows) * width)
-        return pa.table({
-            "key": rows["key"],
-            "n_words": n_words,
-            "log10_score": np.bincount(words.owners, scores, len(rows)).astype(float),
-            "n_matched": as_lists(n_matched, np.arange(len(rows) + 1) * width),
-        })
-
-
-def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
-    def add_up(rows):
-        hashes = np.concatenate([_unpack_rising(own) for own in rows["grams"]])
-        order = np.argsort(hashes)
-        hashes, counts = hashes[order], np.concatenate([_unpack(own) for own in rows["counts"]])[order]
-        starts = run_starts(hashes)
-        totals = np.add.reduceat(counts, starts)
-        kept = totals >= min_count
-        packed = {"grams": [_pack_rising(hashes[starts[kept]])], "counts": [_pack(totals[kept])]}
-        return pa.table({"part": rows["part"][:1], **packed})
-
-    return grams.groupBy("part").applyInArrow(add_up, "part long, grams binary, counts binary")
-
-
-def _join_counts(grams: pa.Table, table: pa.Table) -> pa.Table:
-    """A left join within one hash range: for each shard, the counts of its n-grams in their order, or 0."""
-    known = np.concatenate([*map(_unpack_rising, table["grams"]), np.array([_LAST_HASH], np.uint64)])
-    totals = np.concatenate([*(_unpack(own) for own in table["counts"]), [0]])
-
-    def counts_of(packed: pa.Scalar) -> bytes:
-        wanted = _unpack_rising(packed)
-        places = np.searchsorted(known, wanted)
-        return _pack(totals[places] * (known[places] == wanted))
-
-    counts = pa.array(map(counts_of, grams["grams"]), pa.binary())
-    return pa.table({"shard": grams["shard"], "part": grams["part"], "counts": counts})
-
-
-def _compress(texts: pa.Array) -> pa.Array:
-    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
-
-
-def _pack_rising(hashes: np.ndarray) -> bytes:
-    return _pack(np.diff(hashes, prepend=_EMPTY_GRAM))
-
-
-def _unpack_rising(packed: pa.Scalar) -> np.ndarray:
-    return np.cumsum(_unpack(packed).view(np.uint64))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers byte by byte, so that their empty high bytes cost nothing."""
-    planes = numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, stream.flush()])
-
-
-def _unpack(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, len(planes) // 8).T).view("<i8").ravel()
+        name = pa.repeat(shard["shard"][0], len(scores))
+        return pa.table({"shard": name, "row": words.owners.astype(np.int32), "matched": matched, "score": scores})
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as it has finished."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that end with the first text to reach ``n_bytes``."""
+    held, room = [], n_bytes
+    for batch in batches:
+        while len(batch):
+            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 8)
+            n_taken = min(np.searchsorted(filled, room) + 1, len(batch))
+            held.append(batch.slice(0, n_taken))
+            batch, room = batch.slice(n_taken), room - filled[n_taken - 1]
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], n_bytes
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _as_shard(rows: pa.RecordBatch) -> pa.RecordBatch:
+    words, whole = Words.of(pc.utf8_lower(rows["text"])), np.array([0, len(rows)])
+    return pa.record_batch({
+        "keys": as_lists(rows["key"], whole),
+        "n_words": [len(words.codes)],
+        "sizes": as_lists(np.diff(words.bounds), whole),
+        "vocabulary": [words.vocabulary_hashes.astype("<u8").tobytes()],
+        "codes": [zstandard.compress(words.codes.astype("<u4").tobytes(), 1)],
+    })
+
+
+def _words_of(shard: pa.RecordBatch | pa.Table) -> HashedWords:
+    codes = np.frombuffer(zstandard.decompress(shard["codes"][0].as_py()), "<u4")
+    vocabulary = np.frombuffer(shard["vocabulary"][0].as_py(), "<u8")
+    return HashedWords(vocabulary[codes], bounds_of(shard["sizes"][0].values.to_numpy()))

@@ -29,8 +29,38 @@ def ascii_lower(text: str) -> str:
     return text.encode().translate(_LOWER).decode()
 
 
+class _Sequences:
+    """What follows from the ``hashes`` of some words, and the ``bounds`` of the texts among them."""
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The text that each word belongs to."""
+        return owners_of(self.bounds)
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        """How many words of its own text come before each word."""
+        return np.arange(len(self.owners)) - self.bounds[self.owners]
+
+    def ngrams(self, n: int) -> np.ndarray:
+        """For each word, a 64-bit hash of the ``n`` words that end with it, or of as many as its text has so far."""
+        weights = mix(np.arange(n)) | 1
+        sums = self.hashes.copy()
+        for back in range(1, n):
+            sums[back:] += self.hashes[:-back] * weights[back] * (self.places[back:] >= back)
+        return mix(sums)
+
+
 @dataclass(frozen=True)
-class Words:
+class HashedWords(_Sequences):
+    """All words of some texts, without their spellings."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
+@dataclass(frozen=True)
+class Words(_Sequences):
     """All words of some texts, in order.
 
     Text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``. A word is spelt ``vocabulary[code]``, and
@@ -56,25 +86,12 @@ class Words:
         return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, text_bounds), starts, ends)
 
     @cached_property
-    def owners(self) -> np.ndarray:
-        """The text that each word belongs to."""
-        return owners_of(self.bounds)
-
-    @cached_property
-    def places(self) -> np.ndarray:
-        """How many words of its own text come before each word."""
-        return np.arange(len(self.codes)) - self.bounds[self.owners]
+    def vocabulary_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each spelling, the same in every batch."""
+        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every batch."""
-        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
-
-    def ngrams(self, n: int) -> np.ndarray:
-        """For each word, a 64-bit hash of the ``n`` words that end with it, or of as many as its text has so far."""
-        weights = mix(np.arange(n)) | 1
-        sums = self.hashes.copy()
-        for back in range(1, n):
-            sums[back:] += self.hashes[:-back] * weights[back] * (self.places[back:] >= back)
-        return mix(sums)
+        """The hash of each word."""
+        return self.vocabulary_hashes[self.codes]

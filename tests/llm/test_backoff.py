@@ -3,7 +3,8 @@ from collections import Counter
 
 import pytest
 
-from tabspark.llm.backoff import BackoffScorer, NgramCounts
+from tabspark.llm import backoff
+from tabspark.llm.backoff import BackoffScorer
 from tabspark.llm.jobs import backoff_scores
 from tabspark.storage import pin_columnar
 from tests.helpers import assert_same_rows, plan_of, rows_of
@@ -45,7 +46,7 @@ def test_each_row_is_scored_against_all_others(spark, order):
 def test_a_stored_count_table_scores_other_documents(spark):
     corpus, rows = [(1, "a b c a b d"), (2, "b c")], [(1, "A b c d z"), (2, None)]
     counts = BackoffScorer().count(table(spark, corpus))
-    scores = rows_of(BackoffScorer().score(table(spark, rows), NgramCounts(pin_columnar(counts.table), counts.n_parts)))
+    scores = rows_of(BackoffScorer().score(table(spark, rows), pin_columnar(counts)))
     assert_same_rows(scores, list(word_by_word(rows, 3, corpus)))
     assert 10 ** min(scores)[2] == pytest.approx(2 / 8 * 2 / 2 * 1 / 2 * (0.4**2 / 8) * (0.4**3 / 9))
 
@@ -57,8 +58,26 @@ def test_either_table_may_be_empty(spark):
     assert_same_rows(rows_of(scores), list(word_by_word(rows, 3, [])))
 
 
-def test_the_job_scores_word_by_word_and_explodes_the_corpus_once(spark, tiny_dir):
+def test_the_count_table_has_a_row_for_each_ngram(spark):
+    expected = sum((ngram_counts(text, 3) for _, text in ROWS), Counter())
+    counts = BackoffScorer(shard_bytes=2**10).count(table(spark, ROWS))
+    assert counts.columns == ["gram", "count"]
+    assert sorted(count for _, count in rows_of(counts)) == sorted(expected.values())
+
+
+def test_the_job_scores_word_by_word_and_shuffles_each_range_once(spark, tiny_dir, monkeypatch):
+    joins, settings = [], dict(spark.conf.getAll)
+
+    def recording(joined):
+        joins.append(joined)
+        return pin_columnar(joined)
+
+    monkeypatch.setattr(backoff, "pin_columnar", recording)
     scores = backoff_scores(spark, tiny_dir)
     expected = word_by_word(stored_rows(tiny_dir, "documents", "doc_id", "text"), 3)
     assert_same_rows(list(map(tuple, scores.collect())), list(expected))
-    assert plan_of(scores).count("ReusedExchange") == 2
+    assert spark.conf.get(backoff._SHUFFLE_CLEANUP) == settings.get(backoff._SHUFFLE_CLEANUP, "false")
+
+    joins[0].collect()
+    assert "ShuffledHashJoin" in plan_of(joins[0])
+    assert plan_of(joins[0]).count("ReusedExchange") == 1
