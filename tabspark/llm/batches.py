@@ -20,11 +20,12 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prepare(spark: SparkSession) -> None:
     """Get a session ready for Python tasks over texts.
 
-    Spark sizes Arrow batches for short rows, while the code here needs many times a batch's bytes to work in. So
-    the session's limit on them is set to ``BATCH_BYTES``. That changes no result; a longer text is a batch of its own.
+    Spark sizes Arrow batches for short rows, while the code here needs many times a batch's bytes to work in. So a
+    session without its own limit on them gets ``BATCH_BYTES``. No result depends on it; a longer text is its own batch.
     """
     ship_package(spark)
-    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def batch_function(

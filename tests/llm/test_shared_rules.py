@@ -2,6 +2,7 @@
 
 import pytest
 
+from tabspark.llm.batches import BATCH_BYTES, prepare
 from tabspark.llm.decontamination import find_passages
 from tabspark.llm.fingerprints import Chunker
 from tabspark.llm.jaccard_join import drop_near_duplicates
@@ -49,3 +50,12 @@ def test_results_replace_their_namesakes_and_all_else_stays_also_without_a_broad
 def test_no_rows_give_no_rows_with_the_usual_columns(spark, name):
     operator, results = OPERATORS[name]
     assert operator(table(spark, [])).toArrow().to_pydict() == dict.fromkeys(["doc_id", "text", *results], [])
+
+
+def test_a_callers_own_limit_on_batches_is_kept(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    prepare(session)
+    assert session.conf.get(setting) == str(BATCH_BYTES)
+    session.conf.set(setting, "1000")
+    prepare(session)
+    assert session.conf.get(setting) == "1000"
