@@ -153,6 +153,17 @@ def test_boosting_without_bins_cuts_between_any_two_of_thousands_of_values(spark
     assert model.options.fit_scores[-1] == pytest.approx(scores.mean())
 
 
+def test_on_few_values_boosting_scores_alike_with_and_without_bins_also_on_the_rows_set_aside(spark):
+    draw = np.random.default_rng(2)
+    features = draw.integers(0, 4, (600, 2)).astype(float)
+    rows = feature_table(spark, features, features.prod(axis=1) + draw.normal(size=600))
+    settings = {"label": "y", "key": "id", "patience": 5, "n_rounds": 3, "learning_rate": 0.5, "max_depth": 2}
+    exact, binned = (BoostedRegressor(**settings, max_bins=max_bins).fit(rows).options for max_bins in (None, 128))
+    assert exact.fit_scores == pytest.approx(binned.fit_scores)
+    assert exact.validation_scores == pytest.approx(binned.validation_scores)
+    assert len(exact.validation_scores) == 3
+
+
 def test_learners_work_in_the_stock_cross_validator(amounts):
     learner = BoostedRegressor(label="y", n_rounds=3)
     grid = ParamGridBuilder().addGrid(learner.learning_rate, [0.01, 0.5]).build()
