@@ -6,13 +6,16 @@
 4. The counts return to their shards, where every word gets its score. Spark sums the scores per document.
 
 The rows take many times the corpus's bytes. So steps 2 and 3 go through one range of hashes at a time, and free its
-shuffle files before the next. Words ignore case and ASCII punctuation, and an n-gram goes by its whole 64-bit hash.
+shuffle files before the next. Beyond bigrams they also go length by length: an n-gram can only occur outside its shard
+if both of its shorter parts do (Berberich and Bedathur 2013), and the others are fully counted where they lie.
+
+Words ignore case and ASCII punctuation, and an n-gram goes by its whole 64-bit hash.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -21,22 +24,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions.sql import quote
-from tabspark.llm.batches import as_lists, bounds_of, distinct, prepare
+from tabspark.llm.batches import as_lists, bounds_of, prepare, starts_a_run
 from tabspark.llm.columns import whole_text
 from tabspark.llm.words import HashedWords, Words
 from tabspark.storage import pin_columnar, pin_with_ids
 
 # A task counts and joins about so many exploded rows at most.
-TASK_ROWS = 2_000_000
+TASK_ROWS = 500_000
 
 # The n-gram of no words, which occurs at every word. Its count is the length of the corpus.
 EMPTY_GRAM = 0
 
 _ALL_HASHES = (-(2**63), 2**63 - 1)
+_EXPLODED = "gram long, slot int, shard long, own long"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,12 +58,14 @@ class BackoffScorer:
     order: int = 3
     penalty: float = 0.4
     shard_bytes: int = 6 * 2**20
-    n_ranges: int = 5
+    n_ranges: int = 2
 
     def count(self, corpus: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """The count table: each ``gram`` up to the order, and its ``count``. Store it to score many others by it."""
-        grams = self._exploded(self._shards(corpus, key, text), *_ALL_HASHES)
-        return grams.groupBy("gram").agg(F.sum("own").alias("count"))
+        shards = self._shards(corpus, key, text)
+        grams = _exploded(shards, range(1, self.order + 1), _ALL_HASHES).select("gram", "own")
+        empty = shards.select(F.lit(EMPTY_GRAM).cast("long"), "n_words")
+        return grams.union(empty).groupBy("gram").agg(F.sum("own").alias("count"))
 
     def score(
         self, docs: DataFrame, counts: DataFrame | None = None, key: str = "doc_id", text: str = "text"
@@ -75,17 +81,23 @@ class BackoffScorer:
         shards = self._shards(docs, key, text)
         n_shards, n_words = shards.agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first()
         n_cores = docs.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(math.ceil(self.order * n_words / self.n_ranges / TASK_ROWS), n_cores)
+        n_tasks = max(math.ceil(n_words / self.n_ranges / TASK_ROWS), n_cores)
+
+        def looked_up(grams: DataFrame, hashes: tuple[int, int]) -> DataFrame:
+            return pin_columnar(_joined(grams.repartition(n_tasks, "gram"), counts, hashes))
+
         with _freeing_shuffles(docs.sparkSession):
-            found = [pin_columnar(self._joined(shards, counts, *hashes, n_tasks)) for hashes in self._ranges()]
+            short = range(1, min(self.order, 2) + 1)
+            found = [looked_up(_exploded(shards, short, hashes), hashes) for hashes in self._ranges()]
+            for length in range(3, self.order + 1):
+                with_shorter = _with_counts(shards, found[-self.n_ranges :], n_shards)
+                found += [looked_up(_extended(with_shorter, length, hashes), hashes) for hashes in self._ranges()]
 
-        stored, counted = (
-            table.repartition(max(n_shards, 1), "shard").groupBy("shard")
-            for table in (shards.drop("keys"), reduce(DataFrame.union, found))
-        )
         among_themselves = counts is None
-        words = stored.cogroup(counted).applyInArrow(
-            lambda shard, elsewhere: self._score_words(shard, elsewhere, among_themselves),
+        if not among_themselves:
+            n_words = counts.where(F.col("gram") == EMPTY_GRAM).agg(F.sum("count")).first()[0] or 0
+        words = _with_counts(shards, found, n_shards).applyInArrow(
+            lambda shard, elsewhere: self._score_words(shard, elsewhere, n_words, among_themselves),
             "shard long, row int, matched byte, score double",
         )
         lengths = range(self.order + 1)
@@ -118,64 +130,115 @@ class BackoffScorer:
         shards = rows.mapInArrow(lambda batches: map(_as_shard, _gathered(batches, self.shard_bytes)), schema)
         return pin_with_ids(shards, "shard")
 
-    def _grams(self, words: HashedWords) -> list[np.ndarray]:
-        """For each length, the hashes of the n-grams in the order of the text."""
-        return [words.ngrams(n)[words.places >= n - 1].view(np.int64) for n in range(1, self.order + 1)]
-
-    def _exploded(self, shards: DataFrame, low: int, high: int) -> DataFrame:
-        """Each ``gram`` of a range in each ``shard``: its ``own`` count there, and its rank there as ``slot``."""
-
-        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-                words = _words_of(shard)
-                every = [np.array([EMPTY_GRAM]), *self._grams(words)]
-                chosen = np.concatenate([hashes[(low <= hashes) & (hashes <= high)] for hashes in every])
-                grams, own = np.unique(chosen, return_counts=True)
-                own[grams == EMPTY_GRAM] = len(words.hashes)
-                name, slots = pa.repeat(shard["shard"][0], len(grams)), np.arange(len(grams), dtype=np.int32)
-                yield pa.record_batch({"gram": grams, "slot": slots, "shard": name, "own": own})
-
-        return shards.drop("keys").mapInArrow(explode, "gram long, slot int, shard long, own long")
-
-    def _joined(self, shards: DataFrame, counts: DataFrame | None, low: int, high: int, n_tasks: int) -> DataFrame:
-        """For each shard, the ``slots`` of a range that occur outside it, and their ``counts`` there."""
-        grams = self._exploded(shards, low, high).repartition(n_tasks, "gram")
-        if counts is None:
-            # Both sides of the join read all columns of the exploded rows, and so share one shuffle.
-            table = grams.groupBy("gram").agg(F.sum("own").alias("count"), F.expr("count(shard, slot) AS n_shards"))
-            table, elsewhere = table.where("n_shards > 1").hint("shuffle_hash"), F.col("count") - F.col("own")
-        else:
-            table, elsewhere = counts.select("gram", "count").where(F.col("gram").between(low, high)), F.col("count")
-        lists = F.collect_list("slot").alias("slots"), F.collect_list(elsewhere).alias("counts")
-        return grams.join(table, "gram").groupBy("shard").agg(*lists).withColumn("low", F.lit(low).cast("long"))
-
-    def _score_words(self, shard: pa.Table, elsewhere: pa.Table, among_themselves: bool) -> pa.Table:
+    def _score_words(self, shard: pa.Table, elsewhere: pa.Table, n_words: int, among_themselves: bool) -> pa.Table:
         """A row for each word of a shard: its document's ``row``, the length that ``matched``, and its ``score``."""
-        words = _words_of(shard)
-        by_length = [np.unique(hashes, return_inverse=True, return_counts=True) for hashes in self._grams(words)]
-        grams = distinct(np.concatenate([[EMPTY_GRAM], *(different for different, _, _ in by_length)]))
-        totals = np.zeros(len(grams), np.int64)
-        for low, slots, counts in zip(elsewhere["low"].to_pylist(), elsewhere["slots"], elsewhere["counts"]):
-            totals[np.searchsorted(grams, low) + slots.values.to_numpy()] = counts.values.to_numpy()
-
-        in_other_rows = among_themselves * (len(words.hashes) - np.diff(words.bounds))
-        contexts = (totals[np.searchsorted(grams, EMPTY_GRAM)] + in_other_rows)[words.owners]
+        words, by_length = _unpacked(shard, self.order)
+        totals = _by_slot(elsewhere, by_length[-1].slots.stop)
+        contexts = (n_words - among_themselves * np.diff(words.bounds))[words.owners]
         scores, matched = -np.log10(contexts + 1), np.zeros(len(contexts), np.int8)
-        for length, (different, which, in_shard) in enumerate(by_length, 1):
-            offered = words.places >= length - 1
-            counts = np.zeros(len(offered), np.int64)
-            counts[offered] = (totals[np.searchsorted(grams, different)] + among_themselves * in_shard)[which]
-            if among_themselves:
-                _, pair, own = np.unique(words.owners[offered] << 32 | which, return_inverse=True, return_counts=True)
-                counts[offered] -= own[pair]
+        for length, grams in enumerate(by_length, 1):
+            counts = np.zeros(len(scores), np.int64)
+            nearby = grams.in_other_texts(words.owners) if among_themselves else 0
+            counts[grams.ends] = np.repeat(totals[grams.slots], grams.own) + nearby
             seen = np.flatnonzero(counts > 0)
-            scores += offered * math.log10(self.penalty)
+            scores += (words.places >= length - 1) * math.log10(self.penalty)
             scores[seen], matched[seen] = np.log10(counts[seen] / np.maximum(contexts[seen], counts[seen])), length
             contexts = np.roll(counts, 1)
         name = pa.repeat(shard["shard"][0], len(scores))
         return pa.table({"shard": name, "row": words.owners.astype(np.int32), "matched": matched, "score": scores})
 
 
+@dataclass(frozen=True)
+class _Grams:
+    """The different n-grams of one length in a shard. Their ``slots`` number them, after those of the shorter ones.
+
+    ``ends`` are the words that they end with, n-gram by n-gram and then in the order of the text. Each has its ``own``
+    count of them, from its place in ``firsts`` on.
+    """
+
+    slots: slice
+    ends: np.ndarray
+    firsts: np.ndarray
+    own: np.ndarray
+
+    def in_other_texts(self, owners: np.ndarray) -> np.ndarray:
+        """For each end, how often the shard's other texts have that n-gram."""
+        is_new = starts_a_run(owners[self.ends])
+        is_new[self.firsts] = True
+        in_text = np.diff(np.flatnonzero(is_new), append=len(is_new))
+        return np.repeat(self.own, self.own) - np.repeat(in_text, in_text)
+
+    def rows(self, shard: pa.Scalar, hashes: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
+        """A row for each n-gram that is ``wanted``. That and ``hashes`` speak of the n-gram that ends with a word."""
+        examples = self.ends[self.firsts]
+        chosen = np.flatnonzero(wanted[examples])
+        return pa.record_batch({
+            "gram": hashes[examples[chosen]],
+            "slot": (self.slots.start + chosen).astype(np.int32),
+            "shard": pa.repeat(shard, len(chosen)),
+            "own": self.own[chosen],
+        })
+
+
+def _exploded(shards: DataFrame, lengths: range, hashes: tuple[int, int]) -> DataFrame:
+    """Each ``gram`` of some lengths and hashes in each ``shard``, with its ``slot`` and its ``own`` count there."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            words, by_length = _unpacked(shard, lengths[-1])
+            for length in lengths:
+                yield by_length[length - 1].rows(shard["shard"][0], *_hashed(words, length, *hashes))
+
+    return shards.drop("keys").mapInArrow(explode, _EXPLODED)
+
+
+def _extended(with_shorter: PandasCogroupedOps, length: int, hashes: tuple[int, int]) -> DataFrame:
+    """Like ``_exploded``, for just the n-grams whose two parts of one word less both occur outside the shard."""
+
+    def explode(shard: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        words, (*_, parts, grams) = _unpacked(shard, length)
+        recurs = np.zeros(len(words.hashes), bool)
+        recurs[parts.ends] = np.repeat(_by_slot(elsewhere, parts.slots.stop)[parts.slots] > 0, parts.own)
+        hashed, in_range = _hashed(words, length, *hashes)
+        return pa.table(grams.rows(shard["shard"][0], hashed, in_range & recurs & np.roll(recurs, 1)))
+
+    return with_shorter.applyInArrow(explode, _EXPLODED)
+
+
+def _hashed(words: HashedWords, length: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the n-gram that ends with each word, and whether it lies in a range."""
+    hashes = words.ngrams(length).view(np.int64)
+    return hashes, (low <= hashes) & (hashes <= high)
+
+
+def _joined(grams: DataFrame, counts: DataFrame | None, hashes: tuple[int, int]) -> DataFrame:
+    """For each shard, the ``slots`` of the exploded rows that occur outside it, and their ``counts`` there."""
+    if counts is None:
+        # Both sides of the join read all columns of the exploded rows, and so share one shuffle.
+        table = grams.groupBy("gram").agg(F.sum("own").alias("count"), F.expr("count(shard, slot) AS n_shards"))
+        table, elsewhere = table.where("n_shards > 1").hint("shuffle_hash"), F.col("count") - F.col("own")
+    else:
+        table, elsewhere = counts.select("gram", "count").where(F.col("gram").between(*hashes)), F.col("count")
+    lists = F.collect_list("slot").alias("slots"), F.collect_list(elsewhere).alias("counts")
+    return grams.join(table, "gram").groupBy("shard").agg(*lists)
+
+
+def _with_counts(shards: DataFrame, found: Sequence[DataFrame], n_shards: int) -> PandasCogroupedOps:
+    """Each shard's words, together with the counts that were found for it."""
+    stored, counted = (
+        table.repartition(max(n_shards, 1), "shard").groupBy("shard")
+        for table in (shards.drop("keys"), reduce(DataFrame.union, found))
+    )
+    return stored.cogroup(counted)
+
+
+def _by_slot(elsewhere: pa.Table, n_slots: int) -> np.ndarray:
+    totals = np.zeros(n_slots, np.int64)
+    for slots, counts in zip(elsewhere["slots"], elsewhere["counts"]):
+        totals[slots.values.to_numpy()] = counts.values.to_numpy()
+    return totals
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark drops a query's shuffle files as soon as it has finished."""
@@ -214,7 +277,29 @@ def _as_shard(rows: pa.RecordBatch) -> pa.RecordBatch:
     })
 
 
-def _words_of(shard: pa.RecordBatch | pa.Table) -> HashedWords:
+def _unpacked(shard: pa.RecordBatch | pa.Table, order: int) -> tuple[HashedWords, list[_Grams]]:
+    """A stored shard's words, and its n-grams of each length up to ``order``."""
     codes = np.frombuffer(zstandard.decompress(shard["codes"][0].as_py()), "<u4")
     vocabulary = np.frombuffer(shard["vocabulary"][0].as_py(), "<u8")
-    return HashedWords(vocabulary[codes], bounds_of(shard["sizes"][0].values.to_numpy()))
+    words = HashedWords(vocabulary[codes], bounds_of(shard["sizes"][0].values.to_numpy()))
+    by_length, n_slots, shorter = [], 0, np.zeros(len(codes), np.int32)
+    for length in range(1, order + 1):
+        ends = np.flatnonzero(words.places >= length - 1)
+        names, ends = _sorted_pairs(shorter[ends - 1] * np.int64(len(vocabulary)) + codes[ends], ends)
+        firsts = np.flatnonzero(starts_a_run(names))
+        own = np.diff(firsts, append=len(ends))
+        by_length.append(_Grams(slice(n_slots, n_slots + len(own)), ends, firsts, own))
+        n_slots += len(own)
+        if length < order:
+            shorter[ends] = np.repeat(np.arange(len(own), dtype=np.int32), own)
+    return words, by_length
+
+
+def _sorted_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort pairs of natural numbers. Where both fit in one number, that is several times faster than an argsort."""
+    n_bits = int(minor.max(initial=0)).bit_length()
+    if int(major.max(initial=0)).bit_length() + n_bits > 63:
+        order = np.lexsort((minor, major))
+        return major[order], minor[order]
+    packed = np.sort(major << n_bits | minor)
+    return packed >> n_bits, packed & (2**n_bits - 1)

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tabspark.llm import backoff
@@ -81,3 +82,26 @@ def test_the_job_scores_word_by_word_and_shuffles_each_range_once(spark, tiny_di
     joins[0].collect()
     assert "ShuffledHashJoin" in plan_of(joins[0])
     assert plan_of(joins[0]).count("ReusedExchange") == 1
+
+
+@pytest.mark.parametrize("n_ranges", [1, 3])
+def test_only_ngrams_whose_parts_recur_leave_their_shard(spark, monkeypatch, n_ranges):
+    rows = [(1, "a b c d e f"), (2, "a b x b c y"), (3, "c d e f z z z z z")]
+    sent, extended = Counter(), backoff._extended
+
+    def recording(with_shorter, length, hashes):
+        grams = extended(with_shorter, length, hashes)
+        sent[length] += grams.count()
+        return grams
+
+    monkeypatch.setattr(backoff, "_extended", recording)
+    scores = BackoffScorer(4, shard_bytes=1, n_ranges=n_ranges).score(table(spark, rows))
+    assert_same_rows(rows_of(scores), list(word_by_word(rows, 4)))
+    # "c d e" and "d e f" go twice, and "a b c" and "b c d" in vain. Only "c d e f" is made of trigrams that recur.
+    assert sent == {3: 6, 4: 2}
+
+
+@pytest.mark.parametrize("scale", [1, 2**60])
+def test_pairs_sort_alike_whether_or_not_they_fit_in_one_number(scale):
+    major, minor = np.array([3, 0, 3, 1, 0]) * scale, np.array([90, 7, 2, 0, 5])
+    assert list(zip(*backoff._sorted_pairs(major, minor))) == sorted(zip(major, minor))
