@@ -1,6 +1,7 @@
 """Filling gaps round after round with any ``pyspark.ml`` regressor, and keeping what each step learned.
 
-Every step works within the row, so neither fitting nor filling joins anything. Complete rows are set aside once.
+Every step works within the row, so neither fitting nor filling joins anything. Complete rows are set aside once, and
+stay cached for all the fits.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tabspark.ml import FEATURES
 from tabspark.ml.imputation.summary import FeatureSummary, has_gap, is_gap, with_fills
 from tabspark.ml.stage import Option, Stage
 from tabspark.ml.tuning import with_options
-from tabspark.storage import pin
+from tabspark.storage import cached, pin
 
 _COLUMNS = {"featuresCol": "_others", "labelCol": "_known", "predictionCol": "_estimate"}
 
@@ -31,10 +32,13 @@ class CustomImputer(Stage, Estimator):
     tolerance = Option("stop once no row's changes add up to this share of the largest training magnitude", 1e-2)
 
     def _fit(self, df: DataFrame) -> CustomImputerModel:
-        options, summary = self.options, FeatureSummary.of(df)
-        regressor = with_options(options.regressor, _COLUMNS)
+        summary = FeatureSummary.of(df)
         started = df.select(FEATURES, summary.filled_with_means().alias("_point"))
-        complete, state = pin(started.where(~has_gap())), pin(started.where(has_gap()))
+        with cached(pin(started.where(~has_gap()))) as complete:
+            return self._fit_rounds(complete, pin(started.where(has_gap())), summary)
+
+    def _fit_rounds(self, complete: DataFrame, state: DataFrame, summary: FeatureSummary) -> CustomImputerModel:
+        options, regressor = self.options, with_options(self.options.regressor, _COLUMNS)
         steps, changes = [], []
         settled = options.tolerance * summary.magnitude
         while len(changes) < options.max_rounds and not (changes and changes[-1] < settled):
