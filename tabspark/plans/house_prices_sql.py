@@ -1,42 +1,55 @@
-"""The exact price tree in DuckDB SQL, with one step per level that tries every cut."""
+"""The exact price trees in DuckDB SQL, with one step per level that tries every cut."""
 
 from tabspark.plans.inputs_sql import listed, numeric_cells, text_cells
 from tabspark.sources.tables import HOUSES
 
 _MAX_DEPTH = 15
+_N_ROUNDS, _LEARNING_RATE, _BOOSTED_DEPTH = 5, 0.5, 3
 
 
-def _level(depth: int) -> str:
+def _level(tree: str, depth: int, max_depth: int, min_split: int, min_leaf: int) -> str:
     return f"""
-        nodes{depth} AS MATERIALIZED (
+        {tree}_nodes{depth} AS MATERIALIZED (
             WITH summary AS (
                 SELECT node_id, count(*) AS n_rows, avg(sale_price) AS mean_price,
                        count(*) * var_pop(sale_price) AS error, min(sale_price) < max(sale_price) AS is_mixed
-                FROM placed{depth} GROUP BY node_id),
+                FROM {tree}_placed{depth} GROUP BY node_id),
             by_value AS (
                 SELECT node_id, n_rows, error, feature, value, count(*) AS n, sum(sale_price - mean_price) AS excess
-                FROM placed{depth} JOIN summary USING (node_id) JOIN entries USING (house_id)
-                WHERE is_mixed AND n_rows >= 9 AND {depth} < {_MAX_DEPTH} GROUP BY ALL),
+                FROM {tree}_placed{depth} JOIN summary USING (node_id) JOIN entries USING (house_id)
+                WHERE is_mixed AND n_rows >= {min_split} AND {depth} < {max_depth} GROUP BY ALL),
             cuts AS (
                 SELECT node_id, n_rows, error, feature, (value + lead(value) OVER rising) / 2 AS threshold,
                        sum(n) OVER rising AS n_left, sum(excess) OVER rising AS left_excess
                 FROM by_value WINDOW rising AS (PARTITION BY node_id, feature ORDER BY value)),
             tied AS (
                 SELECT *, left_excess * left_excess * n_rows / (n_left * (n_rows - n_left)) AS gain
-                FROM cuts WHERE least(n_left, n_rows - n_left) >= 2
+                FROM cuts WHERE least(n_left, n_rows - n_left) >= {min_leaf}
                 QUALIFY gain > max(gain) OVER (PARTITION BY node_id) - 1e-9 * error),
             best AS (
                 SELECT DISTINCT ON (node_id) node_id, feature, threshold FROM tied
                 ORDER BY node_id, list_position([{listed(HOUSES.features)}], feature), threshold)
             SELECT node_id, {depth} AS depth, n_rows, mean_price, feature, threshold
             FROM summary LEFT JOIN best USING (node_id)),
-        placed{depth + 1} AS MATERIALIZED (
+        {tree}_placed{depth + 1} AS MATERIALIZED (
             SELECT house_id, sale_price, 2 * node_id + (value > threshold)::INT AS node_id
-            FROM placed{depth} JOIN nodes{depth} USING (node_id) JOIN entries USING (house_id, feature))"""
+            FROM {tree}_placed{depth} JOIN {tree}_nodes{depth} USING (node_id)
+                 JOIN entries USING (house_id, feature))"""
 
 
-HOUSE_EXACT_TREE = f"""
-    WITH priced AS (SELECT * FROM houses_train WHERE isfinite(sale_price)),
+def _round(number: int) -> str:
+    """A tree on what the earlier ones left of each ``sale_price``, and what it leaves in turn."""
+    tree, depths = f"round{number}", range(_BOOSTED_DEPTH + 1)
+    at_nodes = " UNION ALL ".join(f"FROM {tree}_placed{d} JOIN {tree}_nodes{d} USING (node_id)" for d in depths)
+    return f"""
+        {",".join(_level(tree, depth, _BOOSTED_DEPTH, min_split=2, min_leaf=1) for depth in depths)},
+        round{number + 1}_placed0 AS MATERIALIZED (
+            SELECT house_id, sale_price - {_LEARNING_RATE} * mean_price AS sale_price, 1::BIGINT AS node_id
+            FROM ({at_nodes}) WHERE feature IS NULL)"""
+
+
+_PRICED_ENTRIES = f"""
+    priced AS (SELECT * FROM houses_train WHERE isfinite(sale_price)),
     coded AS (
         SELECT house_id, column_name AS feature, value::DOUBLE AS value FROM {numeric_cells("priced", "house_id")}
         UNION ALL
@@ -45,7 +58,18 @@ HOUSE_EXACT_TREE = f"""
         FROM {text_cells("priced", "house_id")}),
     entries AS MATERIALIZED (
         SELECT house_id, feature, coalesce(value, fill) AS value
-        FROM coded JOIN (SELECT feature, median(value) AS fill FROM coded GROUP BY feature) USING (feature)),
-    placed0 AS (SELECT house_id, sale_price, 1::BIGINT AS node_id FROM priced),
-    {",".join(map(_level, range(_MAX_DEPTH + 1)))}
-    {" UNION ALL ".join(f"FROM nodes{depth}" for depth in range(_MAX_DEPTH + 1))}"""
+        FROM coded JOIN (SELECT feature, median(value) AS fill FROM coded GROUP BY feature) USING (feature))"""
+
+HOUSE_EXACT_TREE = f"""
+    WITH {_PRICED_ENTRIES},
+    tree_placed0 AS (SELECT house_id, sale_price, 1::BIGINT AS node_id FROM priced),
+    {",".join(_level("tree", depth, _MAX_DEPTH, min_split=9, min_leaf=2) for depth in range(_MAX_DEPTH + 1))}
+    {" UNION ALL ".join(f"FROM tree_nodes{depth}" for depth in range(_MAX_DEPTH + 1))}"""
+
+HOUSE_EXACT_BOOSTING = f"""
+    WITH {_PRICED_ENTRIES},
+    round0_placed0 AS MATERIALIZED (
+        SELECT house_id, sale_price - avg(sale_price) OVER () AS sale_price, 1::BIGINT AS node_id FROM priced),
+    {",".join(map(_round, range(_N_ROUNDS)))}
+    SELECT house_id, priced.sale_price, priced.sale_price - left_over.sale_price AS fitted_price
+    FROM priced JOIN round{_N_ROUNDS}_placed0 AS left_over USING (house_id)"""
