@@ -212,7 +212,7 @@ def _hashed(words: HashedWords, length: int, low: int, high: int) -> tuple[np.nd
 
 
 def _joined(grams: DataFrame, counts: DataFrame | None, hashes: tuple[int, int]) -> DataFrame:
-    """For each shard, the ``slots`` of the exploded rows that occur outside it, and their ``counts`` there."""
+    """For each ``shard``, the ``counts`` that its exploded rows have outside it, packed in the order of its slots."""
     if counts is None:
         # Both sides of the join read all columns of the exploded rows, and so share one shuffle.
         table = grams.groupBy("gram").agg(F.sum("own").alias("count"), F.expr("count(shard, slot) AS n_shards"))
@@ -220,7 +220,15 @@ def _joined(grams: DataFrame, counts: DataFrame | None, hashes: tuple[int, int])
     else:
         table, elsewhere = counts.select("gram", "count").where(F.col("gram").between(*hashes)), F.col("count")
     lists = F.collect_list("slot").alias("slots"), F.collect_list(elsewhere).alias("counts")
-    return grams.join(table, "gram").groupBy("shard").agg(*lists)
+    return grams.join(table, "gram").groupBy("shard").agg(*lists).mapInArrow(_pack_counts, "shard long, counts binary")
+
+
+def _pack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, slots, counts in (row for batch in batches for row in zip(*batch.columns)):
+        slots = slots.values.to_numpy()
+        in_order = np.zeros(slots.max() + 1, np.int64)
+        in_order[slots] = counts.values.to_numpy()
+        yield pa.record_batch({"shard": pa.repeat(shard, 1), "counts": [_packed(in_order)]})
 
 
 def _with_counts(shards: DataFrame, found: Sequence[DataFrame], n_shards: int) -> PandasCogroupedOps:
@@ -234,11 +242,24 @@ def _with_counts(shards: DataFrame, found: Sequence[DataFrame], n_shards: int) -
 
 def _by_slot(elsewhere: pa.Table, n_slots: int) -> np.ndarray:
     totals = np.zeros(n_slots, np.int64)
-    for slots, counts in zip(elsewhere["slots"], elsewhere["counts"]):
-        totals[slots.values.to_numpy()] = counts.values.to_numpy()
+    for counts in map(_numbers_in, elsewhere["counts"].to_pylist()):
+        totals[: len(counts)] += counts
     return totals
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Natural numbers as their width, then their first bytes, their second bytes and so on, compressed."""
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(np.stack(planes).tobytes(), 1)
+
+
+def _numbers_in(packed: bytes) -> np.ndarray:
+    width, content = packed[0], zstandard.decompress(packed[1:])
+    planes = np.frombuffer(content, np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).ravel().view(f"<u{width}").astype(np.int64)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark drops a query's shuffle files as soon as it has finished."""
@@ -273,13 +294,13 @@ def _as_shard(rows: pa.RecordBatch) -> pa.RecordBatch:
         "n_words": [len(words.codes)],
         "sizes": as_lists(np.diff(words.bounds), whole),
         "vocabulary": [words.vocabulary_hashes.astype("<u8").tobytes()],
-        "codes": [zstandard.compress(words.codes.astype("<u4").tobytes(), 1)],
+        "codes": [_packed(words.codes)],
     })
 
 
 def _unpacked(shard: pa.RecordBatch | pa.Table, order: int) -> tuple[HashedWords, list[_Grams]]:
     """A stored shard's words, and its n-grams of each length up to ``order``."""
-    codes = np.frombuffer(zstandard.decompress(shard["codes"][0].as_py()), "<u4")
+    codes = _numbers_in(shard["codes"][0].as_py())
     vocabulary = np.frombuffer(shard["vocabulary"][0].as_py(), "<u8")
     words = HashedWords(vocabulary[codes], bounds_of(shard["sizes"][0].values.to_numpy()))
     by_length, n_slots, shorter = [], 0, np.zeros(len(codes), np.int32)

@@ -105,3 +105,8 @@ def test_only_ngrams_whose_parts_recur_leave_their_shard(spark, monkeypatch, n_r
 def test_pairs_sort_alike_whether_or_not_they_fit_in_one_number(scale):
     major, minor = np.array([3, 0, 3, 1, 0]) * scale, np.array([90, 7, 2, 0, 5])
     assert list(zip(*backoff._sorted_pairs(major, minor))) == sorted(zip(major, minor))
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [255, 0, 256], [70_000, 1], [5, 2**63 - 1]])
+def test_packing_keeps_numbers_of_any_size(numbers):
+    assert backoff._numbers_in(backoff._packed(np.array(numbers, np.int64))).tolist() == numbers
