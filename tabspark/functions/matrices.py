@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,28 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def in_runs(sizes: np.ndarray, most: int) -> list[slice]:
+    """Consecutive items in runs whose sizes, without that of the last, add up to under ``most``."""
+    starts = run_starts((np.cumsum(sizes) - sizes) // most)
+    return [slice(*ends) for ends in pairwise([*starts.tolist(), len(sizes)])]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct entries of an array, rising."""
+    ordered = np.sort(values.ravel("K"))
+    return ordered[run_starts(ordered)]
+
+
+def renumbered(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers below ``limit`` that occur, rising, and each entry's place among them in the narrowest type."""
+    numbers, occurs = np.ascontiguousarray(numbers, np.intp), np.zeros(limit, bool)
+    occurs[numbers.ravel()] = True
+    kept = np.flatnonzero(occurs)
+    places = np.zeros(limit, np.min_scalar_type(len(kept)))
+    places[kept] = np.arange(len(kept))
+    return kept, places.take(numbers)
+
+
 def map_matrix(
     lists: Column | str, width: int, function: Callable[[np.ndarray], np.ndarray], result_type: str
 ) -> Column:

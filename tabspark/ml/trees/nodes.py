@@ -112,6 +112,27 @@ class Nodes:
             moving = moving.compress(is_split[here])
         return end
 
+    def arrivals(self, points: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each ``wanted`` leaf that any point reaches, rising, and the rows that reach it.
+
+        This divides the rows node by node and skips branches without a wanted leaf, which suits a few large nodes.
+        """
+        columns, feature, threshold = np.ascontiguousarray(points.T), self["feature"], self["threshold"]
+        leads_there, all_rows = wanted, np.arange(len(points))
+        while (above := self.is_split & leads_there[self._children].any(axis=1) & ~leads_there).any():
+            leads_there = leads_there | above
+        for root in self.roots_above(wanted):
+            pending, arrived = [(root, all_rows)], {}
+            while pending:
+                node, row = pending.pop()
+                if len(row) and wanted[node]:
+                    arrived[node] = row
+                elif len(row):
+                    goes_right = columns[feature[node]].take(row) > threshold[node]
+                    sides = zip(self._children[node], (~goes_right, goes_right))
+                    pending += [(child, row.compress(goes)) for child, goes in sides if leads_there[child]]
+            yield from sorted(arrived.items())
+
 
 def from_every_root(n_rows: int, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows and the starts of one walk per row and root."""

@@ -1,12 +1,13 @@
 """Predicting from a stored table of nodes, however large it is.
 
 A table that measures small enough is broadcast, which shuffles nothing and works on streams. Otherwise only the crown
-is. It tells each row which pieces hold its twigs, the rows meet those pieces in a shuffle, and Spark adds up their
-answers. So a task holds one piece, and a row travels at most once for each tree.
+is. It tells each distinct point which pieces hold its twigs, parcels of points meet those pieces in a shuffle, and the
+answers are added up block by block. So a task holds one piece, and a point travels at most once for each tree.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,24 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions import sql
-from tabspark.functions.matrices import to_lists
-from tabspark.ml.trees.nodes import (
-    WALKS_AT_ONCE,
-    Nodes,
-    from_every_root,
-    parts_by_tree,
-    rows_per_part,
-    sent_to_pieces,
-    to_points,
-)
+from tabspark.functions.matrices import distinct, in_runs, to_lists
+from tabspark.ml.trees.nodes import WALKS_AT_ONCE, Nodes, from_every_root, parts_by_tree, rows_per_part, to_points
+from tabspark.ml.trees.parcels import BLOCK_CELLS, Visit, in_blocks, pack, sealed, unpack, unsealed
 from tabspark.ml.trees.twigs import tasks_for
 from tabspark.operators.columns import unused_name
-from tabspark.operators.joins import lookup
+from tabspark.operators.joins import lookup, salted_lookup
 from tabspark.session import ship_package
 from tabspark.storage import pin, pin_with_ids
 
-# A piece is repeated once for every so many cells of the rows that visit it.
-CELLS_PER_SHARE = 2**23
+# A piece is repeated once for every so many cells of the rows that visit it. A task unpacks only a few at a time.
+CELLS_PER_SHARE = 2**26
 
 
 @dataclass(frozen=True)
@@ -52,6 +46,8 @@ class Reading:
         tree = nodes["tree"][start] - self.first_tree
         is_there = (nodes["depth"][start] <= self.max_depth) & (nodes["parent_rows"][start] >= self.min_split)
         own = np.flatnonzero((tree >= 0) & (tree < self.n_trees) & is_there)
+        if not len(own):
+            return np.zeros(len(points))
         is_split = nodes.is_split & (nodes["depth"] < self.max_depth) & (nodes["n_rows"] >= self.min_split)
         return np.bincount(row[own], nodes["value"][nodes.walk(points, row[own], start[own], is_split)], len(points))
 
@@ -79,10 +75,14 @@ class StoredTrees:
             return df.withColumn(name, self._means_in_place(point, readings))
         if df.isStreaming:
             raise ValueError(f"{self.n_nodes} nodes are too many to send to a stream: score it with foreachBatch")
-        row_id = unused_name(df, "row_id")
-        rows = pin_with_ids(df, row_id)
-        means = self.means(rows.select(F.col(row_id).alias("id"), point.alias("point")), readings, rows.count())
-        return rows.join(means.toDF(row_id, name), row_id).drop(row_id)
+        # A point's text names it exactly, and is far quicker to group and join by than a list of doubles.
+        key, n_cores = unused_name(df, "point"), df.sparkSession.sparkContext.defaultParallelism
+        rows = pin(df.withColumn(key, F.to_json(point)))
+        n_tasks = n_cores * max(1, math.ceil(rows.count() * self.width / (n_cores * CELLS_PER_SHARE)))
+        texts = rows.select(key).distinct().repartition(n_tasks, key).sortWithinPartitions(key)
+        points = pin_with_ids(texts.withColumn("point", F.from_json(key, "array<double>")), "id")
+        means = points.select("id", key).join(self.means(points, readings, points.count()), "id")
+        return salted_lookup(rows, means.select(key, F.col("means").alias(name)), [key]).drop(key)
 
     def means(self, points: DataFrame, readings: Sequence[Reading], n_points: int) -> DataFrame:
         """``id`` and ``means`` for stored rows of a unique ``id`` and a ``point``, at most ``n_points`` of them."""
@@ -98,8 +98,7 @@ class StoredTrees:
         parts = [points.sparkSession.sparkContext.broadcast(Nodes(part)) for part in parts_by_tree(crown)]
         partial = [points.select("id", _sums_from_roots(part, "point", self.width, readings)) for part in parts]
         if self.n_pieces:
-            visits = reduce(DataFrame.union, (_visits(points, part, self.width) for part in parts))
-            partial.append(self._sums_in_pieces(visits, readings, n_points))
+            partial.append(self._sums_in_pieces(points, parts, readings, n_points))
         # Adding in sorted order gives equal rows equal results, to the last digit.
         total = f"""aggregate(sort_array(collect_list(sums)), array_repeat(0D, {len(readings)}),
             (so_far, more) -> zip_with(so_far, more, (a, b) -> a + b))"""
@@ -112,34 +111,62 @@ class StoredTrees:
         whole = spark.sparkContext.broadcast(Nodes(self._for_walking.toArrow()))
         return _per_tree(_sums_from_roots(whole, point, self.width, readings), readings)
 
-    def _sums_in_pieces(self, visits: DataFrame, readings: Sequence[Reading], n_points: int) -> DataFrame:
+    def _sums_in_pieces(
+        self, points: DataFrame, parts: Sequence[Broadcast], readings: Sequence[Reading], n_points: int
+    ) -> DataFrame:
         width, n_tiles = self.width, self.n_pieces
         nodes = self.nodes.where("piece IS NOT NULL").drop("gain")
+        sent = (_parcels(points, part, width).withColumn("part", F.lit(no)) for no, part in enumerate(parts))
+        visits = reduce(DataFrame.union, sent)
         if n_points * width > CELLS_PER_SHARE:
-            shares = pin(visits.groupBy("piece").agg(F.ceil(F.count("*") * width / CELLS_PER_SHARE).alias("shares")))
+            counts = reduce(DataFrame.union, (_walks_by_piece(points, part, width) for part in parts))
+            n_visitors = F.least(F.sum("n_walks"), F.lit(n_points))
+            shares = pin(counts.groupBy("piece").agg(F.ceil(n_visitors * width / CELLS_PER_SHARE).alias("shares")))
             n_tiles = shares.agg(F.sum("shares")).first()[0] or 1
-            tile = F.expr(f"piece + share * {self.n_pieces}")
-            visits = lookup(visits, shares, ["piece"]).withColumn("share", F.expr("pmod(xxhash64(id), shares)"))
+            visits = lookup(visits, shares, ["piece"]).withColumn("share", F.expr("pmod(xxhash64(block), shares)"))
             nodes = lookup(nodes, shares, ["piece"]).withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
-            visits, nodes = (side.withColumn("piece", tile).drop("share", "shares") for side in (visits, nodes))
-
-        def answer(rows: pa.Table, piece: pa.Table) -> pa.Table:
-            if not len(rows):
-                return pa.table({"id": rows["id"], "sums": to_lists(np.empty((0, len(readings))))})
-            twigs, entries = Nodes(piece), rows["entries"].combine_chunks()
-            firsts = np.flatnonzero(twigs["entry"] >= 0)
-            firsts = firsts[np.argsort(twigs["entry"][firsts])]
-            start = firsts[twigs["entry"][firsts].searchsorted(entries.flatten().to_numpy())]
-            walks = to_points(rows["point"], width), entries.value_parent_indices().to_numpy(), start
-            return pa.table({"id": rows["id"], "sums": _all_sums(twigs, readings, *walks)})
+        tile = F.expr(f"piece + share * {self.n_pieces}" if "share" in nodes.columns else "piece").cast("long")
+        visits, nodes = (side.withColumn("tile", tile).drop("share", "shares") for side in (visits, nodes))
+
+        def answer(parcels: pa.Table, piece: pa.Table) -> pa.Table:
+            twigs, sums = Nodes(piece) if len(parcels) else None, []
+            for some in in_runs(parcels["n_rows"].to_numpy() * width, BLOCK_CELLS):
+                sums += map(sealed, _sums_by_parcel(twigs, readings, list(map(unpack, parcels["parcel"][some]))))
+            return parcels.select(["part", "block", "piece", "ids"]).append_column("sums", pa.array(sums, pa.binary()))
 
         n_tasks = tasks_for(visits, n_tiles)
-        visitors, pieces = (side.repartition(n_tasks, "piece").groupBy("piece") for side in (visits, nodes))
-        return visitors.cogroup(pieces).applyInArrow(answer, "id long, sums array<double>")
+        visitors, pieces = (side.repartition(n_tasks, "tile").groupBy("tile") for side in (visits, nodes))
+        columns = "part int, block long, piece long, ids binary, sums binary"
+        answers = visitors.cogroup(pieces).applyInArrow(answer, columns).repartition(n_tasks, "part", "block")
+        return answers.groupBy("part", "block").applyInArrow(_sums_of_block, "id long, sums array<double>")
+
+
+def _all_sums(nodes: Nodes, readings: Sequence[Reading], *walks: np.ndarray) -> np.ndarray:
+    return np.column_stack([reading.sums(nodes, *walks) for reading in readings])
 
 
-def _all_sums(nodes: Nodes, readings: Sequence[Reading], *walks: np.ndarray) -> pa.Array:
-    return to_lists(np.column_stack([reading.sums(nodes, *walks) for reading in readings]).astype(float))
+def _sums_by_parcel(
+    twigs: Nodes, readings: Sequence[Reading], parcels: Sequence[dict[str, np.ndarray]]
+) -> list[np.ndarray]:
+    """For each parcel, the sums of the piece's leaves by row and reading."""
+    points = [parcel["values"].take(parcel["columns"].T) for parcel in parcels]
+    first_rows = np.cumsum([0, *map(len, points[:-1])])
+    row = np.concatenate([first + parcel["row"] for first, parcel in zip(first_rows, parcels)])
+    firsts = np.flatnonzero(twigs["entry"] >= 0)
+    firsts = firsts[np.argsort(twigs["entry"][firsts])]
+    start = firsts[twigs["entry"][firsts].searchsorted(np.concatenate([parcel["entry"] for parcel in parcels]))]
+    return np.split(_all_sums(twigs, readings, np.concatenate(points), row, start), first_rows[1:])
+
+
+def _sums_of_block(answers: pa.Table) -> pa.Table:
+    """Add up the pieces' answers in the order of the pieces, which is the same in every block."""
+    answers = answers.sort_by("piece")
+    visitors = [np.cumsum(unsealed(steps)) for steps in answers["ids"]]
+    ids = distinct(np.concatenate(visitors))
+    totals = np.zeros((len(ids), unsealed(answers["sums"][0]).shape[1]))
+    for own, sums in zip(visitors, answers["sums"]):
+        totals[ids.searchsorted(own)] += unsealed(sums)
+    return pa.table({"id": ids, "sums": to_lists(totals)})
 
 
 def _per_tree(sums: Column, readings: Sequence[Reading]) -> Column:
@@ -153,23 +180,39 @@ def _sums_from_roots(shared: Broadcast, point: Column | str, width: int, reading
         roots = np.flatnonzero(nodes["depth"] == 0)
         chunks = np.split(points, range(0, len(points), max(1, WALKS_AT_ONCE // len(roots)))[1:])
         sums = [_all_sums(nodes, readings, some, *from_every_root(len(some), roots)) for some in chunks]
-        return pa.concat_arrays(sums)
+        return to_lists(np.concatenate(sums))
 
     return F.arrow_udf(walk, "array<double>")(point)
 
 
-def _visits(points: DataFrame, shared: Broadcast, width: int) -> DataFrame:
-    """A copy of each row for every ``piece`` that a part of the crown sends it to, with its ``entries`` there."""
+def _visits(crown: Nodes, points: np.ndarray) -> Iterator[Visit]:
+    for twig, row in crown.arrivals(points, crown["piece"] >= 0):
+        yield Visit(int(crown["piece"][twig]), crown["entry"][twig], row)
+
+
+def _walks_by_piece(points: DataFrame, shared: Broadcast, width: int) -> DataFrame:
+    """From each task, the ``n_walks`` that a part of the crown sends to each ``piece``."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_walks = np.zeros(shared.value["piece"].max() + 1, np.int64)
+        for block in in_blocks(batches, width, n_trees=1):
+            for visit in _visits(shared.value, to_points(block["point"], width)):
+                n_walks[visit.piece] += len(visit.row)
+        yield pa.record_batch({"piece": np.flatnonzero(n_walks), "n_walks": n_walks[n_walks > 0]})
+
+    return points.select("point").mapInArrow(count, "piece long, n_walks long")
+
+
+def _parcels(points: DataFrame, shared: Broadcast, width: int) -> DataFrame:
+    """A ``parcel`` from each ``block`` of rows, named by its first id, for every ``piece`` that the crown sends to."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown = shared.value
-        roots = crown.roots_above()
-        at_once = max(1, WALKS_AT_ONCE // len(roots))
-        for batch in batches:
-            for some in (batch.slice(first, at_once) for first in range(0, len(batch), at_once)):
-                row, start = from_every_root(len(some), roots)
-                end = crown.walk(to_points(some["point"], width), row, start, crown.is_split)
-                row, end = row[crown["piece"][end] >= 0], end[crown["piece"][end] >= 0]
-                yield sent_to_pieces(some, row, crown["piece"][end], entries=crown["entry"][end])
-
-    return points.select("id", "point").mapInArrow(send, "id long, point array<double>, piece int, entries array<int>")
+        for block in in_blocks(batches, width, len(crown.roots_above())):
+            ids, matrix = block["id"].to_numpy(), to_points(block["point"], width)
+            for piece, kept, parcel in pack(matrix, _visits(crown, matrix)):
+                address = {"block": [int(ids[0])], "piece": [piece], "ids": [sealed(np.diff(ids[kept], prepend=0))]}
+                yield pa.record_batch(address | {"n_rows": [len(kept)], "parcel": [parcel]})
+
+    columns = "block long, piece long, ids binary, n_rows long, parcel binary"
+    return points.select("id", "point").mapInArrow(send, columns)

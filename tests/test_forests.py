@@ -1,6 +1,7 @@
 """Trees and forests against brute force, and against themselves under other plans and layouts."""
 
 import shutil
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -212,3 +213,15 @@ def test_houses_are_priced_from_the_saved_tree_alone(spark, tiny_dir, tmp_path):
     learned_from = prices.join(inputs.priced_houses(spark, tiny_dir), "house_id")
     by_leaf = learned_from.groupBy("predicted_price").count()
     assert_same_rows(rows_of(by_leaf), [(node.mean_price, node.n_rows) for node in leaves])
+
+
+def test_copies_of_a_point_visit_the_pieces_once_and_in_parcels(spark, fitted, monkeypatch):
+    features = np.tile(np.vstack([FEATURES[:99], [np.nan, np.inf, -np.inf, 0.1, -0.0, 1e-300, 1]]), (30, 1))
+    rows = feature_table(spark, features)
+    whole = column_by_id(fitted.transform(rows), "prediction")
+    monkeypatch.setattr(nodes, "PART_BYTES", 4000)
+    with mock.patch.object(scoring, "_parcels", wraps=scoring._parcels) as sending:
+        assert column_by_id(fitted.transform(rows), "prediction") == pytest.approx(whole, rel=1e-12)
+    n_parcels, n_sent = scoring._parcels(*sending.call_args.args).selectExpr("count(*)", "sum(n_rows)").first()
+    assert sending.call_count == 1
+    assert n_parcels < n_sent <= 6 * (len(np.unique(FEATURES[:99], axis=0)) + 1)
