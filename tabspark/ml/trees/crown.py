@@ -21,9 +21,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.functions.matrices import in_chunks, ranges, run_starts
-from tabspark.ml.trees.members import TIE, Members, Rows, cut_fractions, feature_turns, node_seeds
+from tabspark.functions.matrices import in_runs, ranges, run_starts
+from tabspark.ml.trees.members import ENTRIES_AT_ONCE, TIE, Members, Rows, cut_fractions, feature_turns, node_seeds
 from tabspark.ml.trees.nodes import NODE_MODULUS, Nodes, parts_by_tree
+from tabspark.ml.trees.parcels import in_blocks
 from tabspark.storage import pin, pin_columnar
 
 # A range is divided into so many cells of equal width, or into its distinct values once it has this few rows.
@@ -129,15 +130,18 @@ def _added_up(sums: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _survey(crown: Nodes, at: np.ndarray, members: Members, _: _Columns) -> _Columns:
-    points, features = members.rows.points.take(members.row, axis=0), np.arange(members.rows.width, dtype=np.int32)
+    features, (low, high) = np.arange(members.rows.width, dtype=np.int32), np.empty((2, len(at), members.rows.width))
+    for feature, column in enumerate(members.rows.points.T):
+        values = column.take(members.row)
+        low[:, feature], high[:, feature] = members.per_node(np.minimum, values), members.per_node(np.maximum, values)
     seeds = node_seeds(crown["seed"][at], crown["node"][at])
     of_nodes = {"tree": crown["tree"][at], "node": crown["node"][at], "size": members.sizes} | members.label_summary()
     return {name: np.repeat(values, len(features)) for name, values in of_nodes.items()} | {
         "feature": np.tile(features, len(at)),
         "turn": feature_turns(seeds, crown["n_drawn"][at], len(features)).ravel(),
         "fraction": cut_fractions(seeds[:, None], features).ravel(),
-        "low": members.per_node(np.minimum, points).ravel(),
-        "high": members.per_node(np.maximum, points).ravel(),
+        "low": low.ravel(),
+        "high": high.ravel(),
     }
 
 
@@ -228,35 +232,64 @@ def _with_bar(cuts: DataFrame) -> DataFrame:
 
 def _summing_cells(n_cells: int, few_rows: int) -> _Summing:
     def sum_cells(_: Nodes, at: np.ndarray, members: Members, asked: _Columns) -> _Columns:
-        node, values, width = at.searchsorted(asked["place"]), members.rows.values, members.rows.width
-        pairs, pair = np.unique(node * width + asked["feature"], return_inverse=True)
-        member, keys = members.by_value(pairs // width, pairs % width)
-        first = keys.searchsorted(pair * len(values) + values.searchsorted(asked["low"]))
-        sizes = keys.searchsorted(pair * len(values) + values.searchsorted(asked["high"], "right")) - first
-        inside, ask = ranges(first, sizes), np.repeat(np.arange(len(node)), sizes)
-        member, value = member[inside], values[keys[inside] - pair[ask] * len(values)]
-
+        order = np.lexsort([asked[name] for name in ("low", "feature", "place")])
+        asked = {name: values[order] for name, values in asked.items()}
+        node = at.searchsorted(asked["place"])
+        weight, residuals = members.weight, _residuals(members, node, asked)
+        amounts = {"weight": weight, "total": weight * residuals, "squares": weight * residuals**2}
+        bounds, found = np.append(run_starts(node * members.rows.width + asked["feature"]), len(node)), []
+        for pairs in in_runs(members.sizes[node[bounds[:-1]]] + n_cells * np.diff(bounds), ENTRIES_AT_ONCE):
+            own = slice(bounds[pairs.start], bounds[pairs.stop])
+            some = {name: values[own] for name, values in asked.items()}
+            found.append(by_cell(some, amounts, *_inside(members, node[own], some)))
+        return {name: np.concatenate([cells[name] for cells in found]) for name in found[0]}
+
+    def by_cell(asked: _Columns, amounts: _Columns, member: np.ndarray, value: np.ndarray, ask: np.ndarray) -> _Columns:
         half_range = (asked["high"] / 2 - asked["low"] / 2) * (asked["size"] > few_rows)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            by_width = np.floor((value / 2 - asked["low"][ask] / 2) / half_range[ask] * n_cells)
-        cell = np.where(half_range[ask] > 0, by_width, value)
-        starts = np.union1d(run_starts(ask), run_starts(cell))
-        ask, size = ask[starts], np.diff(starts, append=len(cell))
-        weight, residuals = members.weight[member], _residuals(members, node, asked)[member]
+        by_width = half_range > 0
+        fraction = (value / 2 - (asked["low"] / 2)[ask]) / np.where(by_width, half_range, np.inf)[ask]
+        slot = ask * (n_cells + 1) + (fraction * n_cells).astype(np.intp)
+        owners = np.repeat(np.arange(len(by_width)), n_cells + 1)
+        if not by_width.all():
+            listed = np.flatnonzero(~by_width[ask])
+            ranks = np.unique(value[listed], return_inverse=True)[1]
+            keys, places = np.unique(ask[listed] << 32 | ranks, return_inverse=True)
+            slot[listed], owners = len(owners) + places, np.append(owners, keys >> 32)
+
+        low, high, size = np.full(len(owners), np.inf), np.full(len(owners), -np.inf), np.bincount(slot)
+        np.minimum.at(low, slot, value)
+        np.maximum.at(high, slot, value)
+        filled = np.flatnonzero(size)
+        ask = owners[filled]
         return {name: asked[name][ask] for name in ("tree", "node", "feature")} | {
             "start": asked["low"][ask],
-            "cell": cell[starts],
-            "low": value[starts],
-            "high": value[starts + size - 1],
-            "size": size,
-            "weight": np.add.reduceat(weight, starts),
-            "total": np.add.reduceat(weight * residuals, starts),
-            "squares": np.add.reduceat(weight * residuals**2, starts),
+            "cell": np.where(by_width[ask], filled % (n_cells + 1), low[filled]),
+            "low": low[filled],
+            "high": high[filled],
+            "size": size[filled],
+            **{name: np.bincount(slot, amount[member])[filled].astype(float) for name, amount in amounts.items()},
         }
 
     return sum_cells
 
 
+def _inside(members: Members, node: np.ndarray, asked: _Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each member with a value in an asked range, that value, and the range. Ranges rise by node, feature and value."""
+    firsts = run_starts(node * members.rows.width + asked["feature"])
+    member, value = members.entries(node[firsts], asked["feature"][firsts], members.rows.points)
+    sizes, highest = members.sizes[node[firsts]], np.maximum.reduceat(asked["high"], firsts)
+    ask = np.repeat(firsts, sizes)
+    if not (near := (value >= asked["low"][ask]) & (value <= np.repeat(highest, sizes))).all():
+        member, value, ask = member.compress(near), value.compress(near), ask.compress(near)
+    if len(firsts) == len(node):
+        return member, value, ask
+    # Complex numbers are ordered by their real parts first.
+    starts = np.repeat(firsts, np.diff(firsts, append=len(node))) + 1j * asked["low"]
+    ask = starts.searchsorted(ask + 1j * value, "right") - 1
+    inside = np.flatnonzero(value <= asked["high"][ask])
+    return member[inside], value[inside], ask[inside]
+
+
 def _residuals(members: Members, node: np.ndarray, asked: _Columns) -> np.ndarray:
     first = run_starts(node)
     return members.residuals(asked["value"][first], asked["spread"][first])
@@ -288,13 +321,10 @@ def _scan(examples: Examples, part: Part, questions: Broadcast | None, summing:
             asked = {name: table[name].to_numpy() for name in table.column_names}
             asked["place"] = crown.find(asked["tree"], asked["node"])
         n_asked = np.bincount(asked["place"], minlength=len(crown["node"]))
-        first_asked, roots = np.cumsum(n_asked) - n_asked, crown.roots_above(n_asked > 0)
-        for chunk in in_chunks(batches, at_once):
-            for rows in (Rows(chunk.slice(first, at_once), width) for first in range(0, len(chunk), at_once)):
-                for some in np.split(roots, range(0, len(roots), at_once // len(rows.labels))[1:]):
-                    at, members = Members.gather(rows, *rows.place(crown, some, n_asked > 0))
-                    if len(at):
-                        here = ranges(first_asked[at], n_asked[at])
-                        yield pa.record_batch(summing(crown, at, members, {n: v[here] for n, v in asked.items()}))
+        first_asked = np.cumsum(n_asked) - n_asked
+        for block in in_blocks(batches, width, n_trees=1):
+            for at, members in Rows(block, width).place(crown, n_asked > 0, at_once):
+                here = ranges(first_asked[at], n_asked[at])
+                yield pa.record_batch(summing(crown, at, members, {n: v[here] for n, v in asked.items()}))
 
     return examples.rows.mapInArrow(scan, columns)

@@ -21,13 +21,13 @@ from tabspark.functions.hashing import mix
 from tabspark.ml.trees.crown import Examples, Part, deepened
 from tabspark.ml.trees.nodes import NODE_TABLE, ROOT, Nodes, parts_by_tree
 from tabspark.ml.trees.scoring import Reading, StoredTrees
-from tabspark.ml.trees.twigs import grow_twigs, number_pieces
+from tabspark.ml.trees.twigs import grow_twigs, number_pieces, rows_at_once
 from tabspark.session import ship_package
 from tabspark.storage import pin_columnar
 
 # A node is small once it has at most this many distinct rows, and rows times features. A piece has under twice that.
-TWIG_ROWS = 2**16
-TWIG_CELLS = 2**21
+TWIG_ROWS = 2**19
+TWIG_CELLS = 2**24
 
 # A small forest is still cut into about this many pieces, to keep the cores busy.
 LEAST_PIECES = 16
@@ -70,7 +70,8 @@ def grow(examples: Examples, recipes: Sequence[Recipe], random_cuts: bool = Fals
     spark = examples.rows.sparkSession
     ship_package(spark)
     most = max(1, min(TWIG_ROWS, TWIG_CELLS // examples.width))
-    rows_per_piece = min(most, math.ceil(examples.n_rows * sum(recipe.n_trees for recipe in recipes) / LEAST_PIECES))
+    n_walks = examples.n_rows * sum(recipe.n_trees for recipe in recipes)
+    rows_per_piece = min(most, rows_at_once(examples.width), math.ceil(n_walks / LEAST_PIECES))
     fetched = [_roots(recipes, examples.mean_label)]
     crown = spark.createDataFrame(fetched[0])
     while True:

@@ -6,6 +6,7 @@ its nodes are split, and a tree with tighter limits is the top of the one withou
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -13,47 +14,64 @@ import numpy as np
 import pyarrow as pa
 
 from tabspark.functions.hashing import mix, uniform
-from tabspark.functions.matrices import ranges, run_starts
-from tabspark.ml.trees.nodes import Nodes, from_every_root, to_points
+from tabspark.functions.matrices import ranges, renumbered, run_starts
+from tabspark.ml.trees.nodes import Nodes, to_points
 
 # Gains that differ by less than this share of a node's squared error are tied. The first feature and cut then wins.
 TIE = 1e-9
 
+# Pairs of member and feature that are worked on at a time. More would not stay in the processor's cache.
+ENTRIES_AT_ONCE = 2**16
+
 # Bootstrap counts are looked up by this many random bits, for rows with up to so many copies.
 _QUANTILE_BITS = 14
 _TABLED_COPIES = 64
 
 
 class Rows:
-    """Rows of ``point`` and ``label``, as arrays."""
+    """Rows of ``point`` and ``label``, as arrays. The values of one feature lie next to each other."""
 
     def __init__(self, table: pa.Table | pa.RecordBatch, width: int) -> None:
-        self.table, self.width = table, width
-        self.points, self.labels = to_points(table["point"], width), np.asarray(table["label"])
+        self.width, self.points = width, np.asfortranarray(to_points(table["point"], width))
+        self.labels, self.copies, self.draws = (np.asarray(table[name]) for name in ("label", "weight", "draw"))
+
+    def place(self, crown: Nodes, wanted: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, Members]]:
+        """The ``wanted`` nodes that hold rows of their tree's sample, rising, with about so many members at a time."""
+        arrived, size = {}, 0
+        for node, row in crown.arrivals(self.points, wanted):
+            arrived[node], size = row, size + len(row)
+            if size >= at_once:
+                yield from self._sampled(crown, arrived)
+                arrived, size = {}, 0
+        if arrived:
+            yield from self._sampled(crown, arrived)
+
+    def _sampled(self, crown: Nodes, arrived: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, Members]]:
+        at, sizes = np.array(list(arrived)), np.array(list(map(len, arrived.values())))
+        row = np.concatenate(list(arrived.values()))
+        weight = self.copies[row]
+        if (sampled := crown["bootstrap"][at]).any():
+            hashes = mix(np.repeat(crown["seed"][at], sizes) ^ self.draws[row])
+            weight = np.where(np.repeat(sampled, sizes), bootstrap_counts(weight, hashes[None])[0], weight)
+        drawn = np.flatnonzero(weight != 0)
+        sizes = np.diff(drawn.searchsorted(np.cumsum(sizes)), prepend=0)
+        if len(drawn):
+            yield at[sizes > 0], Members(self, row[drawn], weight[drawn], sizes[sizes > 0])
 
-    @cached_property
-    def values(self) -> np.ndarray:
-        """The distinct values of all features, rising."""
-        ordered = np.sort(self.points, axis=None)
-        return ordered[run_starts(ordered)]
 
-    @cached_property
-    def ranks(self) -> np.ndarray:
-        """Each entry's place among ``values``, in the narrowest type, with rows padded to whole machine words."""
-        ranks = self.values.searchsorted(self.points).astype(np.min_scalar_type(len(self.values)))
-        return np.pad(ranks, [(0, 0), (0, -self.width % (8 // ranks.itemsize))])
-
-    def place(self, crown: Nodes, roots: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, node and weight of every row of a tree's sample that ends up in a ``wanted`` node."""
-        row, start = from_every_root(len(self.labels), roots)
-        weight = np.tile(np.asarray(self.table["weight"]), (len(roots), 1))
-        if (sampled := crown["bootstrap"][roots]).any():
-            hashes = mix(crown["seed"][roots[sampled], None] ^ np.asarray(self.table["draw"]))
-            weight[sampled] = bootstrap_counts(weight[0], hashes)
-        drawn = np.flatnonzero(weight)
-        end = crown.walk(self.points, row[drawn], start[drawn], crown.is_split)
-        arrived = np.flatnonzero(wanted[end])
-        return row[drawn[arrived]], end[arrived], weight.ravel()[drawn[arrived]]
+@dataclass(frozen=True)
+class RankedRows:
+    """Rows whose entries are places among the rising ``values``, padded to whole machine words."""
+
+    values: np.ndarray
+    ranks: np.ndarray
+    labels: np.ndarray
+    width: int
+
+    def take(self, row: np.ndarray) -> RankedRows:
+        """Some of the rows, with only their own values."""
+        used, ranks = renumbered(self.ranks.take(row, axis=0), len(self.values))
+        return RankedRows(self.values[used], ranks, self.labels[row], self.width)
 
 
 @cache
@@ -102,13 +120,15 @@ def cut_fractions(seeds: np.ndarray, features: np.ndarray) -> np.ndarray:
 class Members:
     """The rows of several nodes, node after node: so many of each, and none is empty."""
 
-    rows: Rows
+    rows: Rows | RankedRows
     row: np.ndarray
     weight: np.ndarray
     sizes: np.ndarray
 
     @classmethod
-    def gather(cls, rows: Rows, row: np.ndarray, node: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, Members]:
+    def gather(
+        cls, rows: RankedRows, row: np.ndarray, node: np.ndarray, weight: np.ndarray
+    ) -> tuple[np.ndarray, Members]:
         """The distinct nodes, rising, and their members."""
         order = np.argsort(node, kind="stable")
         starts = run_starts(node[order])
@@ -122,6 +142,14 @@ class Members:
     def labels(self) -> np.ndarray:
         return self.rows.labels[self.row]
 
+    def of_nodes(self, some: slice) -> Members:
+        """The members of a run of nodes. Once they are a small share of the rows, they get a table of their own."""
+        own = slice(self.starts[some.start], self.starts[some.start] + self.sizes[some].sum())
+        rows, row = self.rows, self.row[own]
+        if 4 * len(row) < len(rows.labels):
+            rows, row = rows.take(row), np.arange(len(row))
+        return Members(rows, row, self.weight[own], self.sizes[some])
+
     def per_node(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Combine the members' values."""
         return combine.reduceat(values, self.starts)
@@ -151,8 +179,9 @@ class Members:
 
     def entries(self, node: np.ndarray, feature: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For pair after pair of node and feature: the node's members, and their entries of the feature."""
-        member = ranges(self.starts[node], self.sizes[node])
-        return member, matrix.ravel()[(self.row * matrix.shape[1])[member] + np.repeat(feature, self.sizes[node])]
+        sizes, (row_step, feature_step) = self.sizes[node], np.array(matrix.strides) // matrix.itemsize
+        member = ranges(self.starts[node], sizes)
+        return member, matrix.ravel("K")[self.row[member] * row_step + np.repeat(feature * feature_step, sizes)]
 
     def by_value(self, node: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Like ``entries``, but in order of a key: the pair's number times the number of values, plus the rank."""

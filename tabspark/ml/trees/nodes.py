@@ -137,15 +137,3 @@ class Nodes:
 def from_every_root(n_rows: int, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows and the starts of one walk per row and root."""
     return np.tile(np.arange(n_rows), len(roots)), np.repeat(roots, n_rows)
-
-
-def sent_to_pieces(rows: pa.RecordBatch, row: np.ndarray, piece: np.ndarray, **listed: np.ndarray) -> pa.RecordBatch:
-    """One copy of a row for each ``piece`` that its walks reach, with a list of those walks' values per keyword."""
-    keys = row << 32 | piece
-    order = np.argsort(keys, kind="stable")
-    starts = run_starts(keys[order])
-    sent = rows.take(row[order[starts]]).append_column("piece", pa.array(piece[order[starts]], pa.int32()))
-    bounds = np.append(starts, len(order)).astype(np.int32)
-    for name, values in listed.items():
-        sent = sent.append_column(name, pa.ListArray.from_arrays(bounds, values[order]))
-    return sent

@@ -16,14 +16,33 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabspark.functions.matrices import run_starts
+from tabspark.functions.matrices import distinct, in_runs, run_starts
 from tabspark.ml.trees.crown import Examples
-from tabspark.ml.trees.members import TIE, Members, Rows, cut_fractions, feature_turns, node_seeds
-from tabspark.ml.trees.nodes import NODE_MODULUS, NODE_TABLE, WALKS_AT_ONCE, Nodes, sent_to_pieces
+from tabspark.ml.trees.members import (
+    ENTRIES_AT_ONCE,
+    TIE,
+    Members,
+    RankedRows,
+    Rows,
+    cut_fractions,
+    feature_turns,
+    node_seeds,
+)
+from tabspark.ml.trees.nodes import NODE_MODULUS, NODE_TABLE, Nodes
+from tabspark.ml.trees.parcels import Visit, in_blocks, pack, unpack
 
 # A task works through at most this many pieces, one after another.
 PIECES_PER_TASK = 16
 
+# Nodes are split together until they have so many members, or members times features.
+_ROWS_AT_ONCE = 2**16
+_CELLS_AT_ONCE = 2**21
+
+
+def rows_at_once(width: int) -> int:
+    """How many members the nodes that are split together may have. A larger node is split nearly alone."""
+    return max(1, min(_ROWS_AT_ONCE, _CELLS_AT_ONCE // width))
+
 
 def number_pieces(crown: pa.Table, rows_per_piece: int, first_piece: int) -> pa.Array:
     """The piece of each open node of the crown; null for the other nodes.
@@ -53,29 +72,46 @@ def grow_twigs(examples: Examples, shared: Broadcast, n_pieces: int, random_cuts
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = shared.value
-        roots = top.roots_above(top["is_open"])
-        at_once = max(1, WALKS_AT_ONCE // len(roots))
-        for batch in batches:
-            for some in (batch.slice(first, at_once) for first in range(0, len(batch), at_once)):
-                row, end, weight = Rows(some, width).place(top, roots, top["is_open"])
-                kept = some.select(["point", "label", "draw"])
-                yield sent_to_pieces(kept, row, top["piece"][end], entries=end.astype(np.int32), weights=weight)
+        for block in in_blocks(batches, width, len(top.roots_above(top["is_open"]))):
+            rows = Rows(block, width)
+            visits = (
+                Visit(top["piece"][twig], twig, members.row[first:end], members.weight[first:end])
+                for at, members in rows.place(top, top["is_open"], ENTRIES_AT_ONCE)
+                for twig, first, end in zip(at, members.starts, np.cumsum(members.sizes))
+            )
+            turns = (rows.draws >> 32).astype(np.int32)
+            for piece, _, parcel in pack(rows.points, visits, label=rows.labels, turn=turns):
+                yield pa.record_batch({"piece": pa.array([piece], pa.int32()), "parcel": [parcel]})
 
     def grow(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("draw")
-        entries, weights = (piece[name].combine_chunks() for name in ("entries", "weights"))
-        lists = entries.value_parent_indices(), entries.flatten(), weights.flatten()
-        entry, members = Members.gather(Rows(piece, width), *(values.to_numpy() for values in lists))
-        levels = list(_levels(shared.value, entry, members, _random_cuts if random_cuts else _all_cuts))
-        nodes = {name: np.concatenate([level[name] for level in levels]) for name in NODE_TABLE.names}
-        absent = dict.fromkeys(("feature", "threshold", "gain"), nodes["feature"] < 0) | {"entry": nodes["entry"] < 0}
-        return pa.table([pa.array(nodes[f.name], f.type, absent.get(f.name)) for f in NODE_TABLE], NODE_TABLE)
-
-    sent = "point array<double>, label double, draw long, piece int, entries array<int>, weights array<double>"
-    by_piece = examples.rows.mapInArrow(send, sent).repartitionById(tasks_for(examples.rows, n_pieces), "piece")
+        levels = _levels(shared.value, *_unpacked(piece["parcel"], width), _random_cuts if random_cuts else _all_cuts)
+        return pa.Table.from_batches(map(_as_nodes, levels), NODE_TABLE).combine_chunks()
+
+    sent = examples.rows.mapInArrow(send, "piece int, parcel binary")
+    by_piece = sent.repartitionById(tasks_for(examples.rows, n_pieces), "piece")
     return by_piece.groupBy("piece").applyInArrow(grow, from_arrow_schema(NODE_TABLE))
 
 
+def _unpacked(cells: pa.ChunkedArray, width: int) -> tuple[np.ndarray, Members]:
+    """The twigs of a piece and their members, in the order of their draws whichever parcels they came in."""
+    parcels = list(map(unpack, cells))
+    values, labels, turns, entry, weight = (
+        np.concatenate([parcel[name] for parcel in parcels]) for name in ("values", "label", "turn", "entry", "weight")
+    )
+    values, first_rows = distinct(values), np.cumsum([0, *(len(parcel["label"]) for parcel in parcels)])
+    ranks = np.zeros((len(labels), width + -width % 8), np.min_scalar_type(len(values)))
+    for parcel, first, end in zip(parcels, first_rows, first_rows[1:]):
+        ranks[first:end, :width] = values.searchsorted(parcel["values"]).astype(ranks.dtype).take(parcel["columns"]).T
+    row = np.concatenate([first + parcel["row"] for parcel, first in zip(parcels, first_rows)])
+    order = np.argsort(turns[row], kind="stable")
+    return Members.gather(RankedRows(values, ranks, labels, width), row[order], entry[order], weight[order])
+
+
+def _as_nodes(level: dict[str, np.ndarray]) -> pa.RecordBatch:
+    absent = dict.fromkeys(("feature", "threshold", "gain"), level["feature"] < 0) | {"entry": level["entry"] < 0}
+    return pa.record_batch([pa.array(level[f.name], f.type, absent.get(f.name)) for f in NODE_TABLE], schema=NODE_TABLE)
+
+
 class _Cuts(NamedTuple):
     """Cuts of pairs of node and feature, in order. ``left`` is the left side's weight plus i times its residuals."""
 
@@ -101,9 +137,9 @@ def _all_cuts(members: Members, node: np.ndarray, feature: np.ndarray, sums: np.
 
 
 def _random_cuts(members: Members, node: np.ndarray, feature: np.ndarray, sums: np.ndarray, seeds: np.ndarray) -> _Cuts:
-    member, values = members.entries(node, feature, members.rows.points)
+    member, ranks = members.entries(node, feature, members.rows.ranks)
     sizes, fraction = members.sizes[node], cut_fractions(seeds[node], feature)
-    starts = np.cumsum(sizes) - sizes
+    starts, values = np.cumsum(sizes) - sizes, members.rows.values.take(ranks)
     low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
     cut = (1 - fraction) * low + fraction * high
     cut = np.where((cut >= low) & (cut < high), cut, low)
@@ -114,9 +150,10 @@ def _random_cuts(members: Members, node: np.ndarray, feature: np.ndarray, sums:
 def _levels(
     crown: Nodes, entry: np.ndarray, members: Members, find_cuts: Callable[..., _Cuts]
 ) -> Iterator[dict[str, np.ndarray]]:
-    """Level after level of the twigs that begin at these places of the crown, as columns of the node table."""
-    number, depth, parent_rows = crown["node"][entry], crown["depth"][entry], crown["parent_rows"][entry]
-    while len(entry):
+    """The twigs that begin at these places of the crown, part of a level at a time, as columns of the node table."""
+    pending = [(members, entry, crown["node"][entry], crown["depth"][entry], crown["parent_rows"][entry])]
+    while pending:
+        members, entry, number, depth, parent_rows = pending.pop()
         n_rows, label_sum, lowest, highest = members.label_summary().values()
         value, spread = np.clip(label_sum / n_rows, lowest, highest), highest - lowest
         residuals, seeds = members.residuals(value, spread), node_seeds(crown["seed"][entry], number)
@@ -130,11 +167,18 @@ def _levels(
         node, feature = np.nonzero(varying & (turns == first_turn))
         node = tried[node]
 
-        cuts = find_cuts(members, node, feature, members.weight * (1 + 1j * residuals), seeds)
-        winner, gain = _winners(node[cuts.pair], cuts.left, n_rows, error, crown["min_leaf"][entry])
-        split = node[cuts.pair[winner]]
+        sums, min_leaf = members.weight * (1 + 1j * residuals), crown["min_leaf"][entry]
+        contenders = [(np.empty(0, np.intp), np.empty(0), np.empty(0))]
+        for some in in_runs(members.sizes[node], ENTRIES_AT_ONCE):
+            cuts = find_cuts(members, node[some], feature[some], sums, seeds)
+            tied, gain = _best_allowed(node[some][cuts.pair], cuts.left, n_rows, error, min_leaf)
+            contenders.append((some.start + cuts.pair[tied], cuts.thresholds(tied), gain))
+        pair, threshold, gain = map(np.concatenate, zip(*contenders))
+        tied = _tied_for_best(node[pair], gain, error)
+        winner = tied[run_starts(node[pair[tied]])]
+        split, gain = node[pair[winner]], gain[winner]
         chosen = {"feature": np.full(len(entry), -1), "threshold": np.zeros(len(entry)), "gain": np.zeros(len(entry))}
-        chosen["feature"][split], chosen["threshold"][split] = feature[cuts.pair[winner]], cuts.thresholds(winner)
+        chosen["feature"][split], chosen["threshold"][split] = feature[pair[winner]], threshold[winner]
         chosen["gain"][split] = gain * spread[split] ** 2
         yield chosen | {
             "tree": crown["tree"][entry],
@@ -149,30 +193,35 @@ def _levels(
 
         members, parent = _divided(members, chosen["feature"], chosen["threshold"]), np.tile(split, 2)
         number = (2 * number[parent] + np.repeat([0, 1], len(split))) % NODE_MODULUS
-        entry, depth, parent_rows = entry[parent], depth[parent] + 1, n_rows[parent]
+        children = entry[parent], number, depth[parent] + 1, n_rows[parent]
+        for some in in_runs(members.sizes, rows_at_once(members.rows.width)):
+            pending.append((members.of_nodes(some), *(column[some] for column in children)))
 
 
-def _winners(
+def _best_allowed(
     node: np.ndarray, left: np.ndarray, n_rows: np.ndarray, error: np.ndarray, min_leaf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node that has an allowed cut: the first of those that tie for the best, and its gain."""
+    """The allowed cuts that tie for the best of their node, and their gains."""
     right_weight = n_rows[node] - left.real
     allowed = np.flatnonzero(np.minimum(left.real, right_weight) >= min_leaf[node])
     node, left = node[allowed], left[allowed]
     gain = left.imag**2 * n_rows[node] / (left.real * right_weight[allowed])
-    best = np.zeros(len(n_rows))
+    tied = _tied_for_best(node, gain, error)
+    return allowed[tied], gain[tied]
+
+
+def _tied_for_best(node: np.ndarray, gain: np.ndarray, error: np.ndarray) -> np.ndarray:
+    best = np.zeros(len(error))
     np.maximum.at(best, node, gain)
-    tied = np.flatnonzero(gain >= (best - TIE * error)[node])
-    first = tied[run_starts(node[tied])]
-    return allowed[first], gain[first]
+    return np.flatnonzero(gain >= (best - TIE * error)[node])
 
 
 def _divided(members: Members, feature: np.ndarray, threshold: np.ndarray) -> Members:
     """The members of all left children, then those of all right children. Those of leaves drop out."""
     split = np.flatnonzero(feature >= 0)
-    member, values = members.entries(split, feature[split], members.rows.points)
+    member, ranks = members.entries(split, feature[split], members.rows.ranks)
     sizes = members.sizes[split]
-    goes_right = values > np.repeat(threshold[split], sizes)
+    goes_right = members.rows.values.take(ranks) > np.repeat(threshold[split], sizes)
     n_right = np.add.reduceat(goes_right, np.cumsum(sizes) - sizes, dtype=np.intp)
     order = np.concatenate([member.compress(~goes_right), member.compress(goes_right)])
     return Members(members.rows, members.row[order], members.weight[order], np.concatenate([sizes - n_right, n_right]))

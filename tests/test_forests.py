@@ -225,3 +225,12 @@ def test_copies_of_a_point_visit_the_pieces_once_and_in_parcels(spark, fitted, m
     n_parcels, n_sent = scoring._parcels(*sending.call_args.args).selectExpr("count(*)", "sum(n_rows)").first()
     assert sending.call_count == 1
     assert n_parcels < n_sent <= 6 * (len(np.unique(FEATURES[:99], axis=0)) + 1)
+
+
+def test_a_task_finishes_a_node_of_a_hundred_thousand_rows_exactly(spark):
+    features = np.column_stack([np.arange(200_000.0), np.arange(200_000) % 3])
+    labels = 100.0 * (features[:, 0] >= 100_000) + 10 * (features[:, 1] == 2) + (features[:, 0] % 100_000 > 77_777)
+    model = TreeRegressor(label="y").fit(feature_table(spark, features, labels))
+    assert model.nodes.where("piece IS NULL").count() == 1
+    leaves = model.nodes.where("feature IS NULL").select("value", "n_rows")
+    assert sorted(rows_of(leaves)) == list(zip(*np.unique(labels, return_counts=True)))
