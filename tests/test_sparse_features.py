@@ -7,13 +7,15 @@ from pyspark.ml.regression import LinearRegression
 
 from tabspark.ml import vocabulary
 from tabspark.ml.branches import Branch, Branches, BranchesModel, Standardiser
-from tabspark.ml.chain import Chain
+from tabspark.ml.chain import Chain, ChainModel
 from tabspark.ml.encoding import NUMERIC, ONE_HOT, ORDINAL, AutoFeatureAssembler, FeatureAssembler
+from tabspark.ml.wide_logistic import WideLogisticRegression
 from tabspark.operators.checks import DataError
 from tabspark.operators.metrics import accuracy
 from tabspark.plans import survival, survival_sql
+from tabspark.sources.outputs import read_report
 from tabspark.sources.tables import PASSENGERS
-from tests.helpers import assert_matches_sql, column_by_id, plan_of, rows_of, run_sql
+from tests.helpers import assert_matches_sql, column_by_id, feature_table, plan_of, rows_of, run_sql
 
 
 def as_matrix(rows):
@@ -83,3 +85,30 @@ def test_the_sparse_model_copes_without_both_outcomes(spark, tiny_dir, tmp_path,
     PASSENGERS.train(spark, tiny_dir).where(learned_from).write.parquet(str(tmp_path / "passengers_train.parquet"))
     PASSENGERS.test(spark, tiny_dir).write.parquet(str(tmp_path / "passengers_test.parquet"))
     assert {row.probability for row in survival.survival_sparse_model(spark, str(tmp_path)).collect()} == {probability}
+
+
+def test_weights_too_many_for_the_driver_stay_in_a_table_and_predict_the_same(spark, tiny_dir, tmp_path, monkeypatch):
+    stock = survival.survival_sparse_model(spark, tiny_dir)
+    monkeypatch.setattr(survival, "MOST_DRIVER_WEIGHTS", 100)
+    wide = survival.survival_sparse_model(spark, tiny_dir, tmp_path)
+    found, expected = (dict(rows_of(result.select("passenger_id", "probability"))) for result in (wide, stock))
+    assert found == pytest.approx(expected, abs=1e-6)
+    report = read_report(spark, str(tmp_path))
+    assert ChainModel.load(report["model"])["model"].options.weights.count() == report["n_indicators"]
+
+
+def test_the_wide_learner_reaches_the_optimum_on_any_values(spark):
+    draw = np.random.default_rng(0)
+    x = np.column_stack([draw.normal(0, 30, 400), np.arange(400) < 6])
+    y = ((x[:, 1] > 0) | (draw.random(400) < 0.02)) & (np.arange(400) > 0)
+    model = WideLogisticRegression(label="y", penalty=0.01).fit(feature_table(spark, x, y.astype(float))).options
+    weights = np.array([weight for _, weight in sorted(rows_of(model.weights))])
+    errors = 1 / (1 + np.exp(-model.intercept - x @ weights)) - y
+    assert [errors.sum(), *(x.T @ errors + 0.01 * weights)] == pytest.approx([0, 0, 0], abs=1e-8)
+
+
+@pytest.mark.parametrize("outcome", [0.0, 1.0])
+def test_the_wide_learner_is_certain_of_the_only_outcome_that_it_saw(spark, outcome):
+    rows = feature_table(spark, np.eye(3), np.full(3, outcome))
+    scored = WideLogisticRegression(label="y").fit(rows).transform(rows).collect()
+    assert [(row.probability[1], row.prediction) for row in scored] == [(outcome, outcome)] * 3
