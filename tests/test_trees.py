@@ -4,7 +4,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
@@ -171,3 +171,12 @@ def test_learners_work_in_the_stock_cross_validator(amounts):
     validator = CrossValidator(estimator=learner, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2)
     timid, bold = validator.fit(amounts).avgMetrics
     assert bold < timid
+
+
+def test_a_pass_reads_far_less_than_a_byte_per_row_and_indicator(spark):
+    kinds = np.arange(5000) % 100
+    training = TrainingSet.of(feature_table(spark, np.eye(100)[kinds], np.arange(5000.0)), "y", 128, binary=False)
+    blocks = boosting_passes._pack_all([Lesson(training, [Ensemble(1, 0.1, 3)])], SquaredError)
+    n_bytes = len(cloudpickle.dumps(blocks.collect()))
+    blocks.unpersist()
+    assert n_bytes < 5000 * 100 / 2
