@@ -180,3 +180,20 @@ def test_a_pass_reads_far_less_than_a_byte_per_row_and_indicator(spark):
     n_bytes = len(cloudpickle.dumps(blocks.collect()))
     blocks.unpersist()
     assert n_bytes < 5000 * 100 / 2
+
+
+def test_more_rows_send_the_driver_no_more_histograms_and_none_of_their_empty_bins(spark, amounts, monkeypatch):
+    monkeypatch.setattr(boosting_passes, "WORK_PER_TASK", 1)
+    training, n_cores = TrainingSet.of(amounts, "y", 128, binary=False), spark.sparkContext.defaultParallelism
+    lessons = [Lesson(training, [Ensemble(1, 0.1, 8)]) for _ in range(n_cores)]
+    blocks = boosting_passes._pack_all(lessons, SquaredError)
+    block, n_blocks = blocks.first(), blocks.count()
+    blocks.unpersist()
+    assert n_blocks == 2 * len(lessons)
+
+    for _ in range(8):
+        sums = boosting_passes._measure(boosting_passes._requests(lessons, [[0]] * n_cores), SquaredError, block)
+        sent = cloudpickle.dumps(sums[block.lesson_no])
+        np.testing.assert_equal(tuple(cloudpickle.loads(sent)), tuple(sums[block.lesson_no]))
+        boosting_passes._advance(lessons[block.lesson_no].ensembles, training.bins.counts, *sums[block.lesson_no])
+    assert len(sent) < sums[block.lesson_no][0].nbytes / 3
