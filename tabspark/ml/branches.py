@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -15,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions import sql
+from tabspark.functions.matrices import map_matrix
 from tabspark.ml import FEATURES
 from tabspark.ml.chain import ChainModel
 from tabspark.ml.stage import Option, Stage
 from tabspark.ml.vectors import ENTRIES, entries_of, shifted, size_of, sparse_vector
+from tabspark.session import ship_package
 
 
 class AsVector(Stage, Transformer):
@@ -28,6 +31,40 @@ class AsVector(Stage, Transformer):
         return df.withColumn(FEATURES, array_to_vector(FEATURES))
 
 
+class Rotation(Stage, Estimator):
+    """Turns the list ``features`` onto random perpendicular axes, along which they all have a similar spread.
+
+    A linear model with a squared penalty on its unscaled weights predicts the same on any such axes. But MLlib's solver
+    divides each feature by its spread, so on a rare indicator's own axis it takes more steps the more rows there are.
+    """
+
+    output = Option("the new column of vectors", "rotated")
+    seed = Option("decides the axes", 0)
+
+    def _fit(self, df: DataFrame) -> RotationModel:
+        (width,) = df.select(F.size(FEATURES)).first() or [0]
+        axes, _ = np.linalg.qr(np.random.default_rng(self.options.seed).normal(size=(width, width)))
+        return RotationModel(axes=axes, output=self.options.output)
+
+
+class RotationModel(Stage, Model):
+    """Adds the rotated features as a vector, and leaves ``features`` as they are."""
+
+    axes = Option("an orthogonal matrix with one new axis in each column")
+    output = Option("the new column of vectors", "rotated")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        ship_package(df.sparkSession)
+        axes = self.options.axes
+        rotated = map_matrix(FEATURES, len(axes), partial(_along, axes), "array<double>")
+        return df.withColumn(self.options.output, array_to_vector(rotated))
+
+
+def _along(axes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this rounds alike wherever a row lies in its batch."""
+    return np.einsum("ij,jk->ik", points, axes)
+
+
 class Standardiser(Stage, Estimator):
     """Learns each column's mean and sample standard deviation."""
 

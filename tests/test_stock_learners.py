@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from tabspark.ml.branches import AsVector, Branch, Branches, BranchesModel, Standardiser
+from tabspark.ml.branches import AsVector, Branch, Branches, BranchesModel, Rotation, Standardiser
 from tabspark.ml.chain import Chain, ChainModel
 from tabspark.ml.encoding import AutoFeatureAssembler
 from tabspark.ml.imputation.custom import CustomImputer, CustomImputerModel
@@ -81,3 +82,16 @@ def test_passenger_gaps_are_filled_as_by_least_squares_and_within_range_by_a_tre
     assert {row[:3]: row[3] for row in found} == pytest.approx(expected)
     known = dict(zip(names, train.T))
     assert all(np.nanmin(known[name]) <= by_tree <= np.nanmax(known[name]) for _, _, name, _, by_tree in found)
+
+
+def test_rotated_features_reach_the_optimum_in_few_steps_despite_rare_indicators(spark):
+    draw = np.random.default_rng(0)
+    kinds = np.repeat(np.arange(14), 2 ** np.arange(14))
+    x = np.column_stack([draw.normal(size=len(kinds)), np.eye(14)[kinds]])
+    y = (x[:, 0] + kinds % 2 + draw.normal(size=len(x)) > 0).astype(float)
+    settings = {"regParam": 0.01, "standardization": False, "tol": 1e-12, "maxIter": 60}
+    learner = LogisticRegression(featuresCol="rotated", labelCol="y", **settings)
+    unit = Chain(steps={"rotation": Rotation(), "model": learner}).fit(feature_table(spark, x, y))
+    weights = unit["rotation"].options.axes @ unit["model"].coefficients.toArray()
+    errors = 1 / (1 + np.exp(-unit["model"].intercept - x @ weights)) - y
+    assert [errors.mean(), *(x.T @ errors / len(x) + 0.01 * weights)] == pytest.approx([0] * 16, abs=1e-6)
