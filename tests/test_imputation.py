@@ -201,3 +201,12 @@ def test_delivered_passengers_are_filled_from_the_saved_imputers_alone(spark, aw
     later = passenger_features.fill_with_saved_imputer(spark, str(tmp_path), tmp_path / "trees_imputer").toPandas()
     both = result.merge(later.melt("passenger_id", var_name="feature"))
     assert list(both["value"]) == list(result["by_trees"])
+
+
+def test_iterated_neighbours_keep_only_the_copies_that_can_be_neighbours(spark):
+    rows = np.repeat([[1, 10], [3, 30], [1.5, np.nan], [9, np.nan]], [2, 200, 300, 1], axis=0)
+    table = feature_table(spark, rows)
+    model = IteratedNeighbourImputer(key="id", max_rounds=1).fit(table)
+    assert model.options.n_incomplete == model.options.rounds[0].count() == 6
+    expected = np.repeat([10, 30, (2 * 10 + 3 * 30) / 5, 30], [2, 200, 300, 1])
+    assert column_by_id(model.transform(table), "features")[:, 1] == pytest.approx(expected)
