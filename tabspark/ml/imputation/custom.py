@@ -6,6 +6,8 @@ stay cached for all the fits.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,10 @@ from tabspark.storage import cached, pin
 
 _COLUMNS = {"featuresCol": "_others", "labelCol": "_known", "predictionCol": "_estimate"}
 
+# A further partition of merged rows pays for its tasks with the first number of them, and holds at most the second.
+_ROWS_PER_TASK = 20_000
+_PARTITION_ROWS = 1_000_000
+
 
 class CustomImputer(Stage, Estimator):
     """Starts from means, then refills each feature from the current values of the others, fewest gaps first.
@@ -30,22 +36,25 @@ class CustomImputer(Stage, Estimator):
     regressor = Option("an estimator with featuresCol, labelCol and predictionCol, such as any stock regressor")
     max_rounds = Option("the most rounds over all features", 5)
     tolerance = Option("stop once no row's changes add up to this share of the largest training magnitude", 1e-2)
+    merge_equal_rows = Option("learn from equal rows once; for a regressor whose weightCol means so many copies", False)
 
     def _fit(self, df: DataFrame) -> CustomImputerModel:
         summary = FeatureSummary.of(df)
-        started = df.select(FEATURES, summary.filled_with_means().alias("_point"))
+        rows = _merged(df) if self.options.merge_equal_rows else df.select(FEATURES, F.lit(1.0).alias("_copies"))
+        started = rows.withColumn("_point", summary.filled_with_means())
         with cached(pin(started.where(~has_gap()))) as complete:
             return self._fit_rounds(complete, pin(started.where(has_gap())), summary)
 
     def _fit_rounds(self, complete: DataFrame, state: DataFrame, summary: FeatureSummary) -> CustomImputerModel:
-        options, regressor = self.options, with_options(self.options.regressor, _COLUMNS)
+        options, weighting = self.options, {"weightCol": "_copies"} if self.options.merge_equal_rows else {}
+        regressor = with_options(options.regressor, _COLUMNS | weighting)
         steps, changes = [], []
         settled = options.tolerance * summary.magnitude
         while len(changes) < options.max_rounds and not (changes and changes[-1] < settled):
             state = state.withColumn("_before", F.col("_point"))
             for target in summary.fewest_gaps_first:
-                rows = complete.unionByName(state.drop("_before"))
-                known = rows.select(_others(target).alias("_others"), F.col(FEATURES)[target].alias("_known"))
+                rows = complete.unionByName(state.drop("_before")).withColumn("_known", F.col(FEATURES)[target])
+                known = rows.select(_others(target).alias("_others"), "_known", "_copies")
                 steps.append([target, regressor.fit(known.where(is_finite("_known")))])
                 if summary.n_known[target] < summary.n_rows:
                     state = pin(_refill(state, *steps[-1]))
@@ -68,8 +77,16 @@ class CustomImputerModel(Stage, Model):
         return df.where(~has_gap()).unionByName(rows.withColumn(FEATURES, with_fills("_point")).drop("_point"))
 
 
+def _merged(df: DataFrame) -> DataFrame:
+    """The distinct feature lists with their numbers of ``_copies``, in an order that follows from the data."""
+    merged = pin(df.groupBy(FEATURES).agg(F.count("*").cast("double").alias("_copies")))
+    n_rows, n_cores = merged.count(), df.sparkSession.sparkContext.defaultParallelism
+    n_partitions = math.ceil(max(n_rows / _PARTITION_ROWS, min(n_rows / _ROWS_PER_TASK, n_cores)))
+    return pin(merged.repartition(n_partitions, FEATURES).sortWithinPartitions(F.xxhash64(FEATURES), FEATURES))
+
+
 def _others(target: int) -> Column:
-    return array_to_vector(F.filter("_point", lambda _, place: place != target))
+    return array_to_vector(F.concat(F.slice("_point", 1, target), F.slice("_point", target + 2, F.size("_point"))))
 
 
 def _refill(rows: DataFrame, target: int, regressor: Model) -> DataFrame:

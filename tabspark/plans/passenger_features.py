@@ -138,7 +138,7 @@ def passenger_custom_impute(
     regressors = {"by_linear": LinearRegression(solver="normal"), "by_tree": DecisionTreeRegressor(maxDepth=5, seed=0)}
 
     def fit(regressor: Estimator) -> Model:
-        imputer = CustomImputer(regressor=regressor, max_rounds=max_rounds, tolerance=tolerance)
+        imputer = CustomImputer(regressor=regressor, max_rounds=max_rounds, tolerance=tolerance, merge_equal_rows=True)
         return imputer.fit(encoded.where(is_training()))
 
     models, rows = dict(zip(regressors, concurrently(spark, fit, regressors.values()))), encoded

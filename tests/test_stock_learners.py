@@ -95,3 +95,12 @@ def test_rotated_features_reach_the_optimum_in_few_steps_despite_rare_indicators
     weights = unit["rotation"].options.axes @ unit["model"].coefficients.toArray()
     errors = 1 / (1 + np.exp(-unit["model"].intercept - x @ weights)) - y
     assert [errors.mean(), *(x.T @ errors / len(x) + 0.01 * weights)] == pytest.approx([0] * 16, abs=1e-6)
+
+
+def test_merged_rows_are_learned_from_once_and_weigh_as_their_copies(spark):
+    rows = np.repeat([[1, 10], [2, 25], [3, np.nan], [4, 37], [np.nan, 20], [9, 11]], [50, 7, 20, 3, 9, 1], axis=0)
+    table = feature_table(spark, rows)
+    model = CustomImputer(regressor=LinearRegression(), max_rounds=2, tolerance=0, merge_equal_rows=True).fit(table)
+    expected, _ = brute_force.chained_fill(rows, len(rows), least_squares, 2, 0)
+    assert column_by_id(model.transform(table), "features") == pytest.approx(expected)
+    assert [regressor.summary.numInstances for _, regressor in model.options.steps] == [5] * 4
