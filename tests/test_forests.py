@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 
 from tabspark.ml.branches import AsVector
-from tabspark.ml.trees import crown, growing, nodes, scoring
+from tabspark.ml.trees import crown, growing, nodes, packed, parcels, scoring, twigs
 from tabspark.ml.trees.forest import (
     ExtraTreesRegressor,
     ForestClassifier,
@@ -18,7 +18,7 @@ from tabspark.ml.trees.forest import (
     merged_examples,
     share_trees,
 )
-from tabspark.ml.trees.members import bootstrap_counts
+from tabspark.ml.trees.members import Members, bootstrap_counts
 from tabspark.ml.tuning import with_options
 from tabspark.plans import house_prices, inputs, survival
 from tests import brute_force
@@ -234,3 +234,21 @@ def test_a_task_finishes_a_node_of_a_hundred_thousand_rows_exactly(spark):
     assert model.nodes.where("piece IS NULL").count() == 1
     leaves = model.nodes.where("feature IS NULL").select("value", "n_rows")
     assert sorted(rows_of(leaves)) == list(zip(*np.unique(labels, return_counts=True)))
+
+
+@pytest.mark.parametrize("slots_per_member", [0, 10**6], ids=["sorted", "summed by rank"])
+def test_indicators_take_a_bit_each_and_give_the_greedy_tree(slots_per_member, monkeypatch):
+    monkeypatch.setattr(packed, "_SLOTS_PER_MEMBER", slots_per_member)
+    draw = np.random.default_rng(3)
+    features = np.column_stack([draw.normal(size=150), draw.random((150, 70)) < 0.3, draw.integers(0, 5, 150)])
+    labels = features[:, 0] + 3 * features[:, 69] + features[:, 71] + draw.normal(size=150)
+    rows = packed.PackedRows.of([parcels.Ranked.of(part) for part in np.split(features, [2, 90])], labels)
+    assert rows.words.shape == (2, 150)
+
+    recipe = TreeRegressor(label="y", min_leaf=2).recipe(72)
+    root = nodes.Nodes(growing._roots([recipe], 0.0).append_column("piece", [[0]]))
+    members = Members(rows, np.arange(150), np.ones(150), np.array([150]))
+    levels = map(twigs._as_nodes, twigs._levels(root, np.array([0]), members, random_cuts=False))
+    names = "node", "depth", "n_rows", "value", "feature", "threshold"
+    grown = sorted(tuple(node[name] for name in names) for level in levels for node in level.to_pylist())
+    assert grown == [pytest.approx(node) for node in sorted(brute_force.greedy_nodes(features, labels, None, 4, 2))]
