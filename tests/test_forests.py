@@ -18,7 +18,7 @@ from tabspark.ml.trees.forest import (
     merged_examples,
     share_trees,
 )
-from tabspark.ml.trees.members import Members, bootstrap_counts
+from tabspark.ml.trees.members import Members, Rows, bootstrap_counts
 from tabspark.ml.tuning import with_options
 from tabspark.plans import house_prices, inputs, survival
 from tests import brute_force
@@ -252,3 +252,12 @@ def test_indicators_take_a_bit_each_and_give_the_greedy_tree(slots_per_member, m
     names = "node", "depth", "n_rows", "value", "feature", "threshold"
     grown = sorted(tuple(node[name] for name in names) for level in levels for node in level.to_pylist())
     assert grown == [pytest.approx(node) for node in sorted(brute_force.greedy_nodes(features, labels, None, 4, 2))]
+
+
+def test_thousands_of_trees_get_whole_blocks_in_their_parcels(monkeypatch):
+    monkeypatch.setattr(twigs, "BLOCK_WALKS", 100_000)
+    rows = Rows(parcels.Ranked.of(FEATURES), AMOUNTS, np.ones(600), np.arange(600))
+    roots = growing._roots([TreeRegressor(label="y", n_trees=2000).recipe(7)], 0.0)
+    together = list(twigs._visits(nodes.Nodes(roots.append_column("piece", [range(2000)])), rows))
+    assert max(map(len, together)) < 300
+    assert [(visit.piece, len(visit.row)) for some in together for visit in some] == [(no, 600) for no in range(2000)]
