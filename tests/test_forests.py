@@ -261,3 +261,13 @@ def test_thousands_of_trees_get_whole_blocks_in_their_parcels(monkeypatch):
     together = list(twigs._visits(nodes.Nodes(roots.append_column("piece", [range(2000)])), rows))
     assert max(map(len, together)) < 300
     assert [(visit.piece, len(visit.row)) for some in together for visit in some] == [(no, 600) for no in range(2000)]
+
+
+def test_a_scan_finds_the_cell_of_each_value_and_not_of_each_row():
+    rows = Rows(parcels.Ranked.of(FEATURES), AMOUNTS, np.ones(600), np.arange(600))
+    members = Members(rows, np.arange(600), rows.copies, np.array([200, 400]))
+    asked = {"feature": np.array([2, 2]), "low": np.array([0.0, 1]), "high": np.array([3.0, 2])}
+    (sums,), value, ask = crown._inside(members, np.arange(2), asked, AMOUNTS[None] + 0j)
+    assert list(zip(ask, value)) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 1), (1, 2)]
+    node = members.per_member(np.arange(2))
+    assert list(sums) == [AMOUNTS[(node == a) & (FEATURES[:, 2] == v)].sum() for a, v in zip(ask, value)]
