@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from tabspark.ml.chain import Chain
-from tabspark.ml.trees import boosting_passes
+from tabspark.ml.trees import boosting_passes, exact_boosting
 from tabspark.ml.trees.boosting import BoostedClassifier, BoostedModel, BoostedRegressor
 from tabspark.ml.trees.boosting_passes import Ensemble, Lesson, SquaredError, boost
 from tabspark.ml.trees.forest import ForestRegressor
@@ -197,3 +197,15 @@ def test_more_rows_send_the_driver_no_more_histograms_and_none_of_their_empty_bi
         np.testing.assert_equal(tuple(cloudpickle.loads(sent)), tuple(sums[block.lesson_no]))
         boosting_passes._advance(lessons[block.lesson_no].ensembles, training.bins.counts, *sums[block.lesson_no])
     assert len(sent) < sums[block.lesson_no][0].nbytes / 3
+
+
+def test_boosting_without_bins_scans_blocks_and_treats_gaps_as_its_model_does(spark):
+    features = FEATURES.copy()
+    features[1::7, 0], features[2::11, 1] = np.nan, np.inf
+    rows = feature_table(spark, features, AMOUNTS)
+    with mock.patch.object(exact_boosting, "grow", wraps=exact_boosting.grow) as growing:
+        model = BoostedRegressor(label="y", n_rounds=1, max_bins=None).fit(rows)
+    blocks = growing.call_args.args[0].blocks
+    assert blocks.count() <= blocks.rdd.getNumPartitions()
+    errors = column_by_id(model.transform(rows), "prediction") - AMOUNTS
+    assert model.options.fit_scores == pytest.approx([np.mean(errors**2)])
