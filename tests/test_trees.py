@@ -3,6 +3,7 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD, cloudpickle
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -11,7 +12,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from tabspark.ml.chain import Chain
 from tabspark.ml.trees import boosting_passes, exact_boosting
 from tabspark.ml.trees.boosting import BoostedClassifier, BoostedModel, BoostedRegressor
-from tabspark.ml.trees.boosting_passes import Ensemble, Lesson, SquaredError, boost
+from tabspark.ml.trees.boosting_passes import Ensemble, Lesson, LogLoss, SquaredError, boost
 from tabspark.ml.trees.forest import ForestRegressor
 from tabspark.ml.trees.training_set import Bins, TrainingSet
 from tabspark.ml.tuning import cross_validate
@@ -209,3 +210,29 @@ def test_boosting_without_bins_scans_blocks_and_treats_gaps_as_its_model_does(sp
     assert blocks.count() <= blocks.rdd.getNumPartitions()
     errors = column_by_id(model.transform(rows), "prediction") - AMOUNTS
     assert model.options.fit_scores == pytest.approx([np.mean(errors**2)])
+
+
+def boosted_in_one_block(ensembles, labels, loss):
+    """Run the passes over all rows as one block. Gives their number, and each ensemble's fitted values."""
+    bins = Bins([np.arange(column.max()) + 0.5 for column in FEATURES.T])
+    ones, start = np.ones(len(labels), int), loss.start(labels.mean())
+    rows = {"bins": list(map(bytes, FEATURES.astype(np.uint8))), "label": labels, "copies": ones, "watched": 0 * ones}
+    (packed,) = boosting_passes._to_blocks(0, bins, start, len(ensembles), [pa.record_batch(rows)])
+    block, n_passes = cloudpickle.loads(packed["block"][0].as_py()), 0
+    while requests := boosting_passes._requests([Lesson(None, ensembles)], [[0] * len(ensembles)]):
+        active = [ensembles[request.model_no] for request in requests[0]]
+        boosting_passes._advance(active, bins.counts, *boosting_passes._measure(requests, loss, block)[0])
+        n_passes += 1
+    return n_passes, [boosting_passes.predict(ensemble.trees, start, loss, FEATURES) for ensemble in ensembles]
+
+
+@pytest.mark.parametrize(("labels", "loss"), [(AMOUNTS, SquaredError), (OUTCOMES, LogLoss)], ids=["squares", "odds"])
+def test_guessed_roots_save_passes_and_change_no_tree(labels, loss, monkeypatch):
+    guessing, plain = ([Ensemble(100, 0.1, depth) for depth in (1, 2, 3)] for _ in range(2))
+    n_passes, fitted = boosted_in_one_block(guessing, labels, loss)
+    monkeypatch.setattr(boosting_passes, "LONG_FIT", 101)
+    n_plain, expected = boosted_in_one_block(plain, labels, loss)
+    assert n_passes < 270 < n_plain == 301
+    assert np.array(fitted) == pytest.approx(np.array(expected), rel=1e-9)
+    for one, other in zip(guessing, plain):
+        np.testing.assert_equal((one.trees.features, one.trees.cuts), (other.trees.features, other.trees.cuts))
