@@ -14,6 +14,7 @@ from tabspark.ml.trees import boosting_passes, exact_boosting
 from tabspark.ml.trees.boosting import BoostedClassifier, BoostedModel, BoostedRegressor
 from tabspark.ml.trees.boosting_passes import Ensemble, Lesson, LogLoss, SquaredError, boost
 from tabspark.ml.trees.forest import ForestRegressor
+from tabspark.ml.trees.shallow import Histograms
 from tabspark.ml.trees.training_set import Bins, TrainingSet
 from tabspark.ml.tuning import cross_validate
 from tabspark.operators.checks import DataError
@@ -236,3 +237,11 @@ def test_guessed_roots_save_passes_and_change_no_tree(labels, loss, monkeypatch)
     assert np.array(fitted) == pytest.approx(np.array(expected), rel=1e-9)
     for one, other in zip(guessing, plain):
         np.testing.assert_equal((one.trees.features, one.trees.cuts), (other.trees.features, other.trees.cuts))
+
+
+def test_a_long_fit_on_squared_error_seldom_sums_all_rows():
+    with mock.patch.object(Histograms, "add_nodes", autospec=True, side_effect=Histograms.add_nodes) as summing:
+        _, (fitted,) = boosted_in_one_block([Ensemble(100, 0.1, 3, is_linear=True)], AMOUNTS, SquaredError)
+    assert sum(call.args[1].shape[1] == len(AMOUNTS) for call in summing.call_args_list) == 35
+    _, (expected,) = boosted_in_one_block([Ensemble(100, 0.1, 3)], AMOUNTS, SquaredError)
+    assert fitted == pytest.approx(expected, rel=1e-9)
