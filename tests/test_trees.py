@@ -245,3 +245,9 @@ def test_a_long_fit_on_squared_error_seldom_sums_all_rows():
     assert sum(call.args[1].shape[1] == len(AMOUNTS) for call in summing.call_args_list) == 35
     _, (expected,) = boosted_in_one_block([Ensemble(100, 0.1, 3)], AMOUNTS, SquaredError)
     assert fitted == pytest.approx(expected, rel=1e-9)
+
+
+def test_blocks_are_cached_as_a_pass_reads_them(amounts, many_small_blocks):
+    with mock.patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as caching:
+        BoostedRegressor(label="y", n_rounds=1).fit(amounts)
+    assert [(call.args[1].deserialized, call.args[1].useDisk) for call in caching.call_args_list] == [(True, True)] * 2
