@@ -24,11 +24,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.functions.matrices import in_chunks
 from tabspark.functions.sql import quote
-from tabspark.llm.batches import as_lists, bounds_of, prepare, starts_a_run
+from tabspark.llm.batches import as_binary, as_lists, bounds_of, prepare, starts_a_run
 from tabspark.llm.columns import whole_text
 from tabspark.llm.words import HashedWords, Words
 from tabspark.storage import pin_columnar, pin_with_ids
@@ -43,6 +44,11 @@ _ALL_HASHES = (-(2**63), 2**63 - 1)
 _EXPLODED = "gram long, slot int, shard long, own long"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A shard's id has its partition in the upper bits, and its index there in the lower ones.
+_INDEX_BITS = 33
+_INDEX = f"shard & {2**_INDEX_BITS - 1}L"
+_DIGIT_NO_BITS = 3
+
 
 @dataclass(frozen=True)
 class BackoffScorer:
@@ -79,12 +85,15 @@ class BackoffScorer:
         repeated rows count as other rows, and keys may be null. Other columns are ignored, and no rows give no rows.
         """
         shards = self._shards(docs, key, text)
-        n_shards, n_words = shards.agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+        measures = shards.selectExpr("count(*)", "sum(n_words)", "max(n_words)", "max(shard)", f"max({_INDEX})")
+        n_shards, n_words, most_words, last_shard, last_index = (measure or 0 for measure in measures.first())
+        entries = _Entries.sized_for(last_shard, last_index, self.order * most_words)
         n_cores = docs.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(math.ceil(n_words / self.n_ranges / TASK_ROWS), n_cores)
 
         def looked_up(grams: DataFrame, hashes: tuple[int, int]) -> DataFrame:
-            return pin_columnar(_joined(grams.repartition(n_tasks, "gram"), counts, hashes))
+            by_hash = grams.select("gram", entries.place, "own").repartition(n_tasks, "gram")
+            return pin_columnar(_joined(by_hash, counts, hashes, entries))
 
         with _freeing_shuffles(docs.sparkSession):
             short = range(1, min(self.order, 2) + 1)
@@ -132,18 +141,19 @@ class BackoffScorer:
 
     def _score_words(self, shard: pa.Table, elsewhere: pa.Table, n_words: int, among_themselves: bool) -> pa.Table:
         """A row for each word of a shard: its document's ``row``, the length that ``matched``, and its ``score``."""
-        words, by_length = _unpacked(shard, self.order)
+        words, by_length = _unpacked(shard, self.order, every_word=True)
         totals = _by_slot(elsewhere, by_length[-1].slots.stop)
         contexts = (n_words - among_themselves * np.diff(words.bounds))[words.owners]
-        scores, matched = -np.log10(contexts + 1), np.zeros(len(contexts), np.int8)
+        longest = np.zeros(len(contexts), np.int8), 1, contexts + 1
         for length, grams in enumerate(by_length, 1):
-            counts = np.zeros(len(scores), np.int64)
+            counts = np.zeros(len(contexts), np.int64)
             nearby = grams.in_other_texts(words.owners) if among_themselves else 0
             counts[grams.ends] = np.repeat(totals[grams.slots], grams.own) + nearby
-            seen = np.flatnonzero(counts > 0)
-            scores += (words.places >= length - 1) * math.log10(self.penalty)
-            scores[seen], matched[seen] = np.log10(counts[seen] / np.maximum(contexts[seen], counts[seen])), length
-            contexts = np.roll(counts, 1)
+            seen = counts > 0
+            matched, count, context = (np.where(seen, *both) for both in zip((length, counts, contexts), longest))
+            longest, contexts = (matched, count, context), np.roll(counts, 1)
+        n_in_vain = np.minimum(words.places + 1, self.order) - matched
+        scores = np.log10(count / np.maximum(context, count)) + n_in_vain * math.log10(self.penalty)
         name = pa.repeat(shard["shard"][0], len(scores))
         return pa.table({"shard": name, "row": words.owners.astype(np.int32), "matched": matched, "score": scores})
 
@@ -163,7 +173,7 @@ class _Grams:
 
     def in_other_texts(self, owners: np.ndarray) -> np.ndarray:
         """For each end, how often the shard's other texts have that n-gram."""
-        is_new = starts_a_run(owners[self.ends])
+        is_new = starts_a_run(owners.astype(np.int32).take(self.ends))
         is_new[self.firsts] = True
         in_text = np.diff(np.flatnonzero(is_new), append=len(is_new))
         return np.repeat(self.own, self.own) - np.repeat(in_text, in_text)
@@ -180,6 +190,65 @@ class _Grams:
         })
 
 
+@dataclass(frozen=True)
+class _Entries:
+    """Joined rows as one number each, on their way back to their shards.
+
+    ``collect_list`` would sort the rows once there are many shards, and handing them to Python costs by the column. An
+    entry holds a ``place``, which is a shard and one of its slots, then which digit of the count follows, then that
+    digit. Nearly all counts have just one.
+    """
+
+    index_bits: int
+    slot_bits: int
+    digit_bits: int
+
+    @classmethod
+    def sized_for(cls, last_shard: int, last_index: int, n_slots: int) -> _Entries:
+        """Give each field the bits that it needs, and the digit the rest."""
+        index_bits, slot_bits = last_index.bit_length(), n_slots.bit_length()
+        digit_bits = 63 - (last_shard >> _INDEX_BITS).bit_length() - index_bits - slot_bits - _DIGIT_NO_BITS
+        if digit_bits << _DIGIT_NO_BITS < 63:
+            raise ValueError("too many or too uneven partitions: repartition the documents")
+        return cls(index_bits, slot_bits, digit_bits)
+
+    @property
+    def place(self) -> Column:
+        """The ``shard`` and the ``slot`` of an exploded row, without their unused bits."""
+        shard = f"shiftleft(shiftright(shard, {_INDEX_BITS}), {self.index_bits}) | ({_INDEX})"
+        return F.expr(f"shiftleft({shard}, {self.slot_bits}) | slot AS place")
+
+    def of(self, found: DataFrame) -> DataFrame:
+        """An ``entry`` for each digit of the ``count`` at each ``place``."""
+        n_bits, head = self.digit_bits, f"shiftleft(place, {self.digit_bits + _DIGIT_NO_BITS})"
+        digits = [
+            f"{head} | {number << n_bits}L | (shiftright(count, {shift}) & {2**n_bits - 1}L)"
+            for number, shift in enumerate(range(0, 63, n_bits))
+        ]
+        needed = f"if(count < {2**n_bits}L, array({digits[0]}), array({', '.join(digits)}))"
+        return found.selectExpr(f"explode({needed}) AS entry")
+
+    def bundle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's ``entries`` by ``shard``."""
+        for rows in in_chunks(batches, TASK_ROWS):
+            entries = np.sort(rows["entry"].to_numpy()).astype("<i8", copy=False)
+            shards = entries >> self.slot_bits + _DIGIT_NO_BITS + self.digit_bits
+            starts = np.flatnonzero(starts_a_run(shards))
+            partition, index = np.divmod(shards[starts], 2**self.index_bits)
+            content = as_binary(entries, 8 * np.append(starts, len(entries))).cast(pa.binary())
+            yield pa.record_batch({"shard": partition << _INDEX_BITS | index, "entries": content})
+
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The list of each shard's bundles as its ``counts``."""
+        for shard, bundles in (row for batch in batches for row in zip(*batch.columns)):
+            entries = np.frombuffer(b"".join(bundles.as_py()), "<i8")
+            heads, digits = entries >> self.digit_bits, entries & 2**self.digit_bits - 1
+            slots = (heads >> _DIGIT_NO_BITS) & 2**self.slot_bits - 1
+            in_order = np.zeros(slots.max() + 1, np.int64)
+            np.add.at(in_order, slots, digits << (heads & 2**_DIGIT_NO_BITS - 1) * self.digit_bits)
+            yield pa.record_batch({"shard": pa.repeat(shard, 1), "counts": [_packed(in_order)]})
+
+
 def _exploded(shards: DataFrame, lengths: range, hashes: tuple[int, int]) -> DataFrame:
     """Each ``gram`` of some lengths and hashes in each ``shard``, with its ``slot`` and its ``own`` count there."""
 
@@ -211,24 +280,17 @@ def _hashed(words: HashedWords, length: int, low: int, high: int) -> tuple[np.nd
     return hashes, (low <= hashes) & (hashes <= high)
 
 
-def _joined(grams: DataFrame, counts: DataFrame | None, hashes: tuple[int, int]) -> DataFrame:
+def _joined(grams: DataFrame, counts: DataFrame | None, hashes: tuple[int, int], entries: _Entries) -> DataFrame:
     """For each ``shard``, the ``counts`` that its exploded rows have outside it, packed in the order of its slots."""
     if counts is None:
         # Both sides of the join read all columns of the exploded rows, and so share one shuffle.
-        table = grams.groupBy("gram").agg(F.sum("own").alias("count"), F.expr("count(shard, slot) AS n_shards"))
+        table = grams.groupBy("gram").agg(F.sum("own").alias("count"), F.count("place").alias("n_shards"))
         table, elsewhere = table.where("n_shards > 1").hint("shuffle_hash"), F.col("count") - F.col("own")
     else:
         table, elsewhere = counts.select("gram", "count").where(F.col("gram").between(*hashes)), F.col("count")
-    lists = F.collect_list("slot").alias("slots"), F.collect_list(elsewhere).alias("counts")
-    return grams.join(table, "gram").groupBy("shard").agg(*lists).mapInArrow(_pack_counts, "shard long, counts binary")
-
-
-def _pack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, slots, counts in (row for batch in batches for row in zip(*batch.columns)):
-        slots = slots.values.to_numpy()
-        in_order = np.zeros(slots.max() + 1, np.int64)
-        in_order[slots] = counts.values.to_numpy()
-        yield pa.record_batch({"shard": pa.repeat(shard, 1), "counts": [_packed(in_order)]})
+    found = entries.of(grams.join(table, "gram").select("place", elsewhere.cast("long").alias("count")))
+    bundles = found.mapInArrow(entries.bundle, "shard long, entries binary")
+    return bundles.groupBy("shard").agg(F.collect_list("entries")).mapInArrow(entries.pack, "shard long, counts binary")
 
 
 def _with_counts(shards: DataFrame, found: Sequence[DataFrame], n_shards: int) -> PandasCogroupedOps:
@@ -298,15 +360,24 @@ def _as_shard(rows: pa.RecordBatch) -> pa.RecordBatch:
     })
 
 
-def _unpacked(shard: pa.RecordBatch | pa.Table, order: int) -> tuple[HashedWords, list[_Grams]]:
-    """A stored shard's words, and its n-grams of each length up to ``order``."""
+def _unpacked(
+    shard: pa.RecordBatch | pa.Table, order: int, every_word: bool = False
+) -> tuple[HashedWords, list[_Grams]]:
+    """A stored shard's words, and its n-grams of each length up to ``order``.
+
+    Without ``every_word``, an n-gram of one word lists only one of its ends, which takes no sorting.
+    """
     codes = _numbers_in(shard["codes"][0].as_py())
     vocabulary = np.frombuffer(shard["vocabulary"][0].as_py(), "<u8")
-    words = HashedWords(vocabulary[codes], bounds_of(shard["sizes"][0].values.to_numpy()))
+    words = HashedWords(vocabulary.take(codes), bounds_of(shard["sizes"][0].values.to_numpy()))
     by_length, n_slots, shorter = [], 0, np.zeros(len(codes), np.int32)
-    for length in range(1, order + 1):
+    if not every_word:
+        shorter, n_slots, examples = codes.astype(np.int32), len(vocabulary), np.empty(len(vocabulary), np.intp)
+        examples[codes] = np.arange(len(codes))
+        by_length.append(_Grams(slice(0, n_slots), examples, np.arange(n_slots), np.bincount(codes)))
+    for length in range(len(by_length) + 1, order + 1):
         ends = np.flatnonzero(words.places >= length - 1)
-        names, ends = _sorted_pairs(shorter[ends - 1] * np.int64(len(vocabulary)) + codes[ends], ends)
+        names, ends = _sorted_pairs((np.roll(shorter, 1) * np.int64(len(vocabulary)) + codes).take(ends), ends)
         firsts = np.flatnonzero(starts_a_run(names))
         own = np.diff(firsts, append=len(ends))
         by_length.append(_Grams(slice(n_slots, n_slots + len(own)), ends, firsts, own))

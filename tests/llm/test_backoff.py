@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabspark.llm import backoff
@@ -110,3 +111,16 @@ def test_pairs_sort_alike_whether_or_not_they_fit_in_one_number(scale):
 @pytest.mark.parametrize("numbers", [[], [0], [255, 0, 256], [70_000, 1], [5, 2**63 - 1]])
 def test_packing_keeps_numbers_of_any_size(numbers):
     assert backoff._numbers_in(backoff._packed(np.array(numbers, np.int64))).tolist() == numbers
+
+
+@pytest.mark.parametrize("last_partition", [1, 2**20, 2**29])
+def test_joined_rows_leave_a_task_as_one_row_per_shard_whatever_the_size_of_their_counts(spark, last_partition):
+    counts = {5: [0, 2**63 - 1, 3], (last_partition << 33) + 2: [2**n - less for n in range(63) for less in (0, 1)]}
+    rows = [(shard, slot, count) for shard, own in counts.items() for slot, count in enumerate(own)]
+    entries = backoff._Entries.sized_for(max(counts), 5, 2**18)
+    found = spark.createDataFrame(rows, "shard long, slot int, count long").select(entries.place, "count")
+    (sent,) = entries.bundle(entries.of(found).toArrow().to_batches())
+    assert len(sent) == 2
+    by_shard = pa.table(sent).group_by("shard").aggregate([("entries", "list")])
+    packed = pa.Table.from_batches(entries.pack(by_shard.to_batches())).to_pylist()
+    assert {row["shard"]: backoff._numbers_in(row["counts"]).tolist() for row in packed} == counts
