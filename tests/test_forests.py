@@ -4,6 +4,7 @@ import shutil
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import LinearRegression
 
@@ -271,3 +272,20 @@ def test_a_scan_finds_the_cell_of_each_value_and_not_of_each_row():
     assert list(zip(ask, value)) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 1), (1, 2)]
     node = members.per_member(np.arange(2))
     assert list(sums) == [AMOUNTS[(node == a) & (FEATURES[:, 2] == v)].sum() for a, v in zip(ask, value)]
+
+
+def test_dwindling_runs_of_nodes_go_on_together_and_grow_the_same_tree(monkeypatch):
+    draw = np.random.default_rng(4)
+    rows = packed.PackedRows.of([parcels.Ranked.of(draw.random((4000, 3)))], draw.integers(0, 2, 4000).astype(float))
+    root = nodes.Nodes(growing._roots([TreeRegressor(label="y").recipe(3)], 0.0).append_column("piece", [[0]]))
+
+    def grown():
+        members = Members(rows, np.arange(4000), np.ones(4000), np.array([4000]))
+        levels = list(map(twigs._as_nodes, twigs._levels(root, np.array([0]), members, random_cuts=False)))
+        return len(levels), pa.Table.from_batches(levels).drop_columns("gain").sort_by("node")
+
+    n_levels, whole = grown()
+    monkeypatch.setattr(twigs, "_ROWS_AT_ONCE", 200)
+    n_runs, in_runs = grown()
+    assert in_runs == whole
+    assert n_runs < n_levels + np.sum(whole["n_rows"]) / 200
