@@ -1,5 +1,6 @@
 """Boosting against brute force, and against itself under other layouts."""
 
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -251,3 +252,9 @@ def test_blocks_are_cached_as_a_pass_reads_them(amounts, many_small_blocks):
     with mock.patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as caching:
         BoostedRegressor(label="y", n_rounds=1).fit(amounts)
     assert [(call.args[1].deserialized, call.args[1].useDisk) for call in caching.call_args_list] == [(True, True)] * 2
+
+
+def test_passes_of_a_few_milliseconds_are_not_spread_over_all_cores(amounts):
+    training = TrainingSet.of(amounts, "y", 128, binary=False)
+    lessons = (Lesson(replace(training, n_rows=n_rows), [Ensemble(1, 0.1, 3)]) for n_rows in (9 * 10**6, 5 * 10**7))
+    assert [boosting_passes._pack(0, lesson, SquaredError, 12).getNumPartitions() for lesson in lessons] == [4, 12]
