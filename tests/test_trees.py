@@ -258,3 +258,11 @@ def test_passes_of_a_few_milliseconds_are_not_spread_over_all_cores(amounts):
     training = TrainingSet.of(amounts, "y", 128, binary=False)
     lessons = (Lesson(replace(training, n_rows=n_rows), [Ensemble(1, 0.1, 3)]) for n_rows in (9 * 10**6, 5 * 10**7))
     assert [boosting_passes._pack(0, lesson, SquaredError, 12).getNumPartitions() for lesson in lessons] == [4, 12]
+
+
+@pytest.mark.parametrize(("curvature", "bytes_per_bin"), [(0, 1), (300, 11), (2**40, 17), (0.25, 17)])
+def test_histograms_arrive_unchanged_and_their_counts_take_few_bytes(curvature, bytes_per_bin):
+    histograms = np.full((2, 2, 1000), float(curvature)) * [[[-0.1]], [[1]]]
+    sent = cloudpickle.dumps(boosting_passes._Measured(histograms, np.ones((1, 2)), np.ones(2)))
+    np.testing.assert_equal(cloudpickle.loads(sent).histograms, histograms)
+    assert len(sent) < 2000 * bytes_per_bin
