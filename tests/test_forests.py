@@ -289,3 +289,15 @@ def test_dwindling_runs_of_nodes_go_on_together_and_grow_the_same_tree(monkeypat
     n_runs, in_runs = grown()
     assert in_runs == whole
     assert n_runs < n_levels + np.sum(whole["n_rows"]) / 200
+
+
+def test_deep_trees_are_stored_in_far_fewer_rows_than_they_have_nodes(spark):
+    draw = np.random.default_rng(5)
+    features, labels = draw.random((3000, 3)), draw.random(3000)
+    with mock.patch.object(growing, "pin_columnar", wraps=growing.pin_columnar) as storing:
+        model = ExtraTreesRegressor(label="y", n_trees=4).fit(feature_table(spark, features, labels))
+    table = by_name(model)
+    assert model.options.trees.n_nodes == len(table) == 4 * (2 * 3000 - 1)
+    assert 100 * storing.call_args.args[0].count() < len(table)
+    assert all(node.parent_rows == table[tree, no // 2].n_rows for (tree, no), node in table.items() if no > 1)
+    assert [list(path_of(table, 3, point))[-1].value for point in features] == list(labels)
