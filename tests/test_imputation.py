@@ -210,3 +210,13 @@ def test_iterated_neighbours_keep_only_the_copies_that_can_be_neighbours(spark):
     assert model.options.n_incomplete == model.options.rounds[0].count() == 6
     expected = np.repeat([10, 30, (2 * 10 + 3 * 30) / 5, 30], [2, 200, 300, 1])
     assert column_by_id(model.transform(table), "features")[:, 1] == pytest.approx(expected)
+
+
+def test_a_saved_tree_imputer_takes_a_few_bytes_a_node_and_recalls_every_row(spark, tmp_path):
+    draw = np.random.default_rng(6)
+    known = np.column_stack([draw.integers(0, 80, 4000), draw.random((4000, 2))])
+    model = IteratedTreeImputer(n_trees=40, n_fillable=1).fit(feature_table(spark, known))
+    loaded, (forest,) = saved_and_loaded(model, tmp_path), model.options.forests
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 8 * forest.n_nodes
+    lacking = feature_table(spark, np.column_stack([np.full(4000, np.nan), known[:, 1:]]))
+    assert (column_by_id(loaded.transform(lacking), "features") == known).all()
