@@ -301,3 +301,19 @@ def test_deep_trees_are_stored_in_far_fewer_rows_than_they_have_nodes(spark):
     assert 100 * storing.call_args.args[0].count() < len(table)
     assert all(node.parent_rows == table[tree, no // 2].n_rows for (tree, no), node in table.items() if no > 1)
     assert [list(path_of(table, 3, point))[-1].value for point in features] == list(labels)
+
+
+def test_roots_without_a_bootstrap_share_one_scan_of_a_block():
+    rows = Rows(parcels.Ranked.of(FEATURES), 1e9 + AMOUNTS, 1.0 + np.arange(600) % 3, np.arange(600))
+    roots = nodes.Nodes(growing._roots([ExtraTreesRegressor(label="y", n_trees=3).recipe(7)], 0.0))
+    ((at, members),) = rows.place(roots, roots["is_open"], 10**6)
+    value, place = np.average(rows.labels, weights=rows.copies), np.repeat(at, 2)
+    asked = {name: np.full(6, same) for name, same in {"value": value, "spread": 7, "n_rows": 0, "min_leaf": 1}.items()}
+    asked |= {"place": place, "tree": place, "node": np.ones(6), "feature": np.tile([0, 3], 3)}
+    asked["threshold"] = np.array([-1, 0, 17, 0.5, 17.5, 1])
+    with mock.patch.object(Members, "ranks", side_effect=AssertionError("a root scanned the block by itself")):
+        survey, left = (scan(roots, at, members, asked) for scan in (crown._survey, crown._sum_left_sides))
+    np.testing.assert_equal([survey["low"], survey["high"]], np.tile([FEATURES.min(axis=0), FEATURES.max(axis=0)], 3))
+    goes_left = FEATURES[:, asked["feature"]] <= asked["threshold"]
+    np.testing.assert_equal([left["left_size"], left["left_weight"]], [goes_left.sum(axis=0), rows.copies @ goes_left])
+    assert left["left_total"] == pytest.approx(rows.copies * (rows.labels - value) / 7 @ goes_left, abs=1e-6)
