@@ -317,3 +317,12 @@ def test_roots_without_a_bootstrap_share_one_scan_of_a_block():
     goes_left = FEATURES[:, asked["feature"]] <= asked["threshold"]
     np.testing.assert_equal([left["left_size"], left["left_weight"]], [goes_left.sum(axis=0), rows.copies @ goes_left])
     assert left["left_total"] == pytest.approx(rows.copies * (rows.labels - value) / 7 @ goes_left, abs=1e-6)
+
+
+def test_more_trees_make_larger_pieces_that_share_their_rows(amounts, monkeypatch):
+    learner = ForestRegressor(label="y", n_trees=400, max_depth=3)
+    expected = nodes_of(learner.fit(amounts), "tree")
+    monkeypatch.setattr(twigs, "_ROWS_AT_ONCE", 100)
+    model = learner.fit(amounts)
+    assert growing.LEAST_PIECES < model.options.trees.n_pieces < 100
+    assert_same_rows(nodes_of(model, "tree"), expected)
