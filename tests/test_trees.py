@@ -266,3 +266,13 @@ def test_histograms_arrive_unchanged_and_their_counts_take_few_bytes(curvature,
     sent = cloudpickle.dumps(boosting_passes._Measured(histograms, np.ones((1, 2)), np.ones(2)))
     np.testing.assert_equal(cloudpickle.loads(sent).histograms, histograms)
     assert len(sent) < 2000 * bytes_per_bin
+
+
+def test_both_outcomes_of_the_same_bins_are_one_row_and_are_still_counted_exactly(spark):
+    features = FEATURES[:, :1]
+    rows = feature_table(spark, features, OUTCOMES)
+    lesson = Lesson(TrainingSet.of(rows, "y", 128, binary=True), [Ensemble(1, 0.1, 3)])
+    n_packed = boosting_passes._pack(0, lesson, LogLoss, 2).map(lambda block: block.n_fit).sum()
+    assert n_packed == len(np.unique(features)) < lesson.training.n_rows
+    model = BoostedClassifier(label="y", n_rounds=3).fit(rows)
+    assert model.options.fit_scores[-1] == (column_by_id(model.transform(rows), "prediction") == OUTCOMES).mean()
