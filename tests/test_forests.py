@@ -326,3 +326,23 @@ def test_more_trees_make_larger_pieces_that_share_their_rows(amounts, monkeypatc
     model = learner.fit(amounts)
     assert growing.LEAST_PIECES < model.options.trees.n_pieces < 100
     assert_same_rows(nodes_of(model, "tree"), expected)
+
+
+def test_importances_are_added_up_piece_by_piece(fitted):
+    gains = np.zeros((6, 7))
+    for node in fitted.nodes.where("gain > 0").collect():
+        gains[node.tree, node.feature] += node.gain
+    with mock.patch.object(scoring, "twig_nodes", side_effect=AssertionError("every node was listed")):
+        assert fitted.importances == pytest.approx((gains / gains.sum(axis=1, keepdims=True)).mean(axis=0))
+
+
+def test_a_survey_finds_the_ranges_of_many_indicators_at_once():
+    draw = np.random.default_rng(7)
+    features = np.column_stack([draw.normal(size=60), draw.random((60, 70)) < 0.5, np.ones(60)])
+    rows = Rows(parcels.Ranked.of(features), np.zeros(60), np.ones(60), np.arange(60))
+    members = Members(rows, draw.permutation(60), rows.copies, np.full(20, 3))
+    with mock.patch.object(Members, "ranks", autospec=True, side_effect=Members.ranks) as scanning:
+        low, high = crown._ranges(members)
+    by_node = features[members.row].reshape(20, 3, -1)
+    np.testing.assert_equal([low, high], [by_node.min(axis=1), by_node.max(axis=1)])
+    assert scanning.call_count == 1

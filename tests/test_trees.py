@@ -276,3 +276,16 @@ def test_both_outcomes_of_the_same_bins_are_one_row_and_are_still_counted_exactl
     assert n_packed == len(np.unique(features)) < lesson.training.n_rows
     model = BoostedClassifier(label="y", n_rounds=3).fit(rows)
     assert model.options.fit_scores[-1] == (column_by_id(model.transform(rows), "prediction") == OUTCOMES).mean()
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [BoostedClassifier(label="y", n_rounds=3, max_bins=8), ForestRegressor(label="y", n_trees=3)],
+    ids=["boosting", "forest"],
+)
+def test_counted_rows_teach_the_same_as_their_copies(spark, learner):
+    rows = feature_table(spark, FEATURES, OUTCOMES)
+    models = learner.fit(rows), learner.fit(rows.groupBy("features", "y").count(), {learner.copies: "count"})
+    expected, found = (column_by_id(model.transform(rows), "prediction") for model in models)
+    assert found == pytest.approx(expected, rel=1e-12)
+    assert models[1].importances == pytest.approx(models[0].importances, rel=1e-9)
